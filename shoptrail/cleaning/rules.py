@@ -47,7 +47,9 @@ def in_file(month: Month) -> Column:
 
 def drop_copies(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One of each set of rows that are equal in the nine event fields and ``within``."""
-    return raw.select(*within, *EVENT_FIELDS).dropDuplicates()
+    # A stream's state would tell -0.0 from 0.0; adding zero makes them the same price.
+    events = raw.select(*within, *EVENT_FIELDS).withColumn("price", F.col("price") + 0.0)
+    return events.dropDuplicates()
 
 
 def valid_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -25,12 +25,14 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     Users with equal counts make one weighted point, so the iterations run over far fewer rows
     than there are users.
     """
-    users, size = materialize_and_measure(user_activity(events), users=F.count("*"))
-    if not size["users"]:
+    users = materialize(user_activity(events))
+    # Sorted, so that the same seed picks the same starting points in every run.
+    points, size = materialize_and_measure(
+        users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY), points=F.count("*")
+    )
+    if size["points"] < 2:
         return users.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*map(F.log1p, ACTIVITY)))
-    # Sorted, so that the same seed picks the same starting points in every run.
-    points = materialize(users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY))
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
     model = learner.fit(points.withColumn("features", position))
     return model.transform(users.withColumn("features", position)).drop("features")

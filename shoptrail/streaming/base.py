@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -39,7 +41,7 @@ class StreamJob(ABC):
             .foreachBatch(self.write)
             .trigger(**trigger)
         )
-        with _where_unset(self.spark, STATE_DEFAULTS):
+        with _STARTING, _where_unset(self.spark, STATE_DEFAULTS):
             return writer.start()
 
     def transform(self, stream: DataFrame) -> DataFrame:

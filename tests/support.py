@@ -1,9 +1,9 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -119,16 +119,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with settings of its own on the same Spark context."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    """The data files that a reader of the folder would see."""
+    relative = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {path for path in relative if not any(part[0] in "_." for part in path.parts)}
