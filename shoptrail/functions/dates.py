@@ -6,6 +6,7 @@ They work on the epoch offset of a timestamp, so the session's time zone plays n
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.literals import array_literal
 from shoptrail.months import Month
 
 MINUTE = 60
@@ -69,7 +70,7 @@ def is_weekend(date: Column | str) -> Column:
 def day_part(hour: Column | str) -> Column:
     """The name of the time of day that an hour from 0 to 23 belongs to."""
     part_of = {member: part for part, hours in DAY_PARTS.items() for member in hours}
-    return F.get(F.lit([part_of[member] for member in range(24)]), hour)
+    return F.get(array_literal([part_of[member] for member in range(24)], "string"), hour)
 
 
 def dates_of_month(month_start: Column) -> Column:

@@ -28,7 +28,8 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     )
     owned = lookup_join(memberships, shared, ["user_session"])
     is_guest = F.col("user_id") != F.col("owner")
-    components = connected_components(owned.where(is_guest).select("user_id", "owner").toDF("a", "b"))
+    edges = owned.where(is_guest).select("user_id", "owner").toDF("a", "b")
+    components = connected_components(edges)
     # Every session is counted once, for its smallest user.
     users = materialize(
         owned.groupBy("user_id")

@@ -7,8 +7,8 @@ from shoptrail.functions.events import is_type, sums
 from shoptrail.journeys.sessions import with_first_purchase
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.graphs import propagate
-from shoptrail.operators.joins import Lookup, lookup_join
-from shoptrail.operators.scans import with_neighbours
+from shoptrail.operators.joins import Lookup
+from shoptrail.operators.scans import collapse_runs, with_neighbours
 from shoptrail.schema import TOP_CATEGORY
 
 SESSION = ["user_session"]
@@ -31,19 +31,18 @@ def top_routes(events: DataFrame, limit: int = 100) -> DataFrame:
     """
     route = ["step_1", "step_2", "step_3"]
     order = ["event_time", "step_2"]
-    stops = events.select(*SESSION, "event_time", F.col(TOP_CATEGORY).alias("step_2")).distinct()
-    changes = with_neighbours(stops, SESSION, order, previous={"step_1": "step_2"}).where(
-        F.col("step_1") != F.col("step_2")
-    )
+    stops = events.groupBy(*SESSION, "event_time", F.col(TOP_CATEGORY).alias("step_2")).count()
+    stays = collapse_runs(stops, SESSION, order, "step_2", "count")
     taken = (
-        with_neighbours(changes, SESSION, order, following={"step_3": "step_2"})
-        .where(F.isnotnull("step_3"))
+        with_neighbours(stays, SESSION, order, {"step_1": "step_2"}, {"step_3": "step_2"})
+        .dropna(subset=route)
         .groupBy(*SESSION, *route)
         .agg(F.count("*").alias("occurrences"))
     )
     buying = events.where(is_type("purchase")).select(*SESSION, F.lit(True).alias("buys"))
+    # However long a session is, it has only one row per route left.
     return (
-        lookup_join(taken, buying.distinct(), SESSION)
+        taken.join(buying.distinct(), SESSION, "left")
         .groupBy(*route)
         .agg(
             *sums("occurrences"),
@@ -94,7 +93,8 @@ def purchase_chance(events: DataFrame, steps: int = 10) -> DataFrame:
     The views before each session's first purchase form a Markov chain, which the last view
     leaves by buying or by going away.
     """
-    trails = with_first_purchase(page_views(events), events).where("precede")
+    views = events.where(is_type("view")).select(*SESSION, *VIEW_ORDER)
+    trails = with_first_purchase(views, events).where("precede").distinct()
     moves = materialize(
         _with_next_product(trails)
         .groupBy("product_id", "next_product")
@@ -119,5 +119,5 @@ def purchase_chance(events: DataFrame, steps: int = 10) -> DataFrame:
             (F.col("count") / F.col("moves")).alias("weight"),
         ),
         steps - 1,
-    )
-    return pages.table.drop("buys").join(chances.toDF("product_id", "purchase_chance"), "product_id")
+    ).toDF("product_id", "purchase_chance")
+    return pages.table.drop("buys").join(chances, "product_id")

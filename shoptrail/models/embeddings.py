@@ -16,6 +16,8 @@ from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.scans import with_neighbours
 
+DIMENSIONS = 32
+
 
 def view_contexts(events: DataFrame) -> DataFrame:
     """How much each ``context`` product is viewed around each other ``product_id``.
@@ -25,8 +27,9 @@ def view_contexts(events: DataFrame) -> DataFrame:
     steps = with_neighbours(
         page_views(events), SESSION, VIEW_ORDER, {"before": "product_id"}, {"after": "product_id"}
     )
+    link_type = "struct<product_id string, context string, weight double>"
     links = [
-        F.struct(F.col(a).alias("product_id"), F.col(b).alias("context"), F.lit(weight).alias("weight"))
+        F.struct(a, b, F.lit(weight)).cast(link_type)
         for earlier, weight in (("product_id", 1.0), ("before", 0.5))
         for a, b in ((earlier, "after"), ("after", earlier))
     ]
@@ -38,30 +41,24 @@ def view_contexts(events: DataFrame) -> DataFrame:
     )
 
 
-def product_vectors(contexts: DataFrame, dimensions: int = 64, passes: int = 2) -> DataFrame:
+def product_vectors(contexts: DataFrame, passes: int = 3) -> DataFrame:
     """A unit-length ``vector`` for each product in ``view_contexts``.
 
-    A context counts by the share of its traffic that the product holds, so best sellers, which
-    are viewed next to everything, say little about any one product.
+    A context counts less the more traffic it has: best sellers are viewed next to everything and
+    say little about any one product.
     """
-    signs = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda axis: F.when(F.xxhash64("product_id", axis) < 0, -1.0).otherwise(1.0) / dimensions**0.5,
-    )
-    products = contexts.groupBy("product_id").agg(F.sum("weight").alias("traffic"))
-    products = products.withColumn("vector", signs)
-    share = F.col("weight") / F.col("traffic")
+    signature = _vector(f"if(xxhash64(product_id, #) < 0, -1, 1) / sqrt({DIMENSIONS})")
+    traffic = F.sum("weight").alias("traffic")
+    products = contexts.groupBy("product_id").agg(traffic, signature.alias("vector"))
     for _ in range(passes):
-        received = lookup_join(
-            contexts, products.withColumnRenamed("product_id", "context"), ["context"], "inner"
-        ).withColumn("share", share)
-        axes = ", ".join(f"sum(share * vector[{axis}])" for axis in range(dimensions))
+        senders = products.withColumnRenamed("product_id", "context")
         products = (
-            received.groupBy("product_id")
-            .agg(F.sum("weight").alias("traffic"), F.expr(f"array({axes})").alias("vector"))
+            lookup_join(contexts, senders, ["context"], "inner")
+            .groupBy("product_id")
+            .agg(traffic, _vector("sum(weight / sqrt(traffic) * vector[#])").alias("vector"))
             .withColumn("length", F.sqrt(_dot("vector", "vector")))
-            .withColumn("vector", F.transform("vector", lambda x: F.try_divide(x, "length")))
-            .drop("length")
+            .where(F.col("length") > 0)
+            .select("product_id", "traffic", _vector("vector[#] / length").alias("vector"))
         )
     return products.drop("traffic")
 
@@ -84,5 +81,14 @@ def similar_products(events: DataFrame, limit: int = 5) -> DataFrame:
     return best.select("product_id", "position", "other_product_id", "similarity")
 
 
+def _vector(element: str) -> Column:
+    """An array from the SQL for one element, in which ``#`` stands for its index.
+
+    Written out like this it is compiled, whereas Spark interprets ``transform`` and ``aggregate``.
+    """
+    elements = (element.replace("#", str(axis)) for axis in range(DIMENSIONS))
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def _dot(one: str, other: str) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return F.expr(" + ".join(f"{one}[{axis}] * {other}[{axis}]" for axis in range(DIMENSIONS)))

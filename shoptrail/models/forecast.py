@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import dates_of_month, is_weekend, utc_date
 from shoptrail.functions.events import is_type
 from shoptrail.months import Month
-from shoptrail.operators.calendars import date_array, distinct_dates, fill_dates
+from shoptrail.operators.calendars import dates_seen, fill_dates
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.regression import least_squares, prediction
 from shoptrail.reports.sales import daily_revenue, hourly_revenue
@@ -62,7 +62,7 @@ def forecast_by_brand(events: DataFrame, month: Month) -> DataFrame:
         .groupBy("brand", utc_date().alias("date_id"))
         .agg(F.sum("price").alias("total_revenue"))
     )
-    observed = date_array(distinct_dates(events, utc_date()))
+    observed = dates_seen(events, utc_date())
     daily = fill_dates(sales, ["brand"], "total_revenue", observed)
     return _forecast(daily, ["brand"], month).select("brand", "forecast_date", "predicted_revenue")
 
@@ -80,11 +80,13 @@ def hourly_forecast(events: DataFrame) -> DataFrame:
 def _monthly_errors(events: DataFrame, months_ahead: int) -> DataFrame:
     """Each well-covered month's model, with its ``error`` on each date ``months_ahead`` on."""
     features = calendar_features("date_id")
-    daily = materialize(daily_revenue(events).withColumn("month_start", F.trunc("date_id", "month")))
+    daily = materialize(daily_revenue(events))
+    training = daily.withColumn("month_start", F.trunc("date_id", "month"))
+    tested = training.withColumn("month_start", F.add_months("month_start", -months_ahead))
     return (
-        least_squares(daily, ["month_start"], features, "total_revenue")
+        least_squares(training, ["month_start"], features, "total_revenue")
         .where(F.col("points") >= WELL_COVERED_DATES)
-        .join(daily.withColumn("month_start", F.add_months("month_start", -months_ahead)), "month_start")
+        .join(tested, "month_start")
         .withColumn("error", prediction(features) - F.col("total_revenue"))
     )
 

@@ -23,9 +23,10 @@ def session_signals(events: DataFrame) -> DataFrame:
     Nothing from the purchase onwards is counted, since that would give the outcome away.
     """
     rows = with_first_purchase(events.select("user_session", "event_time", "event_type"), events)
+    counted = {name: F.col("precede") & is_type(kind) for name, kind in SIGNALS.items()}
     return rows.groupBy("user_session").agg(
         utc_date(F.min("event_time")).alias("started_on"),
-        *[F.count_if(F.col("precede") & is_type(kind)).alias(name) for name, kind in SIGNALS.items()],
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
         F.bool_or("purchased").alias("purchased"),
     )
 

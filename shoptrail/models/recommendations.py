@@ -14,10 +14,11 @@ the user knows and one for the whole shop, and no user is scored against the who
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.functions.events import by_event_type, is_type, sums
-from shoptrail.operators.checkpoints import materialize_and_measure
+from shoptrail.operators.checkpoints import materialize, materialize_and_measure
 from shoptrail.operators.joins import Lookup, lookup_join
-from shoptrail.operators.ranking import top_per_group, with_cumulative_sums
+from shoptrail.operators.ranking import most_frequent, top_per_group, with_cumulative_sums
 
 # A user's interest in a product, by the furthest step taken. Repeats add nothing.
 INTEREST = {"view": 1, "cart": 2, "purchase": 3}
@@ -56,15 +57,9 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
 
 def _products(events: DataFrame, touches: DataFrame) -> DataFrame:
     """Each product's ``popularity`` and the category that it is most often filed under."""
-    usual_category = F.min(F.struct(-F.col("count"), "category_id"))["category_id"]
-    return (
-        events.where(is_type(*INTEREST))
-        .groupBy("product_id", "category_id")
-        .count()
-        .groupBy("product_id")
-        .agg(usual_category.alias("category_id"))
-        .join(touches.groupBy("product_id").agg(F.sum("weight").alias("popularity")), "product_id")
-    )
+    filed = most_frequent(events, ["product_id"], "category_id", "category_id")
+    popularity = touches.groupBy("product_id").agg(F.sum("weight").alias("popularity"))
+    return filed.join(popularity, "product_id")
 
 
 def _on_both_shelves(rows: DataFrame) -> DataFrame:
@@ -91,17 +86,17 @@ def _candidate_slots(touches: DataFrame, slots: DataFrame, limit: int) -> DataFr
         .groupBy("user_id", "shelf")
         .agg(*sums("weight"), F.count("*").alias("touched"))
     )
-    affinity = F.when(F.col("shelf") == "shop", 0.0).otherwise(F.col("weight") / F.col("shelf_weight"))
+    own_share = F.col("weight") / F.col("shelf_weight")
+    affinity = F.when(F.col("shelf") == "shop", 0.0).otherwise(own_share)
     last = F.least("last_slot", F.col("first_slot") + F.col("touched") + limit - 1)
     piece_end = F.least("last_slot", F.col("piece") + SLOTS_PER_PIECE - 1)
-    return (
-        lookup_join(known, shelves, ["shelf"], "inner")
-        .select(
-            "user_id",
-            affinity.alias("affinity"),
-            last.alias("last_slot"),
-            F.explode(F.sequence("first_slot", last, F.lit(SLOTS_PER_PIECE))).alias("piece"),
-        )
-        .repartition("user_id", "piece")
-        .select("user_id", "affinity", F.explode(F.sequence("piece", piece_end)).alias("slot"))
+    pieces = lookup_join(known, shelves, ["shelf"], "inner").select(
+        "user_id",
+        affinity.alias("affinity"),
+        last.alias("last_slot"),
+        F.explode(F.sequence("first_slot", last, F.lit(SLOTS_PER_PIECE))).alias("piece"),
+    )
+    tasks = settings.shuffle_partitions(touches.sparkSession)
+    return materialize(pieces.repartition(tasks, "user_id", "piece")).select(
+        "user_id", "affinity", F.explode(F.sequence("piece", piece_end)).alias("slot")
     )

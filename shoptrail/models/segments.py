@@ -10,6 +10,9 @@ from shoptrail.operators.checkpoints import materialize, materialize_and_measure
 
 ACTIVITY = ["sessions", "views", "carts", "purchases"]
 
+# Iteration ends once no centre moves further than this, which is 1% in terms of counts.
+SETTLED = 0.01
+
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Each user's numbers of sessions, views, carts and purchases."""
@@ -33,6 +36,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     if size["points"] < 2:
         return users.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*map(F.log1p, ACTIVITY)))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
+    learner = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=SETTLED, seed=seed
+    )
     model = learner.fit(points.withColumn("features", position))
     return model.transform(users.withColumn("features", position)).drop("features")

@@ -5,7 +5,8 @@ WITH points AS (
     FROM cleaned_events
     GROUP BY date_id
 ), moments AS (
-    SELECT month_start, count(*) AS dates, avg(y) AS mean_y, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
+    SELECT month_start, count(*) AS dates, avg(y) AS mean_y,
+        avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
         var_pop(x1) AS a, covar_pop(x1, x2) AS b, covar_pop(x1, x3) AS c,
         var_pop(x2) AS e, covar_pop(x2, x3) AS f, var_pop(x3) AS i,
         covar_pop(x1, y) AS p, covar_pop(x2, y) AS q, covar_pop(x3, y) AS r

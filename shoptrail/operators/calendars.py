@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.literals import array_literal
+
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct values of a date expression, in order: at most 366 for a year of data."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
-def date_array(dates: list[date]) -> Column:
-    return F.lit(dates).cast("array<date>")
+def dates_seen(rows: DataFrame, day: Column | str) -> Column:
+    """``distinct_dates`` as a constant array."""
+    return array_literal(distinct_dates(rows, day), "date")
 
 
 def fill_dates(series: DataFrame, keys: list[str], amount: str, dates: Column) -> DataFrame:

@@ -1,11 +1,15 @@
 """Iterative graph algorithms on DataFrames. Every iteration ends in a reliable checkpoint."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.functions.events import sums
 from shoptrail.operators.checkpoints import materialize, materialize_and_measure
-from shoptrail.operators.joins import Lookup, lookup_join
+from shoptrail.operators.joins import Lookup, Salting, lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,50 +65,43 @@ def propagate(
     ``nodes`` holds ``(node, base)`` and ``links`` holds ``(sender, receiver, weight)``; the
     result is ``(node, value)``. Values start at ``base``. If a ``total`` is given, whatever the
     values lack to reach it is shared out evenly, at the start and after every iteration.
-
-    The links are shuffled once. Those of a sender with very many are cut into shards, and each
-    iteration moves only a copy of the sender's value to every shard.
     """
-    spark = nodes.sparkSession
-    shard_count = F.ceil(F.count("*") / settings.HOT_KEY_ROWS.value(spark)).alias("shards")
-    senders = Lookup(links.groupBy("sender").agg(shard_count), ["sender"])
-    nodes, measured = materialize_and_measure(
-        senders.attach(nodes, sender="node").withColumnRenamed("base", "value"),
-        nodes=F.count("*"),
-        value=F.sum("value"),
-    )
-    node_count = measured["nodes"]
-    if not node_count:
-        return nodes.select("node", "value")
-
-    def topped_up(values: DataFrame, reached: float) -> DataFrame:
-        if total is None:
-            return values
-        return values.withColumn("value", F.col("value") + (total - reached) / node_count)
-
-    shard = F.pmod(F.xxhash64("receiver"), "shards").alias("shard")
-    sharded = (
-        senders.attach(links, "inner")
-        .select("sender", shard, "receiver", "weight")
-        .repartition(settings.shuffle_partitions(spark), "sender", "shard")
-        .sortWithinPartitions("sender", "shard")
-        .persist()
-    )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    try:
-        state = topped_up(nodes, measured["value"])
+    bases = Lookup(nodes.select("node", F.col("base").alias("value")), ["node"])
+    if not bases.row_count:
+        return bases.table
+
+    def settled(values: DataFrame) -> DataFrame:
+        values, reached = materialize_and_measure(values, total=F.sum("value"))
+        lacking = 0.0 if total is None else total - reached["total"]
+        return values.withColumn("value", F.col("value") + lacking / bases.row_count)
+
+    values = settled(bases.table)
+    with _joined_repeatedly(links, "sender", bases.is_small) as send:
         for _ in range(iterations):
-            offers = state.select(F.col("node").alias("sender"), every_shard, "value")
-            received = sharded.join(offers, ["sender", "shard"]).select(
-                F.col("receiver").alias("node"), (F.col("weight") * F.col("value")).alias("value")
+            received = send(values.toDF("sender", "value")).select(
+                "receiver", F.col("weight") * F.col("value")
             )
-            summed = (
-                nodes.unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("value").alias("value"))
-            )
-            state, measured = materialize_and_measure(summed, value=F.sum("value"))
-            state = topped_up(state, measured["value"])
+            values = settled(bases.table.union(received).groupBy("node").agg(*sums("value")))
+    return values
+
+
+@contextmanager
+def _joined_repeatedly(
+    links: DataFrame, key: str, values_are_small: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join to ``links`` that moves only the other side, however often it is used.
+
+    Small values are broadcast. Otherwise the links are salted, shuffled and sorted once.
+    """
+    if values_are_small:
+        keys, prepare = [key], F.broadcast
+    else:
+        salting = Salting(links, [key])
+        keys, prepare = salting.keys, salting.copy
+        partitions = settings.shuffle_partitions(links.sparkSession)
+        links = salting.spread(links).repartition(partitions, *keys).sortWithinPartitions(keys)
+    links.persist()
+    try:
+        yield lambda values: links.join(prepare(values), keys)
     finally:
-        sharded.unpersist()
-    return state.select("node", "value")
+        links.unpersist()

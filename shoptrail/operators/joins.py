@@ -1,19 +1,22 @@
 """Equi-joins from many rows to a lookup table, safe against hot keys."""
 
-from functools import reduce
-from operator import or_
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shoptrail import settings
+from shoptrail.functions.literals import array_literal
 from shoptrail.operators.checkpoints import materialize_and_measure
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list is joined
-# unsalted, and holds at most one in this many of all rows.
-MAX_HOT_KEYS = 50_000
-MAX_SALTS = 100_000
+# Hot keys are found by counting rows in hash buckets of the key. Only these counts are collected.
+BUCKETS_PER_PARTITION = 64
+MAX_BUCKETS = 65_536
+
+# A salt takes at least the rows of this many average buckets, so the copies that salting makes
+# of the lookup table add up to a fraction of it.
+BUCKETS_PER_SALT = 8
 
 
 class Lookup:
@@ -24,7 +27,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: list[str]) -> None:
-        row_bytes = sum(_size_of(F.col(field.name), field.dataType) for field in table.schema)
+        row_bytes = _size_of(F.struct("*"), table.schema)
         self.keys = keys
         self.table, size = materialize_and_measure(table, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.row_count = size["rows"]
@@ -39,6 +42,40 @@ class Lookup:
         return salted_join(rows, table, keys, how)
 
 
+class Salting:
+    """A plan for splitting the hot keys of ``rows``, each in proportion to its rows.
+
+    Making it takes one pass over the key columns. Rows are counted per hash bucket, which tasks
+    can pre-aggregate even where nearly all keys differ, and which also catches a hot null.
+    """
+
+    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
+        spark = rows.sparkSession
+        buckets = min(BUCKETS_PER_PARTITION * settings.shuffle_partitions(spark), MAX_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        rows_per_salt = max(
+            settings.HOT_KEY_ROWS.value(spark), BUCKETS_PER_SALT * sum(sizes.values()) / buckets
+        )
+        salts = [ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
+        self.is_needed = max(salts) > 1
+        self.keys = [*keys, "_salt"]
+        self._salts = F.get(array_literal(salts, "bigint"), bucket)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The salt mixes the row's values with its input partition: that separates even identical
+        rows, and a task that is run again draws the same salts.
+        """
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn("_salt", F.pmod(draw, self._salts))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for all salts of its key, whose types must be those in ``rows``."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""
     return Lookup(table, keys).attach(rows, how)
@@ -47,29 +84,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
-    Each hot key gets salts in proportion to its rows, and only its entries in ``table`` are
-    copied. The salt mixes a row's values with its input partition: that separates even
-    identical rows, and a task that is run again draws the same salts.
+    ``rows`` is read twice, so it should be a scan or a checkpoint.
     """
-    rows_per_salt = settings.HOT_KEY_ROWS.value(rows.sparkSession)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    # Null keys match nothing, so they can go to any task.
-    unmatchable = reduce(or_, [F.isnull(key) for key in keys])
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    spread = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(draw, F.when(unmatchable, MAX_SALTS).otherwise(salts))
-    )
-    copied = table.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
+    salting = Salting(rows, keys)
+    if not salting.is_needed:
+        return rows.join(table, keys, how)
+    return salting.spread(rows).join(salting.copy(table), salting.keys, how).drop("_salt")
 
 
 def _size_of(value: Column, data_type: DataType) -> Column:

@@ -12,8 +12,8 @@ from shoptrail.operators.ranking import top_per_group
 def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     """List as ``(group, low, high)`` every group of every item pair that shares two or more.
 
-    ``members`` holds distinct ``(group, item)`` rows and is read more than once. Some pairs that
-    meet only once are listed too, so callers count the rows of a pair and filter.
+    ``members`` holds distinct ``(group, item)`` rows. Some pairs that meet only once are listed
+    too, so callers count the rows of a pair and filter.
 
     Small groups yield their pairs directly, a bounded number per row. A large group, such as a
     crawler's session, is only asked whether it also holds the pairs found that way. That leaves
@@ -25,6 +25,7 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     smallest few can then be anybody's choice on the strength of those groups.
     """
     limit = settings.LARGE_GROUP_ITEMS.value(members.sparkSession)
+    members = materialize(members)
     sizes = members.groupBy("group").count()
     large_groups = Lookup(sizes.where(F.col("count") > limit).drop("count"), ["group"])
     if not large_groups.row_count:

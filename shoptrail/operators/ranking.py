@@ -1,12 +1,12 @@
 """Ranks and cumulative sums that need no single-task sort."""
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.literals import array_literal
 from shoptrail.operators.checkpoints import materialize
 
 
@@ -21,6 +21,20 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def most_frequent(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Per key, the most frequent value of ``column`` as ``name``; ties go to the smallest.
+
+    Unlike Spark's ``mode``, this never holds all values of a key in memory. Nulls are skipped.
+    """
+    return (
+        rows.dropna(subset=[*keys, column])
+        .groupBy(*keys, column)
+        .count()
+        .groupBy(*keys)
+        .agg(F.min(F.struct(-F.col("count"), column))[column].alias(name))
+    )
+
+
 def with_cumulative_sums(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -44,6 +58,6 @@ def with_cumulative_sums(
     for name in amounts:
         sizes = [by_range[number][name] if number in by_range else 0 for number in ranges]
         *starts, totals[name] = accumulate(sizes, initial=0)
-        start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_range")
+        start = F.get(array_literal(starts, "bigint"), "_range")
         running[name] = start + F.sum(name).over(so_far)
     return ranged.withColumns(running).drop("_range"), totals

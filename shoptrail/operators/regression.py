@@ -21,14 +21,12 @@ def least_squares(
     names = list(features)
     size = len(names)
     variables = [*features.values(), F.col(label)]
-    cells = [(row, column) for row in range(size) for column in range(row, size + 1)]
+    # The upper triangle of the covariance matrix, with the label as its last column.
+    cells = {(r, c): f"_cell_{r}_{c}" for r in range(size) for c in range(r, size + 1)}
 
-    def cell(row: int, column: int) -> Column:
-        return F.col(f"_cell_{row}_{column}")
-
-    def over_pivot(value: Column, row: int) -> Column:
-        usable = cell(row, row) > F.col(f"_variance_{row}") * REDUNDANT_VARIANCE
-        return F.when(usable, F.try_divide(value, cell(row, row))).otherwise(0.0)
+    def over_pivot(value: str, row: int) -> str:
+        pivot = cells[row, row]
+        return f"if({pivot} > _variance_{row} * {REDUNDANT_VARIANCE}, ({value}) / {pivot}, 0)"
 
     system = (
         points.groupBy(*keys)
@@ -36,24 +34,24 @@ def least_squares(
             F.count("*").alias("points"),
             F.avg(label).alias("label_mean"),
             *[F.avg(variables[row]).alias(f"_mean_{row}") for row in range(size)],
-            *[F.covar_pop(variables[r], variables[c]).alias(f"_cell_{r}_{c}") for r, c in cells],
+            *[F.var_pop(variables[row]).alias(f"_variance_{row}") for row in range(size)],
+            *[F.covar_pop(variables[r], variables[c]).alias(cells[r, c]) for r, c in cells],
         )
-        .where(F.col("points") > 0)
-        .withColumns({f"_variance_{row}": cell(row, row) for row in range(size)})
+        .where("points > 0")
     )
-    for pivot in range(size - 1):
-        system = system.withColumns(
-            {
-                f"_cell_{r}_{c}": cell(r, c) - over_pivot(cell(pivot, r) * cell(pivot, c), pivot)
-                for r, c in cells
-                if r > pivot
-            }
-        )
+    for row in range(size - 1):
+        eliminated = {
+            cell: F.expr(f"{cell} - " + over_pivot(f"{cells[row, r]} * {cells[row, c]}", row))
+            for (r, c), cell in cells.items()
+            if r > row
+        }
+        system = system.withColumns(eliminated)
     for row in reversed(range(size)):
-        solved = sum(cell(row, later) * F.col(names[later]) for later in range(row + 1, size))
-        system = system.withColumn(names[row], over_pivot(cell(row, size) - solved, row))
-    at_means = sum(F.col(name) * F.col(f"_mean_{row}") for row, name in enumerate(names))
-    intercept = (F.col("label_mean") - at_means).alias("intercept")
+        solved = [f"{cells[row, later]} * `{names[later]}`" for later in range(row + 1, size)]
+        weight = over_pivot(" - ".join([cells[row, size], *solved]), row)
+        system = system.withColumn(names[row], F.expr(weight))
+    at_means = [f"`{name}` * _mean_{row}" for row, name in enumerate(names)]
+    intercept = F.expr(" - ".join(["label_mean", *at_means])).alias("intercept")
     return system.select(*keys, "points", "label_mean", intercept, *names)
 
 

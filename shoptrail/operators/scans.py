@@ -1,20 +1,27 @@
 """Ordered scans within a key that never put all rows of the key into one task.
 
 A window partitioned by user, session or product hands a crawler or a best seller to a single
-task. These operators cut each key's order into blocks, work inside the blocks in parallel, and
-bring together only a row or two per block to stitch them.
+task. These operators cut each key's order into blocks and work inside the blocks in parallel.
+To stitch the blocks, one or two rows of each meet under a null block number.
+
+Keys and order columns must not be null. Unless a block is given, the first order column is a
+timestamp, and blocks are ``spark.shoptrail.timeBlockSeconds`` long. Callers fold repeated rows
+beforehand, so a block holds at most the distinct events of one key in those few minutes.
 """
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.functions.dates import shifted, time_block
 from shoptrail.functions.numbers import magnitude
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class Running(NamedTuple):
     """An aggregate of one column from the key's first row (last, if backward) to each row."""
@@ -46,29 +53,32 @@ def with_running(
 ) -> DataFrame:
     """Add one column per scan. A row's value includes itself and the rows that tie with it.
 
-    ``block`` must never fall along ``order``. By default the first order column is taken as a
-    timestamp and cut into time blocks. Keys and order columns must not be null.
+    ``block`` must never fall along ``order``. The first row of each block takes the block's
+    totals to the other blocks of its key and brings back the totals of those before.
     """
-    blocked = rows.withColumn("_block", _time_blocks(rows, order[0]) if block is None else block)
-    totals, carries, results = [], {}, {}
+    inside = Window.partitionBy(*keys, "_block")
+    # Ties are broken by all columns, so that a task that is run again sends the same row.
+    in_full_order = inside.orderBy(*order, *[name for name in rows.columns if name not in order])
+    is_envoy = F.col("_envoy")
+    envoys = Window.partitionBy(*keys, "_home")
+    totals, carries, results = {}, {}, {}
     for name, scan in scans.items():
         direction = F.desc if scan.backward else F.asc
-        earlier_blocks = (
-            Window.partitionBy(*keys)
-            .orderBy(direction("_block"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        inside = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
-        totals.append(scan.aggregate(scan.column).alias(name))
-        carries[name] = scan.aggregate(name).over(earlier_blocks)
-        results[name] = scan.merge(F.col(name), scan.aggregate(scan.column).over(inside))
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*totals)
+        earlier_blocks = envoys.orderBy(direction("_block")).rowsBetween(*EARLIER_ROWS)
+        so_far = inside.orderBy(*map(direction, order))
+        total = scan.aggregate(scan.column).over(in_full_order.rowsBetween(*ALL_ROWS))
+        carry = F.max(name).over(so_far.rowsBetween(*ALL_ROWS))
+        totals[name] = F.when(is_envoy, total)
+        carries[name] = F.when(is_envoy, scan.aggregate(name).over(earlier_blocks))
+        results[name] = scan.merge(carry, scan.aggregate(scan.column).over(so_far))
+    return (
+        rows.withColumn("_block", _time_blocks(rows, order) if block is None else block)
+        .withColumn("_envoy", F.row_number().over(in_full_order) == 1)
+        .withColumns({**totals, "_home": F.when(~is_envoy, F.col("_block"))})
         .withColumns(carries)
-        .dropna(how="all", subset=list(scans))
+        .withColumns(results)
+        .select(*rows.columns, *scans)
     )
-    return blocked.join(carried, [*keys, "_block"], "left").withColumns(results).drop("_block")
 
 
 def with_neighbours(
@@ -80,27 +90,39 @@ def with_neighbours(
 ) -> DataFrame:
     """``lag`` and ``lead`` by one row; both mappings read ``{new column: source column}``.
 
-    The first order column is a timestamp, and no two rows of a key may tie in ``order``.
+    No two rows of a key may tie in ``order``.
     """
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    # The first and last rows of all blocks of a key meet under a null block number.
-    interior_block = F.when(~F.col("_first") & ~F.col("_last"), F.col("_block"))
-    local = {
-        "_first": F.lag(order[0]).over(inside).isNull(),
-        "_last": F.lead(order[0]).over(inside).isNull(),
-    }
-    stitched = {}
+    local, stitched = {}, {}
     for shift, at_edge, wanted in ((F.lag, "_first", previous), (F.lead, "_last", following)):
         for name, source in (wanted or {}).items():
             local[name] = shift(source).over(inside)
             stitched[name] = F.when(F.col(at_edge), local[name]).otherwise(F.col(name))
-    return (
-        rows.withColumn("_block", _time_blocks(rows, order[0]))
-        .withColumns(local)
-        .withColumn("_block", interior_block)
-        .withColumns(stitched)
-        .drop("_block", "_first", "_last")
-    )
+    blocks = rows.withColumn("_block", _time_blocks(rows, order)).withColumns(local)
+    return _gather_edges(blocks, inside).withColumns(stitched).select(*rows.columns, *local)
+
+
+def collapse_runs(
+    rows: DataFrame, keys: list[str], order: list[str], value: str, weight: str
+) -> DataFrame:
+    """Keep the first row of each run of equal values, with the ``weight`` of the whole run.
+
+    No two rows of a key may tie in ``order``, and ``value`` must not be null.
+    """
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    repeats = F.lag(value).over(inside).eqNullSafe(F.col(value))
+
+    def collapse(part: DataFrame, continues: Column) -> DataFrame:
+        marks = {
+            "_continues": continues,
+            "_before": F.zeroifnull(F.sum(weight).over(inside.rowsBetween(*EARLIER_ROWS))),
+            "_total": F.sum(weight).over(inside.rowsBetween(*ALL_ROWS)),
+        }
+        until_next = F.coalesce(F.lead("_before").over(inside), "_total") - F.col("_before")
+        return part.withColumns(marks).where(~F.col("_continues")).withColumn(weight, until_next)
+
+    blocks = collapse(rows.withColumn("_block", _time_blocks(rows, order)), repeats)
+    return collapse(_gather_edges(blocks, inside), F.col("_first") & repeats).select(rows.columns)
 
 
 def with_next_event(
@@ -137,5 +159,15 @@ def with_quantile_band(
     )
 
 
-def _time_blocks(rows: DataFrame, time: str) -> Column:
-    return time_block(settings.TIME_BLOCK_SECONDS.value(rows.sparkSession), time)
+def _time_blocks(rows: DataFrame, order: list[str]) -> Column:
+    return time_block(settings.TIME_BLOCK_SECONDS.value(rows.sparkSession), order[0])
+
+
+def _gather_edges(blocks: DataFrame, inside: WindowSpec) -> DataFrame:
+    """Flag the ``_first`` and ``_last`` row of each block and move both to the null block."""
+    edges = {
+        "_first": F.lag("_block").over(inside).isNull(),
+        "_last": F.lead("_block").over(inside).isNull(),
+    }
+    is_interior = ~F.col("_first") & ~F.col("_last")
+    return blocks.withColumns(edges).withColumn("_block", F.when(is_interior, F.col("_block")))

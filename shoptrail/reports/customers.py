@@ -51,7 +51,8 @@ def rfm_scores(events: DataFrame, as_of: date) -> DataFrame:
     )
 
     def score(name: str) -> Column:
-        reached = [F.when(merits[name] >= row.merit, row.band) for row in limits if row.score == name]
+        own_limits = [limit for limit in limits if limit.score == name]
+        reached = [F.when(merits[name] >= limit.merit, limit.band) for limit in own_limits]
         return F.array_max(F.array(F.lit(1), *reached)).alias(name)
 
     spend = from_cents("cents").alias("monetary")

@@ -25,9 +25,10 @@ def _distinct_sketch(column: str) -> Column:
 def daily_reach(events: DataFrame) -> DataFrame:
     """Exact events and estimated distinct users, sessions and products per date."""
     members = {"users": "user_id", "sessions": "user_session", "products": "product_id"}
+    sketches = {name: _distinct_sketch(column) for name, column in members.items()}
     return events.groupBy(utc_date().alias("date_id")).agg(
         F.count("*").alias("events"),
-        *[F.hll_sketch_estimate(_distinct_sketch(key)).alias(name) for name, key in members.items()],
+        *[F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()],
     )
 
 
@@ -68,15 +69,18 @@ def hot_keys(rows: DataFrame, columns: list[str], share: float = 0.0045) -> Data
     A frequent-items sketch names at most ``2 / share`` candidates per column and misses no hot
     value. A second scan counts just those, so the long tail of keys is never shuffled.
     """
-    candidates = rows.stat.freqItems(columns, share / 2).first()
-    masked = [
-        F.when(F.col(name).isin([key for key in keys if key is not None]), F.col(name)).alias(name)
-        for name, keys in zip(columns, candidates)
-    ]
+    key = ["column_name", "key_value"]
+    candidates = (
+        rows.stat.freqItems(columns, share / 2)
+        .toDF(*columns)
+        .unpivot([], columns, *key)
+        .withColumn("key_value", F.explode("key_value"))
+        .withColumn("candidate", F.col("key_value"))
+    )
     return (
-        rows.select(*masked)
-        .unpivot([], columns, "column_name", "key_value")
-        .groupBy("column_name", "key_value")
+        rows.unpivot([], columns, *key)
+        .join(F.broadcast(candidates), key, "left")
+        .groupBy("column_name", F.col("candidate").alias("key_value"))
         .agg(F.count("*").alias("events"))
         .withColumn("total", F.sum("events").over(Window.partitionBy("column_name")))
         .where(F.isnotnull("key_value") & (F.col("events") >= F.col("total") * share))

@@ -10,7 +10,13 @@ from shoptrail.functions.events import (
     purchase_conversion,
     sums,
 )
-from shoptrail.operators.scans import running_sum, with_neighbours, with_quantile_band, with_running
+from shoptrail.operators.scans import (
+    collapse_runs,
+    running_sum,
+    with_neighbours,
+    with_quantile_band,
+    with_running,
+)
 from shoptrail.schema import PRODUCT_KEY, TOP_CATEGORY
 from shoptrail.star.dimensions import dim_product
 from shoptrail.star.facts import with_funnel_rates
@@ -85,23 +91,14 @@ def price_history(events: DataFrame) -> DataFrame:
 
     Where events of one instant disagree, the highest price counts.
     """
-    product, time = ["product_id"], ["event_time"]
-    instants = events.groupBy(*product, *time).agg(
+    product, time = ["product_id"], ["valid_from"]
+    instants = events.groupBy(*product, F.col("event_time").alias("valid_from")).agg(
         F.max("price").alias("price"), F.count("*").alias("events")
     )
-    compared = with_neighbours(
-        instants, product, time, {"price_before": "price"}, {"next_time": "event_time"}
-    ).withColumn("change", (~F.col("price").eqNullSafe(F.col("price_before"))).cast("long"))
-    return (
-        with_running(compared, product, time, {"version": running_sum("change")})
-        .groupBy(*product, "version")
-        .agg(
-            F.max("price").alias("price"),
-            F.min("event_time").alias("valid_from"),
-            F.max_by("next_time", "event_time").alias("valid_to"),
-            *sums("events"),
-        )
-    )
+    versions = collapse_runs(instants, product, time, "price", "events").withColumn("one", F.lit(1))
+    versions = with_running(versions, product, time, {"version": running_sum("one")})
+    versions = with_neighbours(versions, product, time, following={"valid_to": "valid_from"})
+    return versions.select("product_id", "version", "price", "valid_from", "valid_to", "events")
 
 
 def price_band_conversion(events: DataFrame, bands: int = 4) -> DataFrame:

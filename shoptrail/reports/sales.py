@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import dates_of_month, is_weekend, utc_date, utc_hour, utc_month_start
+from shoptrail.functions.dates import (
+    dates_of_month,
+    is_weekend,
+    utc_date,
+    utc_hour,
+    utc_month_start,
+)
 from shoptrail.functions.events import is_type, revenue, revenue_cents
 from shoptrail.functions.numbers import from_cents, to_cents
-from shoptrail.operators.calendars import (
-    beside_previous_month,
-    date_array,
-    distinct_dates,
-    fill_dates,
-)
+from shoptrail.operators.calendars import beside_previous_month, dates_seen, fill_dates
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.ranking import top_per_group, with_cumulative_sums
 from shoptrail.schema import TOP_CATEGORY
@@ -63,7 +64,10 @@ def top_products_per_category(events: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def brand_share_by_category(events: DataFrame) -> DataFrame:
-    """Each brand's buyers, revenue, share and rank in each top category."""
+    """Each brand's buyers, revenue, share and rank in each top category.
+
+    The windows run over one row per brand, a list that does not grow with traffic.
+    """
     category = Window.partitionBy(TOP_CATEGORY)
     brands = _sales(events, [TOP_CATEGORY, "brand"], F.count_distinct("user_id").alias("buyers"))
     return brands.select(
@@ -109,7 +113,7 @@ def category_revenue_trend(events: DataFrame) -> DataFrame:
         )
     )
     month_start = F.trunc("date_id", "month")
-    months = date_array(distinct_dates(daily, month_start))
+    months = dates_seen(daily, month_start)
     calendar = F.flatten(F.transform(months, dates_of_month))
     week = Window.partitionBy(TOP_CATEGORY).orderBy(F.unix_date("date_id")).rangeBetween(-6, 0)
     month = Window.partitionBy(TOP_CATEGORY, month_start).orderBy("date_id")
@@ -125,7 +129,7 @@ def category_revenue_trend(events: DataFrame) -> DataFrame:
 def product_month_change(events: DataFrame) -> DataFrame:
     """Each product's revenue against the month before, wherever the shop had traffic in both."""
     dated = events.withColumn("month_start", utc_month_start())
-    months = date_array(distinct_dates(dated, "month_start"))
+    months = dates_seen(dated, "month_start")
     now, before = F.zeroifnull("current.cents"), F.zeroifnull("previous.cents")
     trend = (
         F.when(F.isnull("previous"), "new")

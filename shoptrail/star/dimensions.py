@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import DAY_PARTS, day_name, day_part, utc_date, utc_hour
 from shoptrail.functions.events import EVENT_TYPE_IDS
+from shoptrail.functions.literals import literal_table
 from shoptrail.functions.numbers import mean_price
 from shoptrail.schema import CATEGORY_LEVELS, PRODUCT_KEY
 
@@ -43,9 +44,8 @@ def dim_time(events: DataFrame) -> DataFrame:
 
 def dim_event_type(spark: SparkSession) -> DataFrame:
     """The three funnel steps and their keys."""
-    entries = F.map_from_arrays(F.lit(list(EVENT_TYPE_IDS)), F.lit(list(EVENT_TYPE_IDS.values())))
-    one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.explode(entries).alias("event_type_name", "event_type_id"))
+    rows = list(EVENT_TYPE_IDS.items())
+    return literal_table(spark, rows, event_type_name="string", event_type_id="int")
 
 
 def product_prices(events: DataFrame) -> DataFrame:

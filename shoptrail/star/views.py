@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import day_name, day_part, utc_date, utc_hour
-from shoptrail.functions.events import FUNNEL_STEPS, funnel_counts, is_type, revenue
+from shoptrail.functions.events import FUNNEL_STEPS, count_of, is_type, revenue
 from shoptrail.functions.numbers import percentage
 from shoptrail.operators.joins import lookup_join
 from shoptrail.schema import CATEGORY_LEVELS, PRODUCT_KEY, TOP_CATEGORY
@@ -48,20 +48,17 @@ def star_view(events: DataFrame) -> DataFrame:
 def hourly_brand_funnel(events: DataFrame) -> DataFrame:
     """The funnel by date, hour and the dimensions' brand and top category.
 
-    Revenue is valued at the dimension's mean price. Events are counted per product and hour
-    before the join, so a best seller brings one row per hour to it.
+    Revenue is valued at the dimension's mean price, and is null where nothing was bought.
     """
-    hourly = events.groupBy(
-        utc_date().alias("date_id"), utc_hour().alias("hour"), *PRODUCT_KEY
-    ).agg(*funnel_counts())
-    sold = F.col("purchase")
+    facts = events.select("event_time", "event_type", *PRODUCT_KEY)
+    products = _products_with_paths(events).select(*PRODUCT_KEY, "brand", "price", TOP_CATEGORY)
     purchases = F.col("purchase_count")
     return (
-        hourly.join(_products_with_paths(events), PRODUCT_KEY)
-        .groupBy("date_id", "hour", "brand", TOP_CATEGORY)
+        lookup_join(facts, products, PRODUCT_KEY)
+        .groupBy(utc_date().alias("date_id"), utc_hour().alias("hour"), "brand", TOP_CATEGORY)
         .agg(
-            *[F.sum(step).alias(f"{step}_count") for step in FUNNEL_STEPS],
-            F.sum(F.when(sold > 0, sold * F.col("price"))).alias("revenue"),
+            *[count_of(step).alias(f"{step}_count") for step in FUNNEL_STEPS],
+            F.sum(F.when(is_type("purchase"), F.col("price"))).alias("revenue"),
         )
         .withColumns(
             {

@@ -1,13 +1,12 @@
 """What all stream jobs share: a folder with their output and progress, and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail import settings
 from shoptrail.streaming.upserts import UpsertTable
 
 # The jobs set no watermark, because an event counts however late it is. So their state only
@@ -38,11 +37,19 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_progress")
-            .foreachBatch(self.write)
+            .foreachBatch(self._write_adaptively)
             .trigger(**trigger)
         )
-        with _STARTING, _where_unset(self.spark, STATE_DEFAULTS):
-            return writer.start()
+        # A stream copies the session's settings as it starts, so they are needed only that long.
+        with _STARTING:
+            chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+            with settings.temporarily(self.spark, chosen):
+                return writer.start()
+
+    def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """Stateful streams switch adaptive execution off, but writing a batch has no state."""
+        with settings.temporarily(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.write(batch, batch_id)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
@@ -76,16 +83,3 @@ class LiveTable(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-@contextmanager
-def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session some settings. A stream copies the session's settings as it starts."""
-    lent = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

@@ -60,7 +60,7 @@ class CurrentProducts(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, stored_products: DataFrame) -> None:
         super().__init__(spark, path)
-        self.stored_prices = stored_products.select(*PRODUCT_KEY, F.col("price").alias("stored_price"))
+        self.stored_products = stored_products
 
     def transform(self, stream: DataFrame) -> DataFrame:
         precedence = F.struct(-F.unix_micros("event_time"), -F.col("price"), "brand")
@@ -69,7 +69,8 @@ class CurrentProducts(LiveTable):
         return latest.select(*PRODUCT_KEY, "offer.*")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return batch.join(self.stored_prices, PRODUCT_KEY, "left")
+        stored = self.stored_products.select(*PRODUCT_KEY, F.col("price").alias("stored_price"))
+        return batch.join(stored, PRODUCT_KEY, "left")
 
 
 def _by_window_start(windows: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class UserVisits(LiveTable):
             .drop("block")
         )
         if self.table.last_batch() >= 0:
-            known = self.table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            active_users = batch.select("user_id").distinct()
+            known = self.table.read().join(active_users, "user_id", "left_semi")
             spans = spans.unionByName(known.withColumn("is_new", F.lit(False)))
         return (
             number_visits(spans)

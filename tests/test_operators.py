@@ -1,7 +1,7 @@
 """The general operators against brute force, with settings that split every key."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 from random import Random
 
 import numpy as np
@@ -81,6 +81,13 @@ def test_running_aggregates_equal_windows_over_whole_keys(timeline):
     assert tuples(scans.with_running(timeline, ["k"], ["t"], wanted)) == tuples(expected)
 
 
+def test_runs_collapse_across_block_borders(timeline):
+    rows = timeline.withColumn("v", F.isnull("v")).withColumn("weight", F.col("n") + 1)
+    runs = [list(run) for _, run in groupby(tuples(rows), lambda row: (row[0], row[3]))]
+    expected = [(*run[0][:4], sum(row[4] for row in run)) for run in runs]
+    assert tuples(scans.collapse_runs(rows, ["k"], ["t", "n"], "v", "weight")) == expected
+
+
 def test_next_event_includes_both_ends_of_its_range(cluster_like):
     probes = [("a", at(second)) for second in (-1, 0, 0, 300, 300.5, 1000)] + [("b", at(300))]
     marks = [("a", at(300)), ("a", at(300)), ("a", at(400))]
