@@ -1 +1 @@
-"""The rules that turn raw events into stored ones, and reports on what they reject."""
+"""The rules that turn raw events into stored ones, and reports on the quality of both."""

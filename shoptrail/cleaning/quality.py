@@ -8,6 +8,7 @@ from shoptrail.cleaning.rules import MANDATORY_FIELDS, has_value, in_month_numbe
 from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import revenue
 from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.ranking import most_frequent
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, FILE_KEY
 
 # Optional attributes, and the id whose other events can supply each.
@@ -97,13 +98,6 @@ def recover_attributes(raw: DataFrame) -> DataFrame:
     incomplete = F.isnull("brand") | F.isnull("category_code")
     rows = raw.where(incomplete)
     for attribute, key in RECOVERABLE.items():
-        usual = (
-            raw.dropna(subset=[key, attribute])
-            .groupBy(key, attribute)
-            .count()
-            .groupBy(key)
-            .agg(F.min(F.struct(-F.col("count"), attribute))[attribute].alias("usual"))
-        )
-        rows = lookup_join(rows, usual, [key])
+        rows = lookup_join(rows, most_frequent(raw, [key], attribute, "usual"), [key])
         rows = rows.withColumn(attribute, F.coalesce(attribute, "usual")).drop("usual")
     return rows.select(*FILE_KEY, *EVENT_FIELDS, (~incomplete).alias("recovered"))

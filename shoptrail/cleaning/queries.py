@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.cleaning import quality, rules
+from shoptrail.cleaning import anomalies, quality, rules
 from shoptrail.schema import FILE_KEY
 from shoptrail.sources import csv_files
-from shoptrail.sources.tables import raw_events, raw_lines
+from shoptrail.sources.tables import cleaned_events, raw_events, raw_lines
 
 
 def parse_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,23 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows without a brand or category path, filled in from other events."""
     return quality.recover_attributes(raw_events(spark, data_dir))
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar date of the store, judged as missing, doubled, thin, surging or normal."""
+    return anomalies.daily_volume_alerts(cleaned_events(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices that are far from their product's usual one, with the revenue at stake."""
+    return anomalies.price_outliers(cleaned_events(spark, data_dir))
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the same brand that the reports count apart, and the usual one."""
+    return anomalies.brand_spellings(cleaned_events(spark, data_dir))
+
+
+def misfiled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lone events filed under the wrong category, which inflate the product dimension."""
+    return anomalies.misfiled_events(cleaned_events(spark, data_dir))

@@ -70,8 +70,7 @@ def _cursor(spark: SparkSession, args: Arguments) -> None:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Clean one month's CSV file into the event store."""
-    raw = csv_files.read_month_file(spark, args.exports, _month(args))
-    extract.extract_file(raw, EventStore(spark, args.store), _month(args))
+    extract.extract_month(args.exports, EventStore(spark, args.store), _month(args))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -100,6 +99,12 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
         print(day)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the event store and list the days that were rewritten."""
+    for day in upkeep.compact(EventStore(spark, args.store)):
+        print(day)
+
+
 def _accumulate(spark: SparkSession, args: Arguments) -> None:
     """Add a stored month to the all-time product dimension and product funnel."""
     events = EventStore(spark, args.store).read_month(_month(args))
@@ -170,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_quarantine, "input", "output")
     command(_merge_late, "input", "store")
     command(_repair, "store")
+    command(_compact, "store")
     command(_accumulate, "store", "output", dated=True)
 
     stream = command(_stream, "landing", "output")

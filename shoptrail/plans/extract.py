@@ -7,6 +7,7 @@ from shoptrail.cleaning.quality import rejected_events
 from shoptrail.cleaning.rules import clean
 from shoptrail.months import Month
 from shoptrail.schema import FILE_KEY
+from shoptrail.sources.csv_files import read_month_file
 from shoptrail.sources.store import LOAD_ID, EventStore
 
 # A file has the same load id whether it is extracted alone or in a backfill.
@@ -17,6 +18,11 @@ def file_load_id(month: Month) -> str:
     return FILE_LOAD_FORMAT % (month.year, month.month)
 
 
+def extract_month(exports: str, store: EventStore, month: Month) -> None:
+    """Read the month's CSV file in the folder ``exports`` and clean it into the store."""
+    extract_file(read_month_file(store.spark, exports, month), store, month)
+
+
 def extract_file(raw: DataFrame, store: EventStore, month: Month) -> None:
     """Clean the raw events of one month's file into the store."""
     store.append(clean(raw, month.month), file_load_id(month))
@@ -25,7 +31,8 @@ def extract_file(raw: DataFrame, store: EventStore, month: Month) -> None:
 def backfill(raw: DataFrame, store: EventStore) -> None:
     """Clean any number of files, told apart by ``file_year`` and ``file_month``, in one job."""
     labelled = raw.withColumn(LOAD_ID, F.format_string(FILE_LOAD_FORMAT, *FILE_KEY))
-    load_ids = [FILE_LOAD_FORMAT % tuple(file) for file in raw.select(FILE_KEY).distinct().collect()]
+    monthly_files = raw.select(FILE_KEY).distinct().collect()
+    load_ids = [FILE_LOAD_FORMAT % tuple(file) for file in monthly_files]
     store.append_loads(clean(labelled, F.col("file_month"), [LOAD_ID]), load_ids)
 
 

@@ -6,6 +6,7 @@ is, and returns what it then reads back from the written tables.
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.cleaning.rules import in_file
 from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import revenue, sums
+from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize, scratch_folder
 from shoptrail.plans import drill, extract, upkeep
@@ -35,7 +37,7 @@ FileReader = Callable[[Month], DataFrame]
 def extract_month(spark: SparkSession, data_dir: str, month: Month = WAITING_MONTH) -> DataFrame:
     """Cleans one month's CSV file into a date-partitioned store; returns the stored rows."""
     store = _new_store(spark)
-    extract.extract_file(_csv_files(spark, data_dir)(month), store, month)
+    extract.extract_month(_restored_exports(spark, data_dir, month), store, month)
     return store.read()
 
 
@@ -57,17 +59,19 @@ def load_warehouse_month(
     """Writes the eight warehouse tables for a stored month; returns their rows and revenue."""
     warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
     written = load_month(tables.event_store(spark, data_dir), warehouse, month)
-    earnings = [
-        warehouse.read(name).agg(
-            F.lit(name).alias("table_name"), F.zeroifnull(F.sum(column)).alias("revenue")
-        )
-        for name, column in (("fact_events", "revenue"), ("fact_summary", "total_revenue"))
+    amounts = {"fact_events": "revenue", "fact_summary": "total_revenue"}
+    earned = [
+        warehouse.read(name).agg(F.lit(name), F.zeroifnull(F.sum(amount)))
+        for name, amount in amounts.items()
     ]
-    row_counts = _small_table(spark, list(written.items()), "table_name string, row_count bigint")
-    return row_counts.join(reduce(DataFrame.union, earnings), "table_name", "left")
+    revenues = reduce(DataFrame.union, earned).toDF("table_name", "revenue")
+    counts = literal_table(spark, list(written.items()), table_name="string", row_count="bigint")
+    return counts.join(revenues, "table_name", "left")
 
 
-def publish_to_database(spark: SparkSession, data_dir: str, month: Month = STORED_MONTH) -> DataFrame:
+def publish_to_database(
+    spark: SparkSession, data_dir: str, month: Month = STORED_MONTH
+) -> DataFrame:
     """Publishes the facts of the month before and then of ``month``; profiles what remains.
 
     The database is the one in the session's settings, or else one inside this process.
@@ -99,7 +103,7 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops and restarts the run for the second waiting month; reconciles store and facts by day."""
+    """Stops and restarts the second month's run; returns stored rows and facts per day."""
     folder, month = scratch_folder(spark, "monthly"), WAITING_MONTH.following()
     read_file = _parsed_files(spark, data_dir)
     _monthly_job(spark, folder, read_file).cursor.set(month)
@@ -130,7 +134,7 @@ def monthly_catch_up(spark: SparkSession, data_dir: str, triggers: int = 3) -> D
         .groupBy(F.year("date_id").alias("year"), F.month("date_id").alias("month"))
         .agg(F.count("*").alias("warehouse_rows"))
     )
-    months = _small_table(spark, [(month.year, month.month) for month in done], "year int, month int")
+    months = literal_table(spark, list(map(astuple, done)), year="int", month="int")
     return months.join(stored, key, "left").join(loaded, key, "left").fillna(0)
 
 
@@ -153,7 +157,8 @@ def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removes doubled rows from a copy of the store; returns each day before and after."""
     store = _copy_of_store(spark, data_dir)
     upkeep.remove_copies(store)
-    before = tables.cleaned_events(spark, data_dir).groupBy(DATE_FOLDERS).agg(*_day_totals("before"))
+    original = tables.cleaned_events(spark, data_dir)
+    before = original.groupBy(DATE_FOLDERS).agg(*_day_totals("before"))
     after = store.read().groupBy(DATE_FOLDERS).agg(*_day_totals("after"))
     return before.join(after, DATE_FOLDERS, "left").select(
         *DATE_FOLDERS,
@@ -165,7 +170,9 @@ def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_dim_product(spark: SparkSession, data_dir: str, month: Month = STORED_MONTH) -> DataFrame:
+def upsert_dim_product(
+    spark: SparkSession, data_dir: str, month: Month = STORED_MONTH
+) -> DataFrame:
     """Upserts a month's products into a copy of the stored dimension; returns that table."""
     dimension = ProductDimension(spark, scratch_folder(spark, "products"))
     dimension.reset(tables.stored_products(spark, data_dir))
@@ -183,13 +190,16 @@ def incremental_fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.read()
 
 
-def _csv_files(spark: SparkSession, data_dir: str) -> FileReader:
-    """Reads a month as a CSV file, which is first restored from the archived lines."""
+def _restored_exports(spark: SparkSession, data_dir: str, month: Month) -> str:
+    """A folder with the month's CSV file, restored from its archived lines."""
+    folder = scratch_folder(spark, "exports")
+    csv_files.restore_month_file(tables.raw_lines(spark, data_dir), folder, month)
+    return folder
+
 
+def _csv_files(spark: SparkSession, data_dir: str) -> FileReader:
     def read_file(month: Month) -> DataFrame:
-        folder = scratch_folder(spark, "exports")
-        csv_files.restore_month_file(tables.raw_lines(spark, data_dir), folder, month)
-        return csv_files.read_month_file(spark, folder, month)
+        return csv_files.read_month_file(spark, _restored_exports(spark, data_dir, month), month)
 
     return read_file
 
@@ -226,9 +236,3 @@ def _cursor_columns(job: MonthlyJob) -> dict[str, Column]:
 
 def _day_totals(moment: str) -> list[Column]:
     return [F.count("*").alias(f"rows_{moment}"), F.sum(revenue()).alias(f"revenue_{moment}")]
-
-
-def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few literal rows. Unlike ``createDataFrame``, this starts no Python worker."""
-    literals = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))

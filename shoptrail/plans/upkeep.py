@@ -1,6 +1,8 @@
-"""Jobs that keep the event store whole: merging late deliveries and removing doubled rows."""
+"""Jobs that keep the event store sound: late deliveries, doubled rows and small files."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, time, timedelta
 from itertools import groupby
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.cleaning.rules import is_complete, to_store_rows
 from shoptrail.functions.dates import utc_date
+from shoptrail.functions.literals import array_literal
 from shoptrail.operators.calendars import distinct_dates
 from shoptrail.operators.joins import Lookup
 from shoptrail.schema import DATE_FOLDERS, EVENT_IDENTITY, STORE_COLUMNS
@@ -42,60 +45,90 @@ def merge_late_events(store: EventStore, late: DataFrame) -> str:
     return load_id
 
 
-def _on_dates_of(events: DataFrame) -> Column:
-    """A filter for the dates on which ``events`` lie, as one time range per month."""
-    wanted = F.lit(False)
-    for _, dates in groupby(distinct_dates(events, utc_date()), lambda day: day.replace(day=1)):
-        midnights = [datetime.combine(day, time(), UTC) for day in dates]
-        wanted |= F.col("event_time").between(midnights[0], midnights[-1] + timedelta(days=1))
-    return wanted
-
-
 def remove_copies(store: EventStore) -> list[str]:
     """Keep one of each set of equal rows, rewriting only the days that hold copies.
 
-    Returns those days as ``year/month/day``. Their rows are saved inside the store before any
-    folder is replaced; if the job stops halfway, its next run first puts back what is missing.
+    Returns those days as ``year/month/day``. If the job stops halfway, run it again.
     """
-    spark, repairs = store.spark, f"{store.path}/_repairs"
-    for name in files.list_names(spark, repairs):
-        _recover(store, f"{repairs}/{name}")
-
-    # Comparing hashes clears most days while shuffling only a few bytes per row.
+    _recover(store)
     stored = store.read_with_loads()
+    # Comparing hashes clears most days while shuffling only a few bytes per row.
     alike = stored.groupBy(*DATE_FOLDERS, "event_time", F.xxhash64(*EVENT_IDENTITY)).count()
     suspect_days = _days_of(alike.where(F.col("count") > 1))
     if not suspect_days:
         return []
-    with files.safety_folder(spark, repairs) as folder:
-        distinct = (
-            stored.where(_day_folder().isin(suspect_days))
-            .groupBy(*STORE_COLUMNS)
-            .agg(F.min(LOAD_ID).alias(LOAD_ID), F.count("*").alias("copies"))
-        )
-        distinct.write.parquet(f"{folder}/rows")
-        files.touch(spark, f"{folder}/saved")
-        saved = spark.read.schema(distinct.schema).parquet(f"{folder}/rows")
+    distinct = (
+        stored.where(_on_days(suspect_days))
+        .groupBy(*STORE_COLUMNS)
+        .agg(F.min(LOAD_ID).alias(LOAD_ID), F.count("*").alias("copies"))
+    )
+    with _safe_copy(store, distinct) as saved:
         days = _days_of(saved.where(F.col("copies") > 1))
-        store.replace_days(saved.where(_day_folder().isin(days)).drop("copies"))
+        store.replace_days(saved.where(_on_days(days)))
     return days
 
 
-def _recover(store: EventStore, folder: str) -> None:
-    """Put back the rows of a stopped repair that the store no longer holds."""
+def compact(store: EventStore, min_files: int = 4, small_bytes: int = 8 << 20) -> list[str]:
+    """Rewrite the days that lie in at least ``min_files`` files which are small on average.
+
+    Streams and late deliveries add a file to every day that they touch. Returns the rewritten
+    days as ``year/month/day``. If the job stops halfway, run it again.
+    """
+    _recover(store)
+    days = _days_of(
+        store.data_files()
+        .groupBy(DATE_FOLDERS)
+        .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_size"))
+        .where((F.col("files") >= min_files) & (F.col("mean_size") < small_bytes))
+    )
+    if days:
+        with _safe_copy(store, store.read_with_loads().where(_on_days(days))) as saved:
+            store.replace_days(saved)
+    return days
+
+
+@contextmanager
+def _safe_copy(store: EventStore, rows: DataFrame) -> Iterator[DataFrame]:
+    """Save the new content of some days inside the store for as long as they are being replaced.
+
+    Replacing a folder is not atomic, so a stop can leave a day missing. The copy then stays.
+    """
+    with files.safety_folder(store.spark, _copies_folder(store)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        files.touch(store.spark, f"{folder}/saved")
+        yield store.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _recover(store: EventStore) -> None:
+    """Append whatever a stopped rewrite saved and the store no longer holds."""
     spark = store.spark
-    if not files.exists(spark, f"{folder}/saved") or files.exists(spark, f"{folder}/recovered"):
-        return
-    saved = spark.read.parquet(f"{folder}/rows").select(*STORE_COLUMNS, LOAD_ID)
-    surviving = store.read_with_loads().where(_day_folder().isin(_days_of(saved)))
-    store.append_loads(saved.exceptAll(surviving), load_ids=[])
-    files.touch(spark, f"{folder}/recovered")
+    for name in files.list_names(spark, _copies_folder(store)):
+        folder = f"{_copies_folder(store)}/{name}"
+        marks = files.list_names(spark, folder)
+        if "saved" in marks and "recovered" not in marks:
+            saved = spark.read.parquet(f"{folder}/rows").select(*STORE_COLUMNS, LOAD_ID)
+            surviving = store.read_with_loads().where(_on_days(_days_of(saved)))
+            store.append_loads(saved.exceptAll(surviving), load_ids=[])
+            files.touch(spark, f"{folder}/recovered")
 
 
-def _day_folder() -> Column:
-    return F.concat_ws("/", *DATE_FOLDERS)
+def _copies_folder(store: EventStore) -> str:
+    return f"{store.path}/_rewrites"
+
+
+def _on_dates_of(events: DataFrame) -> Column:
+    """A filter for the dates on which ``events`` lie, as one time range per month."""
+    wanted = F.lit(False)
+    for _, dates in groupby(distinct_dates(events, utc_date()), lambda day: day.replace(day=1)):
+        midnights = [datetime.combine(day, time(), UTC) for day in dates]
+        wanted |= F.col("event_time").between(midnights[0], midnights[-1] + timedelta(days=1))
+    return wanted
 
 
 def _days_of(rows: DataFrame) -> list[str]:
-    days = rows.select(*DATE_FOLDERS).distinct().select(_day_folder())
-    return sorted(row[0] for row in days.collect())
+    days = sorted(rows.select(DATE_FOLDERS).distinct().collect())
+    return ["/".join(map(str, day)) for day in days]
+
+
+def _on_days(days: list[str]) -> Column:
+    return F.array_contains(array_literal(days, "string"), F.concat_ws("/", *DATE_FOLDERS))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -1,8 +1,9 @@
 """The event store: cleaned events as Parquet in ``year=/month=/day=`` folders."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.functions.dates import in_month_folder
 from shoptrail.months import Month
 from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS, ddl
@@ -12,6 +13,9 @@ from shoptrail.sources import files
 LOAD_ID = "load_id"
 STORED_SCHEMA = f"{ddl(STORE_COLUMNS)}, {LOAD_ID} string"
 
+# Opening a file costs more than writing a few rows, so even small days go to different tasks.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class EventStore:
     """A date-partitioned event table whose appends are safe to repeat. One writer at a time.
@@ -29,8 +33,7 @@ class EventStore:
         return self.read_with_loads().drop(LOAD_ID)
 
     def read_with_loads(self) -> DataFrame:
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
-        return stored.select(*STORE_COLUMNS, LOAD_ID)
+        return self._scan().select(*STORE_COLUMNS, LOAD_ID)
 
     def read_month(self, month: Month) -> DataFrame:
         """One month's rows. If it has a folder, the rest of the store is not even listed."""
@@ -42,7 +45,13 @@ class EventStore:
 
     def months(self) -> list[Month]:
         """The months that have rows, in order."""
-        return sorted(Month(*row) for row in self.read().select("year", "month").distinct().collect())
+        folders = self._scan().select("year", "month").distinct()
+        return sorted(Month(*folder) for folder in folders.collect())
+
+    def data_files(self) -> DataFrame:
+        """The date folder, ``file_path`` and ``file_size`` of every file that has rows."""
+        about = ["_metadata.file_path", "_metadata.file_size"]
+        return self._scan().select(*DATE_FOLDERS, *about).distinct()
 
     def holds(self, load_id: str) -> bool:
         """Whether a load has been written completely."""
@@ -59,13 +68,21 @@ class EventStore:
         if tried:
             events = events.exceptAll(self.read_with_loads().where(F.col(LOAD_ID).isin(tried)))
         self._mark(load_ids, "begun")
-        _by_day(events).mode("append").parquet(self.path)
+        self._write(events, "append")
         self._mark(load_ids, "done")
 
     def replace_days(self, events: DataFrame) -> None:
         """Make ``events``, with their load ids, the whole content of the days that they name."""
-        writer = _by_day(events).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(events.select(*STORE_COLUMNS, LOAD_ID), "overwrite")
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+
+    def _write(self, events: DataFrame, mode: str) -> None:
+        """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+        writer = events.hint("rebalance", *DATE_FOLDERS).write.partitionBy(*DATE_FOLDERS)
+        with settings.temporarily(self.spark, WRITE_SETTINGS):
+            writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
 
     def _marker(self, load_id: str, state: str) -> str:
         return f"{self.path}/_loads/{load_id}.{state}"
@@ -73,8 +90,3 @@ class EventStore:
     def _mark(self, load_ids: list[str], state: str) -> None:
         for load_id in load_ids:
             files.touch(self.spark, self._marker(load_id, state))
-
-
-def _by_day(events: DataFrame) -> DataFrameWriter:
-    """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
-    return events.hint("rebalance", *DATE_FOLDERS).write.partitionBy(*DATE_FOLDERS)

@@ -50,7 +50,8 @@ def _traffic(random: Random, first_day: datetime, days: int, step: int = 1) -> l
     for number in range(0, 2 * days, step):
         if number // 2 in (10, 40):
             continue
-        time = first_day + timedelta(days=number // 2, hours=random.choice([0, 5, 6, 12, 18, 22, 23]))
+        hour = random.choice([0, 5, 6, 12, 18, 22, 23])
+        time = first_day + timedelta(days=number // 2, hours=hour)
         token = random.choice(["busy", f"s{number}", f"s{number}"])
         user = random.choice(["busy", f"u{random.randrange(12)}", f"v{number}"])
         products = random.sample(PRODUCTS[:6], 2) + random.sample(PRODUCTS, 2)
@@ -87,7 +88,8 @@ def _set_pieces() -> list[dict]:
     for link in range(30):
         for user in (link * 7 % 31, (link + 1) * 7 % 31):
             rows.append(raw_event(link, user_id=f"chain{user}", user_session=f"link{link}"))
-    for token, products in (("x" * 1300, PRODUCTS[:9]), ("", PRODUCTS[2:11]), ("few", PRODUCTS[:3])):
+    baskets = {"x" * 1300: PRODUCTS[:9], "": PRODUCTS[2:11], "few": PRODUCTS[:3]}
+    for token, products in baskets.items():
         rows += [raw_event(9, "purchase", product_id=key, user_session=token) for key in products]
     # Wrong clocks. October's sales cancel out, so that November has nothing to be compared with.
     rows += [raw_event(datetime(2019, 10, 9, tzinfo=UTC), "purchase", price=p) for p in PRICES[5:8]]
@@ -100,7 +102,7 @@ def _spoil(random: Random, rows: list[dict]) -> list[dict]:
     """Add rows with missing fields, copies, near copies and rows in the wrong file."""
     gaps = [{**random.choice(rows), field: None} for field in EVENT_FIELDS * 3]
     gaps += [{**row, "brand": None, "category_code": None} for row in gaps[:9]]
-    gaps += [{**rows[0], "price": float("nan"), "event_type": "purchase"}, {**rows[0], "price": None}]
+    gaps += [{**rows[0], "event_type": "purchase", "price": odd} for odd in (float("nan"), None)]
     gaps.append({**rows[1], "product_id": "never-branded", "brand": None})
     plain = raw_event(datetime(2020, 1, 31, 23, 59, 59, tzinfo=UTC), "purchase")
     near_copies = [{**plain, "category_code": f"a.b.c.d.{tail}"} for tail in "vwxyz"]
@@ -145,7 +147,7 @@ def _lines(random: Random, rows: list[dict]) -> list[tuple]:
 def _deliveries(random: Random, stored: list[dict]) -> list[dict]:
     known = stored[:60]
     unknown = [{**row, "price": 7.77} for row in known[::2]]
-    unknown += [raw_event(datetime(2019, 11, 11, tzinfo=UTC)), raw_event(datetime(1970, 1, 1, tzinfo=UTC))]
+    unknown += [raw_event(datetime(*day, tzinfo=UTC)) for day in ((2019, 11, 11), (1970, 1, 1))]
     delays = [-86400, -0.5, 0, 1.5, WEEK, WEEK + 0.000001, 8 * WEEK]
     return [
         {**row, "received_at": row["received_at"] + timedelta(seconds=random.choice(delays))}

@@ -83,8 +83,9 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     """Floats come last and rounded, so that their noise does not change the order."""
-    exact = [(0,) if value is None else (1,) if isinstance(value, float) else (2, value) for value in row]
-    return exact, [round(value, 5) for value in row if isinstance(value, float) and value == value]
+    exact = [(value is not None, 0 if isinstance(value, float | None) else value) for value in row]
+    floats = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return exact, [round(value, 5) for value in floats]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -12,9 +12,11 @@ def rows() -> pd.DataFrame:
     random, size = np.random.default_rng(11), 150_000
 
     def ids(distinct: int, hot: str) -> np.ndarray:
-        return np.where(random.random(size) < 1 / 3, hot, random.integers(0, distinct, size).astype(str))
+        others = random.integers(0, distinct, size).astype(str)
+        return np.where(random.random(size) < 1 / 3, hot, others)
 
     days = pd.to_datetime(["2019-10-31", "2019-11-01", "2019-12-24", "2020-12-24"], utc=True)
+    categories = random.choice(["a", "b", "", "é"], size, p=[0.6, 0.39, 0.0099, 0.0001])
     table = pd.DataFrame(
         {
             "event_time": random.choice(days, size, p=[0.5, 0.3, 0.1999, 0.0001]),
@@ -24,7 +26,7 @@ def rows() -> pd.DataFrame:
             "price": np.round(random.lognormal(3, 1, size) - 2, 2),
             "user_id": ids(80_000, ""),
             "user_session": ids(200_000, "busy"),
-            "category_level_1": random.choice(["a", "b", "", "é"], size, p=[0.6, 0.39, 0.0099, 0.0001]),
+            "category_level_1": categories,
         }
     )
     table.loc[0, ["event_time", "user_id"]] = [pd.Timestamp("1970-01-01", tz="UTC"), ""]
@@ -57,7 +59,8 @@ def test_daily_reach(rows, events):
 
 def test_brand_reach(rows, events):
     months = rows.event_time.dt.date.map(lambda day: day.replace(day=1))
-    result = estimates.brand_reach(estimates.brand_audiences(events.dropna(subset="brand"))).collect()
+    audiences = estimates.brand_audiences(events.dropna(subset="brand"))
+    result = estimates.brand_reach(audiences).collect()
     assert len(result) == rows.groupby([months, "brand"]).ngroups
     for row in result:
         own = rows.brand == row.brand

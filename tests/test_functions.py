@@ -23,7 +23,8 @@ def test_months_roll_over_the_year():
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_percentages_round_exact_halves_up(spark, ansi):
-    cases = [(0, 5, 0.0), (1, 0, None), (1, 32, 3.13), (2, 3, 66.67), (3, 2, 150.0), (23, 160, 14.38)]
+    cases = [(0, 5, 0.0), (1, 0, None), (1, 32, 3.13), (2, 3, 66.67)]
+    cases += [(3, 2, 150.0), (23, 160, 14.38)]
     session = session_with(spark, {"spark.sql.ansi.enabled": ansi})
     counts = frame(session, cases, "part bigint, whole bigint")
     assert tuples(counts.select("*", numbers.percentage(counts.part, counts.whole))) == cases
@@ -47,7 +48,8 @@ def test_dates_and_hours_are_in_utc_in_any_session(spark, zone):
     times = [datetime(1969, 12, 31, 23, 59, 59, 1, UTC), datetime(2020, 3, 1, tzinfo=UTC)]
     session = session_with(spark, {"spark.sql.session.timeZone": zone})
     rows = frame(session, [(time,) for time in times], "event_time timestamp")
-    assert tuples(rows.select(dates.utc_date(), dates.utc_hour(), dates.day_name(dates.utc_date()))) == [
+    calendar = rows.select(dates.utc_date(), dates.utc_hour(), dates.day_name(dates.utc_date()))
+    assert tuples(calendar) == [
         (date(1969, 12, 31), 23, "Wednesday"),
         (date(2020, 3, 1), 0, "Sunday"),
     ]

@@ -60,7 +60,8 @@ def test_session_signals_stop_at_the_first_purchase(cluster_like, awkward_dir):
 
 
 def test_later_sessions_do_not_shape_the_model(spark):
-    rows = [event(-1e6, user_session=name) for name in "abc"] + [event(0, "cart"), event(1, "purchase")]
+    rows = [event(-1e6, user_session=name) for name in "abc"]
+    rows += [event(0, "cart"), event(1, "purchase")]
     scored = propensity.score_sessions(frame(spark, rows), START.date())
     assert tuples(scored) == [("s", 0, 1, 0, True, 0.2)]
 
@@ -111,7 +112,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(cluster_like, monkeyp
     random = Random(8)
     category = {f"p{n}": random.choice(["", "shop", "big", "big", "big"]) for n in range(40)}
     interest = {
-        f"u{number}": {product: random.randint(1, 3) for product in random.sample(list(category), size)}
+        f"u{number}": {key: random.randint(1, 3) for key in random.sample(list(category), size)}
         for number, size in enumerate([1, 1, 2, 3, 5, 8, 13, 25, 34, 40])
     }
     rows = [
@@ -138,7 +139,8 @@ def test_substitutes_come_from_the_same_hidden_family(spark):
     for session in range(600):
         family = random.choice("abcdef")
         for second in range(6):
-            product = random.choice([family] * 7 + [random.choice("abcdef")]) + str(random.randrange(8))
+            shelf = random.choice([family] * 7 + [random.choice("abcdef")])
+            product = f"{shelf}{random.randrange(8)}"
             product = "best seller" if random.random() < 0.2 else product
             rows.append(event(second, product_id=product, user_session=str(session)))
     rows += [event(product_id="lonely")] * 2

@@ -32,18 +32,18 @@ SORTED_BY = {
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases ahead, several at a time: small queries mostly wait."""
-
-    def run(name: str, data_dir: str, settings: dict[str, str]) -> pa.Table:
-        return QUERIES[name](session_with(spark, settings), data_dir).toArrow()
-
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
         if item.function is test_query
     ]
     folders = {data: request.getfixturevalue(data) for _, data in cases}
+
+    def run(name: str, data: str) -> pa.Table:
+        return QUERIES[name](session_with(spark, SETTINGS[data]), folders[data]).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        yield {(name, data): pool.submit(run, name, folders[data], SETTINGS[data]) for name, data in cases}
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 

@@ -59,12 +59,15 @@ def test_star_view_does_not_multiply_facts(spark):
 
 def test_forecast_agrees_with_mllib(spark, shop_dir):
     november = queries.month_slice(spark, shop_dir, Month(2019, 11))
-    inputs = VectorAssembler(inputCols=["day_index", "day_of_week", "is_weekend"], outputCol="features")
-    model = LinearRegression(labelCol="total_revenue").fit(inputs.transform(daily_revenue(november)))
+    columns = ["day_index", "day_of_week", "is_weekend"]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    points = assembler.transform(daily_revenue(november))
+    model = LinearRegression(labelCol="total_revenue").fit(points)
     forecast = predicted_revenue(november, Month(2019, 11)).collect()
     assert len(forecast) == 31
     for row in forecast:
-        expected = model.intercept + model.coefficients.dot([row.day, row.day_of_week, row.is_weekend])
+        inputs = [row.day, row.day_of_week, row.is_weekend]
+        expected = model.intercept + model.coefficients.dot(inputs)
         assert row.predicted_revenue == pytest.approx(expected, rel=1e-9)
 
 

@@ -39,7 +39,7 @@ def test_extract_cleans_a_csv_file_into_date_folders(spark, store, tmp_path):
         "soon,view,no time,12,q,z,1,u,s",
     ]
     (tmp_path / "2020-Jan.csv").write_text("\r\n".join(lines))
-    extract.extract_file(csv_files.read_month_file(spark, str(tmp_path), JANUARY), store, JANUARY)
+    extract.extract_month(str(tmp_path), store, JANUARY)
     assert [row[1:3] + row[4:6] + row[8:] for row in tuples(store.read())] == [
         ("view", "copied", "x", 1.5, "a", "b", None, None, 2020, 1, 1),
         (None, "untyped", "x, y", 2.0, "a", "b", "c", "d", 2020, 1, 2),
@@ -119,7 +119,7 @@ def test_repair_rewrites_only_days_with_copies_and_only_once(spark, store, tmp_p
     assert tuples(store.read()) == tuples(frame(spark, [event(0), event(1), *lookalikes]))
     assert upkeep.remove_copies(store) == []
     assert parquet_files(tmp_path / "store") == repaired
-    assert not list((tmp_path / "store" / "_repairs").iterdir())
+    assert not list((tmp_path / "store" / "_rewrites").iterdir())
 
 
 def test_a_repair_that_stops_while_replacing_a_day_loses_nothing(spark, store):
@@ -135,3 +135,15 @@ def test_a_repair_that_stops_while_replacing_a_day_loses_nothing(spark, store):
     store.append(frame(spark, [event(9)]), "meanwhile")
     upkeep.remove_copies(store)
     assert tuples(store.read()) == tuples(frame(spark, rows + [event(9)]))
+
+
+def test_compaction_merges_small_files_and_keeps_loads_repeatable(spark, store, tmp_path):
+    store.append(frame(spark, [event(DAY)]), "whole day")
+    for number in range(4):
+        store.append(frame(spark, [event(0)]), f"batch {number}")
+    before = tuples(store.read_with_loads())
+    assert upkeep.compact(store) == ["2019/12/2"]
+    assert upkeep.compact(store) == []
+    store.append(frame(spark, [event(0)]), "batch 3")
+    assert len(parquet_files(tmp_path / "store")) == 2
+    assert tuples(store.read_with_loads()) == before

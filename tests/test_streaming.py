@@ -18,13 +18,14 @@ def deliver(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
 
-    def run(job_class: type[StreamJob], rows: list, table="cleaned_events", crash=False) -> StreamJob:
+    def run(job_class: type, rows: list, table="cleaned_events", crash=False) -> StreamJob:
         class Crashing(job_class):
             def write(self, batch, batch_id):
                 super().write(batch, batch_id)
                 raise OSError("died after the write")
 
-        pq.write_table(arrow_table(rows, table), landing / f"{len(list(landing.iterdir()))}.parquet")
+        number = len(list(landing.iterdir()))
+        pq.write_table(arrow_table(rows, table), landing / f"{number}.parquet")
         stream = landing_stream(spark, str(landing), SCHEMAS[table])
         if crash:
             with pytest.raises(StreamingQueryException, match="died after the write"):
@@ -41,7 +42,7 @@ def test_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     batches = [{"a": 1, "b": 2}, {"a": None}, {"b": "gone", "c": 3}, {}, {"c": "gone"}, {"b": 4}]
     expected = {}
     for batch_id, batch in enumerate(batches):
-        rows = [(key, 0 if value == "gone" else value, value == "gone") for key, value in batch.items()]
+        rows = [(key, 0 if new == "gone" else new, new == "gone") for key, new in batch.items()]
         changes = frame(spark, rows, f"k string, v int, {DELETED} boolean")
         table.upsert(changes, batch_id)
         table.upsert(changes, batch_id)
@@ -79,7 +80,10 @@ def test_a_bridging_event_replaces_two_visits_with_one(deliver):
     job = deliver(shoppers.UserVisits, [event(0), event(3600, "purchase"), event(5401)])
     assert job.read().count() == 3
     deliver(shoppers.UserVisits, [event(1800), event(-5)], crash=True)
-    assert tuples(job.read()) == [("u", at(-5), at(3600), 4, 10.0), ("u", at(5401), at(5401), 1, 0.0)]
+    assert tuples(job.read()) == [
+        ("u", at(-5), at(3600), 4, 10.0),
+        ("u", at(5401), at(5401), 1, 0.0),
+    ]
 
 
 def test_purchases_answer_carts_in_either_order_of_arrival(deliver):

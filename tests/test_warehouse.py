@@ -48,7 +48,8 @@ def job(spark, tmp_path) -> MonthlyJob:
 
 def test_a_load_replaces_all_eight_tables_and_keeps_nulls_and_long_text(spark, warehouse):
     warehouse.publish(warehouse_tables(frame(spark, [event(-30 * 86400)]), NOVEMBER), NOVEMBER)
-    rows = [event(0, None, category_code="a.", user_session="\U0001f600 " * 40_000), event(1, "cart")]
+    long_token = "\U0001f600 " * 40_000
+    rows = [event(0, None, category_code="a.", user_session=long_token), event(1, "cart")]
     december = warehouse_tables(frame(spark, rows).coalesce(1), DECEMBER)
     written = warehouse.publish(december, DECEMBER)
     assert len(written) == 8
