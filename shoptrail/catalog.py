@@ -26,7 +26,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def equivalent_sql(query: Query) -> str | None:
+def equivalent_sql(query: Callable) -> str | None:
     """The query's result as DuckDB SQL over the input tables; none for estimates and models."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"

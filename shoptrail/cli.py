@@ -1,8 +1,10 @@
 """Run the library's jobs and reports from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -28,12 +30,20 @@ PATH_OPTIONS = {
     "exports": "folder of monthly CSV files such as 2020-Jan.csv",
     "store": "folder of the event store",
     "cursor": "folder of the month cursor",
-    "input": "Parquet table to read",
+    "late": "Parquet table of raw events that were delivered late",
     "output": "folder to write to",
     "landing": "folder in which new files appear",
     "data": "folder of input tables, each at <name>.parquet",
 }
 
+# The parameters that some queries have: how each is written and how it is read.
+QUERY_OPTIONS = {
+    "month": ("YYYY-MM", Month.parse),
+    "product_id": ("ID", str),
+    "as_of": ("YYYY-MM-DD", date.fromisoformat),
+    "train_before": ("YYYY-MM-DD", date.fromisoformat),
+}
+
 # Each stream job, and the input table whose schema its landing files have.
 STREAMS = {
     "store": (ingest.StoreFeed, "raw_lines"),
@@ -79,18 +89,18 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Clean a table of raw events from many monthly files into the event store."""
-    extract.backfill(spark.read.parquet(args.input), EventStore(spark, args.store))
+    """Clean all monthly CSV files into the event store in one job."""
+    extract.backfill(csv_files.read_all_files(spark, args.exports), EventStore(spark, args.store))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
-    """Write the raw events that cleaning rejects, with their reasons."""
-    extract.quarantine(spark.read.parquet(args.input), args.output)
+    """Write the rows of all monthly CSV files that cleaning rejects, with their reasons."""
+    extract.quarantine(csv_files.read_all_files(spark, args.exports), args.output)
 
 
 def _merge_late(spark: SparkSession, args: Arguments) -> None:
     """Add the late deliveries that the event store lacks."""
-    upkeep.merge_late_events(EventStore(spark, args.store), spark.read.parquet(args.input))
+    upkeep.merge_late_events(EventStore(spark, args.store), spark.read.parquet(args.late))
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -128,7 +138,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder and save or preview its result."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    given = {name: vars(args)[name] for name in QUERY_OPTIONS if vars(args)[name] is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    result = query(spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -171,9 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_extract, "exports", "store", dated=True)
     for loading in (run, command(_load, "store", dated=True)):
         loading.add_argument("--warehouse", help="folder to use instead of the session's database")
-    command(_backfill, "input", "store")
-    command(_quarantine, "input", "output")
-    command(_merge_late, "input", "store")
+    command(_backfill, "exports", "store")
+    command(_quarantine, "exports", "output")
+    command(_merge_late, "late", "store")
     command(_repair, "store")
     command(_compact, "store")
     command(_accumulate, "store", "output", dated=True)
@@ -187,6 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")
     query.add_argument("--output", help="new folder for the result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to preview without --output")
+    for name, (form, parse) in QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=parse, metavar=form)
     commands.add_parser("list", help="List the queries.")
     return parser
 

@@ -71,11 +71,12 @@ def similar_products(events: DataFrame, limit: int = 5) -> DataFrame:
     """
     contexts = materialize(view_contexts(events))
     vectors = Lookup(product_vectors(contexts), ["product_id"])
-    compared = contexts.select("product_id", F.col("context").alias("other_product_id"))
-    compared = vectors.attach(compared, "inner")
-    compared = vectors.attach(compared, "inner", product_id="other_product_id", vector="other")
-    scored = compared.select(
-        "product_id", "other_product_id", _dot("vector", "other").alias("similarity")
+    pair = ["product_id", "context"]
+    compared = vectors.attach(contexts.where("product_id < context").select(pair), "inner")
+    compared = vectors.attach(compared, "inner", product_id="context", vector="other")
+    both_ways = F.explode(F.create_map(*pair, *reversed(pair)))
+    scored = compared.withColumn("similarity", _dot("vector", "other")).select(
+        both_ways.alias("product_id", "other_product_id"), "similarity"
     )
     best = top_per_group(scored, ["product_id"], [F.desc("similarity"), "other_product_id"], limit)
     return best.select("product_id", "position", "other_product_id", "similarity")

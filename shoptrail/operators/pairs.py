@@ -31,12 +31,14 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     if not large_groups.row_count:
         return _expand(members)
 
-    in_small = materialize(_expand(large_groups.attach(members, "left_anti")))
+    small = large_groups.attach(members, "left_anti")
     large = materialize(large_groups.attach(members, "left_semi"))
-    profiles = Lookup(_profiles(large), ["item"])
-    confirmed = _confirm(in_small.select("low", "high").distinct(), large, profiles)
-    overlapping = _overlaps(large, profiles, limit, best_partners)
-    return in_small.unionByName(confirmed.unionByName(overlapping).distinct())
+    profiles = Lookup(_profiles(large, best_partners), ["item"])
+    return (
+        _expand(small)
+        .unionByName(_confirm(profiles.attach(small, "inner"), large))
+        .unionByName(_overlaps(profiles.attach(large, "inner"), limit))
+    )
 
 
 def _expand(members: DataFrame) -> DataFrame:
@@ -50,57 +52,54 @@ def _expand(members: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(large: DataFrame) -> DataFrame:
-    """Per item: the number of its large groups and a 128-bit fingerprint of their set."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
-    return large.groupBy("item").agg(
-        F.count("*").alias("groups"), F.array(*halves).alias("fingerprint")
+def _profiles(large: DataFrame, best_partners: int | None) -> DataFrame:
+    """Per item: its number of large ``groups``, and if it is ``offered`` as a partner there."""
+    counted = F.count("*").alias("groups")
+    recurs = F.col("groups") > 1
+    if best_partners is None:
+        return large.groupBy("item").agg(counted).withColumn("offered", recurs)
+    # 128 bits that stand for the set of an item's groups, which is too long to collect.
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)])
+    items = large.groupBy("item").agg(counted, fingerprint.alias("fingerprint"))
+    # One more than asked for, because an item cannot be its own partner.
+    smallest = top_per_group(items.where(recurs), ["fingerprint"], ["item"], best_partners + 1)
+    return items.join(smallest.select("item", "position"), "item", "left").select(
+        "item", "groups", F.isnotnull("position").alias("offered")
     )
 
 
-def _confirm(pairs: DataFrame, large: DataFrame, profiles: Lookup) -> DataFrame:
-    """The large groups that hold given pairs, searched from the item that lies in fewer."""
-    for end in ("low", "high"):
-        pairs = profiles.attach(pairs, "inner", item=end, groups=f"{end}_groups")
-        pairs = pairs.drop("fingerprint")
-    low, high = F.col("low"), F.col("high")
-    rarer = F.when(F.col("low_groups") <= F.col("high_groups"), low).otherwise(high)
-    visits = salted_join(pairs.select(low, high, rarer.alias("item")), large, ["item"], "inner")
-    wanted = visits.withColumn("item", F.when(F.col("item") == low, high).otherwise(low))
-    return salted_join(materialize(wanted), large, ["group", "item"], "left_semi").drop("item")
-
-
-def _overlaps(
-    large: DataFrame, profiles: Lookup, tile_items: int, best_partners: int | None
-) -> DataFrame:
-    """Meetings among the items that lie in several large groups, worked out tile by tile."""
-    recurring = profiles.table.where(F.col("groups") > 1)
-    seekers = partners = materialize(lookup_join(large, recurring, ["item"], "left_semi"))
-    if best_partners is not None:
-        # One more than asked for, because an item cannot be its own partner.
-        smallest = top_per_group(recurring, ["fingerprint"], ["item"], best_partners + 1)
-        partners = lookup_join(large, smallest, ["item"], "left_semi")
-
-    tile_counts = Lookup(
-        seekers.groupBy("group").agg(F.ceil(F.count("*") / tile_items).alias("tiles")), ["group"]
-    )
-    tiled = tile_counts.attach(seekers, "inner").select(
-        "group", F.pmod(F.xxhash64("item"), "tiles").alias("tile"), "item"
-    )
-    offered = tile_counts.attach(partners, "inner").select(
+def _confirm(small: DataFrame, large: DataFrame) -> DataFrame:
+    """The large groups that hold the pairs of small groups, unless ``_overlaps`` lists them.
+
+    Each pair is looked up from the item that lies in fewer large groups.
+    """
+    by_rarity = small.select("group", F.struct("groups", "item", "offered").alias("item"))
+    listed = (F.col("low.groups") > 1) & (F.col("low.offered") | F.col("high.offered"))
+    pairs = _expand(by_rarity).where(~listed).select("low.item", F.col("high.item").alias("other"))
+    with_rarer = salted_join(materialize(pairs.distinct()), large, ["item"], "inner")
+    others = large.withColumnRenamed("item", "other")
+    return _in_order(salted_join(materialize(with_rarer), others, ["group", "other"], "left_semi"))
+
+
+def _overlaps(large: DataFrame, tile_items: int) -> DataFrame:
+    """The meetings of offered items with those in several large groups, tile by tile."""
+    recurring = materialize(large.where(F.col("groups") > 1).drop("groups"))
+    tile_count = F.ceil(F.count("*") / tile_items).alias("tiles")
+    sized = lookup_join(recurring, recurring.groupBy("group").agg(tile_count), ["group"], "inner")
+    tiled = sized.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+    offers = sized.where("offered").select(
         "group",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("item").alias("partner"),
+        F.col("item").alias("other"),
     )
     # A fixed partition count keeps Spark from merging tiles, whose input is small and output not.
     tasks = settings.shuffle_partitions(large.sparkSession)
-    return (
-        tiled.repartition(tasks, "group", "tile")
-        .join(offered.repartition(tasks, "group", "tile"), ["group", "tile"])
-        .where(F.col("item") != F.col("partner"))
-        .select(
-            "group",
-            F.least("item", "partner").alias("low"),
-            F.greatest("item", "partner").alias("high"),
-        )
+    met = tiled.repartition(tasks, "group", "tile").join(
+        offers.repartition(tasks, "group", "tile"), ["group", "tile"]
     )
+    return _in_order(met.where(~F.col("offered") | (F.col("item") < F.col("other"))))
+
+
+def _in_order(met: DataFrame) -> DataFrame:
+    ends = ("item", "other")
+    return met.select("group", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))

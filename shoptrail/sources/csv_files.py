@@ -7,6 +7,7 @@ from shoptrail.months import MONTH_NAMES, Month
 from shoptrail.schema import EVENT_FIELDS, ddl
 
 HEADER = ",".join(EVENT_FIELDS)
+FILE_NAME_PATTERN = r"[0-9]{4}-([A-Za-z]{3})\.csv"
 
 # An unreadable cell becomes null and leaves its neighbours intact. A quote inside a quoted
 # cell is doubled, and a backslash is ordinary text.
@@ -21,8 +22,16 @@ CSV_OPTIONS = {
 
 def read_month_file(spark: SparkSession, folder: str, month: Month) -> DataFrame:
     """The raw events in ``<folder>/<year>-<Mon>.csv``. A missing file is an error."""
-    reader = spark.read.options(header=True, **CSV_OPTIONS).schema(ddl(EVENT_FIELDS))
-    return reader.csv(f"{folder}/{month.file_name}").withColumn("price", _decimal_price())
+    return _read(spark, f"{folder}/{month.file_name}")
+
+
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw events of all monthly files in a folder, with ``file_year`` and ``file_month``."""
+    any_month = "{" + ",".join(MONTH_NAMES) + "}"
+    name = F.regexp_extract("_metadata.file_path", rf".*/({FILE_NAME_PATTERN})", 1)
+    return _read(spark, f"{folder}/[0-9][0-9][0-9][0-9]-{any_month}.csv").withColumns(
+        {"file_year": F.substring(name, 1, 4).cast("int"), "file_month": file_month_number(name)}
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def file_month_number(file_name: Column | str) -> Column:
     """The month, 1 to 12, in a name such as ``2020-Feb.csv``; null for any other kind of name."""
-    abbreviation = F.regexp_extract(file_name, r"\A[0-9]{4}-([A-Za-z]{3})\.csv\z", 1)
+    abbreviation = F.regexp_extract(file_name, rf"\A{FILE_NAME_PATTERN}\z", 1)
     return F.nullifzero(F.array_position(F.lit(MONTH_NAMES), abbreviation)).cast("int")
 
 
@@ -77,6 +86,11 @@ def restore_month_file(lines: DataFrame, folder: str, month: Month) -> None:
     own_lines.write.options(header=True, **verbatim).csv(f"{folder}/{month.file_name}")
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.options(header=True, **CSV_OPTIONS).schema(ddl(EVENT_FIELDS))
+    return reader.csv(path).withColumn("price", _decimal_price())
+
+
 def _decimal_price() -> Column:
     """The price, unless it is NaN or infinite, which the CSV reader accepts as numbers."""
     return F.when(F.abs("price") < float("inf"), F.col("price"))

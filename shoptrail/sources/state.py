@@ -20,7 +20,8 @@ class Journal:
         self.path = path
 
     def entries(self) -> list[str]:
-        return [name.split("_", 1)[1] for name in files.list_names(self.spark, self.path)]
+        names = (name.partition("_") for name in files.list_names(self.spark, self.path))
+        return [label for number, _, label in names if number.isdigit()]
 
     def add(self, label: str) -> None:
         files.touch(self.spark, f"{self.path}/{len(self.entries()):08d}_{label}")

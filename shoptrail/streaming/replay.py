@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail import settings
 from shoptrail.operators.checkpoints import scratch_folder
 from shoptrail.sources import files
 from shoptrail.streaming.base import StreamJob
@@ -31,9 +32,14 @@ def replay(archive: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame
         names = ["delivery=0"]
         archive.write.parquet(f"{waiting}/{names[0]}")
 
+    # Every state partition costs time in every batch, so a small archive gets only as many as
+    # can run at once.
+    useful = max(spark.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
+    partitions = min(useful, settings.shuffle_partitions(spark))
     files.make_folder(spark, landing)
     stream = landing_stream(spark, landing, archive.schema)
-    for name in names:
-        files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
-        job.start(stream).awaitTermination()
+    with settings.temporarily(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for name in names:
+            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+            job.start(stream).awaitTermination()
     return job.read()

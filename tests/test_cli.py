@@ -50,6 +50,23 @@ def test_streamed_and_extracted_copies_are_repaired(spark, shell, tmp_path, caps
     assert AllTimeFunnel(spark, str(tmp_path / "all-time" / "funnel")).read().count() == 1
 
 
+def test_backfill_and_quarantine_read_all_monthly_files(spark, shell, tmp_path):
+    (tmp_path / "exports" / "2020-Old.csv").write_text(f"{HEADER}\nnot an export\n")
+    shell("backfill --exports ~/exports --store ~/store")
+    shell("quarantine --exports ~/exports --output ~/rejects")
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert tuples(store.read_with_loads(), "load_id") == [("file-2020-01",), ("file-2020-02",)]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert tuples(rejects, "file_month", "reason") == [(1, "duplicate"), (2, "duplicate")]
+
+
+def test_queries_take_their_own_parameters_only(spark, shell, shop_dir, tmp_path):
+    shell(f"query predicted_revenue --data {shop_dir} --month 2019-10 --output ~/november")
+    assert spark.read.parquet(str(tmp_path / "november")).count() == 30
+    with pytest.raises(SystemExit, match="takes no month"):
+        shell(f"query dim_date --data {shop_dir} --month 2019-10")
+
+
 def test_queries_are_listed_and_previewed(shell, shop_dir, capsys):
     shell("list")
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

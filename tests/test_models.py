@@ -1,37 +1,18 @@
 """Learned models, judged on held-out data and against brute force."""
 
+from datetime import date
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from shoptrail.catalog import equivalent_sql
 from shoptrail.models import embeddings, propensity, queries, recommendations, segments
-from shoptrail.sources.tables import cleaned_events
+from shoptrail.sources.tables import cleaned_events, table_path
 from tests.support import START, assert_same_rows, event, frame, run_sql, tuples
 
-SESSION_SIGNALS = """
-    WITH marked AS (
-        SELECT *, min(event_time) FILTER (event_type = 'purchase') OVER (PARTITION BY user_session)
-            AS bought_at, bought_at IS NULL OR event_time < bought_at AS counts
-        FROM cleaned_events
-    )
-    SELECT user_session,
-        count(*) FILTER (counts AND event_type = 'view') AS views,
-        count(*) FILTER (counts AND event_type = 'cart') AS carts,
-        count(*) FILTER (counts AND event_type = 'remove_from_cart') AS removals,
-        count(bought_at) > 0 AS purchased, min(event_time) < '2019-12-01' AS trains
-    FROM marked GROUP BY user_session
-"""
-USER_ACTIVITY = """
-    SELECT user_id, count(DISTINCT user_session), count(*) FILTER (event_type = 'view'),
-        count(*) FILTER (event_type = 'cart'), count(*) FILTER (event_type = 'purchase')
-    FROM cleaned_events GROUP BY user_id
-"""
-TOUCHES = """
-    SELECT user_id, product_id, min(event_time) < '2019-12-01' AS trains
-    FROM cleaned_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY ALL
-"""
+DECEMBER = date(2019, 12, 1)
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -46,7 +27,8 @@ def log_loss(chances, outcomes: pd.Series) -> float:
 
 def test_session_model_beats_its_baselines_on_later_sessions(spark, shop_dir):
     scored = queries.session_purchase_model(spark, shop_dir).toArrow().to_pandas()
-    rate = run_sql(SESSION_SIGNALS, shop_dir).to_pandas().query("trains").purchased.mean()
+    sessions = run_sql(equivalent_sql(propensity.session_signals), shop_dir).to_pandas()
+    rate = sessions.purchased[sessions.started_on < DECEMBER].mean()
     outcomes = scored.purchased
     assert area_under_curve(scored.probability, outcomes) > area_under_curve(scored.carts, outcomes)
     assert log_loss(scored.probability, outcomes) < 0.8 * log_loss(rate, outcomes)
@@ -55,8 +37,8 @@ def test_session_model_beats_its_baselines_on_later_sessions(spark, shop_dir):
 
 def test_session_signals_stop_at_the_first_purchase(cluster_like, awkward_dir):
     scored = queries.session_purchase_model(cluster_like, awkward_dir).drop("probability")
-    expected = [row[:-1] for row in tuples(run_sql(SESSION_SIGNALS, awkward_dir)) if not row[-1]]
-    assert tuples(scored) == expected
+    sessions = tuples(run_sql(equivalent_sql(propensity.session_signals), awkward_dir))
+    assert tuples(scored) == [(token, *rest) for token, day, *rest in sessions if day >= DECEMBER]
 
 
 def test_later_sessions_do_not_shape_the_model(spark):
@@ -70,7 +52,8 @@ def test_later_sessions_do_not_shape_the_model(spark):
 def test_segments_are_settled_and_tighter_than_view_quintiles(request, spark, data):
     data_dir = request.getfixturevalue(data)
     result = queries.user_segments(spark, data_dir).toArrow()
-    assert tuples(result.drop_columns("segment")) == tuples(run_sql(USER_ACTIVITY, data_dir))
+    activity = run_sql(equivalent_sql(segments.user_activity), data_dir)
+    assert tuples(result.drop_columns("segment")) == tuples(activity)
     users = result.to_pandas()
     points = np.log1p(users[segments.ACTIVITY])
 
@@ -90,16 +73,18 @@ def test_identical_users_make_one_segment(spark):
 
 
 def test_recommendations_keep_up_with_best_sellers_and_show_more_products(spark, shop_dir):
-    touches = run_sql(TOUCHES, shop_dir).to_pandas()
-    history = touches[touches.trains].groupby("user_id").product_id.agg(set)
-    audience = touches[touches.trains].product_id.value_counts()
+    events = pd.read_parquet(table_path(shop_dir, "cleaned_events"))
+    touches = events[events.event_type.isin(["view", "cart", "purchase"])]
+    trains = touches.event_time.dt.date < DECEMBER
+    history = touches[trains].groupby("user_id").product_id.agg(set)
+    audience = touches[trains].groupby("product_id").user_id.nunique()
     chart = sorted(audience.index, key=lambda product: (-audience[product], product))
     best_sellers = {
         (user, product)
         for user, seen in history.items()
         for product in [product for product in chart if product not in seen][:10]
     }
-    wanted = set(zip(touches.user_id[~touches.trains], touches.product_id[~touches.trains]))
+    wanted = set(zip(touches.user_id[~trains], touches.product_id[~trains]))
     offered = set(tuples(queries.product_recommendations(spark, shop_dir), "user_id", "product_id"))
     assert len(offered) == len(best_sellers)
     assert not any(product in history[user] for user, product in offered)
