@@ -34,6 +34,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` as Parquet into the shared folder and read it back.
+
+    A checkpoint inherits the size estimate of its plan, whereas a table has its real size.
+    """
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_and_measure(
     frame: DataFrame, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames. Every iteration ends in a reliable checkpoint."""
+"""Iterative graph algorithms on DataFrames. Every iteration is saved in the shared folder."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.functions.events import sums
-from shoptrail.operators.checkpoints import materialize, materialize_and_measure
+from shoptrail.operators.checkpoints import materialize, materialize_and_measure, scratch_table
 from shoptrail.operators.joins import Lookup, Salting, lookup_join
 
 
@@ -28,13 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = targets.attach(edges, "inner", node=end)
             edges = edges.drop(end).withColumnRenamed("component", end)
-        contracted = (
+        remaining = (
             edges.where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        edges, left = materialize_and_measure(contracted, edges=F.count("*"))
-        if not left["edges"]:
+        # Through checkpoints, the joins would cube the size estimate in every iteration, until
+        # planning does nothing but multiply huge numbers.
+        edges = scratch_table(remaining, "edges")
+        if edges.isEmpty():
             break
 
     components = merges.pop()

@@ -6,7 +6,8 @@ Each update is written beside the live table and replaces it in one step.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import sums
+from shoptrail.functions.events import FUNNEL_STEPS, sums
+from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
 from shoptrail.sources.state import TwinFolders
 from shoptrail.star.dimensions import dim_product, merge_products
@@ -42,6 +43,12 @@ class ProductDimension:
 class AllTimeFunnel:
     """The product funnel over all months so far. Adding a month reads no earlier events."""
 
+    FIGURES = {
+        **dict.fromkeys(FUNNEL_STEPS, "bigint"),
+        "total_revenue": "double",
+        "months_seen": "bigint",
+    }
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folders = TwinFolders(spark, path)
@@ -60,17 +67,14 @@ class AllTimeFunnel:
         """
         if month in self.months():
             return False
-        totals = product_totals(events).withColumn("months_seen", F.lit(1))
-        combined = totals.unionByName(self._totals()).groupBy("product_id")
-        figures = sums(*totals.drop("product_id").columns)
-        combined.agg(*figures).write.mode("overwrite").parquet(self._folders.standby())
+        added = product_totals(events).withColumn("months_seen", F.lit(1))
+        totals = added.unionByName(self._totals()).groupBy("product_id").agg(*sums(*self.FIGURES))
+        totals.write.mode("overwrite").parquet(self._folders.standby())
         self._folders.switch(str(month))
         return True
 
     def _totals(self) -> DataFrame:
-        schema = (
-            "product_id string, view bigint, cart bigint, purchase bigint, "
-            "total_revenue double, months_seen bigint"
-        )
-        saved = [self._folders.live()] if self._folders.history() else []
-        return self.spark.read.schema(schema).parquet(*saved)
+        empty = literal_table(self.spark, [], product_id="string", **self.FIGURES)
+        if not self._folders.history():
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self._folders.live())

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.checkpoints import scratch_folder
+from shoptrail.operators.checkpoints import scratch_table
 from shoptrail.reports import customers, estimates, products, sales, traffic
 from shoptrail.sources.tables import WAITING_MONTH, cleaned_events, raw_events
 
@@ -150,10 +150,8 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_brand_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves a sketch of each brand's monthly audience and derives reach to date from those."""
-    path = scratch_folder(spark, "brand-audiences")
     audiences = estimates.brand_audiences(cleaned_events(spark, data_dir))
-    audiences.write.parquet(path)
-    return estimates.brand_reach(spark.read.schema(audiences.schema).parquet(path))
+    return estimates.brand_reach(scratch_table(audiences, "brand-audiences"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,10 +79,15 @@ class EventStore:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
 
     def _write(self, events: DataFrame, mode: str) -> None:
-        """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
-        writer = events.hint("rebalance", *DATE_FOLDERS).write.partitionBy(*DATE_FOLDERS)
-        with settings.temporarily(self.spark, WRITE_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+        """Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+
+        The writer has to sort by folder anyway; adding the time lets readers skip row groups.
+        """
+        by_day = events.hint("rebalance", *DATE_FOLDERS)
+        writer = by_day.sortWithinPartitions(*DATE_FOLDERS, "event_time").write.mode(mode)
+        writer = writer.partitionBy(DATE_FOLDERS).option("partitionOverwriteMode", "dynamic")
+        with settings.temporarily(events.sparkSession, WRITE_SETTINGS):
+            writer.parquet(self.path)
 
     def _marker(self, load_id: str, state: str) -> str:
         return f"{self.path}/_loads/{load_id}.{state}"

@@ -22,8 +22,12 @@ _STARTING = Lock()
 
 
 class StreamJob(ABC):
-    """A stream into the folder ``path``. Started again on the same folder, it resumes."""
+    """A stream into the folder ``path``. Started again on the same folder, it resumes.
 
+    ``inputs`` names the columns that the stream must have.
+    """
+
+    inputs: list[str]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -34,7 +38,7 @@ class StreamJob(ABC):
         """Look for input every ``interval``, such as "1 minute"; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(stream)
+            self.transform(stream.select(self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_progress")
             .foreachBatch(self._write_adaptively)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.cleaning.rules import valid_events
 from shoptrail.functions.events import activity_totals, is_type
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.schema import PRODUCT_KEY, TOP_CATEGORY
+from shoptrail.schema import EVENT_FIELDS, PRODUCT_KEY, TOP_CATEGORY
 from shoptrail.star.facts import fact_summary
 from shoptrail.streaming.base import LiveTable
 
@@ -14,6 +14,7 @@ from shoptrail.streaming.base import LiveTable
 class ProductFunnel(LiveTable):
     """The warehouse's ``fact_summary``, kept current from raw events, each counted once."""
 
+    inputs = EVENT_FIELDS
     keys = ["product_id"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -23,6 +24,7 @@ class ProductFunnel(LiveTable):
 class HourlyRevenue(LiveTable):
     """Traffic and revenue per clock hour and top category. Late events correct their hour."""
 
+    inputs = ["event_time", "event_type", TOP_CATEGORY, "price"]
     keys = ["window_start", TOP_CATEGORY]
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -36,6 +38,7 @@ class TrendingBrands(LiveTable):
     The table holds the views of all brands, since a late event can lift any of them to the top.
     """
 
+    inputs = ["event_time", "event_type", "brand"]
     keys = ["window_start", "brand"]
     places = 5
 
@@ -56,6 +59,7 @@ class CurrentProducts(LiveTable):
     Among events of the same instant, the highest price wins and then the smallest brand.
     """
 
+    inputs = ["event_time", *PRODUCT_KEY, "brand", "price"]
     keys = PRODUCT_KEY
 
     def __init__(self, spark: SparkSession, path: str, stored_products: DataFrame) -> None:

@@ -18,12 +18,14 @@ class StoreFeed(StreamJob):
     not named like monthly exports are ignored. Each batch is one load of the store.
     """
 
+    inputs = ["file_name", "line"]
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.store = EventStore(spark, path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        parsed = csv_files.parse_lines(stream.select("file_name", "line"))
+        parsed = csv_files.parse_lines(stream)
         return clean(parsed, csv_files.file_month_number("file_name"), ["file_name"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,6 +42,8 @@ class LateEventRouter(StreamJob):
     folder of its own in both, which it replaces if it comes again.
     """
 
+    inputs = [*EVENT_FIELDS, "received_at"]
+
     def __init__(self, spark: SparkSession, path: str, max_delay: int = WEEK) -> None:
         super().__init__(spark, path)
         self.max_delay = max_delay
@@ -54,7 +58,7 @@ class LateEventRouter(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*EVENT_FIELDS, "received_at", self.route().alias("route"))
+        return stream.withColumn("route", self.route())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         timely = F.col("route") == "accepted"

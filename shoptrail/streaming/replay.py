@@ -21,7 +21,7 @@ def replay(archive: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame
     The rows land in several deliveries that ignore event time, so most of them are late. The
     job stops after each delivery and resumes from its saved progress for the next.
     """
-    spark = archive.sparkSession
+    spark, archive = archive.sparkSession, archive.select(job.inputs)
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     dealt = archive.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))

@@ -17,6 +17,7 @@ class UserVisits(LiveTable):
     rewrite all visits in every batch; here a batch rewrites only the visits that it touches.
     """
 
+    inputs = ["event_time", "event_type", "user_id", "price"]
     keys = ["user_id", "started_at"]
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -60,6 +61,7 @@ class CartOutcomes(LiveTable):
     purchase may arrive before its cart, and carts are never paired with all purchases.
     """
 
+    inputs = ["event_time", "event_type", "user_session", "product_id"]
     keys = ["user_session", "product_id", "carted_at"]
     _cell = ["user_session", "product_id", "hour"]
 

@@ -162,7 +162,12 @@ def test_large_groups_are_not_expanded_into_their_pairs(cluster_like):
     assert listed(2, best_partners=2) <= 2 * 300 * 3
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(connected_components(chain).groupBy("component").count(), "count") == [(50_001,)]
+
+
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = Random(2).sample(range(400), 400)
     edges = list(zip(chain, chain[1:])) + [(500, leaf) for leaf in range(501, 600)]
     edges += [(700, 701), (701, 702), (702, 700), (701, 700), (800, 800)]
