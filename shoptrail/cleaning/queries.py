@@ -56,7 +56,7 @@ def recover_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar date of the store, judged as missing, doubled, thin, surging or normal."""
+    """Each calendar date of the store, marked as missing, doubled, thin, surging or normal."""
     return anomalies.daily_volume_alerts(cleaned_events(spark, data_dir))
 
 

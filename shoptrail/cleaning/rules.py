@@ -74,7 +74,7 @@ def clean(raw: DataFrame, month_number: Column | int, file_key: Sequence[str] =
     """The store rows for monthly files: distinct, complete and of the file's month number.
 
     If ``raw`` holds several files, ``file_key`` names the columns that tell them apart. Each file
-    is then judged by itself, and the result keeps those columns.
+    is then cleaned by itself, and the result keeps those columns.
     """
     timely = raw.where(in_month_number(month_number))
     return to_store_rows(valid_events(timely, file_key), file_key)

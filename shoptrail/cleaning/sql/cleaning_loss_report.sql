@@ -1,6 +1,6 @@
 WITH distinct_rows AS (
     SELECT *, count(*) AS copies FROM raw_events GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, (event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL
         AND category_code IS NOT NULL AND brand IS NOT NULL AND NOT isnan(price)
         AND user_id IS NOT NULL AND user_session IS NOT NULL) IS TRUE AS complete,
@@ -17,5 +17,5 @@ SELECT file_year, file_month,
     count(*) FILTER (kept AND year(event_time) <> file_year) AS other_year_rows,
     coalesce(sum(revenue) FILTER (kept), 0) AS kept_revenue,
     coalesce(sum(revenue) FILTER (NOT kept), 0) AS lost_revenue
-FROM judged
+FROM marked
 GROUP BY ALL

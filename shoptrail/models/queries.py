@@ -33,7 +33,7 @@ def forecast_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's forecast judged against the revenue that followed and a flat average."""
+    """Each month's forecast set against the revenue that followed and a flat average."""
     return forecast.backtest(cleaned_events(spark, data_dir))
 
 

@@ -1,14 +1,18 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from shoptrail.catalog import all_queries
 from shoptrail.session import build_session
 from shoptrail.sources.tables import SCHEMAS, table_path
 from tests import awkward
-from tests.support import CLUSTER_LIKE, arrow_table, session_with
+from tests.support import CLUSTER_LIKE, DATA_SETTINGS, arrow_table, session_with
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +48,28 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return _data_folder(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """The result of each query ``name`` on each ``data`` folder that a selected test asks for.
+
+    Small Spark jobs mostly wait, so these run several at a time and alongside the other tests.
+    """
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.originalname == "test_query"
+    ]
+    folders = {data: request.getfixturevalue(data) for _, data in cases}
+    queries = all_queries()
+
+    def run(name: str, data: str) -> pa.Table:
+        return queries[name](session_with(spark, DATA_SETTINGS[data]), folders[data]).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def _data_folder(folder: Path, tables: dict[str, list]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, name), table_path(str(folder), name))

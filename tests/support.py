@@ -23,6 +23,14 @@ CLUSTER_LIKE = {
     "spark.shoptrail.largeGroupItems": "4",
 }
 
+# The fixtures that name data folders, and the settings under which queries run on each. Awkward
+# rows also get a time zone with daylight saving and a half-hour offset.
+DATA_SETTINGS = {
+    "shop_dir": {},
+    "awkward_dir": {**CLUSTER_LIKE, "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_dir": {},
+}
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)

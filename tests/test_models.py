@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out data and against brute force."""
+"""Learned models, tested on held-out data and against brute force."""
 
 from datetime import date
 from random import Random

@@ -1,24 +1,12 @@
 """Every query against its plain SQL statement, run by DuckDB, on three kinds of data."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from shoptrail.catalog import all_queries, equivalent_sql
-from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, session_with
+from tests.support import DATA_SETTINGS, assert_same_table, run_sql
 
 QUERIES = all_queries()
 
-# The awkward rows also get an awkward session: no broadcasts, a time zone with daylight saving
-# and a half-hour offset, and every key hot.
-SETTINGS = {
-    "shop_dir": {},
-    "awkward_dir": {**CLUSTER_LIKE, "spark.sql.session.timeZone": "America/St_Johns"},
-    "empty_dir": {},
-}
-
 # The column by which each sorted report is ordered.
 SORTED_BY = {
     "hourly_revenue": "hour",
@@ -29,29 +17,11 @@ SORTED_BY = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases ahead, several at a time: small queries mostly wait."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.function is test_query
-    ]
-    folders = {data: request.getfixturevalue(data) for _, data in cases}
-
-    def run(name: str, data: str) -> pa.Table:
-        return QUERIES[name](session_with(spark, SETTINGS[data]), folders[data]).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(run, *case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("data", SETTINGS)
+@pytest.mark.parametrize("data", DATA_SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(request, results, name, data):
-    """Estimates and models have no SQL. Here they only have to run; other tests judge them."""
-    actual = results[name, data].result()
+def test_query(request, query_results, name, data):
+    """Estimates and models have no SQL. Here they only have to run; other tests check them."""
+    actual = query_results[name, data].result()
     if sql := equivalent_sql(QUERIES[name]):
         expected = run_sql(sql, request.getfixturevalue(data))
         assert_same_table(actual, expected)
