@@ -36,8 +36,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     if size["points"] < 2:
         return users.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*map(F.log1p, ACTIVITY)))
-    learner = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=SETTLED, seed=seed
-    )
+    # The default solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=segments, solver="row", maxIter=100, tol=SETTLED, seed=seed)
+    learner.setWeightCol("count").setPredictionCol("segment")
     model = learner.fit(points.withColumn("features", position))
     return model.transform(users.withColumn("features", position)).drop("features")

@@ -19,8 +19,8 @@ PAUSES = [0, 0, 0, 0.25, 1, 5, 20, 59.999999, 60, 600, 1800, 1800.000001, 3600,
 WEEK = 7 * 86400
 
 
-def tables() -> dict[str, list]:
-    random = Random(7)
+def tables(seed: int = 7) -> dict[str, list]:
+    random = Random(seed)
     stored = _traffic(random, datetime(2019, 11, 1, tzinfo=UTC), days=61) + _set_pieces()
     waiting = _spoil(random, _traffic(random, datetime(2020, 1, 29, tzinfo=UTC), days=34, step=3))
     misfiled = raw_event(5, "purchase", user_session="misfiled")

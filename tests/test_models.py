@@ -67,9 +67,16 @@ def test_segments_are_settled_and_tighter_than_view_quintiles(request, spark, da
     assert scatter(users.segment) <= scatter(5 * (users.views.rank(method="min") - 1) // len(users))
 
 
-def test_identical_users_make_one_segment(spark):
-    users = segments.segment_users(frame(spark, [event(user_id=name) for name in "abc"]))
-    assert tuples(users, "segment") == [(0,)] * 3
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_a_few_kinds_of_user_get_a_segment_each(spark, kinds):
+    rows = [
+        event(user_id=f"{twin}{kind}")
+        for twin in "ab"
+        for kind in range(kinds)
+        for _ in range(kind + 1)
+    ]
+    labelled = set(tuples(segments.segment_users(frame(spark, rows)), "segment", "views"))
+    assert sorted(segment for segment, _ in labelled) == list(range(kinds))
 
 
 def test_recommendations_keep_up_with_best_sellers_and_show_more_products(spark, shop_dir):
