@@ -11,7 +11,7 @@ found exactly by reading the top of a few shelves sorted by popularity, one for
 the user knows and one for the whole shop, and no user is scored against the whole catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import settings
@@ -40,12 +40,13 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
     )
     products = Lookup(_products(events, touches), ["product_id"])
     slots = Lookup(_shelved(products.table), ["slot"])
-    candidates = _candidate_slots(products.attach(touches, "inner"), slots.table, limit)
-    score = F.col("popularity") * (F.col("affinity") + PRIOR_WEIGHT / (shop["weight"] or 1))
+    prior = PRIOR_WEIGHT / (shop["weight"] or 1)
+    stretches = _promising_stretches(products.attach(touches, "inner"), slots, prior, limit)
     # Touched products join the candidates with a mark, so one shuffle both merges and drops them.
     unseen = (
-        slots.attach(candidates, "inner")
-        .select("user_id", "product_id", score.alias("score"))
+        slots.attach(_slots_of(stretches), "inner")
+        .where(_score() >= F.col("bar"))
+        .select("user_id", "product_id", _score().alias("score"))
         .unionByName(touches, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.count("weight").alias("touched"))
@@ -55,6 +56,10 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
     return best.select("user_id", "position", "product_id", "score")
 
 
+def _score() -> Column:
+    return F.col("popularity") * F.col("affinity")
+
+
 def _products(events: DataFrame, touches: DataFrame) -> DataFrame:
     """Each product's ``popularity`` and the category that it is most often filed under."""
     filed = most_frequent(events, ["product_id"], "category_id", "category_id")
@@ -74,11 +79,16 @@ def _shelved(products: DataFrame) -> DataFrame:
     return with_cumulative_sums(_on_both_shelves(products), order, {"slot": F.lit(1)})[0]
 
 
-def _candidate_slots(touches: DataFrame, slots: DataFrame, limit: int) -> DataFrame:
-    """Per user and shelf, enough leading slots to hold ``limit`` products that are new to them."""
-    shelves = slots.groupBy("shelf").agg(
+def _promising_stretches(touches: DataFrame, slots: Lookup, prior: float, limit: int) -> DataFrame:
+    """Per user and shelf, enough leading slots to hold ``limit`` products that are new to them.
+
+    The score at the end of any such stretch is a ``bar`` that all of the user's best products
+    reach. Shelves on which not even the first product does are left out.
+    """
+    shelves = slots.table.groupBy("shelf").agg(
         F.min("slot").alias("first_slot"),
         F.max("slot").alias("last_slot"),
+        F.max("popularity").alias("top_popularity"),
         F.sum("popularity").alias("shelf_weight"),
     )
     known = (
@@ -86,17 +96,30 @@ def _candidate_slots(touches: DataFrame, slots: DataFrame, limit: int) -> DataFr
         .groupBy("user_id", "shelf")
         .agg(*sums("weight"), F.count("*").alias("touched"))
     )
-    own_share = F.col("weight") / F.col("shelf_weight")
-    affinity = F.when(F.col("shelf") == "shop", 0.0).otherwise(own_share)
-    last = F.least("last_slot", F.col("first_slot") + F.col("touched") + limit - 1)
-    piece_end = F.least("last_slot", F.col("piece") + SLOTS_PER_PIECE - 1)
-    pieces = lookup_join(known, shelves, ["shelf"], "inner").select(
-        "user_id",
-        affinity.alias("affinity"),
-        last.alias("last_slot"),
-        F.explode(F.sequence("first_slot", last, F.lit(SLOTS_PER_PIECE))).alias("piece"),
+    own_share = F.when(F.col("shelf") != "shop", F.col("weight") / F.col("shelf_weight"))
+    stretches = lookup_join(known, shelves, ["shelf"], "inner").withColumns(
+        {
+            "affinity": F.zeroifnull(own_share) + prior,
+            "slot": F.col("first_slot") + F.col("touched") + limit - 1,
+        }
     )
-    tasks = settings.shuffle_partitions(touches.sparkSession)
-    return materialize(pieces.repartition(tasks, "user_id", "piece")).select(
-        "user_id", "affinity", F.explode(F.sequence("piece", piece_end)).alias("slot")
+    # A shelf that is too short has no such slot and sets no bar.
+    return (
+        slots.attach(materialize(stretches), shelf="shelf_at_end")
+        .withColumn("bar", F.when(F.col("shelf_at_end") == F.col("shelf"), _score()).otherwise(0.0))
+        .withColumn("bar", F.max("bar").over(Window.partitionBy("user_id")))
+        .where(F.col("top_popularity") * F.col("affinity") >= F.col("bar"))
+        .withColumn("last_slot", F.least("last_slot", "slot"))
+        .select("user_id", "affinity", "bar", "first_slot", "last_slot")
+    )
+
+
+def _slots_of(stretches: DataFrame) -> DataFrame:
+    """One row for each ``slot`` of each stretch."""
+    starts = F.sequence("first_slot", "last_slot", F.lit(SLOTS_PER_PIECE))
+    end = F.least("last_slot", F.col("start") + SLOTS_PER_PIECE - 1)
+    tasks = settings.shuffle_partitions(stretches.sparkSession)
+    pieces = stretches.withColumn("start", F.explode(starts)).repartition(tasks, "user_id", "start")
+    return materialize(pieces).select(
+        "user_id", "affinity", "bar", F.explode(F.sequence("start", end)).alias("slot")
     )

@@ -97,40 +97,50 @@ def daily_active_users(events: DataFrame, spans: tuple[int, ...] = (7, 30)) -> D
 
 def weekday_daypart_activity(events: DataFrame) -> DataFrame:
     """Activity by weekday and time of day, with totals labelled 'All' on both sides."""
-    grid = ["day_name", "hour_group"]
-    return (
-        events.groupBy(
-            utc_date().alias("date_id"), day_part(utc_hour()).alias("hour_group"), "user_session"
-        )
-        .agg(*activity_totals())
-        .withColumn("day_name", day_name("date_id"))
-        .cube(*grid)
-        .agg(
-            *sums("events"),
-            F.count_distinct("user_session").alias("sessions"),
-            *sums("purchases", "revenue"),
-        )
-        .fillna("All", grid)
-    )
+    total = F.lit("All")
+    nodes = [
+        F.struct(day.alias("day_name"), part.alias("hour_group"))
+        for day in (day_name("weekday"), total)
+        for part in (F.col("part"), total)
+    ]
+    # A date in the first week of 1970 stands for all dates on the same weekday.
+    weekday = F.date_from_unix_date(F.pmod(F.unix_date(utc_date()), F.lit(7)))
+    cell = [weekday.alias("weekday"), day_part(utc_hour()).alias("part")]
+    grid = _activity_by_node(events, cell, F.array(*nodes), "user_session", "sessions")
+    return grid.select("node.*", "events", "sessions", "purchases", "revenue")
 
 
 def category_rollup(events: DataFrame) -> DataFrame:
     """Activity, users and products at every node of the category tree, from the root down."""
-    node = ["depth", *CATEGORY_LEVELS]
-    depth = len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())
+    levels = F.array(*CATEGORY_LEVELS)
+    first_gap = F.array_position(F.array(*map(F.isnull, CATEGORY_LEVELS), F.lit(True)), True)
+    prefixes = F.array(*[F.slice(levels, 1, depth) for depth in range(len(CATEGORY_LEVELS) + 1)])
+    nodes = F.slice(prefixes, 1, first_gap.cast("int"))
+    products = _activity_by_node(events, CATEGORY_LEVELS, nodes, "product_id", "products")
+    users = _activity_by_node(events, CATEGORY_LEVELS, nodes, "user_id", "users")
+    return products.join(users.select("node", "users"), "node").select(
+        F.size("node").alias("depth"),
+        *[F.get("node", index).alias(level) for index, level in enumerate(CATEGORY_LEVELS)],
+        *["events", "users", "products", "purchases", "revenue"],
+    )
 
-    def rolled_up(member: str, name: str, *totals: str) -> DataFrame:
-        return (
-            events.groupBy(*CATEGORY_LEVELS, member)
-            .agg(*activity_totals())
-            .rollup(*CATEGORY_LEVELS)
-            .agg(depth.alias("depth"), F.count_distinct(member).alias(name), *sums(*totals))
-        )
 
-    nodes = rolled_up("product_id", "products", "events", "purchases", "revenue").unionByName(
-        rolled_up("user_id", "users"), allowMissingColumns=True
+def _activity_by_node(
+    events: DataFrame, cell: list[Column | str], nodes: Column, member: str, name: str
+) -> DataFrame:
+    """Totals and distinct members of each ``node`` in the array that a cell belongs to.
+
+    ``cube`` and ``rollup`` would shuffle each member once for every node. Here the few cells of
+    a member are brought together first, so its nodes are made distinct within the task.
+    """
+    totals = sums("events", "purchases", "revenue")
+    return (
+        events.groupBy(*cell, member)
+        .agg(*activity_totals())
+        .repartition(member)
+        .withColumn("node", F.explode(nodes))
+        .groupBy("node", member)
+        .agg(*totals)
+        .groupBy("node")
+        .agg(*totals, F.count("*").alias(name))
     )
-    # A short path has no node below its last level.
-    for index, level in enumerate(CATEGORY_LEVELS):
-        nodes = nodes.where((F.col("depth") <= index) | F.isnotnull(level))
-    return nodes.groupBy(*node).agg(*sums("events", "users", "products", "purchases", "revenue"))
