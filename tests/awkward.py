@@ -10,8 +10,8 @@ from shoptrail.schema import EVENT_FIELDS
 from tests.support import event, raw_event
 
 TYPES = ["view"] * 8 + ["cart", "purchase"] * 3 + ["remove_from_cart", None, "View", "cart ", ""]
-PRODUCTS = ["123", "0123", "123-r", "", "～", "\U0001f600"] + [f"p{n}" for n in range(24)]
-BRANDS = ["acme", "Acme", "acme ", "café", "café", 'a, "b" & c\\', "", "x" * 600]
+PRODUCTS = ["123", "0123", "123-r", "", "\uff5e", "\U0001f600"] + [f"p{n}" for n in range(24)]
+BRANDS = ["acme", "Acme", "acme ", "café", "cafe\u0301", 'a, "b" & c\\', "", "x" * 600]
 PATHS = ["a", "a.b", "a.b.", "a..c", ".b", "a.b.c.d", "a.b.c.d.e", "a.b.c.d.f.g", "B.b", "é.x", "z"]
 PRICES = [0.0, -0.0, -1.0, -0.015, 0.005, 0.1, 0.2, -0.3, 1.0, 1.005, 1.01, 2.675, 19.99, 72075.0]
 # Pauses on and next to the limits of a minute, half an hour, an hour and a week.

@@ -22,6 +22,7 @@ SORTED_BY = {
 def test_query(request, query_results, name, data):
     """Estimates and models have no SQL. Here they only have to run; other tests check them."""
     actual = query_results[name, data].result()
+    assert actual.num_rows or data == "empty_dir"
     if sql := equivalent_sql(QUERIES[name]):
         expected = run_sql(sql, request.getfixturevalue(data))
         assert_same_table(actual, expected)

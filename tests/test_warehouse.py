@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.months import Month
@@ -67,6 +68,19 @@ def test_a_failed_write_names_its_table_and_leaves_the_earlier_load(spark, wareh
     assert warehouse.read("dim_date").count() == warehouse.read("dim_time").count() == 1
 
 
+def test_rows_that_a_repeated_task_inserted_twice_fail_the_load(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table.startswith("unlucky"):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with embedded_database(spark) as database, pytest.raises(TableWriteError, match="holds 6"):
+        database.publish({"unlucky": spark.range(3)}, DECEMBER)
+
+
 def test_database_address_and_credentials_come_from_settings(spark, monkeypatch):
     assert configured_database(spark) is None
     # The address and credentials are made up for the test.
