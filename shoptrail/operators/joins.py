@@ -10,12 +10,12 @@ from shoptrail import settings
 from shoptrail.functions.literals import array_literal
 from shoptrail.operators.checkpoints import materialize_and_measure
 
-# Hot keys are found by counting rows in hash buckets of the key. Only these counts are collected.
+# Hot keys are found by counting rows in hash buckets. Only the counts of full ones are collected.
 BUCKETS_PER_PARTITION = 64
 MAX_BUCKETS = 65_536
 
-# A salt takes at least the rows of this many average buckets, so the copies that salting makes
-# of the lookup table add up to a fraction of it.
+# There is at most one extra salt for this many buckets, so the copies that salting makes of the
+# lookup table add up to a fraction of it.
 BUCKETS_PER_SALT = 8
 
 
@@ -53,10 +53,9 @@ class Salting:
         spark = rows.sparkSession
         buckets = min(BUCKETS_PER_PARTITION * settings.shuffle_partitions(spark), MAX_BUCKETS)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        rows_per_salt = max(
-            settings.HOT_KEY_ROWS.value(spark), BUCKETS_PER_SALT * sum(sizes.values()) / buckets
-        )
+        hot_rows = settings.HOT_KEY_ROWS.value(spark)
+        sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > hot_rows).collect())
+        rows_per_salt = max(hot_rows, BUCKETS_PER_SALT * sum(sizes.values()) / buckets)
         salts = [ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
         self.is_needed = max(salts) > 1
         self.keys = [*keys, "_salt"]
