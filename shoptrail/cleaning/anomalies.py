@@ -8,6 +8,7 @@ from shoptrail.functions.events import activity_totals
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import most_frequent
 from shoptrail.operators.scans import collapse_runs, with_neighbours
+from shoptrail.operators.skew import per_key
 from shoptrail.schema import EVENT_IDENTITY
 
 
@@ -86,10 +87,15 @@ def misfiled_events(events: DataFrame) -> DataFrame:
     dimension. Events of one instant are taken in the order of their category ids.
     """
     product, order = ["product_id"], ["event_time", "category_id"]
-    instants = events.select(*product, *order, F.lit(1).alias("instants")).distinct()
-    stays = collapse_runs(instants, product, order, "category_id", "instants")
-    return (
-        with_neighbours(stays, product, order, {"before": "category_id"}, {"after": "category_id"})
-        .where((F.col("instants") == 1) & (F.col("before") == F.col("after")))
-        .select(*product, *order, F.col("before").alias("surrounding_category_id"))
-    )
+
+    def strays(rows: DataFrame, split: bool) -> DataFrame:
+        instants = rows.distinct().withColumn("instants", F.lit(1))
+        stays = collapse_runs(instants, product, order, "category_id", "instants", split)
+        previous, following = {"before": "category_id"}, {"after": "category_id"}
+        return (
+            with_neighbours(stays, product, order, previous, following, split)
+            .where((F.col("instants") == 1) & (F.col("before") == F.col("after")))
+            .select(*product, *order, F.col("before").alias("surrounding_category_id"))
+        )
+
+    return per_key(events.select(*product, *order), product, strays)

@@ -7,6 +7,8 @@ from pyspark.sql.types import StringType
 from shoptrail.cleaning.rules import MANDATORY_FIELDS, has_value, in_month_number, is_complete
 from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import revenue
+from shoptrail.operators.calendars import beside_previous_month
+from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import most_frequent
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, FILE_KEY
@@ -14,6 +16,9 @@ from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, FILE_KEY
 # Optional attributes, and the id whose other events can supply each.
 RECOVERABLE = {"brand": "product_id", "category_code": "category_id"}
 
+# The fields whose mix of values should change little from one file to the next.
+STEADY_FIELDS = ["event_type", "product_id", "category_code", "brand"]
+
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
     """Each file's distinct rows with their number of ``copies``."""
@@ -89,15 +94,47 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def recover_attributes(raw: DataFrame) -> DataFrame:
-    """The rows without a brand or category path, filled with the usual one of their id.
+def file_drift(raw: DataFrame) -> DataFrame:
+    """Per file and steady field, how far the mix of values moved from the month before.
 
-    The usual value is the most frequent, then the smallest. ``recovered`` says whether the row
-    has both attributes afterwards.
+    ``drift`` is the share of rows that would need another value to restore the old mix: 0 for the
+    same mix and 1 for nothing in common. Null is a value, so a field that stops being filled shows.
+    """
+    cell = ["month_start", "column_name"]
+    counts = (
+        raw.withColumn("month_start", F.make_date(*FILE_KEY, F.lit(1)))
+        .unpivot("month_start", STEADY_FIELDS, "column_name", "value")
+        .groupBy(*cell, "value")
+        .count()
+    )
+    values = materialize(beside_previous_month(counts, ["column_name", "value"]).drop("value"))
+    sides = ["current", "previous"]
+    totals = values.groupBy(cell).agg(*[F.sum(f"{s}.count").alias(f"{s}_rows") for s in sides])
+    now, before = (F.zeroifnull(f"{side}.count") / F.col(f"{side}_rows") for side in sides)
+    return (
+        lookup_join(values, totals.dropna(), cell, "inner")
+        .groupBy(cell)
+        .agg(
+            (F.sum(F.abs(now - before)) / 2).alias("drift"),
+            F.count_if(F.isnull("previous")).alias("new_values"),
+            F.count_if(F.isnull("current")).alias("gone_values"),
+        )
+    )
+
+
+def fill_attributes(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Give ``rows`` that lack a brand or category path the usual one of their id in ``raw``.
+
+    The usual value is the most frequent, then the smallest.
     """
-    incomplete = F.isnull("brand") | F.isnull("category_code")
-    rows = raw.where(incomplete)
     for attribute, key in RECOVERABLE.items():
         rows = lookup_join(rows, most_frequent(raw, [key], attribute, "usual"), [key])
         rows = rows.withColumn(attribute, F.coalesce(attribute, "usual")).drop("usual")
+    return rows
+
+
+def recover_attributes(raw: DataFrame) -> DataFrame:
+    """The rows that lack a brand or category path, filled in; ``recovered`` if both are known."""
+    incomplete = F.isnull("brand") | F.isnull("category_code")
+    rows = fill_attributes(raw.where(incomplete), raw)
     return rows.select(*FILE_KEY, *EVENT_FIELDS, (~incomplete).alias("recovered"))

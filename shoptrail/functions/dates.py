@@ -23,6 +23,9 @@ DAY_PARTS = {
     "Night": [22, 23, 0, 1, 2, 3, 4, 5],
 }
 
+# The days of the week, in the order in which dayofweek numbers them from 1.
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
 # Sunday and Saturday, as dayofweek numbers them.
 WEEKEND_DAYS = [1, 7]
 
@@ -59,7 +62,8 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def day_name(date: Column | str) -> Column:
-    return F.date_format(date, "EEEE")
+    """The English weekday. It is looked up, since formatting a date for every fact is slow."""
+    return F.get(array_literal(DAY_NAMES, "string"), F.dayofweek(date) - 1)
 
 
 def is_weekend(date: Column | str) -> Column:

@@ -1,52 +1,47 @@
 """From view to cart to purchase: who got how far, and what led there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import WEEK, seconds_between, shifted
-from shoptrail.functions.events import is_type
+from shoptrail.functions.events import FUNNEL_STEPS, is_type
 from shoptrail.operators.checkpoints import materialize
-from shoptrail.operators.joins import Lookup, lookup_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.scans import (
     running_max,
     running_min,
     running_sum,
     with_next_event,
     with_running,
+    with_total,
 )
+from shoptrail.operators.skew import per_key
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per product, the sessions that viewed it, then carted it, then bought it."""
     key = ["user_session", "product_id"]
 
-    def advance(reached: Lookup, event_type: str) -> DataFrame:
-        attempts = events.where(is_type(event_type)).select(*key, "event_time")
+    def first(event_type: str, since: str = "event_time") -> Column:
+        time = F.col("event_time")
+        return F.min(F.when(is_type(event_type) & (time >= F.col(since)), time))
+
+    def stages(rows: DataFrame, split: bool) -> DataFrame:
+        rows = with_total(rows, key, "viewed_at", first("view"), split)
+        rows = with_total(rows, key, "carted_at", first("cart", "viewed_at"), split)
         return (
-            reached.attach(attempts, "inner")
-            .where(F.col("event_time") >= F.col("reached_at"))
-            .groupBy(*key, "viewed_at")
-            .agg(F.min("event_time").alias("reached_at"))
+            rows.where(F.isnotnull("viewed_at"))
+            .groupBy(*key, "viewed_at", "carted_at")
+            .agg(first("purchase", "carted_at").alias("purchased_at"))
         )
 
-    first_views = (
-        events.where(is_type("view"))
-        .groupBy(*key)
-        .agg(F.min("event_time").alias("viewed_at"), F.min("event_time").alias("reached_at"))
-    )
-    viewed = Lookup(first_views, key)
-    carted = Lookup(advance(viewed, "cart"), key)
-    stage = F.col("stage")
+    steps = events.where(is_type(*FUNNEL_STEPS)).select(*key, "event_time", "event_type")
     return (
-        viewed.table.withColumn("stage", F.lit("viewed"))
-        .unionByName(carted.table.withColumn("stage", F.lit("carted")))
-        .unionByName(advance(carted, "purchase").withColumn("stage", F.lit("purchased")))
+        per_key(steps, key, stages)
         .groupBy("product_id")
         .agg(
-            *[F.count_if(stage == name).alias(name) for name in ("viewed", "carted", "purchased")],
-            F.avg(F.when(stage == "purchased", seconds_between("viewed_at", "reached_at"))).alias(
-                "mean_seconds_to_purchase"
-            ),
+            *[F.count(f"{stage}_at").alias(stage) for stage in ("viewed", "carted", "purchased")],
+            F.avg(seconds_between("viewed_at", "purchased_at")).alias("mean_seconds_to_purchase"),
         )
     )
 

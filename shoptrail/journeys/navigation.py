@@ -9,19 +9,21 @@ from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.graphs import propagate
 from shoptrail.operators.joins import Lookup
 from shoptrail.operators.scans import collapse_runs, with_neighbours
-from shoptrail.schema import TOP_CATEGORY
+from shoptrail.operators.skew import per_key
+from shoptrail.schema import SESSION, TOP_CATEGORY
 
-SESSION = ["user_session"]
 VIEW_ORDER = ["event_time", "product_id"]
 
 
-def page_views(events: DataFrame) -> DataFrame:
-    """The distinct views of each session; ``VIEW_ORDER`` puts them in sequence."""
-    return events.where(is_type("view")).select(*SESSION, *VIEW_ORDER).distinct()
+def view_steps(events: DataFrame) -> DataFrame:
+    """The distinct views of each session, with the ``previous_product`` and ``next_product``."""
+    views = events.where(is_type("view")).select(*SESSION, *VIEW_ORDER)
+    return per_key(views, SESSION, _in_sequence)
 
 
-def _with_next_product(views: DataFrame) -> DataFrame:
-    return with_neighbours(views, SESSION, VIEW_ORDER, following={"next_product": "product_id"})
+def _in_sequence(views: DataFrame, split: bool) -> DataFrame:
+    previous, following = {"previous_product": "product_id"}, {"next_product": "product_id"}
+    return with_neighbours(views.distinct(), SESSION, VIEW_ORDER, previous, following, split)
 
 
 def top_routes(events: DataFrame, limit: int = 100) -> DataFrame:
@@ -31,23 +33,26 @@ def top_routes(events: DataFrame, limit: int = 100) -> DataFrame:
     """
     route = ["step_1", "step_2", "step_3"]
     order = ["event_time", "step_2"]
-    stops = events.groupBy(*SESSION, "event_time", F.col(TOP_CATEGORY).alias("step_2")).count()
-    stays = collapse_runs(stops, SESSION, order, "step_2", "count")
-    taken = (
-        with_neighbours(stays, SESSION, order, {"step_1": "step_2"}, {"step_3": "step_2"})
-        .dropna(subset=route)
-        .groupBy(*SESSION, *route)
-        .agg(F.count("*").alias("occurrences"))
-    )
-    buying = events.where(is_type("purchase")).select(*SESSION, F.lit(True).alias("buys"))
-    # However long a session is, it has only one row per route left.
+
+    def routes_taken(rows: DataFrame, split: bool) -> DataFrame:
+        stops = with_first_purchase(rows, split).groupBy(*SESSION, "purchased", *order).count()
+        stays = collapse_runs(stops, SESSION, order, "step_2", "count", split)
+        previous, following = {"step_1": "step_2"}, {"step_3": "step_2"}
+        return (
+            with_neighbours(stays, SESSION, order, previous, following, split)
+            .dropna(subset=route)
+            .groupBy(*SESSION, "purchased", *route)
+            .agg(F.count("*").alias("occurrences"))
+        )
+
+    rows = events.select(*SESSION, "event_time", "event_type", F.col(TOP_CATEGORY).alias("step_2"))
     return (
-        taken.join(buying.distinct(), SESSION, "left")
+        per_key(rows, SESSION, routes_taken)
         .groupBy(*route)
         .agg(
             *sums("occurrences"),
             F.count("*").alias("sessions"),
-            F.count("buys").alias("buying_sessions"),
+            F.count_if("purchased").alias("buying_sessions"),
         )
         .orderBy(F.desc("sessions"), *route)
         .limit(limit)
@@ -59,9 +64,8 @@ def navigation_rank(events: DataFrame, iterations: int = 10, damping: float = 0.
 
     Scores add up to 1: what damping and dead ends hold back is spread over all products.
     """
-    views = page_views(events)
     moves = materialize(
-        _with_next_product(views)
+        view_steps(events)
         .groupBy("product_id", F.nullif("next_product", "product_id").alias("target"))
         .count()
     )
@@ -93,10 +97,14 @@ def purchase_chance(events: DataFrame, steps: int = 10) -> DataFrame:
     The views before each session's first purchase form a Markov chain, which the last view
     leaves by buying or by going away.
     """
-    views = events.where(is_type("view")).select(*SESSION, *VIEW_ORDER)
-    trails = with_first_purchase(views, events).where("precede").distinct()
+
+    def trails(rows: DataFrame, split: bool) -> DataFrame:
+        views = with_first_purchase(rows, split).where("precede")
+        return _in_sequence(views.select(*SESSION, *VIEW_ORDER, "purchased"), split)
+
+    rows = events.where(is_type("view", "purchase")).select(*SESSION, *VIEW_ORDER, "event_type")
     moves = materialize(
-        _with_next_product(trails)
+        per_key(rows, SESSION, trails)
         .groupBy("product_id", "next_product")
         .agg(
             F.count("*").alias("count"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import MINUTE, shifted, time_block, whole_seconds_between
 from shoptrail.functions.events import activity_totals, count_of, is_type, sums
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.scans import with_total
+from shoptrail.schema import SESSION
 
 # A longer pause than this ends a visit.
 VISIT_GAP = 30 * MINUTE
@@ -44,18 +45,14 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def with_first_purchase(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Add to timed session rows whether the session ``purchased``, and if they ``precede`` that.
+def with_first_purchase(events: DataFrame, split: bool) -> DataFrame:
+    """Add to events whether their session ``purchased``, and if they ``precede`` that.
 
-    In a session without a purchase, all rows precede.
+    In a session without a purchase, all events precede.
     """
-    first_purchases = (
-        events.where(is_type("purchase"))
-        .groupBy("user_session")
-        .agg(F.min("event_time").alias("purchased_at"))
-    )
+    first_purchase = F.min(F.when(is_type("purchase"), F.col("event_time")))
     return (
-        lookup_join(rows, first_purchases, ["user_session"])
+        with_total(events, SESSION, "purchased_at", first_purchase, split)
         .withColumn("purchased", F.isnotnull("purchased_at"))
         .withColumn("precede", ~F.col("purchased") | (F.col("event_time") < F.col("purchased_at")))
         .drop("purchased_at")

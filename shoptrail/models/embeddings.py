@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import sums
-from shoptrail.journeys.navigation import SESSION, VIEW_ORDER, page_views
+from shoptrail.journeys.navigation import view_steps
 from shoptrail.operators.checkpoints import materialize
-from shoptrail.operators.joins import Lookup, lookup_join
+from shoptrail.operators.joins import Lookup, lookup_join, salted_join
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.scans import with_neighbours
 
 DIMENSIONS = 32
+PAIR = ["product_id", "other_product_id"]
 
 
 def view_contexts(events: DataFrame) -> DataFrame:
@@ -24,17 +24,15 @@ def view_contexts(events: DataFrame) -> DataFrame:
 
     Neighbouring views add a ``weight`` of 1 in both directions, views two steps apart half that.
     """
-    steps = with_neighbours(
-        page_views(events), SESSION, VIEW_ORDER, {"before": "product_id"}, {"after": "product_id"}
-    )
     link_type = "struct<product_id string, context string, weight double>"
     links = [
         F.struct(a, b, F.lit(weight)).cast(link_type)
-        for earlier, weight in (("product_id", 1.0), ("before", 0.5))
-        for a, b in ((earlier, "after"), ("after", earlier))
+        for earlier, weight in (("product_id", 1.0), ("previous_product", 0.5))
+        for a, b in ((earlier, "next_product"), ("next_product", earlier))
     ]
     return (
-        steps.select(F.inline(F.array(*links)))
+        view_steps(events)
+        .select(F.inline(F.array(*links)))
         .where(F.col("product_id") != F.col("context"))
         .groupBy("product_id", "context")
         .agg(*sums("weight"))
@@ -47,7 +45,7 @@ def product_vectors(contexts: DataFrame, passes: int = 3) -> DataFrame:
     A context counts less the more traffic it has: best sellers are viewed next to everything and
     say little about any one product.
     """
-    signature = _vector(f"if(xxhash64(product_id, #) < 0, -1, 1) / sqrt({DIMENSIONS})")
+    signature = _vector("if(xxhash64(product_id, #) < 0, -1Y, 1Y)")
     traffic = F.sum("weight").alias("traffic")
     products = contexts.groupBy("product_id").agg(traffic, signature.alias("vector"))
     for _ in range(passes):
@@ -58,30 +56,46 @@ def product_vectors(contexts: DataFrame, passes: int = 3) -> DataFrame:
             .agg(traffic, _vector("sum(weight / sqrt(traffic) * vector[#])").alias("vector"))
             .withColumn("length", F.sqrt(_dot("vector", "vector")))
             .where(F.col("length") > 0)
-            .select("product_id", "traffic", _vector("vector[#] / length").alias("vector"))
+            .select("product_id", "traffic", _vector("float(vector[#] / length)").alias("vector"))
         )
     return products.drop("traffic")
 
 
-def similar_products(events: DataFrame, limit: int = 5) -> DataFrame:
+def similar_products(events: DataFrame, limit: int = 5, refinements: int = 1) -> DataFrame:
     """Each product's nearest substitutes by the cosine ``similarity`` of their vectors.
 
-    A substitute is a product that some shopper compared it with, by viewing both within two
-    steps. All of these are scored, and their number grows with the views, not with their square.
+    The search starts from all products that some shopper viewed within two steps of it. Each
+    refinement also tries the substitutes of its substitutes, which finds products that nobody
+    compared (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
+    Similarity Measures", 2011). The work is linear, at the price of missing a few neighbours.
     """
     contexts = materialize(view_contexts(events))
     vectors = Lookup(product_vectors(contexts), ["product_id"])
-    pair = ["product_id", "context"]
-    compared = vectors.attach(contexts.where("product_id < context").select(pair), "inner")
-    compared = vectors.attach(compared, "inner", product_id="context", vector="other")
-    both_ways = F.explode(F.create_map(*pair, *reversed(pair)))
-    scored = compared.withColumn("similarity", _dot("vector", "other")).select(
-        both_ways.alias("product_id", "other_product_id"), "similarity"
-    )
-    best = top_per_group(scored, ["product_id"], [F.desc("similarity"), "other_product_id"], limit)
+    compared = contexts.where("product_id < context").select("product_id", "context").toDF(*PAIR)
+    best = _closest(compared, vectors, limit)
+    for _ in range(refinements):
+        best = _closest(_within_two_hops(materialize(best)), vectors, limit)
     return best.select("product_id", "position", "other_product_id", "similarity")
 
 
+def _closest(pairs: DataFrame, vectors: Lookup, limit: int) -> DataFrame:
+    """Each product's best partners among ``pairs``, which are given in one direction only."""
+    scored = vectors.attach(pairs, "inner")
+    scored = vectors.attach(scored, "inner", product_id="other_product_id", vector="other")
+    both_ways = F.explode(F.create_map(*PAIR, *reversed(PAIR))).alias(*PAIR)
+    cosine = F.least(_dot("vector", "other"), F.lit(1.0))
+    scored = scored.withColumn("similarity", cosine).select(both_ways, "similarity")
+    return top_per_group(scored, ["product_id"], [F.desc("similarity"), "other_product_id"], limit)
+
+
+def _within_two_hops(best: DataFrame) -> DataFrame:
+    """The listed pairs, and those that two of them connect, in one direction only."""
+    onward = best.select(PAIR).toDF("via", "other_product_id")
+    two_hops = salted_join(best.select(PAIR).toDF("product_id", "via"), onward, ["via"], "inner")
+    reached = two_hops.select(PAIR).union(best.select(PAIR)).where("product_id != other_product_id")
+    return materialize(reached.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct())
+
+
 def _vector(element: str) -> Column:
     """An array from the SQL for one element, in which ``#`` stands for its index.
 

@@ -12,6 +12,8 @@ from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import is_type
 from shoptrail.journeys.sessions import with_first_purchase
 from shoptrail.operators.checkpoints import materialize, materialize_and_measure
+from shoptrail.operators.skew import per_key
+from shoptrail.schema import SESSION
 
 # The counts that the model sees, and the event type behind each.
 SIGNALS = {"views": "view", "carts": "cart", "removals": "remove_from_cart"}
@@ -22,13 +24,20 @@ def session_signals(events: DataFrame) -> DataFrame:
 
     Nothing from the purchase onwards is counted, since that would give the outcome away.
     """
-    rows = with_first_purchase(events.select("user_session", "event_time", "event_type"), events)
     counted = {name: F.col("precede") & is_type(kind) for name, kind in SIGNALS.items()}
-    return rows.groupBy("user_session").agg(
-        utc_date(F.min("event_time")).alias("started_on"),
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
-        F.bool_or("purchased").alias("purchased"),
-    )
+
+    def signals(rows: DataFrame, split: bool) -> DataFrame:
+        return (
+            with_first_purchase(rows, split)
+            .groupBy(SESSION)
+            .agg(
+                utc_date(F.min("event_time")).alias("started_on"),
+                *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+                F.bool_or("purchased").alias("purchased"),
+            )
+        )
+
+    return per_key(events.select(*SESSION, "event_time", "event_type"), SESSION, signals)
 
 
 def _features() -> list[Column]:

@@ -1,21 +1,30 @@
 """Helpers for series whose length is bounded by the calendar and not by traffic."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import shifted, utc_month_start
 from shoptrail.functions.literals import array_literal
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
-    """The distinct values of a date expression, in order: at most 366 for a year of data."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+def dates_seen(rows: DataFrame, day: Column | str) -> Column:
+    """The distinct values of a date expression as a constant array: at most 366 for a year."""
+    return array_literal(sorted(row[0] for row in rows.select(day).distinct().collect()), "date")
 
 
-def dates_seen(rows: DataFrame, day: Column | str) -> Column:
-    """``distinct_dates`` as a constant array."""
-    return array_literal(distinct_dates(rows, day), "date")
+def near_times_of(rows: DataFrame, start: str, end: str, margin: int = 0) -> Column:
+    """A filter that keeps at least those spans which come within ``margin`` seconds of ``rows``.
+
+    On both sides, a span runs from the column ``start`` to the column ``end``. The filter has
+    one constant time range for each month of ``rows``, so Parquet statistics can answer it.
+    """
+    earliest, latest = shifted(F.min(start), -margin), shifted(F.max(end), margin)
+    ranges = rows.groupBy(utc_month_start(start)).agg(*map(F.unix_micros, (earliest, latest)))
+    wanted = F.lit(False)
+    for _, *bounds in ranges.collect():
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
+        wanted |= (F.col(end) >= first) & (F.col(start) <= last)
+    return wanted
 
 
 def fill_dates(series: DataFrame, keys: list[str], amount: str, dates: Column) -> DataFrame:

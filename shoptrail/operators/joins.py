@@ -1,29 +1,20 @@
 """Equi-joins from many rows to a lookup table, safe against hot keys."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from shoptrail import settings
-from shoptrail.functions.literals import array_literal
 from shoptrail.operators.checkpoints import materialize_and_measure
-
-# Hot keys are found by counting rows in hash buckets. Only the counts of full ones are collected.
-BUCKETS_PER_PARTITION = 64
-MAX_BUCKETS = 65_536
-
-# There is at most one extra salt for this many buckets, so the copies that salting makes of the
-# lookup table add up to a fraction of it.
-BUCKETS_PER_SALT = 8
+from shoptrail.operators.skew import Salting
 
 
 class Lookup:
-    """A table that is computed once, measured, and joined in the way that its size allows.
+    """A table with one row per key that is computed once, measured, and joined as its size allows.
 
     It is broadcast if it fits the session's broadcast threshold, so the other side is not
-    shuffled at all. Otherwise both sides are shuffled by ``salted_join``.
+    shuffled at all. Otherwise both sides are shuffled by ``salted_join``. They are sorted as well
+    only if a task cannot hold its share of the table in memory.
     """
 
     def __init__(self, table: DataFrame, keys: list[str]) -> None:
@@ -31,7 +22,10 @@ class Lookup:
         self.keys = keys
         self.table, size = materialize_and_measure(table, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.row_count = size["rows"]
-        self.is_small = (size["bytes"] or 0) <= settings.broadcast_bytes(table.sparkSession)
+        spark, total_bytes = table.sparkSession, size["bytes"] or 0
+        self.is_small = total_bytes <= settings.broadcast_bytes(spark)
+        share = total_bytes / settings.shuffle_partitions(spark)
+        self._strategy = "shuffle_hash" if share <= settings.LOOKUP_BYTES.value(spark) else "merge"
 
     def attach(self, rows: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
         """Join ``rows`` to the table, whose columns are first renamed as ``old="new"``."""
@@ -39,40 +33,7 @@ class Lookup:
         keys = [renamed.get(key, key) for key in self.keys]
         if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
-        return salted_join(rows, table, keys, how)
-
-
-class Salting:
-    """A plan for splitting the hot keys of ``rows``, each in proportion to its rows.
-
-    Making it takes one pass over the key columns. Rows are counted per hash bucket, which tasks
-    can pre-aggregate even where nearly all keys differ, and which also catches a hot null.
-    """
-
-    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
-        spark = rows.sparkSession
-        buckets = min(BUCKETS_PER_PARTITION * settings.shuffle_partitions(spark), MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        hot_rows = settings.HOT_KEY_ROWS.value(spark)
-        sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > hot_rows).collect())
-        rows_per_salt = max(hot_rows, BUCKETS_PER_SALT * sum(sizes.values()) / buckets)
-        salts = [ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
-        self.is_needed = max(salts) > 1
-        self.keys = [*keys, "_salt"]
-        self._salts = F.get(array_literal(salts, "bigint"), bucket)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        The salt mixes the row's values with its input partition: that separates even identical
-        rows, and a task that is run again draws the same salts.
-        """
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn("_salt", F.pmod(draw, self._salts))
-
-    def copy(self, table: DataFrame) -> DataFrame:
-        """Repeat each row for all salts of its key, whose types must be those in ``rows``."""
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return salted_join(rows, table.hint(self._strategy), keys, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -99,6 +60,8 @@ def _size_of(value: Column, data_type: DataType) -> Column:
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(data_type, StructType):
         return sum(_size_of(value[field.name], field.dataType) for field in data_type) + 16
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return F.zeroifnull(F.array_size(value)) * 8 + 16
     if isinstance(data_type, ArrayType):
         elements = F.aggregate(
             value, F.lit(0), lambda total, item: total + _size_of(item, data_type.elementType)

@@ -2,7 +2,8 @@
 
 A window partitioned by user, session or product hands a crawler or a best seller to a single
 task. These operators cut each key's order into blocks and work inside the blocks in parallel.
-To stitch the blocks, one or two rows of each meet under a null block number.
+To stitch the blocks, one or two rows of each meet under a null block number. Keys that
+``skew.per_key`` has found to be small come with ``split=False`` and get plain windows instead.
 
 Keys and order columns must not be null. Unless a block is given, the first order column is a
 timestamp, and blocks are ``spark.shoptrail.timeBlockSeconds`` long. Callers fold repeated rows
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from shoptrail import settings
 from shoptrail.functions.dates import shifted, time_block
 from shoptrail.functions.numbers import magnitude
+from shoptrail.operators.joins import lookup_join
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,6 +33,14 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
     backward: bool
 
+    def along(self, rows: WindowSpec, *order: str) -> WindowSpec:
+        """``rows`` sorted by ``order``, in the direction of the scan."""
+        return rows.orderBy(*map(F.desc if self.backward else F.asc, order))
+
+    def over(self, rows: WindowSpec, carry: Column) -> Column:
+        """The aggregate of ``rows`` and of ``carry``, which stands for all rows before them."""
+        return self.merge(carry, self.aggregate(self.column).over(rows))
+
 
 def running_sum(column: str, backward: bool = False) -> Running:
     return Running(column, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), backward)
@@ -44,18 +54,34 @@ def running_max(column: str, backward: bool = False) -> Running:
     return Running(column, F.max, F.greatest, backward)
 
 
+def with_total(
+    rows: DataFrame, keys: list[str], name: str, total: Column, split: bool = True
+) -> DataFrame:
+    """Add the aggregate ``total`` over all rows of the key."""
+    if not split:
+        return rows.withColumn(name, total.over(Window.partitionBy(*keys)))
+    totals = rows.groupBy(*keys).agg(total.alias(name)).where(F.isnotnull(name))
+    return lookup_join(rows, totals, keys)
+
+
 def with_running(
     rows: DataFrame,
     keys: list[str],
     order: list[str],
     scans: Mapping[str, Running],
     block: Column | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Add one column per scan. A row's value includes itself and the rows that tie with it.
 
     ``block`` must never fall along ``order``. The first row of each block takes the block's
     totals to the other blocks of its key and brings back the totals of those before.
     """
+    if not split:
+        whole, nothing = Window.partitionBy(*keys), F.lit(None)
+        return rows.withColumns(
+            {name: scan.over(scan.along(whole, *order), nothing) for name, scan in scans.items()}
+        )
     inside = Window.partitionBy(*keys, "_block")
     # Ties are broken by all columns, so that a task that is run again sends the same row.
     in_full_order = inside.orderBy(*order, *[name for name in rows.columns if name not in order])
@@ -63,14 +89,13 @@ def with_running(
     envoys = Window.partitionBy(*keys, "_home")
     totals, carries, results = {}, {}, {}
     for name, scan in scans.items():
-        direction = F.desc if scan.backward else F.asc
-        earlier_blocks = envoys.orderBy(direction("_block")).rowsBetween(*EARLIER_ROWS)
-        so_far = inside.orderBy(*map(direction, order))
+        earlier_blocks = scan.along(envoys, "_block").rowsBetween(*EARLIER_ROWS)
+        so_far = scan.along(inside, *order)
         total = scan.aggregate(scan.column).over(in_full_order.rowsBetween(*ALL_ROWS))
         carry = F.max(name).over(so_far.rowsBetween(*ALL_ROWS))
         totals[name] = F.when(is_envoy, total)
         carries[name] = F.when(is_envoy, scan.aggregate(name).over(earlier_blocks))
-        results[name] = scan.merge(carry, scan.aggregate(scan.column).over(so_far))
+        results[name] = scan.over(so_far, carry)
     return (
         rows.withColumn("_block", _time_blocks(rows, order) if block is None else block)
         .withColumn("_envoy", F.row_number().over(in_full_order) == 1)
@@ -87,29 +112,32 @@ def with_neighbours(
     order: list[str],
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """``lag`` and ``lead`` by one row; both mappings read ``{new column: source column}``.
 
     No two rows of a key may tie in ``order``.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    blocks, inside = _in_blocks(rows, keys, order, split)
     local, stitched = {}, {}
     for shift, at_edge, wanted in ((F.lag, "_first", previous), (F.lead, "_last", following)):
         for name, source in (wanted or {}).items():
             local[name] = shift(source).over(inside)
             stitched[name] = F.when(F.col(at_edge), local[name]).otherwise(F.col(name))
-    blocks = rows.withColumn("_block", _time_blocks(rows, order)).withColumns(local)
+    blocks = blocks.withColumns(local)
+    if not split:
+        return blocks
     return _gather_edges(blocks, inside).withColumns(stitched).select(*rows.columns, *local)
 
 
 def collapse_runs(
-    rows: DataFrame, keys: list[str], order: list[str], value: str, weight: str
+    rows: DataFrame, keys: list[str], order: list[str], value: str, weight: str, split: bool = True
 ) -> DataFrame:
     """Keep the first row of each run of equal values, with the ``weight`` of the whole run.
 
     No two rows of a key may tie in ``order``, and ``value`` must not be null.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    blocks, inside = _in_blocks(rows, keys, order, split)
     repeats = F.lag(value).over(inside).eqNullSafe(F.col(value))
 
     def collapse(part: DataFrame, continues: Column) -> DataFrame:
@@ -121,8 +149,10 @@ def collapse_runs(
         until_next = F.coalesce(F.lead("_before").over(inside), "_total") - F.col("_before")
         return part.withColumns(marks).where(~F.col("_continues")).withColumn(weight, until_next)
 
-    blocks = collapse(rows.withColumn("_block", _time_blocks(rows, order)), repeats)
-    return collapse(_gather_edges(blocks, inside), F.col("_first") & repeats).select(rows.columns)
+    runs = collapse(blocks, repeats)
+    if split:
+        runs = collapse(_gather_edges(runs, inside), F.col("_first") & repeats)
+    return runs.select(rows.columns)
 
 
 def with_next_event(
@@ -163,6 +193,16 @@ def _time_blocks(rows: DataFrame, order: list[str]) -> Column:
     return time_block(settings.TIME_BLOCK_SECONDS.value(rows.sparkSession), order[0])
 
 
+def _in_blocks(
+    rows: DataFrame, keys: list[str], order: list[str], split: bool
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows and the window that orders each of their blocks. An unsplit key is one block."""
+    if not split:
+        return rows, Window.partitionBy(*keys).orderBy(*order)
+    blocks = rows.withColumn("_block", _time_blocks(rows, order))
+    return blocks, Window.partitionBy(*keys, "_block").orderBy(*order)
+
+
 def _gather_edges(blocks: DataFrame, inside: WindowSpec) -> DataFrame:
     """Flag the ``_first`` and ``_last`` row of each block and move both to the null block."""
     edges = {

@@ -1,22 +1,19 @@
-"""Jobs that keep the event store sound: late deliveries, doubled rows and small files."""
+"""Jobs that keep the event store sound: late and rejected events, doubled rows and small files."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime, time, timedelta
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.cleaning.rules import is_complete, to_store_rows
-from shoptrail.functions.dates import utc_date
-from shoptrail.functions.literals import array_literal
-from shoptrail.operators.calendars import distinct_dates
+from shoptrail.cleaning.quality import RECOVERABLE, fill_attributes
+from shoptrail.cleaning.rules import in_month_number, is_complete, to_store_rows
+from shoptrail.operators.calendars import near_times_of
 from shoptrail.operators.joins import Lookup
 from shoptrail.schema import DATE_FOLDERS, EVENT_IDENTITY, STORE_COLUMNS
 from shoptrail.sources import files
-from shoptrail.sources.store import LOAD_ID, EventStore
+from shoptrail.sources.store import LOAD_ID, EventStore, days_of, on_days
 
 
 def merge_late_events(store: EventStore, late: DataFrame) -> str:
@@ -27,7 +24,7 @@ def merge_late_events(store: EventStore, late: DataFrame) -> str:
     """
     rough_key = ["event_time", "product_id", "user_session"]
     delivery = Lookup(to_store_rows(late.where(is_complete())).distinct(), rough_key)
-    stored = store.read().where(_on_dates_of(delivery.table))
+    stored = store.read().where(near_times_of(delivery.table, "event_time", "event_time"))
     if delivery.is_small:
         stored = delivery.attach(stored, "left_semi")
     # Grouping treats nulls as equal and folds any number of stored copies before the shuffle.
@@ -45,6 +42,17 @@ def merge_late_events(store: EventStore, late: DataFrame) -> str:
     return load_id
 
 
+def replay_quarantine(store: EventStore, rejected: DataFrame, raw: DataFrame) -> str:
+    """Win back the quarantined events that lack only a brand or category path.
+
+    They get the usual values in ``raw`` and are merged like late deliveries, so an event that
+    also came complete is not stored twice. Returns the load id of the added rows.
+    """
+    curable = F.col("reason").isin([f"missing_{attribute}" for attribute in RECOVERABLE])
+    candidates = rejected.where(curable & in_month_number(F.col("file_month")))
+    return merge_late_events(store, fill_attributes(candidates, raw))
+
+
 def remove_copies(store: EventStore) -> list[str]:
     """Keep one of each set of equal rows, rewriting only the days that hold copies.
 
@@ -54,17 +62,17 @@ def remove_copies(store: EventStore) -> list[str]:
     stored = store.read_with_loads()
     # Comparing hashes clears most days while shuffling only a few bytes per row.
     alike = stored.groupBy(*DATE_FOLDERS, "event_time", F.xxhash64(*EVENT_IDENTITY)).count()
-    suspect_days = _days_of(alike.where(F.col("count") > 1))
+    suspect_days = days_of(alike.where(F.col("count") > 1))
     if not suspect_days:
         return []
     distinct = (
-        stored.where(_on_days(suspect_days))
+        stored.where(on_days(suspect_days))
         .groupBy(*STORE_COLUMNS)
         .agg(F.min(LOAD_ID).alias(LOAD_ID), F.count("*").alias("copies"))
     )
     with _safe_copy(store, distinct) as saved:
-        days = _days_of(saved.where(F.col("copies") > 1))
-        store.replace_days(saved.where(_on_days(days)))
+        days = days_of(saved.where(F.col("copies") > 1))
+        store.replace_days(saved.where(on_days(days)))
     return days
 
 
@@ -75,14 +83,14 @@ def compact(store: EventStore, min_files: int = 4, small_bytes: int = 8 << 20) -
     days as ``year/month/day``. If the job stops halfway, run it again.
     """
     _recover(store)
-    days = _days_of(
+    days = days_of(
         store.data_files()
         .groupBy(DATE_FOLDERS)
         .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_size"))
         .where((F.col("files") >= min_files) & (F.col("mean_size") < small_bytes))
     )
     if days:
-        with _safe_copy(store, store.read_with_loads().where(_on_days(days))) as saved:
+        with _safe_copy(store, store.read_with_loads().where(on_days(days))) as saved:
             store.replace_days(saved)
     return days
 
@@ -107,28 +115,10 @@ def _recover(store: EventStore) -> None:
         marks = files.list_names(spark, folder)
         if "saved" in marks and "recovered" not in marks:
             saved = spark.read.parquet(f"{folder}/rows").select(*STORE_COLUMNS, LOAD_ID)
-            surviving = store.read_with_loads().where(_on_days(_days_of(saved)))
+            surviving = store.read_with_loads().where(on_days(days_of(saved)))
             store.append_loads(saved.exceptAll(surviving), load_ids=[])
             files.touch(spark, f"{folder}/recovered")
 
 
 def _copies_folder(store: EventStore) -> str:
     return f"{store.path}/_rewrites"
-
-
-def _on_dates_of(events: DataFrame) -> Column:
-    """A filter for the dates on which ``events`` lie, as one time range per month."""
-    wanted = F.lit(False)
-    for _, dates in groupby(distinct_dates(events, utc_date()), lambda day: day.replace(day=1)):
-        midnights = [datetime.combine(day, time(), UTC) for day in dates]
-        wanted |= F.col("event_time").between(midnights[0], midnights[-1] + timedelta(days=1))
-    return wanted
-
-
-def _days_of(rows: DataFrame) -> list[str]:
-    days = sorted(rows.select(DATE_FOLDERS).distinct().collect())
-    return ["/".join(map(str, day)) for day in days]
-
-
-def _on_days(days: list[str]) -> Column:
-    return F.array_contains(array_literal(days, "string"), F.concat_ws("/", *DATE_FOLDERS))

@@ -1,8 +1,9 @@
 """Reports on the catalogue: how products are listed, priced and browsed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import (
     FUNNEL_STEPS,
     count_of,
@@ -17,6 +18,7 @@ from shoptrail.operators.scans import (
     with_quantile_band,
     with_running,
 )
+from shoptrail.operators.skew import per_key
 from shoptrail.schema import PRODUCT_KEY, TOP_CATEGORY
 from shoptrail.star.dimensions import dim_product
 from shoptrail.star.facts import with_funnel_rates
@@ -86,19 +88,48 @@ def brand_popularity(events: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("events"), "brand")
 
 
+def stalled_products(events: DataFrame, missed_purchases: float = 5) -> DataFrame:
+    """Products that were viewed after the date of their last sale, as when they are out of stock.
+
+    ``expected_purchases`` applies the earlier purchases per view, at most one, to the later views.
+    A product ``is_stalled`` from ``missed_purchases`` on: missing five by chance is rarer than 1%.
+    """
+    sale_date = F.when(F.col("purchase") > 0, F.col("date_id"))
+    is_later = (F.col("date_id") > F.col("last_sold_on")).cast("int")
+    rate = F.col("purchases") / F.greatest("views_until", "purchases")
+    return (
+        events.groupBy("product_id", utc_date().alias("date_id"))
+        .agg(*funnel_counts())
+        .withColumn("last_sold_on", F.max(sale_date).over(Window.partitionBy("product_id")))
+        .groupBy("product_id", "last_sold_on")
+        .agg(
+            F.sum("purchase").alias("purchases"),
+            F.sum(F.col("view") * (1 - is_later)).alias("views_until"),
+            F.sum(F.col("view") * is_later).alias("views_since"),
+        )
+        .where(F.col("views_since") > 0)
+        .withColumn("expected_purchases", rate * F.col("views_since"))
+        .withColumn("is_stalled", F.col("expected_purchases") >= missed_purchases)
+    )
+
+
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's prices as numbered versions, valid from one instant until the next change.
 
     Where events of one instant disagree, the highest price counts.
     """
     product, time = ["product_id"], ["valid_from"]
-    instants = events.groupBy(*product, F.col("event_time").alias("valid_from")).agg(
-        F.max("price").alias("price"), F.count("*").alias("events")
-    )
-    versions = collapse_runs(instants, product, time, "price", "events").withColumn("one", F.lit(1))
-    versions = with_running(versions, product, time, {"version": running_sum("one")})
-    versions = with_neighbours(versions, product, time, following={"valid_to": "valid_from"})
-    return versions.select("product_id", "version", "price", "valid_from", "valid_to", "events")
+
+    def versions(rows: DataFrame, split: bool) -> DataFrame:
+        instants = rows.groupBy(*product, F.col("event_time").alias("valid_from")).agg(
+            F.max("price").alias("price"), F.count("*").alias("events"), F.lit(1).alias("one")
+        )
+        runs = collapse_runs(instants, product, time, "price", "events", split)
+        runs = with_running(runs, product, time, {"version": running_sum("one")}, split=split)
+        runs = with_neighbours(runs, product, time, {}, {"valid_to": "valid_from"}, split)
+        return runs.select(*product, "version", "price", "valid_from", "valid_to", "events")
+
+    return per_key(events.select(*product, "event_time", "price"), product, versions)
 
 
 def price_band_conversion(events: DataFrame, bands: int = 4) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from shoptrail.settings import PRUNABLE_TIMESTAMPS
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Unlike the default INT96, this type has Parquet statistics that time filters can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PRUNABLE_TIMESTAMPS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,15 +16,21 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join key with more rows than this is salted, with one salt for every so many rows.
+# Only a key with more rows than this can count as hot, and each of its salts gets at least as many.
 HOT_KEY_ROWS = Setting("spark.shoptrail.hotKeyRows", 10_000)
 
-# Ordered scans cut the timeline of each key into blocks of this length.
+# The most bytes of a shuffled lookup table that a task holds in memory; beyond that, joins sort.
+LOOKUP_BYTES = Setting("spark.shoptrail.lookupBytesPerTask", 64 << 20)
+
+# Ordered scans cut the timeline of a hot key into blocks of this length.
 TIME_BLOCK_SECONDS = Setting("spark.shoptrail.timeBlockSeconds", 600)
 
 # A session or basket with more products than this is never expanded into its pairs.
 LARGE_GROUP_ITEMS = Setting("spark.shoptrail.largeGroupItems", 500)
 
+# Unlike the default INT96, this type has Parquet statistics that time filters can use.
+PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""

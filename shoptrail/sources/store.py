@@ -1,11 +1,13 @@
 """The event store: cleaned events as Parquet in ``year=/month=/day=`` folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.functions.dates import in_month_folder
+from shoptrail.functions.literals import array_literal
 from shoptrail.months import Month
+from shoptrail.operators.checkpoints import materialize
 from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS, ddl
 from shoptrail.sources import files
 
@@ -13,8 +15,22 @@ from shoptrail.sources import files
 LOAD_ID = "load_id"
 STORED_SCHEMA = f"{ddl(STORE_COLUMNS)}, {LOAD_ID} string"
 
-# Opening a file costs more than writing a few rows, so even small days go to different tasks.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+WRITE_SETTINGS = {
+    **settings.PRUNABLE_TIMESTAMPS,
+    # Opening a file costs more than writing a few rows, so even small days go to different tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
+
+def days_of(rows: DataFrame) -> list[str]:
+    """The date folders that store rows name, in order and as ``year/month/day``."""
+    days = sorted(rows.select(DATE_FOLDERS).distinct().collect())
+    return ["/".join(map(str, day)) for day in days]
+
+
+def on_days(days: list[str]) -> Column:
+    """A filter for the folders that ``days_of`` listed; the others are not opened."""
+    return F.array_contains(array_literal(days, "string"), F.concat_ws("/", *DATE_FOLDERS))
 
 
 class EventStore:
@@ -66,7 +82,9 @@ class EventStore:
         events = events.select(*STORE_COLUMNS, LOAD_ID)
         tried = [name for name in load_ids if files.exists(self.spark, self._marker(name, "begun"))]
         if tried:
-            events = events.exceptAll(self.read_with_loads().where(F.col(LOAD_ID).isin(tried)))
+            events = materialize(events)
+            same_days = self.read_with_loads().where(on_days(days_of(events)))
+            events = events.exceptAll(same_days.where(F.col(LOAD_ID).isin(tried)))
         self._mark(load_ids, "begun")
         self._write(events, "append")
         self._mark(load_ids, "done")

@@ -18,6 +18,10 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# Stateful streams switch adaptive execution off, but writing a batch has no state.
+WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", **settings.PRUNABLE_TIMESTAMPS}
+
 _STARTING = Lock()
 
 
@@ -41,7 +45,7 @@ class StreamJob(ABC):
             self.transform(stream.select(self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_progress")
-            .foreachBatch(self._write_adaptively)
+            .foreachBatch(self._write_batch)
             .trigger(**trigger)
         )
         # A stream copies the session's settings as it starts, so they are needed only that long.
@@ -50,9 +54,8 @@ class StreamJob(ABC):
             with settings.temporarily(self.spark, chosen):
                 return writer.start()
 
-    def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
-        """Stateful streams switch adaptive execution off, but writing a batch has no state."""
-        with settings.temporarily(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with settings.temporarily(batch.sparkSession, WRITE_SETTINGS):
             self.write(batch, batch_id)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -73,10 +76,11 @@ class LiveTable(StreamJob):
 
     output_mode = "update"
     keys: list[str]
+    sorted_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = UpsertTable(spark, path, self.keys)
+        self.table = UpsertTable(spark, path, self.keys, self.sorted_by)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """The table rows that one batch of ``transform`` changes."""

@@ -4,21 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.cleaning.rules import valid_events
-from shoptrail.functions.events import activity_totals, is_type
+from shoptrail.functions.events import FUNNEL_STEPS, activity_totals, is_type, sums
+from shoptrail.operators.joins import Lookup
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import EVENT_FIELDS, PRODUCT_KEY, TOP_CATEGORY
-from shoptrail.star.facts import fact_summary
+from shoptrail.star.facts import product_totals, with_funnel_rates
 from shoptrail.streaming.base import LiveTable
 
 
 class ProductFunnel(LiveTable):
-    """The warehouse's ``fact_summary``, kept current from raw events, each counted once."""
+    """The warehouse's ``fact_summary``, kept current from raw events, each counted once.
+
+    The stream's state recognises copies. The new events of a batch are added to the totals that
+    the table holds for their products.
+    """
 
     inputs = EVENT_FIELDS
     keys = ["product_id"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return fact_summary(valid_events(stream))
+        return valid_events(stream)
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        totals = product_totals(batch)
+        if self.table.exists():
+            added = Lookup(totals, self.keys)
+            known = self.table.read(lambda rows: added.attach(rows, "left_semi"))
+            totals = (
+                added.table.unionByName(known.select(totals.columns))
+                .groupBy(self.keys)
+                .agg(*sums(*FUNNEL_STEPS, "total_revenue"))
+            )
+        return with_funnel_rates(totals)
 
 
 class HourlyRevenue(LiveTable):

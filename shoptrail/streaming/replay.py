@@ -25,7 +25,9 @@ def replay(archive: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     dealt = archive.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    # With a writer open for every delivery, tasks need not sort their rows first.
+    with settings.temporarily(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        dealt.write.partitionBy("delivery").parquet(waiting)
     names = files.matching_names(spark, f"{waiting}/delivery=*")
     if not names:
         # An empty archive still makes one batch, so that the job creates its tables.

@@ -1,11 +1,17 @@
-"""Live tables that follow single shoppers, whatever the order in which their events arrive."""
+"""Live tables that follow single shoppers, whatever the order in which their events arrive.
+
+The tables themselves are the state. A batch reads back only the rows of its own shoppers around
+the times of its events, and writes only those that it changes.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import HOUR, shifted, time_block
-from shoptrail.functions.events import is_type, revenue, sums
+from shoptrail.functions.events import is_type, revenue
 from shoptrail.journeys.sessions import VISIT_GAP, number_visits
+from shoptrail.operators.calendars import near_times_of
+from shoptrail.operators.checkpoints import materialize
 from shoptrail.streaming.base import LiveTable
 from shoptrail.streaming.upserts import DELETED
 
@@ -13,12 +19,12 @@ from shoptrail.streaming.upserts import DELETED
 class UserVisits(LiveTable):
     """Each user's visits. An event that bridges two of them replaces both with one.
 
-    The table itself is the state. Spark's session windows would have to drop late events or
-    rewrite all visits in every batch; here a batch rewrites only the visits that it touches.
+    Spark's session windows would have to drop late events or rewrite all visits in every batch.
     """
 
     inputs = ["event_time", "event_type", "user_id", "price"]
     keys = ["user_id", "started_at"]
+    sorted_by = "started_at"
 
     def changes(self, batch: DataFrame) -> DataFrame:
         spans = (
@@ -32,63 +38,86 @@ class UserVisits(LiveTable):
             )
             .drop("block")
         )
-        if self.table.last_batch() >= 0:
-            active_users = batch.select("user_id").distinct()
-            known = self.table.read().join(active_users, "user_id", "left_semi")
-            spans = spans.unionByName(known.withColumn("is_new", F.lit(False)))
+        if self.table.exists():
+            spans = materialize(spans)
+            spans = spans.unionByName(self._visits_near(spans).withColumn("is_new", F.lit(False)))
+        visit = Window.partitionBy("user_id", "visit_number")
+        merged = {
+            "ended_at": F.max("ended_at").over(visit),
+            "events": F.sum("events").over(visit),
+            "revenue": F.sum("revenue").over(visit),
+            DELETED: F.col("started_at") > F.min("started_at").over(visit),
+        }
+        # The first span stands for its visit. Of the others, only stored ones need deleting.
         return (
             number_visits(spans)
-            .groupBy("user_id", "visit_number")
-            .agg(
-                F.min("started_at").alias("start"),
-                F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("old_starts"),
-                F.max("ended_at").alias("ended_at"),
-                *sums("events", "revenue"),
-                F.bool_or("is_new").alias("changed"),
-            )
-            .where("changed")
-            .withColumn("started_at", F.explode(F.array_union(F.array("start"), "old_starts")))
-            .withColumn(DELETED, F.col("started_at") != F.col("start"))
-            .select(*self.keys, "ended_at", "events", "revenue", DELETED)
+            .withColumns({**merged, "changed": F.bool_or("is_new").over(visit)})
+            .where(F.col("changed") & ~(F.col(DELETED) & F.col("is_new")))
+            .select(*self.keys, *merged)
+            .distinct()
         )
 
+    def _visits_near(self, spans: DataFrame) -> DataFrame:
+        """A visit's end only ever moves later, so the filter never revives an outdated row."""
+        nearby = near_times_of(spans, "started_at", "ended_at", VISIT_GAP)
+        users = spans.select("user_id").distinct()
+        return self.table.read(lambda rows: rows.where(nearby).join(users, "user_id", "left_semi"))
+
 
 class CartOutcomes(LiveTable):
     """Every cart addition with the session's first purchase of that product within an hour.
 
-    The state holds, per session, product and clock hour, the distinct instants of that hour's
-    carts and of the purchases that could answer them. So the clock bounds a state row, a
-    purchase may arrive before its cart, and carts are never paired with all purchases.
+    The table holds the distinct carts and purchases, so either may arrive first. They are matched
+    in time order, one clock hour of a session and product at a time, and never paired or collected.
     """
 
-    inputs = ["event_time", "event_type", "user_session", "product_id"]
-    keys = ["user_session", "product_id", "carted_at"]
-    _cell = ["user_session", "product_id", "hour"]
+    inputs = ["user_session", "product_id", "event_time", "event_type"]
+    keys = inputs
+    sorted_by = "event_time"
+    _item = ["user_session", "product_id"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hour = time_block(HOUR)
-        hours = F.when(is_type("cart"), F.array(hour)).otherwise(F.array(hour - 1, hour))
-        step = F.struct("event_time", is_type("purchase").alias("is_purchase"))
-        return (
-            stream.where(is_type("cart", "purchase"))
-            .withColumn("hour", F.explode(hours))
-            .groupBy(*self._cell)
-            .agg(F.collect_set(step).alias("steps"))
-        )
+        return stream.where(is_type("cart", "purchase"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        from_now_on = Window.partitionBy(*self._cell).orderBy(F.desc("event_time"))
-        purchase_time = F.when(F.col("is_purchase"), F.col("event_time"))
-        in_time = F.col("next_purchase") <= shifted("event_time", HOUR)
+        unmatched = {"purchased_at": F.lit(None).cast("timestamp"), "is_new": F.lit(True)}
+        steps = batch.distinct().withColumns(unmatched)
+        if self.table.exists():
+            steps = materialize(steps)
+            steps = steps.unionByName(self._steps_near(steps).withColumn("is_new", F.lit(False)))
+        hour = time_block(HOUR)
+        # A purchase can also answer the carts of the hour before its own.
+        hours = F.when(is_type("cart"), F.array(hour)).otherwise(F.array(hour - 1, hour))
+        from_now_on = Window.partitionBy(*self._item, "hour").orderBy(F.desc("event_time"))
+        purchase_time = F.when(is_type("purchase"), F.col("event_time"))
+        next_purchase = F.col("next_purchase")
+        answer = F.when(next_purchase <= shifted("event_time", HOUR), next_purchase)
         return (
-            batch.where(F.exists("steps", lambda step: ~step["is_purchase"]))
-            .select(*self._cell, F.inline("steps"))
+            steps.withColumn("hour", F.explode(hours))
             .withColumn("next_purchase", F.min(purchase_time).over(from_now_on))
-            .where(~F.col("is_purchase"))
-            .select(
-                "user_session",
-                "product_id",
-                F.col("event_time").alias("carted_at"),
-                F.when(in_time, F.col("next_purchase")).alias("purchased_at"),
+            .where(F.col("hour") == hour)
+            .groupBy(*self.keys, "hour")
+            .agg(
+                F.min(F.least(answer, "purchased_at")).alias("purchased_at"),
+                F.min("purchased_at").alias("stored_answer"),
+                F.bool_and("is_new").alias("is_new"),
             )
+            .where(F.col("is_new") | ~F.equal_null("purchased_at", "stored_answer"))
+            .select(*self.keys, "purchased_at")
         )
+
+    def read(self) -> DataFrame:
+        carts = self.table.read().where(is_type("cart"))
+        return carts.select(*self._item, F.col("event_time").alias("carted_at"), "purchased_at")
+
+    def _steps_near(self, steps: DataFrame) -> DataFrame:
+        """The stored steps of the same sessions and products in the same or adjacent hours."""
+        hour = time_block(HOUR)
+        nearby = near_times_of(steps, "event_time", "event_time", HOUR)
+        cells = steps.select(*self._item, F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            timed = rows.where(nearby).withColumn("hour", hour)
+            return timed.join(cells.distinct(), cells.columns, "left_semi")
+
+        return self.table.read(narrow).drop("hour")

@@ -1,5 +1,7 @@
 """A keyed Parquet table that a stream can update exactly once per batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,40 @@ class UpsertTable:
 
     Every ``snapshot_every``-th batch writes the whole table instead, which keeps reads short.
     Batches take turns in a ring of twice that many folders, so storage is bounded and a reader's
-    folders stay as they are for at least ``snapshot_every`` more batches.
+    folders stay as they are for at least ``snapshot_every`` more batches. Files are sorted
+    by ``sorted_by``, if given, so that a filter on that column skips most of each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: list[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        sorted_by: str | None = None,
+        snapshot_every: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = keys
+        self.sorted_by = sorted_by
         self.snapshot_every = snapshot_every
 
+    def exists(self) -> bool:
+        return self.last_batch() >= 0
+
     def last_batch(self) -> int:
         """The last batch that was written completely; -1 before the first."""
         markers = files.matching_names(self.spark, f"{self.path}/slot-*/_batch-*")
         return max((int(name.removeprefix("_batch-")) for name in markers), default=-1)
 
-    def read(self) -> DataFrame:
-        return self._newest(self._since_snapshot(self.last_batch())).drop("_batch", DELETED)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps.
+
+        ``narrow`` filters the stored rows before they are shuffled, outdated ones included.
+        Whenever it keeps a row, it must keep all later rows of that key.
+        """
+        rows = self._since_snapshot(self.last_batch())
+        return self._newest(narrow(rows) if narrow else rows).drop("_batch", DELETED)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, at most one row per key. Batches must come in order from 0."""
@@ -47,6 +65,8 @@ class UpsertTable:
         rows = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
         if batch_id and batch_id % self.snapshot_every == 0:
             rows = self._newest(rows.unionByName(self._since_snapshot(last)))
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         rows.write.mode("overwrite").parquet(self._slot(batch_id))
         files.touch(self.spark, f"{self._slot(batch_id)}/_batch-{batch_id}")
 

@@ -143,6 +143,27 @@ def test_substitutes_come_from_the_same_hidden_family(spark):
     assert (ordinary.product_id.str[:-1] == ordinary.other_product_id.str[:-1]).mean() > 0.95
 
 
+def test_substitutes_are_nearly_those_of_comparing_all_vectors(spark, shop_dir):
+    events = cleaned_events(spark, shop_dir)
+    table = embeddings.product_vectors(embeddings.view_contexts(events)).toArrow().to_pandas()
+    vectors = pd.DataFrame(np.stack(table.vector), table.product_id)
+    cosines = vectors @ vectors.T
+    nearest = {(a, b) for a in cosines for b in cosines[a].drop(a).nlargest(5).index}
+    found = {(a, b): cosine for a, _, b, cosine in tuples(embeddings.similar_products(events))}
+    assert len(found.keys() & nearest) >= 0.9 * len(nearest)
+    assert all(abs(cosine - cosines.at[pair]) < 1e-5 for pair, cosine in found.items())
+
+
+def test_products_that_nobody_compared_can_be_substitutes(spark):
+    rows = [
+        event(second, product_id=product, user_session=twin)
+        for twin in ("", "twin")
+        for second, product in enumerate(["before", twin, "after"])
+    ]
+    closest = embeddings.similar_products(frame(spark, rows)).where("position = 1")
+    assert ("", "twin") in tuples(closest, *embeddings.PAIR)
+
+
 def test_substitutes_predict_the_next_view_in_a_later_month(spark, shop_dir):
     events = cleaned_events(spark, shop_dir)
     pair = ["product_id", "other_product_id"]

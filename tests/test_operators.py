@@ -10,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators import scans
+from shoptrail.operators.calendars import near_times_of
 from shoptrail.operators.graphs import connected_components, propagate
 from shoptrail.operators.joins import Lookup, salted_join
 from shoptrail.operators.pairs import meetings
 from shoptrail.operators.ranking import with_cumulative_sums
 from shoptrail.operators.regression import least_squares, prediction
-from tests.support import CLUSTER_LIKE, assert_same_rows, at, frame, session_with, tuples
+from shoptrail.operators.skew import per_key
+from tests.support import CLUSTER_LIKE, assert_same_rows, at, frame, plan_of, session_with, tuples
 
 UNCOALESCED = {**CLUSTER_LIKE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -47,6 +49,40 @@ def test_lookup_is_broadcast_only_below_the_threshold(spark):
     assert not Lookup(frame(session, [("a", {"words": ["x" * 3000]})], schema), ["k"]).is_small
 
 
+@pytest.mark.parametrize(("memory", "join"), [("9999", "ShuffledHashJoin"), ("1", "SortMergeJoin")])
+def test_a_shuffled_lookup_is_held_in_memory_only_if_it_fits(spark, memory, join):
+    session = session_with(spark, {**CLUSTER_LIKE, "spark.shoptrail.lookupBytesPerTask": memory})
+    rows = frame(session, [("a",)] * 50 + [("b",)], "k string")
+    joined = Lookup(frame(session, [("a", 1)], "k string, v int"), ["k"]).attach(rows)
+    assert join in plan_of(joined)
+    assert tuples(joined) == [("a", 1)] * 50 + [("b", None)]
+
+
+def test_per_key_hands_every_key_over_whole_and_splits_only_hot_ones(cluster_like):
+    def count(rows, split):
+        return rows.groupBy("k").count().withColumn("split", F.lit(split))
+
+    keys = ["hot"] * 60 + [None] * 40 + ["a", "a", ""]
+    counted = per_key(frame(cluster_like, [(key,) for key in keys], "k string"), ["k"], count)
+    assert tuples(counted) == [(None, 40, True), ("", 1, False), ("a", 2, False), ("hot", 60, True)]
+
+
+def test_spans_near_given_times_include_both_margins(spark):
+    def spans(*bounds: tuple[float, float]):
+        return frame(spark, [(at(a), at(b)) for a, b in bounds], "a timestamp, b timestamp")
+
+    kept = [(-99, -10), (15, 99), (-9e8, 9e8), (1e7, 1e7)]
+    stored = spans(*kept, (-99, -10.000001), (15.000001, 99), (5e6, 5e6))
+    nearby = near_times_of(spans((0, 5), (1e7, 1e7)), "a", "b", margin=10)
+    assert tuples(stored.where(nearby)) == tuples(spans(*kept))
+    assert stored.where(near_times_of(spans(), "a", "b")).isEmpty()
+
+
+@pytest.fixture(params=[True, False], ids=["split", "whole"])
+def split(request) -> bool:
+    return request.param
+
+
 @pytest.fixture
 def timeline(cluster_like):
     random = Random(1)
@@ -58,14 +94,21 @@ def timeline(cluster_like):
     return frame(cluster_like, valued, "k string, t timestamp, n int, v bigint")
 
 
-def test_neighbours_equal_lag_and_lead(timeline):
+def test_totals_equal_a_join_to_the_aggregate(timeline, split):
+    highest = F.max(F.when(F.col("k") != "alone", F.col("v")))
+    expected = timeline.join(timeline.groupBy("k").agg(highest), "k")
+    assert tuples(scans.with_total(timeline, ["k"], "high", highest, split)) == tuples(expected)
+
+
+def test_neighbours_equal_lag_and_lead(timeline, split):
     whole_key = Window.partitionBy("k").orderBy("t", "n")
     expected = timeline.select("*", F.lag("v").over(whole_key), F.lead("t").over(whole_key))
-    actual = scans.with_neighbours(timeline, ["k"], ["t", "n"], {"before": "v"}, {"after": "t"})
+    previous, following = {"before": "v"}, {"after": "t"}
+    actual = scans.with_neighbours(timeline, ["k"], ["t", "n"], previous, following, split)
     assert tuples(actual) == tuples(expected)
 
 
-def test_running_aggregates_equal_windows_over_whole_keys(timeline):
+def test_running_aggregates_equal_windows_over_whole_keys(timeline, split):
     forward, backward = (Window.partitionBy("k").orderBy(way("t")) for way in (F.asc, F.desc))
     expected = timeline.select(
         "*",
@@ -78,14 +121,15 @@ def test_running_aggregates_equal_windows_over_whole_keys(timeline):
         "high": scans.running_max("v"),
         "low": scans.running_min("v", backward=True),
     }
-    assert tuples(scans.with_running(timeline, ["k"], ["t"], wanted)) == tuples(expected)
+    actual = scans.with_running(timeline, ["k"], ["t"], wanted, split=split)
+    assert tuples(actual) == tuples(expected)
 
 
-def test_runs_collapse_across_block_borders(timeline):
+def test_runs_collapse_across_block_borders(timeline, split):
     rows = timeline.withColumn("v", F.isnull("v")).withColumn("weight", F.col("n") + 1)
     runs = [list(run) for _, run in groupby(tuples(rows), lambda row: (row[0], row[3]))]
     expected = [(*run[0][:4], sum(row[4] for row in run)) for run in runs]
-    assert tuples(scans.collapse_runs(rows, ["k"], ["t", "n"], "v", "weight")) == expected
+    assert tuples(scans.collapse_runs(rows, ["k"], ["t", "n"], "v", "weight", split)) == expected
 
 
 def test_next_event_includes_both_ends_of_its_range(cluster_like):

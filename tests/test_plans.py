@@ -1,26 +1,17 @@
 """Physical plans: what is read, how often rows are shuffled, and what is broadcast."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
 from shoptrail.catalog import all_queries
 from shoptrail.months import Month
 from shoptrail.sources.store import EventStore
-from tests.support import event, frame
+from tests.support import event, frame, plan_of
 
 QUERIES = all_queries()
 
 
-def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize(
     ("name", "columns", "shuffles"),
     [
@@ -30,6 +21,9 @@ def plan_of(result: DataFrame) -> str:
         ("product_funnel_top", ["event_type", "product_id"], 1),
         ("approx_daily_reach", ["event_time", "product_id", "user_id", "user_session"], 1),
         ("sessionize_by_gap", ["event_time", "user_id", "user_session"], 4),
+        ("product_price_history", ["event_time", "product_id", "price"], 1),
+        ("ordered_funnel", ["event_time", "event_type", "product_id", "user_session"], 2),
+        ("top_session_paths", ["event_time", "event_type", "user_session", "category_level_1"], 2),
     ],
 )
 def test_one_scan_of_only_the_needed_columns(spark, shop_dir, name, columns, shuffles):

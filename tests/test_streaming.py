@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.cleaning.rules import drop_copies
 from shoptrail.sources.tables import SCHEMAS
 from shoptrail.streaming import dashboards, ingest, shoppers
 from shoptrail.streaming.base import StreamJob
@@ -70,6 +71,17 @@ def test_funnel_counts_a_copy_in_a_later_batch_once(deliver):
     assert tuples(job.read()) == [("p", 1, 0, 1, 2, 100.0, 10.0), ("q", 1, 0, 0, 1, 0.0, 0.0)]
 
 
+def test_copies_in_a_batch_are_folded_before_the_shuffle(spark, tmp_path, capsys):
+    pq.write_table(arrow_table([raw_event(0, None)] * 500, "raw_events"), tmp_path / "0.parquet")
+    distinct = drop_copies(landing_stream(spark, str(tmp_path), SCHEMAS["raw_events"]))
+    writer = distinct.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "_progress"))
+    query.awaitTermination()
+    assert query.lastProgress["sink"]["numOutputRows"] == 1
+    query.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_a_late_event_corrects_its_hour(deliver):
     deliver(dashboards.HourlyRevenue, [event(0), event(3600 * 9000)])
     job = deliver(dashboards.HourlyRevenue, [event(3599, "purchase")])
@@ -86,6 +98,19 @@ def test_a_bridging_event_replaces_two_visits_with_one(deliver):
     ]
 
 
+def test_a_visit_grows_in_both_directions_by_exactly_the_gap(deliver):
+    for second in (0, 1800, 3600, -1800):
+        job = deliver(shoppers.UserVisits, [event(second)])
+    assert tuples(job.read()) == [("u", at(-1800), at(3600), 4, 0.0)]
+
+
+def test_a_stored_answer_gives_way_only_to_an_earlier_purchase(deliver):
+    deliver(shoppers.CartOutcomes, [event(0, "cart"), event(1, "cart"), event(0, "purchase")])
+    job = deliver(shoppers.CartOutcomes, [event(3601, "purchase")], crash=True)
+    deliver(shoppers.CartOutcomes, [event(-3600, "cart")])
+    assert [row[-1] for row in tuples(job.read())] == [at(0), at(0), at(3601)]
+
+
 def test_purchases_answer_carts_in_either_order_of_arrival(deliver):
     deliver(shoppers.CartOutcomes, [event(3700, "purchase"), event(99, "cart")])
     job = deliver(shoppers.CartOutcomes, [event(100, "cart"), event(200, "cart")])
