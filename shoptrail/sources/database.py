@@ -1,5 +1,6 @@
 """The warehouse in a relational database, reached over JDBC."""
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,12 +14,17 @@ from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize_and_measure
 from shoptrail.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.shoptrail.jdbc."
 PASSWORD_VARIABLE = "SHOPTRAIL_JDBC_PASSWORD"
 
 # numPartitions is the most connections that one read or write opens.
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000"}
 
+# How often a table is filled before a wrong row count fails the load.
+FILL_ATTEMPTS = 3
+
 
 class DatabaseWarehouse(Warehouse):
     """Executors fill staging tables, and one transaction renames them to the live names.
@@ -38,18 +44,17 @@ class DatabaseWarehouse(Warehouse):
         """Computes the table first, so that few connections do not throttle the whole plan.
 
         A task that is lost just after its commit runs again and inserts its rows twice. The
-        count check turns that into a failed write, which is safe to repeat.
+        table's row count gives that away, and the table is then filled anew.
         """
         rows, sent = materialize_and_measure(rows, rows=F.count("*"))
         table = _staging(name)
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=self.options)
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            held = result.getLong(1)
-        if held != sent["rows"]:
-            raise ValueError(f"{sent['rows']} rows were sent, but the database holds {held}")
-        return held
+        for _ in range(FILL_ATTEMPTS):
+            rows.write.jdbc(self.url, table, mode="overwrite", properties=self.options)
+            held = self._row_count(table)
+            if held == sent["rows"]:
+                return held
+            log.warning("%s holds %d rows instead of %d", table, held, sent["rows"])
+        raise ValueError(f"{sent['rows']} rows were sent, but the database holds {held}")
 
     def switch(self, names: list[str], month: Month) -> None:
         is_derby = self.url.startswith("jdbc:derby:")
@@ -75,6 +80,12 @@ class DatabaseWarehouse(Warehouse):
             options.update(partitionColumn="hour", lowerBound="0", upperBound="24")
         return self.spark.read.jdbc(self.url, name, properties={"fetchsize": "10000", **options})
 
+    def _row_count(self, table: str) -> int:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()

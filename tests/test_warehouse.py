@@ -81,6 +81,21 @@ def test_rows_that_a_repeated_task_inserted_twice_fail_the_load(spark, monkeypat
         database.publish({"unlucky": spark.range(3)}, DECEMBER)
 
 
+def test_a_table_that_got_rows_twice_is_filled_anew(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def double_the_first_try(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table.startswith("unlucky"):
+            write(writer, url, table, "append", properties)
+            monkeypatch.undo()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", double_the_first_try)
+    with embedded_database(spark) as database:
+        assert database.publish({"unlucky": spark.range(3)}, DECEMBER) == {"unlucky": 3}
+        assert tuples(database.read("unlucky")) == [(0,), (1,), (2,)]
+
+
 def test_database_address_and_credentials_come_from_settings(spark, monkeypatch):
     assert configured_database(spark) is None
     # The address and credentials are made up for the test.
