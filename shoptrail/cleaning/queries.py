@@ -50,6 +50,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(raw_events(spark, data_dir))
 
 
+def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly file's types, products, paths and brands moved from the file before."""
+    return quality.file_drift(raw_events(spark, data_dir))
+
+
 def recover_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows without a brand or category path, filled in from other events."""
     return quality.recover_attributes(raw_events(spark, data_dir))

@@ -31,6 +31,7 @@ PATH_OPTIONS = {
     "store": "folder of the event store",
     "cursor": "folder of the month cursor",
     "late": "Parquet table of raw events that were delivered late",
+    "rejects": "the table that the quarantine command wrote",
     "output": "folder to write to",
     "landing": "folder in which new files appear",
     "data": "folder of input tables, each at <name>.parquet",
@@ -98,6 +99,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     extract.quarantine(csv_files.read_all_files(spark, args.exports), args.output)
 
 
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Store the quarantined events whose brand or category path other events can supply."""
+    raw = csv_files.read_all_files(spark, args.exports)
+    upkeep.replay_quarantine(EventStore(spark, args.store), spark.read.parquet(args.rejects), raw)
+
+
 def _merge_late(spark: SparkSession, args: Arguments) -> None:
     """Add the late deliveries that the event store lacks."""
     upkeep.merge_late_events(EventStore(spark, args.store), spark.read.parquet(args.late))
@@ -187,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
         loading.add_argument("--warehouse", help="folder to use instead of the session's database")
     command(_backfill, "exports", "store")
     command(_quarantine, "exports", "output")
+    command(_replay, "exports", "rejects", "store")
     command(_merge_late, "late", "store")
     command(_repair, "store")
     command(_compact, "store")

@@ -141,16 +141,14 @@ def monthly_catch_up(spark: SparkSession, data_dir: str, triggers: int = 3) -> D
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges late deliveries into a copy of the store; returns each day before and after."""
     store = _copy_of_store(spark, data_dir)
-    added = F.col(LOAD_ID) == upkeep.merge_late_events(store, tables.late_events(spark, data_dir))
-    return (
-        store.read_with_loads()
-        .groupBy(DATE_FOLDERS)
-        .agg(
-            F.count_if(~added).alias("rows_before"),
-            F.count_if(added).alias("rows_added"),
-            *_day_totals("after"),
-        )
-    )
+    return _growth(store, upkeep.merge_late_events(store, tables.late_events(spark, data_dir)))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all files and wins back their curable rejects; returns each day before and after."""
+    raw, store = tables.raw_events(spark, data_dir), _new_store(spark)
+    extract.backfill(raw, store)
+    return _growth(store, upkeep.replay_quarantine(store, quarantine_events(spark, data_dir), raw))
 
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,5 +232,19 @@ def _cursor_columns(job: MonthlyJob) -> dict[str, Column]:
     return {"next_year": F.lit(month.year), "next_month": F.lit(month.month)}
 
 
+def _growth(store: EventStore, load_id: str) -> DataFrame:
+    """Each day of the store without and with the given load."""
+    added = F.col(LOAD_ID) == load_id
+    return (
+        store.read_with_loads()
+        .groupBy(DATE_FOLDERS)
+        .agg(
+            F.count_if(~added).alias("rows_before"),
+            F.count_if(added).alias("rows_added"),
+            *_day_totals("after"),
+        )
+    )
+
+
 def _day_totals(moment: str) -> list[Column]:
     return [F.count("*").alias(f"rows_{moment}"), F.sum(revenue()).alias(f"revenue_{moment}")]

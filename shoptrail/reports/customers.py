@@ -86,6 +86,33 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_user_growth(events: DataFrame) -> DataFrame:
+    """Each week's users as new, retained from the week before, or returned after a pause.
+
+    ``lapsed_users`` were active in the week before and are not now.
+    """
+    history = Window.partitionBy("user_id").orderBy("week_start")
+    pause = F.col("pause")
+    weekly = materialize(
+        events.select("user_id", F.trunc(utc_date(), "week").alias("week_start"))
+        .distinct()
+        .withColumn("pause", F.datediff("week_start", F.lag("week_start").over(history)))
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.isnull(pause)).alias("new_users"),
+            F.count_if(pause == 7).alias("retained_users"),
+            F.count_if(pause > 7).alias("returned_users"),
+        )
+    )
+    before = weekly.select(F.date_add("week_start", 7), "active_users").toDF("week_start", "before")
+    return (
+        weekly.join(before, "week_start", "left")
+        .withColumn("lapsed_users", F.zeroifnull("before") - F.col("retained_users"))
+        .drop("before")
+    )
+
+
 def brand_repeat_purchases(events: DataFrame) -> DataFrame:
     """Per brand: the buyers who bought on a second day, and the median days between purchases.
 

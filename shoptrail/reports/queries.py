@@ -76,6 +76,11 @@ def brand_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.brand_popularity(cleaned_events(spark, data_dir))
 
 
+def stalled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are still viewed but no longer bought, with the purchases that they missed."""
+    return products.stalled_products(cleaned_events(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's prices with the time ranges in which they were valid."""
     return products.price_history(cleaned_events(spark, data_dir))
@@ -126,6 +131,11 @@ def product_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_month_change(cleaned_events(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each top category's revenue changed: prices, units, new products or gone ones."""
+    return sales.revenue_bridge(cleaned_events(spark, data_dir))
+
+
 def user_rfm(
     spark: SparkSession, data_dir: str, as_of: date = WAITING_MONTH.first_day
 ) -> DataFrame:
@@ -138,6 +148,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(cleaned_events(spark, data_dir))
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lapsed users."""
+    return customers.weekly_user_growth(cleaned_events(spark, data_dir))
+
+
 def brand_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a brand's buyers come back, and after how many days."""
     return customers.brand_repeat_purchases(cleaned_events(spark, data_dir))

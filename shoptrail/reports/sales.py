@@ -128,8 +128,6 @@ def category_revenue_trend(events: DataFrame) -> DataFrame:
 
 def product_month_change(events: DataFrame) -> DataFrame:
     """Each product's revenue against the month before, wherever the shop had traffic in both."""
-    dated = events.withColumn("month_start", utc_month_start())
-    months = dates_seen(dated, "month_start")
     now, before = F.zeroifnull("current.cents"), F.zeroifnull("previous.cents")
     trend = (
         F.when(F.isnull("previous"), "new")
@@ -138,16 +136,46 @@ def product_month_change(events: DataFrame) -> DataFrame:
         .when(now < before, "down")
         .otherwise("flat")
     )
+    return _month_on_month(events, ["product_id"]).select(
+        "month_start",
+        "product_id",
+        from_cents(now).alias("revenue"),
+        from_cents(before).alias("previous_revenue"),
+        from_cents(now - before).alias("revenue_change"),
+        trend.alias("trend"),
+    )
+
+
+def revenue_bridge(events: DataFrame) -> DataFrame:
+    """Split each top category's change in revenue from the month before into four effects.
+
+    For products that sold in both months, the volume effect values the change in units at the old
+    mean price, and the price effect is the rest. The others count in full as new or gone.
+    """
+    now, before = F.col("current.cents"), F.col("previous.cents")
+    at_old_price = F.col("current.units") * (before / F.col("previous.units"))
+    steps = {
+        "previous_revenue": before,
+        "price_effect": now - at_old_price,
+        "volume_effect": at_old_price - before,
+        "new_products_effect": F.when(F.isnull("previous"), now),
+        "gone_products_effect": F.when(F.isnull("current"), -before),
+        "revenue": now,
+    }
+    return (
+        _month_on_month(events, [TOP_CATEGORY, "product_id"])
+        .groupBy("month_start", TOP_CATEGORY)
+        .agg(*[from_cents(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in steps.items()])
+    )
+
+
+def _month_on_month(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's ``current`` and ``previous`` sales, where the shop had traffic in both months."""
+    dated = events.withColumn("month_start", utc_month_start())
+    months = dates_seen(dated, "month_start")
+    sold = _sales(dated, ["month_start", *keys], F.count("*").alias("units"))
     return (
-        beside_previous_month(_sales(dated, ["month_start", "product_id"]), ["product_id"])
+        beside_previous_month(sold, keys)
         .where(F.array_contains(months, F.col("month_start")))
         .where(F.array_contains(months, F.add_months("month_start", -1)))
-        .select(
-            "month_start",
-            "product_id",
-            from_cents(now).alias("revenue"),
-            from_cents(before).alias("previous_revenue"),
-            from_cents(now - before).alias("revenue_change"),
-            trend.alias("trend"),
-        )
     )

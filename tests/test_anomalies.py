@@ -1,7 +1,7 @@
 """Each anomaly report finds a planted defect and leaves its harmless neighbour alone."""
 
-from shoptrail.cleaning import anomalies
-from tests.support import at, event, frame, tuples
+from shoptrail.cleaning import anomalies, quality
+from tests.support import at, event, frame, raw_event, tuples
 
 DAY = 86400
 
@@ -36,3 +36,12 @@ def test_spellings_ignore_case_spaces_and_unicode_form_but_not_accents(spark):
 def test_a_move_between_categories_is_not_a_misfiled_event(spark):
     rows = [event(n * DAY, category_id=category) for n, category in enumerate("aaxaabbaac")]
     assert tuples(anomalies.misfiled_events(frame(spark, rows))) == [("p", at(2 * DAY), "x", "a")]
+
+
+def test_a_field_that_stops_being_filled_drifts_but_a_larger_file_does_not(spark):
+    rows = [raw_event(file_month=11), raw_event(), *[raw_event(brand=None)] * 3]
+    drift = quality.file_drift(frame(spark, rows + [raw_event(file_month=9)], "raw_events"))
+    assert [row[1:] for row in tuples(drift)] == [
+        ("brand", 0.75, 1, 0),
+        *[(field, 0.0, 0, 0) for field in ("category_code", "event_type", "product_id")],
+    ]

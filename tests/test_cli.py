@@ -60,6 +60,16 @@ def test_backfill_and_quarantine_read_all_monthly_files(spark, shell, tmp_path):
     assert tuples(rejects, "file_month", "reason") == [(1, "duplicate"), (2, "duplicate")]
 
 
+def test_replay_stores_an_event_without_a_brand(spark, shell, tmp_path):
+    line = "2020-03-07 12:00:00 UTC,view,Feb,c,a.b,,2.5,u,s"
+    (tmp_path / "exports" / "2020-Mar.csv").write_text(f"{HEADER}\n{line}\n")
+    shell("backfill --exports ~/exports --store ~/store")
+    shell("quarantine --exports ~/exports --output ~/rejects")
+    shell("replay --exports ~/exports --rejects ~/rejects --store ~/store")
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert tuples(store.read(), "month", "brand") == [(1, "b"), (2, "b"), (3, "b")]
+
+
 def test_queries_take_their_own_parameters_only(spark, shell, shop_dir, tmp_path):
     shell(f"query predicted_revenue --data {shop_dir} --month 2019-10 --output ~/november")
     assert spark.read.parquet(str(tmp_path / "november")).count() == 30

@@ -107,6 +107,21 @@ def test_late_events_are_merged_once_and_touch_no_other_day(spark, store, tmp_pa
     assert tuples(store.read(), "day", "price") == [(2, 10.0), (2, 10.0), (3, 9.0), (3, 10.0)]
 
 
+def test_curable_rejects_are_stored_once(spark, store, tmp_path):
+    curable = [raw_event(0, brand=None)] + [raw_event(1, None, brand=None, category_code=None)] * 2
+    incurable = [
+        raw_event(2, brand=None, product_id="never branded"),
+        raw_event(3, brand=None, file_month=11),
+        raw_event(4, brand=None, price=None),
+    ]
+    raw = frame(spark, [raw_event(0), *curable, *incurable], "raw_events")
+    extract.backfill(raw, store)
+    rejects = extract.quarantine(raw, str(tmp_path / "rejects"))
+    for _ in range(2):
+        upkeep.replay_quarantine(store, rejects, raw)
+    assert tuples(store.read()) == tuples(frame(spark, [event(0), event(1, None)]))
+
+
 def test_repair_rewrites_only_days_with_copies_and_only_once(spark, store, tmp_path):
     # Spark's hash skips nulls, so these two different rows look alike until they are compared.
     lookalikes = [event(DAY), event(DAY, category_level_2=None, category_level_3="lamps")]
