@@ -106,10 +106,14 @@ def view_attribution(events: DataFrame, lookback: int = WEEK) -> DataFrame:
         "last_view": running_max("view"),
         "next_view": running_min("view", backward=True),
     }
+
+    def scanned(rows: DataFrame, split: bool) -> DataFrame:
+        return with_running(rows, key, ["event_time", "phase"], scans, split=split)
+
     timeline = materialize(views.unionByName(probes, allowMissingColumns=True))
     first_view = F.min("next_view")
     leads = (
-        with_running(timeline, key, ["event_time", "phase"], scans)
+        per_key(timeline, key, scanned)
         .where(F.col("phase") != viewing)
         .groupBy(*key, "purchased_at")
         .agg(

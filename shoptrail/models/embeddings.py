@@ -6,6 +6,8 @@ repeatedly take in those of the products viewed around them (Chen et al., "Fast
 Network Embeddings via Very Sparse Random Projection", 2019).
 """
 
+from operator import add, mul
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,15 @@ def view_contexts(events: DataFrame) -> DataFrame:
 
     Neighbouring views add a ``weight`` of 1 in both directions, views two steps apart half that.
     """
-    link_type = "struct<product_id string, context string, weight double>"
-    links = [
-        F.struct(a, b, F.lit(weight)).cast(link_type)
-        for earlier, weight in (("product_id", 1.0), ("previous_product", 0.5))
-        for a, b in ((earlier, "next_product"), ("next_product", earlier))
-    ]
+    ends = ["product_id", "next_product"]
+    links = F.stack(F.lit(2), "product_id", F.lit(1.0), "previous_product", F.lit(0.5))
     return (
         view_steps(events)
-        .select(F.inline(F.array(*links)))
-        .where(F.col("product_id") != F.col("context"))
-        .groupBy("product_id", "context")
+        .select(links.alias("product_id", "weight"), "next_product")
+        .where(F.col("product_id") != F.col("next_product"))
+        .groupBy(F.least(*ends).alias("product_id"), F.greatest(*ends).alias("context"))
         .agg(*sums("weight"))
+        .select(_both_ways("product_id", "context"), "weight")
     )
 
 
@@ -45,18 +44,19 @@ def product_vectors(contexts: DataFrame, passes: int = 3) -> DataFrame:
     A context counts less the more traffic it has: best sellers are viewed next to everything and
     say little about any one product.
     """
-    signature = _vector("if(xxhash64(product_id, #) < 0, -1Y, 1Y)")
+    axes = F.sequence(F.lit(1), F.lit(DIMENSIONS))
+    signature = F.transform(axes, lambda axis: F.sign(F.xxhash64("product_id", axis)).cast("byte"))
+    weighted = [f"sum(weight / sqrt(traffic) * vector[{axis}])" for axis in range(DIMENSIONS)]
     traffic = F.sum("weight").alias("traffic")
-    products = contexts.groupBy("product_id").agg(traffic, signature.alias("vector"))
+    products = contexts.groupBy("product_id").agg(traffic).withColumn("vector", signature)
     for _ in range(passes):
         senders = products.withColumnRenamed("product_id", "context")
         products = (
             lookup_join(contexts, senders, ["context"], "inner")
             .groupBy("product_id")
-            .agg(traffic, _vector("sum(weight / sqrt(traffic) * vector[#])").alias("vector"))
-            .withColumn("length", F.sqrt(_dot("vector", "vector")))
-            .where(F.col("length") > 0)
-            .select("product_id", "traffic", _vector("float(vector[#] / length)").alias("vector"))
+            .agg(traffic, F.array(*map(F.expr, weighted)).alias("vector"))
+            .withColumn("vector", _unit("vector"))
+            .where(F.isnotnull("vector"))
         )
     return products.drop("traffic")
 
@@ -82,9 +82,8 @@ def _closest(pairs: DataFrame, vectors: Lookup, limit: int) -> DataFrame:
     """Each product's best partners among ``pairs``, which are given in one direction only."""
     scored = vectors.attach(pairs, "inner")
     scored = vectors.attach(scored, "inner", product_id="other_product_id", vector="other")
-    both_ways = F.explode(F.create_map(*PAIR, *reversed(PAIR))).alias(*PAIR)
-    cosine = F.least(_dot("vector", "other"), F.lit(1.0))
-    scored = scored.withColumn("similarity", cosine).select(both_ways, "similarity")
+    scored = scored.withColumn("similarity", F.least(_dot("vector", "other"), F.lit(1.0)))
+    scored = scored.select(_both_ways(*PAIR), "similarity")
     return top_per_group(scored, ["product_id"], [F.desc("similarity"), "other_product_id"], limit)
 
 
@@ -96,14 +95,20 @@ def _within_two_hops(best: DataFrame) -> DataFrame:
     return materialize(reached.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct())
 
 
-def _vector(element: str) -> Column:
-    """An array from the SQL for one element, in which ``#`` stands for its index.
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, mul), F.lit(0.0), add)
 
-    Written out like this it is compiled, whereas Spark interprets ``transform`` and ``aggregate``.
-    """
-    elements = (element.replace("#", str(axis)) for axis in range(DIMENSIONS))
-    return F.expr(f"array({', '.join(elements)})")
 
+def _unit(vector: str) -> Column:
+    """The vector scaled to length 1, in single precision; null if it has no length."""
 
-def _dot(one: str, other: str) -> Column:
-    return F.expr(" + ".join(f"{one}[{axis}] * {other}[{axis}]" for axis in range(DIMENSIONS)))
+    def scaled(squares: Column) -> Column:
+        values = F.transform(vector, lambda value: (value / F.sqrt(squares)).cast("float"))
+        return F.when(squares > 0, values)
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value, scaled)
+
+
+def _both_ways(one: str, other: str) -> Column:
+    """Generator: the two columns as they are, and swapped."""
+    return F.explode(F.create_map(one, other, other, one)).alias(one, other)
