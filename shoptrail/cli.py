@@ -15,7 +15,7 @@ from shoptrail.plans import extract, upkeep
 from shoptrail.plans.incremental import AllTimeFunnel, ProductDimension
 from shoptrail.plans.load import load_month
 from shoptrail.plans.monthly import MonthlyJob
-from shoptrail.session import build_session
+from shoptrail.session import build_session, fit_shuffles
 from shoptrail.sources import csv_files, tables
 from shoptrail.sources.database import SETTING_PREFIX, configured_database
 from shoptrail.sources.state import MonthCursor
@@ -37,6 +37,9 @@ PATH_OPTIONS = {
     "data": "folder of input tables, each at <name>.parquet",
 }
 
+# The paths whose size decides how finely a batch job shuffles.
+BATCH_INPUTS = {"exports", "store", "late", "data"}
+
 # The parameters that some queries have: how each is written and how it is read.
 QUERY_OPTIONS = {
     "month": ("YYYY-MM", Month.parse),
@@ -223,4 +226,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    args.action(build_session(f"shoptrail {args.command}"), args)
+    spark = build_session(f"shoptrail {args.command}")
+    if inputs := [path for option, path in vars(args).items() if option in BATCH_INPUTS]:
+        fit_shuffles(spark, inputs)
+    args.action(spark, args)

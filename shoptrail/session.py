@@ -3,11 +3,12 @@
 Any session will do: results depend neither on its time zone nor on ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
 from shoptrail.settings import PRUNABLE_TIMESTAMPS
+from shoptrail.sources import files
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Input bytes per shuffle partition. Parquet grows several times over once it is decoded.
+PARTITION_BYTES = 64 << 20
+MAX_PARTITIONS = 200_000
+
 
 def build_session(
     name: str = "shoptrail", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +34,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Size the number of shuffle partitions by the input at ``paths``, unless it has been set.
+
+    Too many cost little, because adaptive execution merges small ones; too few would spill.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = sum(files.size_in_bytes(spark, path) for path in paths) // PARTITION_BYTES
+        partitions = min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -28,6 +28,10 @@ TIME_BLOCK_SECONDS = Setting("spark.shoptrail.timeBlockSeconds", 600)
 # A session or basket with more products than this is never expanded into its pairs.
 LARGE_GROUP_ITEMS = Setting("spark.shoptrail.largeGroupItems", 500)
 
+# The most bytes of landed files that a stream takes into one batch, so that a backlog is
+# worked off in steps that each save their progress.
+BATCH_BYTES = Setting("spark.shoptrail.streamBatchBytes", 64 << 30)
+
 # Unlike the default INT96, this type has Parquet statistics that time filters can use.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.months import MONTH_NAMES, Month
 from shoptrail.schema import EVENT_FIELDS, ddl
+from shoptrail.sources import files
 
 HEADER = ",".join(EVENT_FIELDS)
 FILE_NAME_PATTERN = r"[0-9]{4}-([A-Za-z]{3})\.csv"
@@ -36,7 +37,7 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``(file_name, line)`` from the files that land anywhere below ``folder``."""
-    lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
+    lines = files.landing_reader(spark).text(folder)
     return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
 

@@ -5,6 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from shoptrail import settings
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -18,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of everything below a folder; 0 if it is absent."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that land anywhere below a folder, in batches of bounded size."""
+    batch_bytes = settings.BATCH_BYTES.value(spark)
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it is absent."""
     system, location = _resolve(spark, folder)

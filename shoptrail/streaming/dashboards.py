@@ -91,7 +91,10 @@ class CurrentProducts(LiveTable):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         stored = self.stored_products.select(*PRODUCT_KEY, F.col("price").alias("stored_price"))
-        return batch.join(stored, PRODUCT_KEY, "left")
+        changed = Lookup(batch, self.keys)
+        if changed.is_small:
+            stored = changed.attach(stored, "left_semi")
+        return changed.table.join(stored, self.keys, "left")
 
 
 def _by_window_start(windows: DataFrame) -> DataFrame:

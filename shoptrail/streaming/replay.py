@@ -12,7 +12,7 @@ from shoptrail.streaming.base import StreamJob
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that land anywhere below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return files.landing_reader(spark).schema(schema).parquet(folder)
 
 
 def replay(archive: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:

@@ -14,10 +14,12 @@ DELETED = "_deleted"
 class UpsertTable:
     """Each batch writes only the rows that it changed; readers take the newest row of each key.
 
-    Every ``snapshot_every``-th batch writes the whole table instead, which keeps reads short.
-    Batches take turns in a ring of twice that many folders, so storage is bounded and a reader's
-    folders stay as they are for at least ``snapshot_every`` more batches. Files are sorted
-    by ``sorted_by``, if given, so that a filter on that column skips most of each.
+    To keep reads short, every 10th batch also takes in the 9 before it, every 100th the 99
+    before it, and so on for all powers of ``merge_every``. So however long the stream runs, a row
+    is rewritten only once per power. Folders of the same span take turns in a ring, in which a
+    reader's folders stay as they are for at least ``merge_every`` more batches.
+
+    Files are sorted by ``sorted_by``, if given, so that a filter on it skips most of each.
     """
 
     def __init__(
@@ -26,13 +28,15 @@ class UpsertTable:
         path: str,
         keys: list[str],
         sorted_by: str | None = None,
-        snapshot_every: int = 20,
+        merge_every: int = 10,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two batches")
         self.spark = spark
         self.path = path
         self.keys = keys
         self.sorted_by = sorted_by
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
 
     def exists(self) -> bool:
         return self.last_batch() >= 0
@@ -48,8 +52,12 @@ class UpsertTable:
         ``narrow`` filters the stored rows before they are shuffled, outdated ones included.
         Whenever it keeps a row, it must keep all later rows of that key.
         """
-        rows = self._since_snapshot(self.last_batch())
-        return self._newest(narrow(rows) if narrow else rows).drop("_batch", DELETED)
+        last = self.last_batch()
+        if last < 0:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        rows = self._written(0, last)
+        newest = self._newest(narrow(rows) if narrow else rows)
+        return newest.where(~F.col(DELETED)).drop("_batch", DELETED)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, at most one row per key. Batches must come in order from 0."""
@@ -63,26 +71,36 @@ class UpsertTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         rows = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if batch_id and batch_id % self.snapshot_every == 0:
-            rows = self._newest(rows.unionByName(self._since_snapshot(last)))
+        first = batch_id + 1 - self._span(batch_id)
+        if first < batch_id:
+            rows = self._newest(rows.unionByName(self._written(first, last)))
+        if first == 0:
+            rows = rows.where(~F.col(DELETED))
         if self.sorted_by:
             rows = rows.sortWithinPartitions(self.sorted_by)
         rows.write.mode("overwrite").parquet(self._slot(batch_id))
         files.touch(self.spark, f"{self._slot(batch_id)}/_batch-{batch_id}")
 
+    def _span(self, batch_id: int) -> int:
+        """The number of batches that this one's folder holds, itself included."""
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
     def _slot(self, batch_id: int) -> str:
-        return f"{self.path}/slot-{batch_id % (2 * self.snapshot_every)}"
+        span = self._span(batch_id)
+        return f"{self.path}/slot-{span}-{batch_id // span % (2 * self.merge_every)}"
 
-    def _since_snapshot(self, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            raise FileNotFoundError(f"no batch has been written to {self.path}")
-        snapshot = batch_id - batch_id % self.snapshot_every
-        return self.spark.read.parquet(*map(self._slot, range(snapshot, batch_id + 1)))
+    def _written(self, first: int, last: int) -> DataFrame:
+        """What the batches from ``first`` to ``last`` wrote, from as few folders as hold it."""
+        folders = []
+        while last >= first:
+            folders.append(self._slot(last))
+            last -= self._span(last)
+        return self.spark.read.parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
-        return (
-            rows.groupBy(*self.keys)
-            .agg(*[F.max_by(name, "_batch").alias(name) for name in values])
-            .where(~F.col(DELETED))
-        )
+        newest = [F.max_by(name, "_batch").alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*newest)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoptrail import session, settings
 from shoptrail.catalog import all_queries
 from shoptrail.cli import main
 from shoptrail.plans.incremental import AllTimeFunnel
@@ -82,3 +83,14 @@ def test_queries_are_listed_and_previewed(shell, shop_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "dim_time", "--data", shop_dir, "--rows", "24"])
     assert "09:00" in capsys.readouterr().out
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 10)
+    (tmp_path / "input").write_text("x" * 50_000)
+    paths, own = [str(tmp_path), str(tmp_path / "absent")], spark.newSession()
+    session.fit_shuffles(own, paths)
+    assert settings.shuffle_partitions(own) == 8
+    own.conf.unset("spark.sql.shuffle.partitions")
+    session.fit_shuffles(own, paths)
+    assert settings.shuffle_partitions(own) == 5000

@@ -10,7 +10,7 @@ from shoptrail.streaming import dashboards, ingest, shoppers
 from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.replay import landing_stream
 from shoptrail.streaming.upserts import DELETED, UpsertTable
-from tests.support import arrow_table, at, event, frame, raw_event, tuples
+from tests.support import arrow_table, at, event, frame, raw_event, session_with, tuples
 
 
 @pytest.fixture
@@ -38,9 +38,10 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["k"], snapshot_every=2)
+def test_upsert_table_follows_a_dictionary_through_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["k"], merge_every=2)
     batches = [{"a": 1, "b": 2}, {"a": None}, {"b": "gone", "c": 3}, {}, {"c": "gone"}, {"b": 4}]
+    batches += [{"d": 5}, {"a": "gone"}, {"d": "gone"}, {"c": 6}]
     expected = {}
     for batch_id, batch in enumerate(batches):
         rows = [(key, 0 if new == "gone" else new, new == "gone") for key, new in batch.items()]
@@ -49,11 +50,31 @@ def test_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         table.upsert(changes, batch_id)
         expected = {key: value for key, value in (expected | batch).items() if value != "gone"}
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(list(tmp_path.iterdir())) == 4
+    spans = sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir())
+    assert spans == [1, 1, 2, 2, 4, 8]
     with pytest.raises(ValueError, match="cannot take batch 0"):
         table.upsert(changes, 0)
 
 
+def test_a_merge_leaves_older_rows_where_they_are(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["k"], merge_every=3)
+    for batch_id in range(6):
+        table.upsert(frame(spark, [(batch_id,)], "k int"), batch_id)
+    (latest,) = tmp_path.glob("*/_batch-5")
+    assert tuples(spark.read.parquet(str(latest.parent)), "k") == [(3,), (4,), (5,)]
+    assert table.read().count() == 6
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
+    session = session_with(spark, {"spark.shoptrail.streamBatchBytes": "1"})
+    landing = tmp_path / "landing"
+    frame(spark, [event(0)] * 3).write.option("maxRecordsPerFile", 1).parquet(str(landing))
+    job = dashboards.HourlyRevenue(session, str(tmp_path / "output"))
+    job.start(landing_stream(session, str(landing), SCHEMAS["cleaned_events"])).awaitTermination()
+    assert job.table.last_batch() == 2
+    assert tuples(job.read(), "events") == [(3,)]
+
+
 def test_store_feed_writes_each_event_once(deliver):
     def line(path: str, file_name: str = "2020-Jan.csv") -> tuple:
         return (0, file_name, f"2020-01-05 10:00:00 UTC,view,p,c,{path},b,1,u,s")
