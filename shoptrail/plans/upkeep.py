@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.cleaning.quality import RECOVERABLE, fill_attributes
 from shoptrail.cleaning.rules import in_month_number, is_complete, to_store_rows
 from shoptrail.operators.calendars import near_times_of
+from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import Lookup
 from shoptrail.schema import DATE_FOLDERS, EVENT_IDENTITY, STORE_COLUMNS
 from shoptrail.sources import files
@@ -22,14 +23,16 @@ def merge_late_events(store: EventStore, late: DataFrame) -> str:
     Existing files are not touched. An event counts as stored under whichever date folder it
     lies, so the store is narrowed by event time, which Parquet statistics answer, not by folder.
     """
-    rough_key = ["event_time", "product_id", "user_session"]
-    delivery = Lookup(to_store_rows(late.where(is_complete())).distinct(), rough_key)
-    stored = store.read().where(near_times_of(delivery.table, "event_time", "event_time"))
-    if delivery.is_small:
-        stored = delivery.attach(stored, "left_semi")
+    delivery = materialize(to_store_rows(late.where(is_complete())).distinct())
+    stored = store.read().where(near_times_of(delivery, "event_time", "event_time"))
+    # Hashes can be broadcast for far larger deliveries than rows. They only preselect.
+    fingerprint = F.xxhash64("event_time", "product_id", "user_session").alias("fingerprint")
+    delivered = Lookup(delivery.select(fingerprint).distinct(), ["fingerprint"])
+    if delivered.is_small:
+        stored = delivered.attach(stored.select("*", fingerprint), "left_semi")
     # Grouping treats nulls as equal and folds any number of stored copies before the shuffle.
     lacking = (
-        delivery.table.withColumn("stored", F.lit(False))
+        delivery.withColumn("stored", F.lit(False))
         .unionByName(
             stored.select(*EVENT_IDENTITY, F.lit(True).alias("stored")), allowMissingColumns=True
         )

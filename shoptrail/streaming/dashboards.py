@@ -53,20 +53,22 @@ class TrendingBrands(LiveTable):
     """The most viewed brands in windows of a day that start every six hours.
 
     The table holds the views of all brands, since a late event can lift any of them to the top.
+    They are kept per six hours and added up on reading, so a view changes one row and not four.
     """
 
     inputs = ["event_time", "event_type", "brand"]
     keys = ["window_start", "brand"]
     places = 5
+    length, slide = "24 hours", "6 hours"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.window("event_time", "24 hours", "6 hours")
-        views = stream.where(is_type("view")).groupBy(day, "brand").agg(F.count("*").alias("views"))
-        return _by_window_start(views)
+        slices = stream.where(is_type("view")).groupBy(F.window("event_time", self.slide), "brand")
+        return _by_window_start(slices.agg(F.count("*").alias("views")))
 
     def read(self) -> DataFrame:
-        order = [F.desc("views"), "brand"]
-        leaders = top_per_group(self.table.read(), ["window_start"], order, self.places)
+        day = F.window("window_start", self.length, self.slide)
+        views = _by_window_start(self.table.read().groupBy(day, "brand").agg(*sums("views")))
+        leaders = top_per_group(views, ["window_start"], [F.desc("views"), "brand"], self.places)
         return leaders.select("window_start", "position", "brand", "views")
 
 
