@@ -3,19 +3,19 @@
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.functions.literals import array_literal
+from shoptrail.operators.checkpoints import materialize_and_measure
 
 # Hot keys are found by counting rows in hash buckets. Only the counts of full ones are collected.
 BUCKETS_PER_PARTITION = 64
-MAX_BUCKETS = 65_536
 
-# There is at most one extra salt for this many buckets, so the copies that salting makes of a
-# lookup table add up to a fraction of it.
-BUCKETS_PER_SALT = 8
+# A salt takes this fraction of a partition's mean rows. So there are few hot buckets at any size,
+# and the copies that salting makes of a lookup table add up to a fraction of it.
+SALTS_PER_PARTITION = 8
 
 
 class Salting:
@@ -23,19 +23,25 @@ class Salting:
 
     Making it takes one pass over the key columns. Rows are counted per hash bucket, which tasks
     can pre-aggregate even where nearly all keys differ, and which also catches a hot null.
+    A key is hot if it has more rows than a salt takes, and more than ``least_rows``.
     ``is_hot`` is true for hot keys and for the few others that share a bucket with one.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: list[str], least_rows: int | None = None) -> None:
         spark = rows.sparkSession
-        buckets = min(BUCKETS_PER_PARTITION * settings.shuffle_partitions(spark), MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        hot_rows = settings.HOT_KEY_ROWS.value(spark)
-        sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > hot_rows).collect())
-        rows_per_salt = max(hot_rows, BUCKETS_PER_SALT * sum(sizes.values()) / buckets)
-        salts = [ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
-        self._salts = F.get(array_literal(salts, "bigint"), bucket)
-        self.is_needed = max(salts) > 1
+        partitions = settings.shuffle_partitions(spark)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
+        counts, size = materialize_and_measure(
+            rows.groupBy(bucket).count(), total=F.sum("count"), largest=F.max("count")
+        )
+        rows_per_salt = max(
+            least_rows or settings.HOT_KEY_ROWS.value(spark),
+            (size["total"] or 0) / (SALTS_PER_PARTITION * partitions),
+        )
+        self.is_needed = (size["largest"] or 0) > rows_per_salt
+        full = counts.where(F.col("count") > rows_per_salt).collect() if self.is_needed else []
+        salts = {number: ceil(count / rows_per_salt) for number, count in full}
+        self._salts = F.coalesce(_look_up(salts, bucket), F.lit(1))
         self.is_hot = self._salts > 1
         self.keys = [*keys, "_salt"]
 
@@ -53,6 +59,16 @@ class Salting:
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
+def _look_up(table: dict[int, int], key: Column) -> Column:
+    """An entry of a constant table. Spark searches maps linearly, so it is split in tiny ones."""
+    slots = [[] for _ in range(len(table) + 1)]
+    for number, value in table.items():
+        slots[number % len(slots)].append({"key": number, "value": value})
+    constant = array_literal(slots, "array<struct<key bigint, value bigint>>")
+    entries = F.get(constant, (key % len(slots)).cast("int"))
+    return F.try_element_at(F.map_from_entries(entries), key)
+
+
 def per_key(
     rows: DataFrame, keys: list[str], work: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
