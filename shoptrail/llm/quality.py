@@ -32,6 +32,14 @@ FAMILIES = 4
 # ratios that rest on few observations towards 1.
 PRIOR_COUNT = 20
 
+# A longer text is weighed like its average passage of this many words, so that length alone
+# neither makes nor breaks it.
+PASSAGE_WORDS = 128
+
+# How far a text's log ratio per word may lie below that of the median good example, for the text
+# to count towards the default size of the sample.
+TOLERANCE = 1.0
+
 # A text with more than one in this many rows is a flood, so there are never more floods than this.
 FLOOD_SHARE = 4096
 
@@ -106,30 +114,27 @@ class ImportanceModel:
         return cls(np.log((counts["target"] + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
 
     def weigh(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, variant, log_weight)``. A text that is null or has no word gets a null."""
+        """``(doc_id, variant, per_word, log_weight)``; null if a text is null or has no word."""
         log_ratios = self.log_ratios
 
         def work(batches: Batches) -> Iterator[Columns]:
             for batch in slices(batches, size=FEATURE_BYTES):
                 cells, owners = features(batch["text"], len(log_ratios) // FAMILIES)
                 sums = np.bincount(owners, log_ratios[cells].sum(axis=0), batch.num_rows)
-                wordless = np.bincount(owners, minlength=batch.num_rows) == 0
-                yield batch["doc_id"], batch["variant"], pa.array(sums, mask=wordless)
+                words = np.bincount(owners, minlength=batch.num_rows)
+                per_word = sums / np.ma.masked_equal(words, 0)
+                weights = per_word * np.minimum(words, PASSAGE_WORDS)
+                yield batch["doc_id"], batch["variant"], per_word, weights
 
-        schema = "doc_id long, variant int, log_weight double"
+        schema = "doc_id long, variant int, per_word double, log_weight double"
         return map_partitions(corpus.documents(docs), work, schema)
 
 
-def resample(weights: DataFrame, keep: int | None = None, seed: int = 0) -> DataFrame:
-    """Add each document's ``rank`` by log weight plus Gumbel noise, and whether it is ``kept``.
+def resample(weights: DataFrame, keep: int, seed: int = 0) -> DataFrame:
+    """Add each document's ``rank`` by log weight plus Gumbel noise; the first ``keep`` are ``kept``.
 
-    By default, as many are kept as have a weight of 1 or more, that is, as the target explains at
-    least as well as the raw model. The noise is a hash of the id, so reruns agree. Documents without
-    a weight rank last and are never kept, and a repeated row is one document.
+    The noise is a hash of the id, so reruns agree. Documents without a weight are never kept.
     """
-    weights = corpus.saved(weights.distinct(), "weights")
-    if keep is None:
-        keep = weights.where(F.col("log_weight") >= 0).count()
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
     keyed = weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
     ranked, _ = with_cumulative_sums(keyed, [F.desc("key"), *DOCUMENT_KEY], {"rank": F.lit(1)})
@@ -139,10 +144,18 @@ def resample(weights: DataFrame, keep: int | None = None, seed: int = 0) -> Data
 def select(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> DataFrame:
     """``(doc_id, variant, log_weight, rank, kept)``, with ``quality`` 1 as the target.
 
-    Labels that are null or name no document are ignored, and rows without an id are left out.
+    By default, as many documents are drawn as come within ``TOLERANCE`` of the good ones, so a
+    corpus without junk stays whole. Labels that are null or name no document are ignored. Blank
+    texts are never kept, rows without an id are left out, and a repeated row is one document.
     """
-    model = ImportanceModel.fit(docs, labels.where(F.col("quality") == 1))
-    return resample(model.weigh(docs), keep)
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    weights = corpus.saved(ImportanceModel.fit(docs, good).weigh(docs).distinct(), "weights")
+    if keep is None:
+        examples = weights.join(good, "doc_id", "left_semi")
+        # Rounding leaves few distinct values, so that the exact median is cheap.
+        usual = examples.agg(F.median(F.round("per_word", 2))).first()[0] or 0
+        keep = weights.where(F.col("per_word") >= usual - TOLERANCE).count()
+    return resample(weights.drop("per_word"), keep)
 
 
 def features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -44,6 +44,10 @@ class DocumentTokenizer:
         ids, offsets = pieces.joined(self._memo(pieces.values), TOKEN_ID)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def __getstate__(self) -> dict:
+        """Each worker builds a memo of its own."""
+        return {name: value for name, value in vars(self).items() if name != "_memo"}
+
     @cached_property
     def _memo(self) -> PieceMemo:
         tokenize = Tokenizer.from_str(self._definition).model.tokenize
