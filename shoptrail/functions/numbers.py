@@ -3,15 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From here on a double is too coarse for exact cents to matter. Such an amount is a misplaced id
+# rather than a price, and is left to floating point, which cannot overflow on it.
+HUGE = 1e12
 
-def exact(amount: Column) -> Column:
-    """A double as the decimal number that it prints as."""
-    return amount.cast("decimal(38,18)")
+
+def _exact(amount: Column) -> Column:
+    """A double as the decimal number that it prints as; null if it is huge."""
+    return F.when(F.abs(amount) < HUGE, amount).cast("decimal(38,18)")
+
+
+def exact_sum(amount: Column) -> Column:
+    """Aggregate: the sum as a double, in which ordinary amounts cancel out exactly."""
+    huge = F.sum(F.when(F.abs(amount) < HUGE, 0.0).otherwise(amount))
+    return F.zeroifnull(F.sum(_exact(amount)).cast("double")) + huge
 
 
 def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero. Sums of cents are exact and safe to rank by."""
-    return (amount.cast("decimal(18,2)") * 100).cast("long")
+    """Whole cents as a double, halves away from zero. Their sums are exact up to 2**53 cents."""
+    cents = F.when(F.abs(amount) < HUGE, amount).cast("decimal(15,2)") * 100
+    return F.coalesce(cents.cast("long").cast("double"), amount * 100)
 
 
 def from_cents(cents: Column | str) -> Column:
@@ -20,7 +31,8 @@ def from_cents(cents: Column | str) -> Column:
 
 def mean_price(price: Column) -> Column:
     """Aggregate: the exact mean, rounded to cents with halves away from zero."""
-    return F.round(F.avg(exact(price)), 2).cast("double")
+    exact = F.round(F.avg(_exact(price)), 2).cast("double")
+    return F.when(F.max(F.abs(price)) < HUGE, exact).otherwise(F.round(F.avg(price), 2))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -58,6 +58,6 @@ def with_cumulative_sums(
     for name in amounts:
         sizes = [by_range[number][name] if number in by_range else 0 for number in ranges]
         *starts, totals[name] = accumulate(sizes, initial=0)
-        start = F.get(array_literal(starts, "bigint"), "_range")
+        start = F.get(array_literal(starts, dict(subtotals.dtypes)[name]), "_range")
         running[name] = start + F.sum(name).over(so_far)
     return ranged.withColumns(running).drop("_range"), totals

@@ -88,8 +88,8 @@ def revenue_pareto(events: DataFrame) -> DataFrame:
         [F.desc("cents"), "product_id"],
         {"position": F.lit(1), "cents_so_far": cents},
     )
-    total = F.lit(totals["cents_so_far"]).cast("decimal(20,0)")
-    earlier = (F.col("cents_so_far") - cents).cast("decimal(20,0)")
+    total = F.lit(totals["cents_so_far"]).try_cast("decimal(34,0)")
+    earlier = (F.col("cents_so_far") - cents).try_cast("decimal(34,0)")
     return ranked.select(
         "product_id",
         "position",

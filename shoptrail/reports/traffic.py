@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import day_name, day_part, utc_date, utc_hour, utc_month_start
 from shoptrail.functions.events import activity_totals, count_of, is_type, sums
-from shoptrail.functions.numbers import exact
+from shoptrail.functions.numbers import exact_sum
 from shoptrail.operators.calendars import beside_previous_month
 from shoptrail.schema import CATEGORY_LEVELS
 
@@ -37,7 +37,7 @@ def monthly_kpis(events: DataFrame) -> DataFrame:
     sales = (
         dated.where(is_type("purchase"))
         .groupBy("month_start")
-        .agg(F.sum(exact(F.col("price"))).cast("double").alias("revenue"))
+        .agg(exact_sum(F.col("price")).alias("revenue"))
     )
     sessions = audience("user_session", "sessions", "orders").drop("events", "purchases")
     monthly = (
