@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
+from shoptrail.operators.bloom import probably_among
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.operators.pairs import meetings
@@ -60,6 +61,7 @@ def bought_together(events: DataFrame) -> DataFrame:
 
     Triples grow from pairs: a, b and c recur together only if the recurring pairs (a, b) and
     (a, c) meet in two baskets (Zaki, "Scalable Algorithms for Association Mining", 2000).
+    Those whose pair (b, c) does not recur are filtered out before they are shuffled and counted.
     """
     bought = _session_products(events, "purchase")
     basket_count = F.lit(bought.select("group").distinct().count())
@@ -68,7 +70,9 @@ def bought_together(events: DataFrame) -> DataFrame:
     pair_members = pairs.attach(met, "left_semi").select(
         F.struct("group", "low").alias("group"), F.struct("low", "high").alias("item")
     )
-    triples = _shared_twice(meetings(pair_members))
+    candidates = meetings(pair_members).withColumn("third", F.xxhash64("low.high", "high.high"))
+    recurring = pairs.table.select(F.xxhash64("low", "high").alias("third"))
+    triples = _shared_twice(probably_among(candidates, recurring, F.col("third")))
 
     def described(sets: DataFrame, *items: str) -> DataFrame:
         support = F.col("shared") / basket_count

@@ -1,12 +1,13 @@
 """Find the items that meet in at least two groups, without expanding large groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import Lookup, lookup_join, salted_join
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.skew import Salting
 
 
 def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
@@ -20,9 +21,9 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     the pairs that meet in large groups alone, and those can only consist of items that lie in
     two large groups. So the result is exact, and a lone large group costs linear work.
 
-    A caller that keeps only ``best_partners`` per item, preferring more meetings and then the
-    smaller item, can say so: of the items that lie in the very same large groups, only the
-    smallest few can then be anybody's choice on the strength of those groups.
+    A caller that keeps only ``best_partners`` per item, by the Jaccard similarity of their groups
+    and then by the smaller item, can say so. Pairs that meet in large groups alone are then skipped
+    where they provably are nobody's choice; see ``_seekers``.
     """
     limit = settings.LARGE_GROUP_ITEMS.value(members.sparkSession)
     members = materialize(members)
@@ -33,12 +34,17 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
 
     small = large_groups.attach(members, "left_anti")
     large = materialize(large_groups.attach(members, "left_semi"))
-    profiles = Lookup(_profiles(large, best_partners), ["item"])
-    return (
-        _expand(small)
-        .unionByName(_confirm(profiles.attach(small, "inner"), large))
-        .unionByName(_overlaps(profiles.attach(large, "inner"), limit))
-    )
+    profiles = Lookup(_profiles(large), ["item"])
+    confirmed = materialize(_confirm(profiles.attach(small, "inner"), large))
+    known = _expand(small).unionByName(confirmed)
+    recurring = profiles.table.where(F.col("groups") > 1)
+    if best_partners is None:
+        undemanding = {"size": F.col("groups"), "bar": F.lit(0.0), "offered": F.lit(True)}
+        seekers = recurring.withColumns(undemanding)
+    else:
+        seekers = _seekers(recurring, members, known, best_partners)
+    overlaps = _overlaps(lookup_join(large, seekers.drop("fingerprint"), ["item"], "inner"), limit)
+    return known.unionByName(overlaps.join(confirmed, ["low", "high", "group"], "left_anti"))
 
 
 def _expand(members: DataFrame) -> DataFrame:
@@ -52,52 +58,87 @@ def _expand(members: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(large: DataFrame, best_partners: int | None) -> DataFrame:
-    """Per item: its number of large ``groups``, and if it is ``offered`` as a partner there."""
-    counted = F.count("*").alias("groups")
-    recurs = F.col("groups") > 1
-    if best_partners is None:
-        return large.groupBy("item").agg(counted).withColumn("offered", recurs)
-    # 128 bits that stand for the set of an item's groups, which is too long to collect.
+def _profiles(large: DataFrame) -> DataFrame:
+    """Per item: its number of large ``groups``, and 128 bits that stand for the set of them."""
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)])
-    items = large.groupBy("item").agg(counted, fingerprint.alias("fingerprint"))
-    # One more than asked for, because an item cannot be its own partner.
-    smallest = top_per_group(items.where(recurs), ["fingerprint"], ["item"], best_partners + 1)
-    return items.join(smallest.select("item", "position"), "item", "left").select(
-        "item", "groups", F.isnotnull("position").alias("offered")
-    )
+    return large.groupBy("item").agg(F.count("*").alias("groups"), fingerprint.alias("fingerprint"))
 
 
 def _confirm(small: DataFrame, large: DataFrame) -> DataFrame:
-    """The large groups that hold the pairs of small groups, unless ``_overlaps`` lists them.
+    """The large groups that hold the pairs of small groups.
 
     Each pair is looked up from the item that lies in fewer large groups.
     """
-    by_rarity = small.select("group", F.struct("groups", "item", "offered").alias("item"))
-    listed = (F.col("low.groups") > 1) & (F.col("low.offered") | F.col("high.offered"))
-    pairs = _expand(by_rarity).where(~listed).select("low.item", F.col("high.item").alias("other"))
+    by_rarity = small.select("group", F.struct("groups", "item").alias("item"))
+    pairs = _expand(by_rarity).select("low.item", F.col("high.item").alias("other"))
     with_rarer = salted_join(materialize(pairs.distinct()), large, ["item"], "inner")
     others = large.withColumnRenamed("item", "other")
     return _in_order(salted_join(materialize(with_rarer), others, ["group", "other"], "left_semi"))
 
 
+def _seekers(recurring: DataFrame, members: DataFrame, known: DataFrame, best: int) -> DataFrame:
+    """Add each item's ``size`` in groups, the ``bar`` for its partners, and if it is ``offered``.
+
+    The bar is the similarity of the last of its best partners among the pairs that are known.
+    Of the items that lie in the very same large groups, only the smallest few are offered as
+    partners, since those beat the others for everybody.
+    """
+    sizes = Lookup(members.groupBy("item").agg(F.count("*").alias("size")), ["item"])
+    pairs = materialize(known.groupBy("low", "high").count().where(F.col("count") > 1))
+    pairs = sizes.attach(sizes.attach(pairs, item="low"), item="high", size="other_size")
+    similarity = _similarity(F.col("count"), F.col("size"), F.col("other_size"))
+    rated = pairs.select(F.explode(F.array("low", "high")).alias("item"), similarity.alias("bar"))
+    bars = top_per_group(rated, ["item"], [F.desc("bar")], best).where(F.col("position") == best)
+
+    items = recurring.join(sizes.table, "item")
+    # One more than asked for, because an item cannot be its own partner.
+    smallest = top_per_group(items, ["fingerprint"], ["size", "item"], best + 1)
+    return (
+        items.join(bars.select("item", "bar"), "item", "left")
+        .join(smallest.select("item", F.lit(True).alias("offered")), "item", "left")
+        .fillna({"bar": 0.0, "offered": False})
+    )
+
+
 def _overlaps(large: DataFrame, tile_items: int) -> DataFrame:
-    """The meetings of offered items with those in several large groups, tile by tile."""
-    recurring = materialize(large.where(F.col("groups") > 1).drop("groups"))
+    """The meetings in which one item is offered and could reach the other's bar.
+
+    A group's offers are cut into tiles of similar size, and an item visits only the tiles that can
+    hold a partner for it. The test depends on the pair alone, so all of its groups are listed.
+    """
+    seeker = F.struct("item", "groups", "size", "bar", "offered")
+    members = materialize(large.select("group", seeker.alias("own")))
+    least_size = F.pow(2, F.length(F.bin("other.size")) - 1).cast("long")
+    offers = members.toDF("group", "other").where("other.offered").withColumn("least", least_size)
     tile_count = F.ceil(F.count("*") / tile_items).alias("tiles")
-    sized = lookup_join(recurring, recurring.groupBy("group").agg(tile_count), ["group"], "inner")
-    tiled = sized.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
-    offers = sized.where("offered").select(
-        "group",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("item").alias("other"),
+    classes = Lookup(offers.groupBy("group", "least").agg(tile_count), ["group", "least"])
+    tiled = classes.attach(offers).withColumn("tile", F.pmod(F.xxhash64("other.item"), "tiles"))
+
+    own, other = F.col("own"), F.col("other")
+    # Sizes double from class to class, so a group has at most 63 of them.
+    per_group = classes.table.groupBy("group").agg(F.collect_list(F.struct("least", "tiles")))
+    visits = materialize(
+        lookup_join(members, per_group.toDF("group", "classes"), ["group"], "inner")
+        .select("group", "own", F.inline("classes"))
+        .where(_similarity(own.groups, own.size, F.greatest("least", own.groups)) >= own.bar)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .drop("tiles")
     )
+
     # A fixed partition count keeps Spark from merging tiles, whose input is small and output not.
     tasks = settings.shuffle_partitions(large.sparkSession)
-    met = tiled.repartition(tasks, "group", "tile").join(
-        offers.repartition(tasks, "group", "tile"), ["group", "tile"]
+    salting = Salting(visits, ["group", "least", "tile"])
+    met = salting.spread(visits).repartition(tasks, *salting.keys).join(
+        salting.copy(tiled.drop("tiles")).repartition(tasks, *salting.keys), salting.keys
     )
-    return _in_order(met.where(~F.col("offered") | (F.col("item") < F.col("other"))))
+    at_most = _similarity(F.least(own.groups, other.groups), own.size, other.size)
+    is_mutual = own.offered & (at_most >= other.bar)
+    wanted = met.where((at_most >= own.bar) & (~is_mutual | (own.item < other.item)))
+    return _in_order(wanted.select("group", "own.item", other.item.alias("other")))
+
+
+def _similarity(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
 
 
 def _in_order(met: DataFrame) -> DataFrame:

@@ -25,15 +25,21 @@ class Salting:
     can pre-aggregate even where nearly all keys differ, and which also catches a hot null.
     A key is hot if it has more rows than a salt takes, and more than ``least_rows``.
     ``is_hot`` is true for hot keys and for the few others that share a bucket with one.
+    If ``rows`` is a summary, ``weight`` names its column that counts the rows it stands for.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], least_rows: int | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        least_rows: int | None = None,
+        weight: str | None = None,
+    ) -> None:
         spark = rows.sparkSession
         partitions = settings.shuffle_partitions(spark)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
-        counts, size = materialize_and_measure(
-            rows.groupBy(bucket).count(), total=F.sum("count"), largest=F.max("count")
-        )
+        counts = rows.groupBy(bucket).agg(F.sum(weight or F.lit(1)).alias("count"))
+        counts, size = materialize_and_measure(counts, total=F.sum("count"), largest=F.max("count"))
         rows_per_salt = max(
             least_rows or settings.HOT_KEY_ROWS.value(spark),
             (size["total"] or 0) / (SALTS_PER_PARTITION * partitions),

@@ -22,6 +22,9 @@ HOT_KEY_ROWS = Setting("spark.shoptrail.hotKeyRows", 10_000)
 # The most bytes of a shuffled lookup table that a task holds in memory; beyond that, joins sort.
 LOOKUP_BYTES = Setting("spark.shoptrail.lookupBytesPerTask", 64 << 20)
 
+# The most bytes of a Bloom filter that are broadcast at once.
+FILTER_BYTES = Setting("spark.shoptrail.filterBytes", 64 << 20)
+
 # Ordered scans cut the timeline of a hot key into blocks of this length.
 TIME_BLOCK_SECONDS = Setting("spark.shoptrail.timeBlockSeconds", 600)
 
@@ -35,6 +38,13 @@ BATCH_BYTES = Setting("spark.shoptrail.streamBatchBytes", 64 << 30)
 # Unlike the default INT96, this type has Parquet statistics that time filters can use.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# For writing folders by day. Opening a file costs more than writing a few rows, so even small days
+# go to different tasks.
+DAILY_FILES = {
+    **PRUNABLE_TIMESTAMPS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""

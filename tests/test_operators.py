@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoptrail.journeys.baskets import viewed_together
 from shoptrail.operators import scans
+from shoptrail.operators.bloom import probably_among
 from shoptrail.operators.calendars import near_times_of
 from shoptrail.operators.graphs import connected_components, propagate
 from shoptrail.operators.joins import Lookup, salted_join
 from shoptrail.operators.pairs import meetings
 from shoptrail.operators.ranking import with_cumulative_sums
 from shoptrail.operators.regression import least_squares, prediction
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import Salting, per_key
 from tests.support import CLUSTER_LIKE, assert_same_rows, at, frame, plan_of, session_with, tuples
 
 UNCOALESCED = {**CLUSTER_LIKE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -206,6 +208,47 @@ def test_large_groups_are_not_expanded_into_their_pairs(cluster_like):
     assert listed(2, best_partners=2) <= 2 * 300 * 3
 
 
+def test_partly_overlapping_large_groups_are_pruned_without_loss(spark):
+    """Shoppers compare shelves of four products. A crawler visits random parts of the catalogue."""
+    random = Random(3)
+    groups = [range(shelf, shelf + 4) for shelf in range(0, 400, 4) for _ in range(6)]
+    crawls = [random.sample(range(410), 120) for _ in range(8)]
+    members = [(number, item) for number, items in enumerate(groups + crawls) for item in items]
+    session = session_with(spark, {**CLUSTER_LIKE, "spark.shoptrail.largeGroupItems": "20"})
+    rows = frame(session, members, "group int, item int")
+
+    groups_of = defaultdict(set)
+    for number, item in members:
+        groups_of[item].add(number)
+    expected = []
+    for item, own in groups_of.items():
+        close = [(other, theirs) for other, theirs in groups_of.items() if len(own & theirs) > 1]
+        ranked = sorted((-len(own & g) / len(own | g), other) for other, g in close if other != item)
+        expected += [(item, place, other) for place, (_, other) in enumerate(ranked[:3], 1)]
+    views = rows.toDF("user_session", "product_id").withColumn("event_type", F.lit("view"))
+    found = tuples(viewed_together(views, limit=3), "product_id", "position", "other_product_id")
+    assert found == sorted(expected)
+
+    expanded = meetings(rows, best_partners=3).where(F.col("group") >= len(groups)).count()
+    assert expanded < len(crawls) * 120 * 119 / 2 / 10
+
+
+@pytest.mark.parametrize("filter_bytes", ["1000000", "4096"])
+def test_the_bloom_filter_passes_all_members_and_few_others(spark, filter_bytes):
+    session = session_with(spark, {**CLUSTER_LIKE, "spark.shoptrail.filterBytes": filter_bytes})
+    passed = probably_among(session.range(200_000), session.range(5000), F.xxhash64("id"))
+    numbers = [number for (number,) in tuples(passed)]
+    assert numbers[:5000] == list(range(5000))
+    assert len(numbers) < 5000 + 200_000 / 100
+
+
+def test_a_key_is_hot_by_the_rows_per_partition_of_any_cluster(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "20000"})
+    sizes = session.range(100_000, numPartitions=1).selectExpr("id", "if(id = 7, 4e6, 1e5) AS rows")
+    hot = sizes.where(Salting(sizes, ["id"], weight="rows").is_hot)
+    assert (7,) in tuples(hot, "id") and hot.count() < 5
+
+
 def test_a_very_long_chain_is_one_component(spark):
     chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
     assert tuples(connected_components(chain).groupBy("component").count(), "count") == [(50_001,)]
