@@ -35,6 +35,18 @@ class Lookup:
             return rows.join(F.broadcast(table), keys, how)
         return salted_join(rows, table.hint(self._strategy), keys, how)
 
+    def attach_counted(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
+        """A left join that finds hot keys in a summary with a ``count``, and so reads ``rows`` once."""
+        if self.is_small:
+            return self.attach(rows)
+        salting = Salting(counts, self.keys, weight="count")
+        return _join(rows, self.table.hint(self._strategy), self.keys, "left", salting)
+
+    def attach_even(self, rows: DataFrame) -> DataFrame:
+        """A left join for rows of which no key can have many."""
+        strategy = "broadcast" if self.is_small else self._strategy
+        return rows.join(self.table.hint(strategy), self.keys, "left")
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""
@@ -48,7 +60,12 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     """
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    salting = Salting(rows, keys)
+    return _join(rows, table, keys, how, Salting(rows, keys))
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salting: Salting
+) -> DataFrame:
     if not salting.is_needed:
         return rows.join(table, keys, how)
     return salting.spread(rows).join(salting.copy(table), salting.keys, how).drop("_salt")

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import day_name, day_part, utc_date, utc_hour
-from shoptrail.functions.events import FUNNEL_STEPS, count_of, is_type, revenue
+from shoptrail.functions.events import FUNNEL_STEPS, count_of, is_type, revenue, sums
 from shoptrail.functions.numbers import percentage
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.schema import CATEGORY_LEVELS, PRODUCT_KEY, TOP_CATEGORY
 from shoptrail.star.dimensions import category_paths, dim_product
 
 
-def _products_with_paths(events: DataFrame) -> DataFrame:
+def _listings(events: DataFrame) -> DataFrame:
+    """All that the dimensions need to know of the events, and their ``count``, from one scan."""
+    return materialize(events.groupBy(*PRODUCT_KEY, "brand", "price", *CATEGORY_LEVELS).count())
+
+
+def _products_with_paths(listings: DataFrame) -> DataFrame:
     """Both dimensions in one table, so that the facts pass through a single join."""
-    return lookup_join(dim_product(events), category_paths(events), ["category_id"])
+    return lookup_join(dim_product(listings), category_paths(listings), ["category_id"])
 
 
 def star_view(events: DataFrame) -> DataFrame:
@@ -30,7 +36,9 @@ def star_view(events: DataFrame) -> DataFrame:
         F.when(is_type(*FUNNEL_STEPS), F.col("event_type")).alias("event_type_name"),
         revenue().alias("revenue"),
     )
-    return lookup_join(facts, _products_with_paths(events), PRODUCT_KEY).select(
+    listings = _listings(events)
+    products = Lookup(_products_with_paths(listings), PRODUCT_KEY)
+    return products.attach_counted(facts, listings).select(
         "date_id",
         day_name("date_id").alias("day_name"),
         "hour",
@@ -49,17 +57,18 @@ def hourly_brand_funnel(events: DataFrame) -> DataFrame:
     """The funnel by date, hour and the dimensions' brand and top category.
 
     Revenue is valued at the dimension's mean price, and is null where nothing was bought.
+    Events are counted per hour before the join, so the calendar bounds the rows of a best seller.
     """
-    facts = events.select("event_time", "event_type", *PRODUCT_KEY)
-    products = _products_with_paths(events).select(*PRODUCT_KEY, "brand", "price", TOP_CATEGORY)
+    hour = [utc_date().alias("date_id"), utc_hour().alias("hour")]
+    counts = {f"{step}_count": count_of(step) for step in FUNNEL_STEPS}
+    hourly = events.groupBy(*hour, *PRODUCT_KEY).agg(*[n.alias(name) for name, n in counts.items()])
+    products = _products_with_paths(_listings(events)).drop(*CATEGORY_LEVELS[1:])
     purchases = F.col("purchase_count")
     return (
-        lookup_join(facts, products, PRODUCT_KEY)
-        .groupBy(utc_date().alias("date_id"), utc_hour().alias("hour"), "brand", TOP_CATEGORY)
-        .agg(
-            *[count_of(step).alias(f"{step}_count") for step in FUNNEL_STEPS],
-            F.sum(F.when(is_type("purchase"), F.col("price"))).alias("revenue"),
-        )
+        Lookup(products, PRODUCT_KEY)
+        .attach_even(hourly)
+        .groupBy("date_id", "hour", "brand", TOP_CATEGORY)
+        .agg(*sums(*counts), F.sum(F.nullifzero(purchases) * F.col("price")).alias("revenue"))
         .withColumns(
             {
                 f"conversion_rate_{step}_to_purchase": percentage(purchases, F.col(f"{step}_count"))

@@ -7,6 +7,8 @@ import pytest
 from shoptrail.catalog import all_queries
 from shoptrail.months import Month
 from shoptrail.sources.store import EventStore
+from shoptrail.sources.tables import cleaned_events
+from shoptrail.star import views
 from tests.support import event, frame, plan_of
 
 QUERIES = all_queries()
@@ -44,6 +46,25 @@ def test_large_dimensions_are_salted_and_not_broadcast(cluster_like, shop_dir):
     assert "_salt" in plan
 
 
+@pytest.mark.parametrize("view", [views.star_view, views.hourly_brand_funnel])
+def test_star_views_read_the_events_twice(cluster_like, awkward_dir, view):
+    events = cleaned_events(cluster_like, awkward_dir)
+    rows_read = cluster_like.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    view(events.mapInArrow(counting, events.schema)).write.format("noop").mode("append").save()
+    assert rows_read.value == 2 * events.count()
+
+
+def test_the_funnel_aggregates_below_its_join(cluster_like, shop_dir):
+    tree = plan_of(QUERIES["hourly_brand_funnel"](cluster_like, shop_dir)).partition("\n\n")[0]
+    assert re.search("Join.*HashAggregate.*Scan parquet", tree, re.DOTALL)
+
+
 def test_the_purchase_filter_reaches_the_scan(spark, shop_dir):
     plan = plan_of(QUERIES["top_products_per_category"](spark, shop_dir))
     assert "EqualTo(event_type,purchase)" in plan
