@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import dates_of_month, utc_date
-from shoptrail.functions.events import activity_totals
+from shoptrail.functions.events import activity_totals, event_digest
+from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import most_frequent
 from shoptrail.operators.scans import collapse_runs, with_neighbours
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import EVENT_IDENTITY
 
 
-def daily_volume_alerts(events: DataFrame, factor: float = 2, doubled_at: float = 1.5) -> DataFrame:
+def daily_volume_alerts(
+    events: DataFrame, factor: float = 2, doubled_at: float = 1.5, stray_factor: float = 10
+) -> DataFrame:
     """Every date of every month with events, and a ``status`` that says if its volume is sound.
 
-    A date is 'missing' without rows, and 'doubled' with ``doubled_at`` rows per distinct event.
-    It is 'thin' or 'surge' if its distinct events are more than ``factor`` times below or above
-    the median of its month. All others are 'normal'.
+    Wrong clocks leave a trickle of events in other months. All dates of a month are 'stray', and
+    raise no alert, if it has ``stray_factor`` times fewer events than the busiest month and its
+    median day would be thin there. So a month that has only just begun is still judged.
+
+    Otherwise a date is 'missing' without rows, and 'doubled' with ``doubled_at`` rows per distinct
+    event. It is 'thin' or 'surge' if its distinct events are more than ``factor`` times below or
+    above the median of its month. All others are 'normal'.
     """
     month_start = F.trunc("date_id", "month").alias("month_start")
     volumes = F.struct("date_id", F.struct("events", "distinct_events"))
@@ -29,21 +35,28 @@ def daily_volume_alerts(events: DataFrame, factor: float = 2, doubled_at: float
         .when(distinct > usual * factor, "surge")
         .otherwise("normal")
     )
-    return (
-        events.groupBy(EVENT_IDENTITY)
+    # Events of the same instant are told apart by their hash, so that few bytes are shuffled.
+    months = materialize(
+        events.groupBy("event_time", event_digest())
         .count()
         .groupBy(utc_date().alias("date_id"))
         .agg(F.sum("count").alias("events"), F.count("*").alias("distinct_events"))
         .groupBy(month_start)
         .agg(
+            F.sum("distinct_events").alias("total"),
             F.median("distinct_events").alias("usual_events"),
             F.map_from_entries(F.collect_list(volumes)).alias("by_date"),
         )
-        .withColumn("date_id", F.explode(dates_of_month(F.col("month_start"))))
+    )
+    most, its_usual = months.agg(F.max(F.struct("total", "usual_events"))).first()[0] or (0, 0)
+    is_stray = (F.col("total") * stray_factor <= most) & (usual * factor < its_usual)
+    return (
+        months.withColumn("date_id", F.explode(dates_of_month(F.col("month_start"))))
         .withColumn("volume", F.try_element_at("by_date", "date_id"))
-        .select("date_id", "volume.*", "usual_events")
+        .select("date_id", "volume.*", "usual_events", "total")
         .fillna(0)
-        .withColumn("status", status)
+        .withColumn("status", F.when(is_stray, "stray").otherwise(status))
+        .drop("total")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import percentage, to_cents
+from shoptrail.schema import EVENT_IDENTITY
 
 # The steps of the shopping funnel and their keys in the warehouse.
 EVENT_TYPE_IDS = {"view": 1, "cart": 2, "purchase": 3}
@@ -19,6 +20,11 @@ def by_event_type(values: dict[str, int]) -> Column:
     return F.coalesce(*[F.when(is_type(name), value) for name, value in values.items()])
 
 
+def event_digest() -> Column:
+    """A 64-bit hash of a stored event. Hashing skips nulls, so it is also told where they are."""
+    return F.xxhash64(*EVENT_IDENTITY, *map(F.isnull, EVENT_IDENTITY))
+
+
 def count_of(event_type: str) -> Column:
     """Aggregate: the number of rows of one event type."""
     return F.count_if(is_type(event_type))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 # English month abbreviations, as they stand in export file names such as 2020-Jan.csv.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -37,6 +37,10 @@ class Month:
     def first_day(self) -> date:
         return date(self.year, self.month, 1)
 
+    @property
+    def last_day(self) -> date:
+        return self.following().first_day - timedelta(days=1)
+
     def following(self) -> Month:
         return self._shifted(1)
 

@@ -89,7 +89,8 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 def weekly_user_growth(events: DataFrame) -> DataFrame:
     """Each week's users as new, retained from the week before, or returned after a pause.
 
-    ``lapsed_users`` were active in the week before and are not now.
+    ``lapsed_users`` were active in the week before and are not now. A week without traffic is
+    listed if users lapse in it, up to the last week with data.
     """
     history = Window.partitionBy("user_id").orderBy("week_start")
     pause = F.col("pause")
@@ -107,8 +108,10 @@ def weekly_user_growth(events: DataFrame) -> DataFrame:
     )
     before = weekly.select(F.date_add("week_start", 7), "active_users").toDF("week_start", "before")
     return (
-        weekly.join(before, "week_start", "left")
-        .withColumn("lapsed_users", F.zeroifnull("before") - F.col("retained_users"))
+        weekly.join(before, "week_start", "full")
+        .where(F.col("week_start") <= F.lit(weekly.agg(F.max("week_start")).first()[0]))
+        .fillna(0)
+        .withColumn("lapsed_users", F.col("before") - F.col("retained_users"))
         .drop("before")
     )
 

@@ -1,5 +1,7 @@
 """Reports on the catalogue: how products are listed, priced and browsed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,17 +90,23 @@ def brand_popularity(events: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("events"), "brand")
 
 
-def stalled_products(events: DataFrame, missed_purchases: float = 5) -> DataFrame:
+def stalled_products(events: DataFrame, as_of: date, false_alarms: float = 0.01) -> DataFrame:
     """Products that were viewed after the date of their last sale, as when they are out of stock.
 
-    ``expected_purchases`` applies the earlier purchases per view, at most one, to the later views.
-    A product ``is_stalled`` from ``missed_purchases`` on: missing five by chance is rarer than 1%.
+    Events after ``as_of`` are ignored, so that a misdated sale cannot hide a stall. At a steady
+    purchase rate, any order of a product's views and purchases is as likely as any other. ``chance``
+    is an upper bound on the probability that all purchases then precede the trailing views. A
+    product ``is_stalled`` if that is below ``false_alarms``, which so bounds the share of steady
+    sellers that are flagged.
     """
     sale_date = F.when(F.col("purchase") > 0, F.col("date_id"))
     is_later = (F.col("date_id") > F.col("last_sold_on")).cast("int")
-    rate = F.col("purchases") / F.greatest("views_until", "purchases")
+    bought, trailing = F.col("purchases"), F.col("views_since")
+    total = bought + F.col("views_until") + trailing
+    chance = F.least(F.pow(1 - trailing / total, bought), F.pow(1 - bought / total, trailing))
     return (
-        events.groupBy("product_id", utc_date().alias("date_id"))
+        events.where(utc_date() <= as_of)
+        .groupBy("product_id", utc_date().alias("date_id"))
         .agg(*funnel_counts())
         .withColumn("last_sold_on", F.max(sale_date).over(Window.partitionBy("product_id")))
         .groupBy("product_id", "last_sold_on")
@@ -108,8 +116,7 @@ def stalled_products(events: DataFrame, missed_purchases: float = 5) -> DataFram
             F.sum(F.col("view") * is_later).alias("views_since"),
         )
         .where(F.col("views_since") > 0)
-        .withColumn("expected_purchases", rate * F.col("views_since"))
-        .withColumn("is_stalled", F.col("expected_purchases") >= missed_purchases)
+        .withColumns({"chance": chance, "is_stalled": chance < false_alarms})
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.checkpoints import scratch_table
 from shoptrail.reports import customers, estimates, products, sales, traffic
-from shoptrail.sources.tables import WAITING_MONTH, cleaned_events, raw_events
+from shoptrail.sources.tables import STORED_MONTH, WAITING_MONTH, cleaned_events, raw_events
 
 
 def events_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,11 @@ def brand_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.brand_popularity(cleaned_events(spark, data_dir))
 
 
-def stalled_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are still viewed but no longer bought, with the purchases that they missed."""
-    return products.stalled_products(cleaned_events(spark, data_dir))
+def stalled_products(
+    spark: SparkSession, data_dir: str, as_of: date = STORED_MONTH.last_day
+) -> DataFrame:
+    """Products that are still viewed but no longer bought, and whether chance can explain that."""
+    return products.stalled_products(cleaned_events(spark, data_dir), as_of)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,3 +14,9 @@ SELECT week_start, count(*) AS active_users, count(*) FILTER (NOT known) AS new_
     (SELECT count(*) FROM lapsed WHERE lapsed.week_start = classed.week_start) AS lapsed_users
 FROM classed
 GROUP BY week_start
+UNION ALL
+SELECT week_start, 0, 0, 0, 0, count(*)
+FROM lapsed
+WHERE week_start NOT IN (SELECT week_start FROM active)
+    AND week_start < (SELECT max(week_start) FROM active)
+GROUP BY week_start

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.months import Month
+from shoptrail.operators.checkpoints import scratch_table
 from shoptrail.sources.tables import STORED_MONTH, cleaned_events, event_store
 from shoptrail.star import audits, dimensions, facts, views
 
@@ -68,8 +69,8 @@ def event_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every fact gets an event id of its own."""
-    return audits.event_id_audit(facts.fact_events(cleaned_events(spark, data_dir)))
+    """Writes the event facts, and checks in the written table that each has an id of its own."""
+    return audits.event_id_audit(scratch_table(fact_events(spark, data_dir), "fact-events"))
 
 
 def category_path_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,14 @@ def test_each_kind_of_unsound_day_is_named(spark):
     assert statuses[1:7] == ["doubled", "normal", "thin", "missing", "surge", "normal"]
 
 
+def test_months_of_wrong_clocks_raise_no_alert(spark):
+    rows = [event(day * DAY + n) for day in range(-1, 30) for n in range(20) if day != 5]
+    strays = [event(366 * DAY)] * 2 + [event(370 * DAY + n) for n in range(3)]
+    alerts = anomalies.daily_volume_alerts(frame(spark, rows + strays))
+    counts = alerts.selectExpr("year(date_id) AS year", "status").groupBy("year", "status").count()
+    assert tuples(counts) == [(2019, "missing", 1), (2019, "normal", 30), (2020, "stray", 31)]
+
+
 def test_a_discount_is_no_outlier_but_a_lost_decimal_point_is(spark):
     rows = [event(price=price) for price in (12.5, 12.5, 6.0, 0.0)]
     rows += [event(0, "purchase", price=1250.0), event(product_id="q", price=-1.0)]

@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from shoptrail.reports import customers, products, sales
-from tests.support import event, frame, tuples
+from shoptrail.reports import customers, products, queries, sales, traffic
+from shoptrail.star import audits, dimensions
+from tests.support import assert_same_rows, event, frame, tuples
 
 DAY = 86400
 
@@ -29,19 +30,48 @@ def test_users_are_new_retained_returned_or_lapsed(spark):
         (2, 2, 0, 0, 0),
         (2, 1, 1, 0, 1),
         (2, 0, 1, 1, 1),
+        (0, 0, 0, 0, 2),
         (1, 0, 0, 1, 0),
     ]
 
 
-def test_a_slow_seller_is_not_stalled(spark):
-    def history(product: str, views_until: int, views_since: int) -> list[dict]:
-        steps = [(0, "purchase")] + [(5, "view")] * views_until + [(DAY, "view")] * views_since
-        return [event(*step, product_id=product) for step in steps]
+def test_only_a_silence_that_chance_cannot_explain_is_a_stall(spark):
+    def history(product: str, purchases: int, views_until: int, views_since: int) -> list[dict]:
+        steps = [(0, "purchase")] * purchases + [(5, "view")] * views_until
+        return [event(*step, product_id=product) for step in steps + [(DAY, "view")] * views_since]
 
-    rows = history("fast", 2, 10) + history("slow", 20, 10) + history("selling", 3, 0)
-    stalled = products.stalled_products(frame(spark, rows + history("unseen", 0, 1) + [event()]))
-    assert tuples(stalled, "product_id", "expected_purchases", "is_stalled") == [
-        ("fast", 5.0, True),
-        ("slow", 0.5, False),
-        ("unseen", 1.0, False),
-    ]
+    rows = history("sold out", 8, 12, 20) + history("sold once", 1, 1, 18)
+    rows += history("selling", 1, 3, 0) + [event(366 * DAY, "purchase", product_id="sold out")]
+    stalled = products.stalled_products(frame(spark, rows + [event()]), date(2019, 12, 31))
+    assert_same_rows(
+        tuples(stalled, "product_id", "chance", "is_stalled"),
+        [("sold once", 0.1, False), ("sold out", 1 / 256, True)],
+    )
+
+
+def test_steady_sellers_are_rarely_taken_for_stalled(spark):
+    events = spark.range(300_000).selectExpr(
+        "string(id % 3000) AS product_id",
+        "timestamp_seconds(id div 3000 * 86400) AS event_time",
+        "if(pmod(xxhash64(id), 100) < 8, 'purchase', 'view') AS event_type",
+    )
+    assert products.stalled_products(events, date(2020, 1, 1)).where("is_stalled").count() < 30
+
+
+def test_an_id_in_the_price_cell_stops_no_report(spark):
+    # A made-up row whose price is a 19-digit category id.
+    misplaced = 2053013555631882655.0
+    events = frame(spark, [event(0, "purchase", price=price) for price in (misplaced, 0.0)])
+    assert tuples(dimensions.dim_product(events), "price") == [(misplaced / 2,)]
+    for report in (sales.top_products_per_category, sales.revenue_pareto, traffic.monthly_kpis):
+        assert_same_rows(tuples(report(events), "revenue"), [(misplaced,)])
+
+
+def test_a_repeated_event_id_is_found(spark):
+    facts = frame(spark, [(1,), (2,), (2,)], "event_id long")
+    assert tuples(audits.event_id_audit(facts)) == [(3, 2, False)]
+
+
+def test_brand_reach_comes_from_the_written_summaries(spark, awkward_dir):
+    sources = queries.approx_brand_reach_rollup(spark, awkward_dir).inputFiles()
+    assert sources and all("/brand-audiences-" in file for file in sources)
