@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import sums
 from shoptrail.journeys.navigation import view_steps
-from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.checkpoints import materialize, scratch_table
 from shoptrail.operators.joins import Lookup, lookup_join, salted_join
 from shoptrail.operators.ranking import top_per_group
 
@@ -61,37 +61,49 @@ def product_vectors(contexts: DataFrame, passes: int = 3) -> DataFrame:
     return products.drop("traffic")
 
 
-def similar_products(events: DataFrame, limit: int = 5, refinements: int = 1) -> DataFrame:
+def similar_products(events: DataFrame, limit: int = 5, breadth: int = 10) -> DataFrame:
     """Each product's nearest substitutes by the cosine ``similarity`` of their vectors.
 
-    The search starts from all products that some shopper viewed within two steps of it. Each
-    refinement also tries the substitutes of its substitutes, which finds products that nobody
-    compared (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
-    Similarity Measures", 2011). The work is linear, at the price of missing a few neighbours.
+    A product's list of ``breadth`` partners starts from all that some shopper viewed within two
+    steps of it. The partners of its partners are then tried until no list changes, which finds
+    products that nobody compared (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
+    Construction for Generic Similarity Measures", 2011). Only paths through a new partner are
+    followed, so the steps get ever cheaper. Settled lists can still miss a few neighbours.
     """
     contexts = materialize(view_contexts(events))
     vectors = Lookup(product_vectors(contexts), ["product_id"])
+    order = [F.desc("similarity"), "other_product_id"]
     compared = contexts.where("product_id < context").select("product_id", "context").toDF(*PAIR)
-    best = _closest(compared, vectors, limit)
-    for _ in range(refinements):
-        best = _closest(_within_two_hops(materialize(best)), vectors, limit)
-    return best.select("product_id", "position", "other_product_id", "similarity")
+    partners = _scored(compared, vectors)
+    while True:
+        best = top_per_group(partners, ["product_id"], order, max(limit, breadth))
+        best = scratch_table(best, "partners")
+        if best.where("is_new").isEmpty():
+            nearest = best.where(F.col("position") <= limit)
+            return nearest.select("product_id", "position", "other_product_id", "similarity")
+        tried = _scored(_through_new_partners(best), vectors)
+        partners = (
+            tried.union(best.select(*PAIR, "similarity", F.lit(False)))
+            .groupBy(PAIR)
+            .agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
+        )
 
 
-def _closest(pairs: DataFrame, vectors: Lookup, limit: int) -> DataFrame:
-    """Each product's best partners among ``pairs``, which are given in one direction only."""
+def _scored(pairs: DataFrame, vectors: Lookup) -> DataFrame:
+    """Both directions of ``pairs``, which are given in one only, as new partners."""
     scored = vectors.attach(pairs, "inner")
     scored = vectors.attach(scored, "inner", product_id="other_product_id", vector="other")
     scored = scored.withColumn("similarity", F.least(_dot("vector", "other"), F.lit(1.0)))
-    scored = scored.select(_both_ways(*PAIR), "similarity")
-    return top_per_group(scored, ["product_id"], [F.desc("similarity"), "other_product_id"], limit)
+    return scored.select(_both_ways(*PAIR), "similarity", F.lit(True).alias("is_new"))
 
 
-def _within_two_hops(best: DataFrame) -> DataFrame:
-    """The listed pairs, and those that two of them connect, in one direction only."""
-    onward = best.select(PAIR).toDF("via", "other_product_id")
-    two_hops = salted_join(best.select(PAIR).toDF("product_id", "via"), onward, ["via"], "inner")
-    reached = two_hops.select(PAIR).union(best.select(PAIR)).where("product_id != other_product_id")
+def _through_new_partners(best: DataFrame) -> DataFrame:
+    """The pairs that two listed ones connect, if either is new, in one direction only."""
+    first = best.select(*PAIR, "is_new").toDF("product_id", "via", "first_is_new")
+    onward = best.select(*PAIR, "is_new").toDF("via", "other_product_id", "is_new")
+    reached = salted_join(first, onward, ["via"], "inner").where(
+        "(first_is_new OR is_new) AND product_id != other_product_id"
+    )
     return materialize(reached.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct())
 
 

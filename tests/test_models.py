@@ -1,6 +1,7 @@
 """Learned models, tested on held-out data and against brute force."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -154,6 +155,18 @@ def test_substitutes_are_nearly_those_of_comparing_all_vectors(spark, shop_dir):
     assert all(abs(cosine - cosines.at[pair]) < 1e-5 for pair, cosine in found.items())
 
 
+def test_settled_lists_hold_the_nearest_among_thousands_of_products(spark, shop_dir):
+    events = cleaned_events(spark, str(Path(shop_dir).with_name("sf0.1")))
+    table = embeddings.product_vectors(embeddings.view_contexts(events)).toArrow().to_pandas()
+    vectors, names = np.stack(table.vector), table.product_id.to_numpy()
+    cosines = vectors @ vectors.T - 2 * np.eye(len(names), dtype=np.float32)
+    best = np.argpartition(-cosines, 5)[:, :5]
+    nearest = {(name, other) for name, others in zip(names, names[best]) for other in others}
+    found = set(tuples(embeddings.similar_products(events), *embeddings.PAIR))
+    assert len(names) > 3000
+    assert len(found & nearest) >= 0.97 * len(nearest)
+
+
 def test_products_that_nobody_compared_can_be_substitutes(spark):
     rows = [
         event(second, product_id=product, user_session=twin)
