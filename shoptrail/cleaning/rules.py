@@ -1,4 +1,4 @@
-"""From raw events to store rows. Every function works on batch and streaming frames alike."""
+"""From raw events to store rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -46,29 +46,8 @@ def in_file(month: Month) -> Column:
 
 
 def drop_copies(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One of each set of rows that are equal in the nine event fields and ``within``.
-
-    A stream must be written in update mode, and yields each row in the batch of its first copy.
-    """
-    # A stream's state would tell -0.0 from 0.0; adding zero makes them the same price.
-    events = raw.select(*within, *EVENT_FIELDS).withColumn("price", F.col("price") + 0.0)
-    return _first_arrivals(events) if events.isStreaming else events.distinct()
-
-
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """The distinct rows of each batch that no earlier batch had.
-
-    On a stream, ``dropDuplicates`` shuffles all copies of a row to the same task, whereas an
-    aggregation folds them first. The current time is constant in a batch, even in a repeated
-    one, so a row is new as long as it has been seen at only one time.
-    """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    """One of each set of rows that are equal in the nine event fields and ``within``."""
+    return raw.select(*within, *EVENT_FIELDS).distinct()
 
 
 def valid_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:

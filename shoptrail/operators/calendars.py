@@ -1,9 +1,11 @@
 """Helpers for series whose length is bounded by the calendar and not by traffic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import shifted, utc_month_start
+from shoptrail.functions.dates import HOUR, MICROS_PER_SECOND, shifted, utc_date
 from shoptrail.functions.literals import array_literal
 
 
@@ -12,19 +14,46 @@ def dates_seen(rows: DataFrame, day: Column | str) -> Column:
     return array_literal(sorted(row[0] for row in rows.select(day).distinct().collect()), "date")
 
 
+def time_ranges(rows: DataFrame, start: str, end: str, margin: int = 0) -> list[list[int]]:
+    """Sorted ranges of epoch microseconds that cover the rows' spans and ``margin`` seconds more.
+
+    There is one for each day on which a span starts, joined up where they lie close together.
+    """
+    earliest, latest = shifted(F.min(start), -margin), shifted(F.max(end), margin)
+    daily = rows.groupBy(utc_date(start)).agg(*map(F.unix_micros, (earliest, latest)))
+    ranges = []
+    for first, last in sorted(daily.select(daily[1], daily[2]).collect()):
+        if ranges and first - ranges[-1][1] < 12 * HOUR * MICROS_PER_SECOND:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    return ranges
+
+
+def overlaps(start: str, end: str, ranges: list[list[int]], unit: Callable[[int], Column]) -> Column:
+    """Whether a span meets any range, in a form that folder names and Parquet statistics answer.
+
+    ``unit`` turns a bound into a constant of the columns' type.
+    """
+    if len(ranges) > 1:
+        half = len(ranges) // 2
+        return overlaps(start, end, ranges[:half], unit) | overlaps(start, end, ranges[half:], unit)
+    if not ranges:
+        return F.lit(False)
+    first, last = map(unit, ranges[0])
+    return (F.col(end) >= first) & (F.col(start) <= last)
+
+
+def instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
 def near_times_of(rows: DataFrame, start: str, end: str, margin: int = 0) -> Column:
     """A filter that keeps at least those spans which come within ``margin`` seconds of ``rows``.
 
-    On both sides, a span runs from the column ``start`` to the column ``end``. The filter has
-    one constant time range for each month of ``rows``, so Parquet statistics can answer it.
+    On both sides, a span runs from the column ``start`` to the column ``end``.
     """
-    earliest, latest = shifted(F.min(start), -margin), shifted(F.max(end), margin)
-    ranges = rows.groupBy(utc_month_start(start)).agg(*map(F.unix_micros, (earliest, latest)))
-    wanted = F.lit(False)
-    for _, *bounds in ranges.collect():
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
-        wanted |= (F.col(end) >= first) & (F.col(start) <= last)
-    return wanted
+    return overlaps(start, end, time_ranges(rows, start, end, margin), instant)
 
 
 def fill_dates(series: DataFrame, keys: list[str], amount: str, dates: Column) -> DataFrame:

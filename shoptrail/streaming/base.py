@@ -20,7 +20,7 @@ STATE_DEFAULTS = {
 }
 
 # Stateful streams switch adaptive execution off, but writing a batch has no state.
-WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", **settings.PRUNABLE_TIMESTAMPS}
+WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", **settings.DAILY_FILES}
 
 _STARTING = Lock()
 
@@ -76,11 +76,13 @@ class LiveTable(StreamJob):
 
     output_mode = "update"
     keys: list[str]
-    sorted_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = UpsertTable(spark, path, self.keys, self.sorted_by)
+        self.table = self.open_table()
+
+    def open_table(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.path, self.keys)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """The table rows that one batch of ``transform`` changes."""

@@ -1,5 +1,7 @@
 """Live tables for the dashboard. Tasks pre-aggregate, so a hot key is one state update a batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,24 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import EVENT_FIELDS, PRODUCT_KEY, TOP_CATEGORY
 from shoptrail.star.facts import product_totals, with_funnel_rates
 from shoptrail.streaming.base import LiveTable
+from shoptrail.streaming.seen import SeenEvents
 
 
 class ProductFunnel(LiveTable):
     """The warehouse's ``fact_summary``, kept current from raw events, each counted once.
 
-    The stream's state recognises copies. The new events of a batch are added to the totals that
-    the table holds for their products.
+    The new events of a batch are added to the totals that the table holds for their products.
     """
 
     inputs = EVENT_FIELDS
     keys = ["product_id"]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return valid_events(stream)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.seen = SeenEvents(spark, f"{path}/_seen")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.seen.admit(valid_events(batch), batch_id, partial(super().write, batch_id=batch_id))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         totals = product_totals(batch)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.cleaning.rules import clean
+from shoptrail.cleaning.rules import in_month_number, to_store_rows, valid_events
 from shoptrail.functions.dates import WEEK, shifted, utc_date, whole_seconds_between
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources import csv_files, tables
 from shoptrail.sources.store import EventStore
 from shoptrail.streaming.base import StreamJob
+from shoptrail.streaming.seen import SeenEvents
 
 
 class StoreFeed(StreamJob):
@@ -19,18 +20,21 @@ class StoreFeed(StreamJob):
     """
 
     inputs = ["file_name", "line"]
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.store = EventStore(spark, path)
+        self.seen = SeenEvents(spark, f"{path}/_seen")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        parsed = csv_files.parse_lines(stream)
-        return clean(parsed, csv_files.file_month_number("file_name"), ["file_name"])
+        timely = in_month_number(csv_files.file_month_number("file_name"))
+        return csv_files.parse_lines(stream).where(timely)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.append(batch, f"stream-{batch_id}")
+        def append(events: DataFrame) -> None:
+            self.store.append(to_store_rows(events), f"stream-{batch_id}")
+
+        self.seen.admit(valid_events(batch, ["file_name"]), batch_id, append)
 
     def read(self) -> DataFrame:
         return self.store.read()

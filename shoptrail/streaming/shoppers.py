@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import HOUR, shifted, time_block
 from shoptrail.functions.events import is_type, revenue
 from shoptrail.journeys.sessions import VISIT_GAP, number_visits
-from shoptrail.operators.calendars import near_times_of
 from shoptrail.operators.checkpoints import materialize
+from shoptrail.schema import ddl
 from shoptrail.streaming.base import LiveTable
-from shoptrail.streaming.upserts import DELETED
+from shoptrail.streaming.upserts import DELETED, DailyUpsertTable
 
 
 class UserVisits(LiveTable):
@@ -24,7 +24,12 @@ class UserVisits(LiveTable):
 
     inputs = ["event_time", "event_type", "user_id", "price"]
     keys = ["user_id", "started_at"]
-    sorted_by = "started_at"
+
+    def open_table(self) -> DailyUpsertTable:
+        period = ("started_at", "ended_at")
+        times = "started_at timestamp, ended_at timestamp"
+        schema = f"user_id string, {times}, events long, revenue double"
+        return DailyUpsertTable(self.spark, self.path, self.keys, schema, period)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         spans = (
@@ -58,10 +63,8 @@ class UserVisits(LiveTable):
         )
 
     def _visits_near(self, spans: DataFrame) -> DataFrame:
-        """A visit's end only ever moves later, so the filter never revives an outdated row."""
-        nearby = near_times_of(spans, "started_at", "ended_at", VISIT_GAP)
         users = spans.select("user_id").distinct()
-        return self.table.read(lambda rows: rows.where(nearby).join(users, "user_id", "left_semi"))
+        return self.table.near(spans, VISIT_GAP, lambda rows: rows.join(users, "user_id", "semi"))
 
 
 class CartOutcomes(LiveTable):
@@ -73,9 +76,12 @@ class CartOutcomes(LiveTable):
 
     inputs = ["user_session", "product_id", "event_time", "event_type"]
     keys = inputs
-    sorted_by = "event_time"
     _item = ["user_session", "product_id"]
 
+    def open_table(self) -> DailyUpsertTable:
+        schema, period = f"{ddl(self.keys)}, purchased_at timestamp", ("event_time", "event_time")
+        return DailyUpsertTable(self.spark, self.path, self.keys, schema, period)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_type("cart", "purchase"))
 
@@ -113,11 +119,9 @@ class CartOutcomes(LiveTable):
     def _steps_near(self, steps: DataFrame) -> DataFrame:
         """The stored steps of the same sessions and products in the same or adjacent hours."""
         hour = time_block(HOUR)
-        nearby = near_times_of(steps, "event_time", "event_time", HOUR)
         cells = steps.select(*self._item, F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
 
         def narrow(rows: DataFrame) -> DataFrame:
-            timed = rows.where(nearby).withColumn("hour", hour)
-            return timed.join(cells.distinct(), cells.columns, "left_semi")
+            return rows.withColumn("hour", hour).join(cells.distinct(), cells.columns, "left_semi")
 
-        return self.table.read(narrow).drop("hour")
+        return self.table.near(steps, HOUR, narrow).drop("hour")

@@ -1,15 +1,24 @@
 """A keyed Parquet table that a stream can update exactly once per batch."""
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.dates import DAY, MICROS_PER_SECOND, time_block
+from shoptrail.operators.calendars import instant, overlaps, time_ranges
 from shoptrail.sources import files
 
 # A changed row in which this column is true removes its key.
 DELETED = "_deleted"
 
+Narrow = Callable[[DataFrame], DataFrame]
+
+
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class UpsertTable:
     """Each batch writes only the rows that it changed; readers take the newest row of each key.
@@ -18,24 +27,16 @@ class UpsertTable:
     before it, and so on for all powers of ``merge_every``. So however long the stream runs, a row
     is rewritten only once per power. Folders of the same span take turns in a ring, in which a
     reader's folders stay as they are for at least ``merge_every`` more batches.
-
-    Files are sorted by ``sorted_by``, if given, so that a filter on it skips most of each.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: list[str],
-        sorted_by: str | None = None,
-        merge_every: int = 10,
+        self, spark: SparkSession, path: str, keys: list[str], merge_every: int = 10
     ) -> None:
         if merge_every < 2:
             raise ValueError("a merge takes at least two batches")
         self.spark = spark
         self.path = path
         self.keys = keys
-        self.sorted_by = sorted_by
         self.merge_every = merge_every
 
     def exists(self) -> bool:
@@ -46,7 +47,7 @@ class UpsertTable:
         markers = files.matching_names(self.spark, f"{self.path}/slot-*/_batch-*")
         return max((int(name.removeprefix("_batch-")) for name in markers), default=-1)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrow = _all) -> DataFrame:
         """The current rows, or those that ``narrow`` keeps.
 
         ``narrow`` filters the stored rows before they are shuffled, outdated ones included.
@@ -55,8 +56,7 @@ class UpsertTable:
         last = self.last_batch()
         if last < 0:
             raise FileNotFoundError(f"no batch has been written to {self.path}")
-        rows = self._written(0, last)
-        newest = self._newest(narrow(rows) if narrow else rows)
+        newest = self._newest(narrow(self._written(0, last)))
         return newest.where(~F.col(DELETED)).drop("_batch", DELETED)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -76,9 +76,7 @@ class UpsertTable:
             rows = self._newest(rows.unionByName(self._written(first, last)))
         if first == 0:
             rows = rows.where(~F.col(DELETED))
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        rows.write.mode("overwrite").parquet(self._slot(batch_id))
+        self._writer(rows).mode("overwrite").parquet(self._slot(batch_id))
         files.touch(self.spark, f"{self._slot(batch_id)}/_batch-{batch_id}")
 
     def _span(self, batch_id: int) -> int:
@@ -98,9 +96,56 @@ class UpsertTable:
         while last >= first:
             folders.append(self._slot(last))
             last -= self._span(last)
+        return self._scan(folders)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
         newest = [F.max_by(name, "_batch").alias(name) for name in values]
         return rows.groupBy(*self.keys).agg(*newest)
+
+
+class DailyUpsertTable(UpsertTable):
+    """An ``UpsertTable`` whose rows lie in folders by the first and last day of their period.
+
+    ``period`` names two timestamp columns of ``schema``. An update may lengthen the period of a
+    key but never shorten it.
+    """
+
+    FOLDERS = ["first_day", "last_day"]
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: list[str], schema: str, period: tuple[str, str]
+    ) -> None:
+        super().__init__(spark, path, keys)
+        self.period = period
+        self._schema = f"{schema}, {DELETED} boolean, _batch long, first_day long, last_day long"
+
+    def read(self, narrow: Narrow = _all) -> DataFrame:
+        return super().read(narrow).drop(*self.FOLDERS)
+
+    def near(self, rows: DataFrame, margin: int = 0, narrow: Narrow = _all) -> DataFrame:
+        """``read`` for the periods within ``margin`` seconds of those in ``rows``, and a few more.
+
+        The files of other days are not opened.
+        """
+
+        def day(micros: int) -> Column:
+            return F.lit(micros // (DAY * MICROS_PER_SECOND))
+
+        ranges = time_ranges(rows, *self.period, margin)
+        nearby = overlaps(*self.FOLDERS, ranges, day) & overlaps(*self.period, ranges, instant)
+        return self.read(lambda stored: narrow(stored.where(nearby)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        days = {name: time_block(DAY, time) for name, time in zip(self.FOLDERS, self.period)}
+        by_day = rows.withColumns(days).hint("rebalance", *days)
+        return by_day.sortWithinPartitions(*days, self.period[0]).write.partitionBy(*days)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, map(self.spark.read.schema(self._schema).parquet, folders))

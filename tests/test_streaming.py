@@ -10,7 +10,7 @@ from shoptrail.streaming import dashboards, ingest, shoppers
 from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.replay import landing_stream
 from shoptrail.streaming.upserts import DELETED, UpsertTable
-from tests.support import arrow_table, at, event, frame, raw_event, session_with, tuples
+from tests.support import arrow_table, at, event, frame, plan_of, raw_event, session_with, tuples
 
 
 @pytest.fixture
@@ -92,15 +92,33 @@ def test_funnel_counts_a_copy_in_a_later_batch_once(deliver):
     assert tuples(job.read()) == [("p", 1, 0, 1, 2, 100.0, 10.0), ("q", 1, 0, 0, 1, 0.0, 0.0)]
 
 
-def test_copies_in_a_batch_are_folded_before_the_shuffle(spark, tmp_path, capsys):
-    pq.write_table(arrow_table([raw_event(0, None)] * 500, "raw_events"), tmp_path / "0.parquet")
-    distinct = drop_copies(landing_stream(spark, str(tmp_path), SCHEMAS["raw_events"]))
-    writer = distinct.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(tmp_path / "_progress"))
-    query.awaitTermination()
-    assert query.lastProgress["sink"]["numOutputRows"] == 1
-    query.explain()
-    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+def test_copies_in_a_batch_are_folded_before_the_shuffle(spark):
+    distinct = drop_copies(frame(spark, [raw_event(0, None)] * 500, "raw_events"))
+    assert distinct.count() == 1
+    assert "HashAggregate" in plan_of(distinct).partition("\n\n")[0].rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table"),
+    [
+        (dashboards.ProductFunnel, "raw_events"),
+        (shoppers.UserVisits, "cleaned_events"),
+        (shoppers.CartOutcomes, "cleaned_events"),
+    ],
+)
+def test_a_batch_opens_only_the_days_that_it_touches(deliver, tmp_path, job_class, table):
+    deliver(job_class, [event(day * 86400, "cart") for day in range(9)], table)
+    days = sorted(tmp_path.glob("output/**/first_day=*/*/*.parquet"))
+    assert len(days) == 9
+    untouched = {file: file.read_bytes() for file in days[1:-1]}
+    for file in untouched:
+        # Corrupted on purpose, so that opening the file would fail the batch.
+        file.write_bytes(b"?" * len(untouched[file]))
+    job = deliver(job_class, [event(day * 86400 + 1, "cart") for day in (0, 8)], table)
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert not job.read().isEmpty()
+    assert not (tmp_path / "output" / "_progress" / "state").exists()
 
 
 def test_a_late_event_corrects_its_hour(deliver):
