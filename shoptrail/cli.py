@@ -8,16 +8,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.catalog import all_queries
 from shoptrail.months import Month
-from shoptrail.plans import extract, upkeep
+from shoptrail.plans import extract, retention, upkeep
 from shoptrail.plans.incremental import AllTimeFunnel, ProductDimension
-from shoptrail.plans.load import load_month
+from shoptrail.plans.load import load_month, save_facts
 from shoptrail.plans.monthly import MonthlyJob
+from shoptrail.plans.reconcile import reconcile
 from shoptrail.session import build_session, fit_shuffles
 from shoptrail.sources import csv_files, tables
-from shoptrail.sources.database import SETTING_PREFIX, configured_database
+from shoptrail.sources.database import SAVE_MODES, SETTING_PREFIX, configured_database
 from shoptrail.sources.state import MonthCursor
 from shoptrail.sources.store import EventStore
 from shoptrail.sources.warehouse import FolderWarehouse, Warehouse
@@ -32,13 +34,14 @@ PATH_OPTIONS = {
     "cursor": "folder of the month cursor",
     "late": "Parquet table of raw events that were delivered late",
     "rejects": "the table that the quarantine command wrote",
+    "archive": "folder of the daily product figures of expired months",
     "output": "folder to write to",
     "landing": "folder in which new files appear",
     "data": "folder of input tables, each at <name>.parquet",
 }
 
-# The paths whose size decides how finely a batch job shuffles.
-BATCH_INPUTS = {"exports", "store", "late", "data"}
+# The paths whose size decides how finely a job shuffles.
+INPUTS = ["exports", "store", "late", "data", "landing"]
 
 # The parameters that some queries have: how each is written and how it is read.
 QUERY_OPTIONS = {
@@ -121,10 +124,39 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files of the event store and list the days that were rewritten."""
-    for day in upkeep.compact(EventStore(spark, args.store)):
+    for day in upkeep.compact(EventStore(spark, args.store), args.target_mib << 20):
         print(day)
 
 
+def _replace(spark: SparkSession, args: Arguments) -> None:
+    """Take back what a month's file put into store and quarantine, and load its corrected version."""
+    file = {"file_year": F.lit(args.year), "file_month": F.lit(args.month)}
+    corrected = csv_files.read_month_file(spark, args.exports, _month(args)).withColumns(file)
+    store = EventStore(spark, args.store)
+    extract.replace_files(corrected, [(args.year, args.month)], store, args.rejects)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Condense old months into the archive, take them out of the store, and list them."""
+    archive = retention.ProductArchive(spark, args.archive)
+    for month in retention.expire(EventStore(spark, args.store), archive, args.keep_from):
+        print(month)
+
+
+def _save_facts(spark: SparkSession, args: Arguments) -> None:
+    """Write one stored month's event facts to the session's database, in a chosen save mode."""
+    database = configured_database(spark)
+    if database is None:
+        raise SystemExit(f"name a database in {SETTING_PREFIX}url")
+    save_facts(EventStore(spark, args.store), database, _month(args), args.mode)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare the warehouse with a stored month, and write the rows in which they differ."""
+    store, warehouse = EventStore(spark, args.store), _warehouse(spark, args)
+    reconcile(store, warehouse, _month(args), args.output).show()
+
+
 def _accumulate(spark: SparkSession, args: Arguments) -> None:
     """Add a stored month to the all-time product dimension and product funnel."""
     events = EventStore(spark, args.store).read_month(_month(args))
@@ -164,6 +196,17 @@ def _month(args: Arguments) -> Month:
     return Month(args.year, args.month)
 
 
+def _input_paths(spark: SparkSession, args: Arguments) -> list[str]:
+    """What a command reads. Of the exports and the store, a job for one month reads only that."""
+    paths = {option: vars(args)[option] for option in INPUTS if option in args}
+    if "year" in args or args.command == "run":
+        month = _month(args) if "year" in args else MonthCursor(spark, args.cursor).get()
+        paths["store"] = EventStore(spark, args.store).month_folder(month)
+        if "exports" in paths:
+            paths["exports"] = f"{args.exports}/{month.file_name}"
+    return list(paths.values())
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     if args.warehouse:
         return FolderWarehouse(spark, args.warehouse)
@@ -193,14 +236,21 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--retry-delay", type=float, default=60, help="seconds before a second try")
     command(_cursor, "cursor").add_argument("--set", type=Month.parse, metavar="YYYY-MM")
     command(_extract, "exports", "store", dated=True)
-    for loading in (run, command(_load, "store", dated=True)):
+    checking = command(_reconcile, "store", "output", dated=True)
+    for loading in (run, command(_load, "store", dated=True), checking):
         loading.add_argument("--warehouse", help="folder to use instead of the session's database")
     command(_backfill, "exports", "store")
     command(_quarantine, "exports", "output")
     command(_replay, "exports", "rejects", "store")
     command(_merge_late, "late", "store")
     command(_repair, "store")
-    command(_compact, "store")
+    compact = command(_compact, "store")
+    compact.add_argument("--target-mib", type=int, default=128, help="size of a full file")
+    command(_replace, "exports", "store", "rejects", dated=True)
+    expire = command(_expire, "store", "archive")
+    expire.add_argument("--keep-from", type=Month.parse, metavar="YYYY-MM", required=True)
+    saving = command(_save_facts, "store", dated=True)
+    saving.add_argument("--mode", choices=SAVE_MODES, default="overwrite")
     command(_accumulate, "store", "output", dated=True)
 
     stream = command(_stream, "landing", "output")
@@ -227,6 +277,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = build_session(f"shoptrail {args.command}")
-    if inputs := [path for option, path in vars(args).items() if option in BATCH_INPUTS]:
+    if inputs := _input_paths(spark, args):
         fit_shuffles(spark, inputs)
     args.action(spark, args)

@@ -1,18 +1,24 @@
 """Jobs that take monthly files into the event store. All are safe to run again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.cleaning.quality import rejected_events
 from shoptrail.cleaning.rules import clean
 from shoptrail.months import Month
-from shoptrail.schema import FILE_KEY
+from shoptrail.operators.checkpoints import materialize
+from shoptrail.plans import upkeep
+from shoptrail.schema import EVENT_FIELDS, FILE_KEY, ddl
 from shoptrail.sources.csv_files import read_month_file
+from shoptrail.sources.partitions import overwrite_with_nothing
 from shoptrail.sources.store import LOAD_ID, EventStore
 
 # A file has the same load id whether it is extracted alone or in a backfill.
 FILE_LOAD_FORMAT = "file-%04d-%02d"
 
+# The year and month that a file is named for.
+File = tuple[int, int]
+
 
 def file_load_id(month: Month) -> str:
     return FILE_LOAD_FORMAT % (month.year, month.month)
@@ -30,18 +36,44 @@ def extract_file(raw: DataFrame, store: EventStore, month: Month) -> None:
 
 def backfill(raw: DataFrame, store: EventStore) -> None:
     """Clean any number of files, told apart by ``file_year`` and ``file_month``, in one job."""
+    store.append_loads(cleaned_files(raw), load_ids(files_in(raw)))
+
+
+def replace_files(corrected: DataFrame, files: list[File], store: EventStore, rejects: str) -> None:
+    """Put the corrected rows of ``files``, which may be none, in place of their earlier versions.
+
+    Store and quarantine end as if those had never come, except for rows that were replayed from
+    the quarantine, which are loads of their own. If the job stops, run it again.
+    """
+    # Whatever their year, the rows of a file have its month number.
+    folders = F.col("month").isin([month for _, month in files])
+    upkeep.replace_loads(store, cleaned_files(corrected), load_ids(files), folders)
+    quarantine(corrected, rejects, files)
+
+
+def files_in(raw: DataFrame) -> list[File]:
+    return sorted(map(tuple, raw.select(FILE_KEY).distinct().collect()))
+
+
+def load_ids(files: list[File]) -> list[str]:
+    return [FILE_LOAD_FORMAT % file for file in files]
+
+
+def cleaned_files(raw: DataFrame) -> DataFrame:
+    """The store rows of any number of files, each with the load id of its file."""
     labelled = raw.withColumn(LOAD_ID, F.format_string(FILE_LOAD_FORMAT, *FILE_KEY))
-    monthly_files = raw.select(FILE_KEY).distinct().collect()
-    load_ids = [FILE_LOAD_FORMAT % tuple(file) for file in monthly_files]
-    store.append_loads(clean(labelled, F.col("file_month"), [LOAD_ID]), load_ids)
+    return clean(labelled, F.col("file_month"), [LOAD_ID])
 
 
-def quarantine(raw: DataFrame, path: str) -> DataFrame:
+def quarantine(raw: DataFrame, path: str, files: list[File] | None = None) -> DataFrame:
     """Write the rows that cleaning rejects, with their reasons, and return the whole table.
 
-    The table is partitioned by file, and only the partitions written now are replaced.
+    The table is partitioned by file. The partitions of ``files``, by default those in ``raw``, are
+    replaced even if nothing is rejected now; all others stay.
     """
-    rejected = rejected_events(raw)
+    rejected = materialize(rejected_events(raw))
+    spotless = set(files or files_in(raw)) - set(files_in(rejected))
+    overwrite_with_nothing(raw.sparkSession, path, FILE_KEY, spotless)
     (
         rejected.hint("rebalance", *FILE_KEY)
         .write.partitionBy(*FILE_KEY)
@@ -49,4 +81,9 @@ def quarantine(raw: DataFrame, path: str) -> DataFrame:
         .mode("overwrite")
         .parquet(path)
     )
-    return raw.sparkSession.read.schema(rejected.schema).parquet(path).select(rejected.columns)
+    return read_quarantine(raw.sparkSession, path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    table = spark.read.schema(f"{ddl(EVENT_FIELDS + FILE_KEY)}, reason string, rejected_rows long")
+    return table.parquet(path).select(*FILE_KEY, *EVENT_FIELDS, "reason", "rejected_rows")

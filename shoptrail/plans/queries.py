@@ -4,8 +4,9 @@ Each run writes into a fresh folder under ``spark.checkpoint.dir``, leaves the d
 is, and returns what it then reads back from the written tables.
 """
 
+import logging
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import astuple
 from functools import reduce
 
@@ -13,24 +14,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.cleaning.rules import in_file
-from shoptrail.functions.dates import utc_date
+from shoptrail.functions.dates import utc_date, utc_hour
 from shoptrail.functions.events import revenue, sums
 from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize, scratch_folder
-from shoptrail.plans import drill, extract, upkeep
+from shoptrail.plans import drill, extract, retention, upkeep
 from shoptrail.plans.incremental import AllTimeFunnel, ProductDimension
-from shoptrail.plans.load import load_month
+from shoptrail.plans.load import load_month, save_facts
 from shoptrail.plans.monthly import MonthlyJob
-from shoptrail.schema import DATE_FOLDERS
+from shoptrail.plans.reconcile import reconcile
+from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS
 from shoptrail.sources import csv_files, tables
-from shoptrail.sources.database import configured_database, embedded_database
+from shoptrail.sources.database import (
+    DatabaseWarehouse,
+    TableExistsError,
+    configured_database,
+    embedded_database,
+)
 from shoptrail.sources.state import MonthCursor
 from shoptrail.sources.store import LOAD_ID, EventStore
 from shoptrail.sources.tables import STORED_MONTH, WAITING_MONTH
 from shoptrail.sources.warehouse import FolderWarehouse, Warehouse
 from shoptrail.star.facts import fact_events
 
+log = logging.getLogger(__name__)
+
 FileReader = Callable[[Month], DataFrame]
 
 
@@ -77,8 +86,7 @@ def publish_to_database(
     The database is the one in the session's settings, or else one inside this process.
     """
     store = tables.event_store(spark, data_dir)
-    configured = configured_database(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
+    with _database(spark) as database:
         for published in (month.preceding(), month):
             database.publish({"fact_events": fact_events(store.read_month(published))}, published)
         profile = (
@@ -95,6 +103,43 @@ def publish_to_database(
         return materialize(profile)
 
 
+def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds up the facts of all stored months in the database; profiles what it then holds.
+
+    The last month is offered twice more, in the two modes that leave an existing table alone.
+    """
+    store = tables.event_store(spark, data_dir)
+    months = store.months() or [STORED_MONTH]
+    with _database(spark) as database:
+        for month in months:
+            save_facts(store, database, month, "overwrite" if month == months[0] else "append")
+        save_facts(store, database, months[-1], "ignore")
+        try:
+            save_facts(store, database, months[-1], "error")
+        except TableExistsError as refusal:
+            log.warning("%s was refused: %s", months[-1], refusal)
+        facts = materialize(database.read("fact_events"))
+        uses = facts.groupBy("event_id").agg(F.count("*").alias("uses"))
+        return facts.join(uses, "event_id").groupBy("date_id").agg(
+            F.count("*").alias("facts"),
+            F.count_if(F.col("uses") == 1).alias("unique_ids"),
+            F.count_distinct("user_session").alias("sessions"),
+            *sums("revenue"),
+        )
+
+
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, month: Month = STORED_MONTH
+) -> DataFrame:
+    """Loads a month, repairs the store and merges late events; returns what each table now lacks."""
+    store, folder = _copy_of_store(spark, data_dir), scratch_folder(spark, "reconciliation")
+    warehouse = FolderWarehouse(spark, f"{folder}/warehouse")
+    load_month(store, warehouse, month)
+    upkeep.remove_copies(store)
+    upkeep.merge_late_events(store, tables.late_events(spark, data_dir))
+    return reconcile(store, warehouse, month, f"{folder}/differences")
+
+
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triggers a new monthly job once; returns the written product funnel and the cursor."""
     job = _monthly_job(spark, scratch_folder(spark, "monthly"), _csv_files(spark, data_dir))
@@ -168,6 +213,70 @@ def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replace_corrected_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the first deliveries, then swaps in corrected files; returns each day before and after."""
+    first = tables.raw_events(spark, data_dir).union(tables.next_year_events(spark, data_dir))
+    store, rejects = _new_store(spark), scratch_folder(spark, "rejects")
+    extract.backfill(first, store)
+    extract.quarantine(first, rejects)
+    corrected = tables.corrected_events(spark, data_dir)
+    files = extract.files_in(corrected)
+    of_these_files = F.count_if(F.col(LOAD_ID).isin(extract.load_ids(files)))
+
+    def totals(moment: str, name: str) -> DataFrame:
+        days = store.read_with_loads().groupBy(DATE_FOLDERS)
+        return days.agg(*_day_totals(moment), of_these_files.alias(name))
+
+    before = materialize(totals("before", "rows_removed"))
+    extract.replace_files(corrected, files, store, rejects)
+    quarantined = extract.read_quarantine(spark, rejects).agg(F.sum("rejected_rows")).first()[0]
+    figures = ["rows_before", "rows_removed", "rows_added", "rows_after"]
+    return (
+        before.join(totals("after", "rows_added"), DATE_FOLDERS, "full")
+        .select(*DATE_FOLDERS, *figures, "revenue_before", "revenue_after")
+        .withColumn("quarantined_rows", F.lit(quarantined).cast("long"))
+        .fillna(0)
+    )
+
+
+def compact_store(spark: SparkSession, data_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Compacts a store that was loaded in four batches a day; returns each day before and after."""
+    events, store = tables.cleaned_events(spark, data_dir), _new_store(spark)
+    for hour in range(0, 24, 6):
+        store.append(events.where(utc_hour().between(hour, hour + 5)), f"from-{hour}")
+    before = materialize(upkeep.day_sizes(store, target_bytes))
+    upkeep.compact(store, target_bytes)
+    files_after = store.data_files().groupBy(DATE_FOLDERS).agg(F.count("*").alias("files_after"))
+    rows_before = events.groupBy(DATE_FOLDERS).agg(F.count("*").alias("rows_before"))
+    rows_after = store.read().groupBy(STORE_COLUMNS).count().groupBy(DATE_FOLDERS).agg(
+        F.sum("count").alias("rows_after"),
+        F.count("*").alias("distinct_rows_after"),
+        F.sum(revenue() * F.col("count")).alias("revenue_after"),
+    )
+    files = before.join(files_after, DATE_FOLDERS, "left").select(
+        *DATE_FOLDERS,
+        F.col("files").alias("files_before"),
+        F.col("bytes").alias("bytes_before"),
+        "files_after",
+        (F.col("files") > F.col("needed_files")).alias("compacted"),
+    )
+    return files.join(rows_before, DATE_FOLDERS, "left").join(rows_after, DATE_FOLDERS, "left")
+
+
+def expire_old_events(spark: SparkSession, data_dir: str, month: Month = STORED_MONTH) -> DataFrame:
+    """Archives what a copy of the store holds before ``month``; returns each day's figures."""
+    store = _copy_of_store(spark, data_dir)
+    archive = retention.ProductArchive(spark, scratch_folder(spark, "archive"))
+    retention.expire(store, archive, month)
+    stored = retention.daily_product_figures(store.read()).withColumn("stored_rows", F.col("events"))
+    return (
+        stored.unionByName(archive.read().withColumn("archive_rows", F.lit(1)), True)
+        .groupBy(DATE_FOLDERS)
+        .agg(*sums("stored_rows", "archive_rows", *retention.FIGURES))
+        .fillna(0)
+    )
+
+
 def upsert_dim_product(
     spark: SparkSession, data_dir: str, month: Month = STORED_MONTH
 ) -> DataFrame:
@@ -206,6 +315,11 @@ def _parsed_files(spark: SparkSession, data_dir: str) -> FileReader:
     return lambda month: tables.raw_events(spark, data_dir).where(in_file(month))
 
 
+def _database(spark: SparkSession) -> AbstractContextManager[DatabaseWarehouse]:
+    configured = configured_database(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 def _new_store(spark: SparkSession) -> EventStore:
     return EventStore(spark, scratch_folder(spark, "store"))
 

@@ -3,15 +3,18 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.cleaning.quality import RECOVERABLE, fill_attributes
 from shoptrail.cleaning.rules import in_month_number, is_complete, to_store_rows
+from shoptrail.functions.events import event_digest
+from shoptrail.functions.literals import literal_table
+from shoptrail.operators.bloom import probably_among
 from shoptrail.operators.calendars import near_times_of
 from shoptrail.operators.checkpoints import materialize
-from shoptrail.operators.joins import Lookup
 from shoptrail.schema import DATE_FOLDERS, EVENT_IDENTITY, STORE_COLUMNS
 from shoptrail.sources import files
 from shoptrail.sources.store import LOAD_ID, EventStore, days_of, on_days
@@ -22,14 +25,11 @@ def merge_late_events(store: EventStore, late: DataFrame) -> str:
 
     Existing files are not touched. An event counts as stored under whichever date folder it
     lies, so the store is narrowed by event time, which Parquet statistics answer, not by folder.
+    Of those rows, only the ones that pass a Bloom filter of the delivery are shuffled and compared.
     """
     delivery = materialize(to_store_rows(late.where(is_complete())).distinct())
     stored = store.read().where(near_times_of(delivery, "event_time", "event_time"))
-    # Hashes can be broadcast for far larger deliveries than rows. They only preselect.
-    fingerprint = F.xxhash64("event_time", "product_id", "user_session").alias("fingerprint")
-    delivered = Lookup(delivery.select(fingerprint).distinct(), ["fingerprint"])
-    if delivered.is_small:
-        stored = delivered.attach(stored.select("*", fingerprint), "left_semi")
+    stored = probably_among(stored, delivery, event_digest())
     # Grouping treats nulls as equal and folds any number of stored copies before the shuffle.
     lacking = (
         delivery.withColumn("stored", F.lit(False))
@@ -61,7 +61,7 @@ def remove_copies(store: EventStore) -> list[str]:
 
     Returns those days as ``year/month/day``. If the job stops halfway, run it again.
     """
-    _recover(store)
+    _prepare_rewrite(store)
     stored = store.read_with_loads()
     # Comparing hashes clears most days while shuffling only a few bytes per row.
     alike = stored.groupBy(*DATE_FOLDERS, "event_time", F.xxhash64(*EVENT_IDENTITY)).count()
@@ -79,22 +79,57 @@ def remove_copies(store: EventStore) -> list[str]:
     return days
 
 
-def compact(store: EventStore, min_files: int = 4, small_bytes: int = 8 << 20) -> list[str]:
-    """Rewrite the days that lie in at least ``min_files`` files which are small on average.
+def compact(store: EventStore, target_bytes: int = 128 << 20) -> list[str]:
+    """Rewrite the days that lie in more files than their size needs at ``target_bytes`` a file.
 
     Streams and late deliveries add a file to every day that they touch. Returns the rewritten
     days as ``year/month/day``. If the job stops halfway, run it again.
     """
-    _recover(store)
-    days = days_of(
-        store.data_files()
-        .groupBy(DATE_FOLDERS)
-        .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_size"))
-        .where((F.col("files") >= min_files) & (F.col("mean_size") < small_bytes))
+    _prepare_rewrite(store)
+    sizes = day_sizes(store, target_bytes).where(F.col("files") > F.col("needed_files"))
+    planned = sorted(sizes.select(*DATE_FOLDERS, "needed_files").collect())
+    if not planned:
+        return []
+    *firsts, total = accumulate((day.needed_files for day in planned), initial=0)
+    columns = dict.fromkeys([*DATE_FOLDERS, "needed_files", "first_file"], "int")
+    plan = literal_table(store.spark, [(*day, n) for day, n in zip(planned, firsts)], **columns)
+    days = days_of(plan)
+    # The input partition separates even identical rows, and is the same if a task is run again.
+    draw = F.hash(F.spark_partition_id(), *EVENT_IDENTITY)
+    with _safe_copy(store, store.read_with_loads().where(on_days(days))) as saved:
+        numbered = saved.join(F.broadcast(plan), DATE_FOLDERS).withColumn(
+            "file", F.col("first_file") + F.pmod(draw, "needed_files")
+        )
+        store.replace_files(numbered.repartitionById(total, "file"))
+    return days
+
+
+def day_sizes(store: EventStore, target_bytes: int) -> DataFrame:
+    """Each day's ``files``, their ``bytes``, and the ``needed_files`` of the target size."""
+    size = F.sum("file_size")
+    return store.data_files().groupBy(DATE_FOLDERS).agg(
+        F.count("*").alias("files"),
+        size.alias("bytes"),
+        F.ceil(size / target_bytes).alias("needed_files"),
     )
-    if days:
-        with _safe_copy(store, store.read_with_loads().where(on_days(days))) as saved:
+
+
+def replace_loads(
+    store: EventStore, events: DataFrame, load_ids: list[str], folders: Column
+) -> list[str]:
+    """Put ``events`` in place of all that these loads stored within the given date folders.
+
+    Only the days that either version feeds are rewritten, and returned. A stop can leave both
+    versions in a day; running the job again takes back both.
+    """
+    _prepare_rewrite(store)
+    events, stored = materialize(events), store.read_with_loads()
+    is_replaced = F.coalesce(F.col(LOAD_ID).isin(load_ids), F.lit(False))
+    days = days_of(stored.where(folders & is_replaced).unionByName(events))
+    with _safe_copy(store, stored.where(on_days(days) & ~is_replaced).unionByName(events)) as saved:
+        with store.loading(load_ids):
             store.replace_days(saved)
+            store.clear(sorted(set(days) - set(days_of(saved))))
     return days
 
 
@@ -110,7 +145,13 @@ def _safe_copy(store: EventStore, rows: DataFrame) -> Iterator[DataFrame]:
         yield store.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def _recover(store: EventStore) -> None:
+def _prepare_rewrite(store: EventStore) -> None:
+    if store.files_are_pinned():
+        raise RuntimeError(f"an expiry of {store.path} was stopped; run it again first")
+    recover(store)
+
+
+def recover(store: EventStore) -> None:
     """Append whatever a stopped rewrite saved and the store no longer holds."""
     spark = store.spark
     for name in files.list_names(spark, _copies_folder(store)):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.months import MONTH_NAMES, Month
-from shoptrail.schema import EVENT_FIELDS, ddl
+from shoptrail.schema import EVENT_FIELDS, FILE_KEY, ddl
 from shoptrail.sources import files
 
 HEADER = ",".join(EVENT_FIELDS)
@@ -20,19 +20,23 @@ CSV_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
 }
 
+# A line up to the comma behind its last field. A cell that opens with a quote may hold commas.
+LEADING_CELLS = rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,?+){{{len(EVENT_FIELDS)}}}+'
+
 
 def read_month_file(spark: SparkSession, folder: str, month: Month) -> DataFrame:
     """The raw events in ``<folder>/<year>-<Mon>.csv``. A missing file is an error."""
-    return _read(spark, f"{folder}/{month.file_name}")
+    return _events(spark.read.text(f"{folder}/{month.file_name}"))
 
 
 def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw events of all monthly files in a folder, with ``file_year`` and ``file_month``."""
     any_month = "{" + ",".join(MONTH_NAMES) + "}"
     name = F.regexp_extract("_metadata.file_path", rf".*/({FILE_NAME_PATTERN})", 1)
-    return _read(spark, f"{folder}/[0-9][0-9][0-9][0-9]-{any_month}.csv").withColumns(
+    lines = spark.read.text(f"{folder}/[0-9][0-9][0-9][0-9]-{any_month}.csv").withColumns(
         {"file_year": F.substring(name, 1, 4).cast("int"), "file_month": file_month_number(name)}
     )
+    return _events(lines, *FILE_KEY)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +49,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the column ``line`` by the nine event fields and a ``malformed`` flag.
 
     Blank lines and headers go. A line is malformed if it has too few or too many cells, or a
-    time or price that cannot be read; it keeps whatever could be read.
+    time or price that cannot be read; it keeps whatever could be read. Surplus cells are cut down
+    to an empty one before parsing, so their number does not matter.
     """
     record = F.from_csv(
-        "line",
+        F.regexp_extract("line", LEADING_CELLS, 0),
         F.lit(f"{ddl(EVENT_FIELDS)}, _unread string"),
         {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_unread"},
     )
@@ -87,9 +92,8 @@ def restore_month_file(lines: DataFrame, folder: str, month: Month) -> None:
     own_lines.write.options(header=True, **verbatim).csv(f"{folder}/{month.file_name}")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(header=True, **CSV_OPTIONS).schema(ddl(EVENT_FIELDS))
-    return reader.csv(path).withColumn("price", _decimal_price())
+def _events(text: DataFrame, *others: str) -> DataFrame:
+    return parse_lines(text.withColumnRenamed("value", "line")).select(*EVENT_FIELDS, *others)
 
 
 def _decimal_price() -> Column:

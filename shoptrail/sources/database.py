@@ -25,6 +25,13 @@ DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000"}
 # How often a table is filled before a wrong row count fails the load.
 FILL_ATTEMPTS = 3
 
+# What a write does to an existing table: replace it, add to it, leave it, or fail.
+SAVE_MODES = ["overwrite", "append", "ignore", "error"]
+
+
+class TableExistsError(RuntimeError):
+    """A write in mode 'error' met an existing table."""
+
 
 class DatabaseWarehouse(Warehouse):
     """Executors fill staging tables, and one transaction renames them to the live names.
@@ -40,6 +47,40 @@ class DatabaseWarehouse(Warehouse):
         self.url = url
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
 
+    def save(self, name: str, rows: DataFrame, mode: str = "overwrite") -> int:
+        """Write one table in one of the ``SAVE_MODES``, wholly or not at all; return the rows written.
+
+        An append is staged like any other write, so a repeated task cannot double its rows.
+        """
+        if mode not in SAVE_MODES:
+            raise ValueError(f"the mode must be one of {SAVE_MODES}, not {mode!r}")
+        exists = self.has_table(name)
+        if exists and mode == "error":
+            raise TableExistsError(f"table {name} already exists")
+        if exists and mode == "ignore":
+            log.info("%s: 0 rows written, as it already exists", name)
+            return 0
+        written = self._write(name, rows)
+        if exists and mode == "append":
+            columns = ", ".join(map(self._quoted, rows.columns))
+            copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {_staging(name)}"
+            self._commit([copy, f"DROP TABLE {_staging(name)}"])
+        else:
+            self._commit(self._replacing(name))
+        return written
+
+    def has_table(self, name: str) -> bool:
+        with self._connect() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
+
+    def greatest(self, name: str, column: str) -> int:
+        """The maximum of an integer column; 0 if the table is empty."""
+        return self._number(f"SELECT MAX({self._quoted(column)}) FROM {name}")
+
     def stage(self, name: str, rows: DataFrame) -> int:
         """Computes the table first, so that few connections do not throttle the whole plan.
 
@@ -50,42 +91,50 @@ class DatabaseWarehouse(Warehouse):
         table = _staging(name)
         for _ in range(FILL_ATTEMPTS):
             rows.write.jdbc(self.url, table, mode="overwrite", properties=self.options)
-            held = self._row_count(table)
+            held = self._number(f"SELECT COUNT(*) FROM {table}")
             if held == sent["rows"]:
                 return held
             log.warning("%s holds %d rows instead of %d", table, held, sent["rows"])
         raise ValueError(f"{sent['rows']} rows were sent, but the database holds {held}")
 
     def switch(self, names: list[str], month: Month) -> None:
+        self._commit([statement for name in names for statement in self._replacing(name)])
+
+    def read(self, name: str) -> DataFrame:
+        """A live table. The event facts are fetched in parallel, in ranges of their hour."""
+        options = dict(self.options)
+        if name == "fact_events":
+            options.update(partitionColumn="hour", lowerBound="0", upperBound="24")
+        return self.spark.read.jdbc(self.url, name, properties={"fetchsize": "10000", **options})
+
+    def _replacing(self, name: str) -> list[str]:
+        """The statements that make a staged table the live one."""
         is_derby = self.url.startswith("jdbc:derby:")
         rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        dropping = [f"DROP TABLE {name}"] if self.has_table(name) else []
+        return [*dropping, rename.format(_staging(name), name)]
+
+    def _commit(self, statements: list[str]) -> None:
         with self._connect() as connection:
-            statement = connection.createStatement()
-            replaced = [name for name in names if _table_exists(statement, name)]
             connection.setAutoCommit(False)
             try:
-                for name in replaced:
-                    statement.executeUpdate(f"DROP TABLE {name}")
-                for name in names:
-                    statement.executeUpdate(rename.format(_staging(name), name))
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
 
-    def read(self, name: str) -> DataFrame:
-        """A live table. The event facts are fetched in parallel, in ranges of their hour."""
-        options = dict(self.options)
-        if name == "fact_events":
-            options.update(partitionColumn="hour", lowerBound="0", upperBound="24")
-        return self.spark.read.jdbc(self.url, name, properties={"fetchsize": "10000", **options})
-
-    def _row_count(self, table: str) -> int:
+    def _number(self, query: str) -> int:
         with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
 
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -133,11 +182,3 @@ def embedded_database(spark: SparkSession) -> Iterator[DatabaseWarehouse]:
 
 def _staging(name: str) -> str:
     return f"{name}_staging"
-
-
-def _table_exists(statement, name: str) -> bool:
-    try:
-        statement.executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
-    except Py4JJavaError:
-        return False
-    return True

@@ -1,0 +1,19 @@
+"""Replacing chosen partitions of a Parquet table, also by nothing."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.sources import files
+
+
+def overwrite_with_nothing(
+    spark: SparkSession, table: str, columns: Sequence[str], partitions: Iterable[Sequence]
+) -> None:
+    """Leave partitions without rows. A dynamic overwrite skips those that it has no rows for."""
+    nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+    for values in partitions:
+        folder = "/".join([table, *(f"{name}={value}" for name, value in zip(columns, values))])
+        if files.exists(spark, folder):
+            nothing.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)

@@ -1,5 +1,9 @@
 """The event store: cleaned events as Parquet in ``year=/month=/day=`` folders."""
 
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +14,13 @@ from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS, ddl
 from shoptrail.sources import files
+from shoptrail.sources.partitions import overwrite_with_nothing
+from shoptrail.sources.state import Journal
 
 # Names the file, delivery or stream batch that a row came from; null if another tool wrote it.
 LOAD_ID = "load_id"
 STORED_SCHEMA = f"{ddl(STORE_COLUMNS)}, {LOAD_ID} string"
 
-WRITE_SETTINGS = {
-    **settings.PRUNABLE_TIMESTAMPS,
-    # Opening a file costs more than writing a few rows, so even small days go to different tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
-
 
 def days_of(rows: DataFrame) -> list[str]:
     """The date folders that store rows name, in order and as ``year/month/day``."""
@@ -44,6 +44,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._pins = Journal(spark, f"{path}/_pins")
 
     def read(self) -> DataFrame:
         return self.read_with_loads().drop(LOAD_ID)
@@ -51,9 +52,15 @@ class EventStore:
     def read_with_loads(self) -> DataFrame:
         return self._scan().select(*STORE_COLUMNS, LOAD_ID)
 
+    def read_with_files(self) -> DataFrame:
+        return self._scan().select(*STORE_COLUMNS, "_metadata.file_name")
+
+    def month_folder(self, month: Month) -> str:
+        return f"{self.path}/year={month.year}/month={month.month}"
+
     def read_month(self, month: Month) -> DataFrame:
         """One month's rows. If it has a folder, the rest of the store is not even listed."""
-        folder = f"{self.path}/year={month.year}/month={month.month}"
+        folder = self.month_folder(month)
         if not files.exists(self.spark, folder):
             return self.read().where(in_month_folder(month))
         reader = self.spark.read.schema(ddl(STORE_COLUMNS)).option("basePath", self.path)
@@ -65,9 +72,20 @@ class EventStore:
         return sorted(Month(*folder) for folder in folders.collect())
 
     def data_files(self) -> DataFrame:
-        """The date folder, ``file_path`` and ``file_size`` of every file that has rows."""
-        about = ["_metadata.file_path", "_metadata.file_size"]
-        return self._scan().select(*DATE_FOLDERS, *about).distinct()
+        """The date folder, ``file_name`` and ``file_size`` of every data file. None is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        folders = [
+            F.regexp_extract("path", rf".*/{name}=(-?\d+)/", 1).cast("int").alias(name)
+            for name in DATE_FOLDERS
+        ]
+        return listed.select(*folders, "_metadata.file_name", "_metadata.file_size")
+
+    def files_are_pinned(self) -> bool:
+        """Whether an unfinished job relies on the data files keeping their names."""
+        return self._pins.entries()[-1:] == ["pinned"]
+
+    def pin_files(self, pinned: bool) -> None:
+        self._pins.add("pinned" if pinned else "released")
 
     def holds(self, load_id: str) -> bool:
         """Whether a load has been written completely."""
@@ -85,26 +103,43 @@ class EventStore:
             events = materialize(events)
             same_days = self.read_with_loads().where(on_days(days_of(events)))
             events = events.exceptAll(same_days.where(F.col(LOAD_ID).isin(tried)))
+        with self.loading(load_ids):
+            self._write(_by_day(events), "append")
+
+    @contextmanager
+    def loading(self, load_ids: list[str]) -> Iterator[None]:
+        """Record that these loads have begun and, if the block succeeds, that they are done."""
         self._mark(load_ids, "begun")
-        self._write(events, "append")
+        yield
         self._mark(load_ids, "done")
 
     def replace_days(self, events: DataFrame) -> None:
         """Make ``events``, with their load ids, the whole content of the days that they name."""
+        self.replace_files(_by_day(events))
+
+    def replace_files(self, events: DataFrame) -> None:
+        """``replace_days`` with one file for each partition of ``events`` and day in it."""
         self._write(events.select(*STORE_COLUMNS, LOAD_ID), "overwrite")
 
+    def clear(self, folders: list[str]) -> None:
+        """Leave days, given as ``year/month/day``, or months, as ``year/month``, without rows."""
+        numbers = [[int(number) for number in folder.split("/")] for folder in folders]
+        overwrite_with_nothing(self.spark, self.path, DATE_FOLDERS, numbers)
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
 
     def _write(self, events: DataFrame, mode: str) -> None:
-        """Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-
-        The writer has to sort by folder anyway; adding the time lets readers skip row groups.
-        """
-        by_day = events.hint("rebalance", *DATE_FOLDERS)
-        writer = by_day.sortWithinPartitions(*DATE_FOLDERS, "event_time").write.mode(mode)
-        writer = writer.partitionBy(DATE_FOLDERS).option("partitionOverwriteMode", "dynamic")
-        with settings.temporarily(events.sparkSession, WRITE_SETTINGS):
+        """The writer has to sort by folder anyway; adding the time lets readers skip row groups."""
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # A job commits every finished task in its attempt's folder, by default also those that
+            # a dead job left there. With a folder of its own, it commits only its own rows.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1),
+        }
+        writer = events.sortWithinPartitions(*DATE_FOLDERS, "event_time").write.mode(mode)
+        writer = writer.partitionBy(DATE_FOLDERS).options(**options)
+        with settings.temporarily(events.sparkSession, settings.DAILY_FILES):
             writer.parquet(self.path)
 
     def _marker(self, load_id: str, state: str) -> str:
@@ -113,3 +148,8 @@ class EventStore:
     def _mark(self, load_ids: list[str], state: str) -> None:
         for load_id in load_ids:
             files.touch(self.spark, self._marker(load_id, state))
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+    return events.hint("rebalance", *DATE_FOLDERS)

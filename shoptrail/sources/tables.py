@@ -12,6 +12,8 @@ from shoptrail.sources.store import EventStore
 SCHEMAS = {
     "raw_lines": "line_id bigint, file_name string, line string",
     "raw_events": ddl(EVENT_FIELDS + FILE_KEY),
+    "corrected_events": ddl(EVENT_FIELDS + FILE_KEY),
+    "next_year_events": ddl(EVENT_FIELDS + FILE_KEY),
     "cleaned_events": ddl(STORE_COLUMNS),
     "late_events": f"{ddl(EVENT_FIELDS)}, received_at timestamp",
     "stored_products": ddl([*PRODUCT_KEY, "brand", "price"]),
@@ -41,6 +43,16 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_events")
 
 
+def corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second deliveries of whole monthly files, in the form of ``raw_events``."""
+    return _read(spark, data_dir, "corrected_events")
+
+
+def next_year_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly files of the following year, in the form of ``raw_events``."""
+    return _read(spark, data_dir, "next_year_events")
+
+
 def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the event store."""
     return _read(spark, data_dir, "cleaned_events")

@@ -29,6 +29,8 @@ def tables(seed: int = 7) -> dict[str, list]:
     return {
         "cleaned_events": cleaned,
         "raw_events": waiting,
+        "corrected_events": _corrections(waiting),
+        "next_year_events": [{**row, "file_year": 2021} for row in waiting[::4]],
         "raw_lines": _lines(random, waiting),
         "late_events": _deliveries(random, stored) + [misfiled],
         "stored_products": [
@@ -113,6 +115,13 @@ def _spoil(random: Random, rows: list[dict]) -> list[dict]:
     return rows + rows[::5] + [rows[2]] * 30 + gaps * 2 + near_copies * 2 + strays
 
 
+def _corrections(rows: list[dict]) -> list[dict]:
+    """February loses its second half and changes prices; nothing of March survives cleaning."""
+    february = [row for row in rows if row["file_month"] == 2 and row["event_time"]]
+    kept = [row for row in february if row["event_time"].day < 15]
+    return kept[5:] + [{**row, "price": 3.33} for row in kept[:5]] + [{**kept[0], "file_month": 3}]
+
+
 def _lines(random: Random, rows: list[dict]) -> list[tuple]:
     header = ",".join(EVENT_FIELDS)
     sound = "2020-01-30 08:00:00 UTC,purchase,p,c,a.b,b,12,u,s"

@@ -24,7 +24,13 @@ def shell(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["extract --exports a --store b", "load 2020 --store a", "load 2020 13 --store a", "run"],
+    [
+        "extract --exports a --store b",
+        "load 2020 --store a",
+        "load 2020 13 --store a",
+        "run",
+        "expire --store a --archive b",
+    ],
 )
 def test_jobs_fail_without_their_arguments(command):
     with pytest.raises(SystemExit) as stop:
@@ -51,6 +57,19 @@ def test_streamed_and_extracted_copies_are_repaired(spark, shell, tmp_path, caps
     assert AllTimeFunnel(spark, str(tmp_path / "all-time" / "funnel")).read().count() == 1
 
 
+def test_a_file_is_replaced_reconciled_and_expired(spark, shell, tmp_path, capsys):
+    shell("run --exports ~/exports --store ~/store --cursor ~/cursor --warehouse ~/wh")
+    line = "2020-01-08 12:00:00 UTC,purchase,corrected,c,a.b,b,4,u,s"
+    (tmp_path / "exports" / "2020-Jan.csv").write_text(f"{HEADER}\n{line}\n")
+    shell("replace 2020 1 --exports ~/exports --store ~/store --rejects ~/rejects")
+    shell("reconcile 2020 1 --store ~/store --warehouse ~/wh --output ~/report")
+    dates = spark.read.parquet(str(tmp_path / "report" / "dim_date"))
+    assert tuples(dates, "day", "difference") == [(7, "surplus"), (8, "missing")]
+    shell("expire --store ~/store --archive ~/archive --keep-from 2020-02")
+    assert capsys.readouterr().out.endswith("2020-01\n")
+    assert EventStore(spark, str(tmp_path / "store")).read().isEmpty()
+
+
 def test_backfill_and_quarantine_read_all_monthly_files(spark, shell, tmp_path):
     (tmp_path / "exports" / "2020-Old.csv").write_text(f"{HEADER}\nnot an export\n")
     shell("backfill --exports ~/exports --store ~/store")

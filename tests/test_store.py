@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoptrail.months import Month
-from shoptrail.plans import extract, upkeep
+from shoptrail.plans import extract, queries, retention, upkeep
+from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources import csv_files, tables
 from shoptrail.sources.store import EventStore
+from shoptrail.streaming.ingest import StoreFeed
 from tests.support import event, frame, parquet_files, raw_event, session_with, tuples
 
 JANUARY = Month(2020, 1)
@@ -54,6 +56,23 @@ def test_extract_cleans_a_csv_file_into_date_folders(spark, store, tmp_path):
     assert store.read_month(Month(2020, 2)).isEmpty()
 
 
+def test_a_line_of_any_width_keeps_its_nine_fields(spark, store, tmp_path):
+    # A made-up export that lost its line ends.
+    sound = '2020-01-01 00:00:00 UTC,view,p,c,a.b,"x, ""y"",",1.5,u,"s,"'
+    wide = sound + ",surplus" * 100_000
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "2020-Jan.csv").write_text(f"{csv_files.HEADER}\n{wide}\n")
+    fields = (on(2020, 1, 1), "view", "p", "c", "a.b", 'x, "y",', 1.5, "u", "s,")
+
+    parsed = csv_files.parse_lines(frame(spark, [(sound,), (wide,)], "line string"))
+    assert tuples(parsed) == [(*fields, False), (*fields, True)]
+    exports = str(tmp_path / "exports")
+    assert tuples(csv_files.read_month_file(spark, exports, JANUARY)) == [fields]
+    assert tuples(csv_files.read_all_files(spark, exports), *EVENT_FIELDS) == [fields]
+    StoreFeed(spark, store.path).start(csv_files.stream_lines(spark, exports)).awaitTermination()
+    assert tuples(store.read(), "brand", "user_session") == [('x, "y",', "s,")]
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="2020-Jan.csv"):
         csv_files.read_month_file(spark, str(tmp_path), JANUARY)
@@ -95,6 +114,13 @@ def test_rejected_and_stored_rows_add_up_to_the_input(spark, store, awkward_dir,
     assert rejects.agg(F.sum("rejected_rows")).first()[0] + store.read().count() == raw.count()
 
 
+def test_a_file_without_rejects_takes_back_those_of_its_earlier_version(spark, tmp_path):
+    first = [raw_event(brand=None), raw_event(brand=None, file_month=11)]
+    extract.quarantine(frame(spark, first, "raw_events"), str(tmp_path))
+    rejects = extract.quarantine(frame(spark, [raw_event()], "raw_events"), str(tmp_path))
+    assert tuples(rejects, "file_month") == [(11,)]
+
+
 def test_late_events_are_merged_once_and_touch_no_other_day(spark, store, tmp_path):
     store.append(frame(spark, [event(0, None), event(0, None), event(DAY)]), "load")
     before = parquet_files(tmp_path / "store")
@@ -162,3 +188,83 @@ def test_compaction_merges_small_files_and_keeps_loads_repeatable(spark, store,
     store.append(frame(spark, [event(0)]), "batch 3")
     assert len(parquet_files(tmp_path / "store")) == 2
     assert tuples(store.read_with_loads()) == before
+
+
+def test_compaction_fills_files_of_the_target_size_and_survives_a_stop(spark, store, tmp_path):
+    class DyingStore(EventStore):
+        def replace_files(self, events):
+            super().replace_files(events.limit(1))
+            raise OSError("gone")
+
+    rows = frame(spark, [event(second) for second in range(40)])
+    for number in range(5):
+        store.append(rows, f"batch {number}")
+    before = tuples(store.read_with_loads())
+    target = sum(size for (size,) in tuples(store.data_files(), "file_size")) // 2 + 1
+    upkeep.compact(store, target)
+    assert len(parquet_files(tmp_path / "store")) == 2
+    with pytest.raises(OSError):
+        upkeep.compact(DyingStore(spark, store.path))
+    upkeep.compact(store)
+    assert len(parquet_files(tmp_path / "store")) == 1
+    assert tuples(store.read_with_loads()) == before
+
+
+def test_the_compaction_report_shows_the_same_rows_in_fewer_files(spark, awkward_dir):
+    days = queries.compact_store(spark, awkward_dir).toArrow().to_pandas()
+    events = tables.cleaned_events(spark, awkward_dir)
+    assert set(days.files_after) == {1} < set(days.files_before)
+    assert days.compacted.equals(days.files_before > 1)
+    assert days.rows_before.equals(days.rows_after)
+    assert days.rows_after.sum() == events.count()
+    assert days.distinct_rows_after.sum() == events.distinct().count()
+
+
+def test_a_corrected_file_replaces_only_its_own_rows_wherever_it_stops(spark, store, tmp_path):
+    class DyingStore(EventStore):
+        def replace_days(self, events):
+            super().replace_days(events.where("day = 1").limit(1))
+            raise OSError("gone")
+
+    others = [raw_event(on(2020, 1, day), file_year=2021) for day in (1, 9)]
+    first = [raw_event(on(2020, 1, 1)), raw_event(on(2019, 1, 2), file_year=2020)] * 2
+    second = [raw_event(on(2020, 1, 1), price=5.0), raw_event(on(2020, 1, 3))]
+    raw, rejects = frame(spark, others + first, "raw_events"), str(tmp_path / "rejects")
+    extract.backfill(raw, store)
+    extract.quarantine(raw, rejects)
+    unrelated = {path for path in parquet_files(tmp_path / "store") if path.parent.name == "day=9"}
+
+    corrected = frame(spark, second, "raw_events")
+    with pytest.raises(OSError):
+        extract.replace_files(corrected, [(2020, 1)], DyingStore(spark, store.path), rejects)
+    expected = tuples(extract.cleaned_files(frame(spark, others + second, "raw_events")))
+    for _ in range(2):
+        extract.replace_files(corrected, [(2020, 1)], store, rejects)
+        assert tuples(store.read_with_loads()) == expected
+    assert unrelated < parquet_files(tmp_path / "store")
+    assert extract.read_quarantine(spark, rejects).isEmpty()
+
+
+def test_expiry_counts_each_event_once_despite_a_stop_and_late_arrivals(spark, store, tmp_path):
+    class DyingStore(EventStore):
+        def clear(self, folders):
+            super().clear(["2019/11/1"])
+            raise OSError("gone")
+
+    old = [event(on(2019, 11, 1)), event(on(2019, 11, 2), "purchase"), event(on(2019, 11, 2), None)]
+    store.append(frame(spark, [*old, event(on(2020, 1, 1))]), "load")
+    kept = {path for path in parquet_files(tmp_path / "store") if "year=2020" in path.parts}
+    archive = retention.ProductArchive(spark, str(tmp_path / "archive"))
+    with pytest.raises(OSError):
+        retention.expire(DyingStore(spark, store.path), archive, JANUARY)
+    store.append(frame(spark, old[1:2]), "late")
+    with pytest.raises(RuntimeError, match="run it again"):
+        upkeep.compact(store)
+
+    assert retention.expire(store, archive, JANUARY) == [Month(2019, 11)]
+    assert retention.expire(store, archive, JANUARY) == upkeep.compact(store) == []
+    assert parquet_files(tmp_path / "store") == kept
+    assert tuples(archive.read()) == [
+        (2019, 11, 1, "p", 1, 1, 0, 0, 0.0),
+        (2019, 11, 2, "p", 3, 0, 0, 2, 20.0),
+    ]

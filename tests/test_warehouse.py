@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from shoptrail.months import Month
 from shoptrail.plans import drill
 from shoptrail.plans.incremental import AllTimeFunnel, ProductDimension
-from shoptrail.plans.load import warehouse_tables
+from shoptrail.plans.load import load_month, save_facts, warehouse_tables
 from shoptrail.plans.monthly import MonthlyJob
-from shoptrail.sources.database import PASSWORD_VARIABLE, configured_database, embedded_database
+from shoptrail.plans.reconcile import COUNTS, compare, reconcile
+from shoptrail.sources.database import (
+    PASSWORD_VARIABLE,
+    TableExistsError,
+    configured_database,
+    embedded_database,
+)
 from shoptrail.sources.state import MonthCursor
 from shoptrail.sources.store import EventStore
 from shoptrail.sources.warehouse import FolderWarehouse, TableWriteError
@@ -171,3 +177,43 @@ def test_no_month_counts_twice_in_the_all_time_funnel(spark, tmp_path):
     added = [AllTimeFunnel(spark, str(tmp_path)).add(events, month) for month in offered]
     assert added == [True, True, False, True]
     assert tuples(AllTimeFunnel(spark, str(tmp_path)).read()) == [("p", 3, 0, 3, 6, 100.0, 30.0, 3)]
+
+
+def test_each_save_mode_treats_an_existing_table_in_its_own_way(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    store.append(frame(spark, [event(-5 * 86400), event(0), event(0)]), "load")
+    with embedded_database(spark) as database:
+        assert save_facts(store, database, NOVEMBER, "error") == 1
+        november = tuples(database.read("fact_events"))
+        assert save_facts(store, database, DECEMBER, "ignore") == 0
+        with pytest.raises(TableExistsError, match="fact_events"):
+            save_facts(store, database, DECEMBER, "error")
+        assert save_facts(store, database, DECEMBER, "append") == 2
+        facts = tuples(database.read("fact_events"))
+        assert facts[:1] == november and len({fact[0] for fact in facts}) == len(facts) == 3
+        assert save_facts(store, database, DECEMBER) == database.read("fact_events").count() == 2
+
+
+def test_reconciliation_writes_the_rows_that_differ(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    store.append(frame(spark, [event(0)]), "load")
+    load_month(store, warehouse, DECEMBER)
+    store.append(frame(spark, [event(0)] * 2), "late")
+    summary = tuples(reconcile(store, warehouse, DECEMBER, str(tmp_path / "report")))
+    assert [row for row in summary if any(row[3:])] == [
+        ("fact_events", 1, 3, 2, 0),
+        ("fact_summary", 1, 1, 1, 1),
+    ]
+    differences = spark.read.parquet(str(tmp_path / "report" / "fact_summary"))
+    assert tuples(differences, "view", "difference", "rows") == [(1, "surplus", 1), (3, "missing", 1)]
+
+
+def test_sums_match_within_half_a_cent_and_only_once(spark):
+    schema = "product_id string, total_revenue double"
+    published = frame(spark, [("near", 1.004), ("near", 0.996), ("far", 1.006)], schema)
+    compared = compare(published, frame(spark, [("near", 1.0), ("far", 1.0)], schema))
+    assert tuples(compared.groupBy("product_id").sum(*COUNTS)) == [
+        ("far", 1, 1, 1, 1),
+        ("near", 2, 1, 0, 1),
+    ]
