@@ -44,7 +44,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``(doc_id, variant)`` in ``chosen``, with all its columns."""
-    by_content = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.to_json(F.col("row").dropFields("text")))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    by_content = Window.partitionBy(DOCUMENT_KEY).orderBy(other_columns)
     return (
         keyed_rows(docs)
         .join(chosen, DOCUMENT_KEY, "left_semi")

@@ -141,7 +141,8 @@ def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
     shares = [number / batches for number in range(1, batches + 1)]
     bounds = texts.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
     above = [F.col("doc_id") > bound for bound in sorted(set(bounds[:-1]), reverse=True)]
-    parts = [texts.where(~high & low) for high, low in pairwise([F.lit(False), *above, F.lit(True)])]
+    limits = pairwise([F.lit(False), *above, F.lit(True)])
+    parts = [texts.where(above_start & ~above_end) for above_end, above_start in limits]
 
     with files.safety_folder(spark, shared_folder(spark)) as folder:
         snapshots, latest = [], find_copies(parts[0], [])

@@ -159,7 +159,7 @@ class _Sweep:
         self._text, self._cap, self._block, self._descending = text, cap, block, descending
         self._queue = SpillQueue(block)
         self._queue.push_sorted(self._seed_tuples(seeds))
-        # The time at which each block starts, the least common prefix within it, and the last tuple.
+        # When each block starts, the least common prefix within it, and the last tuple so far.
         self._starts, self._minima, self._last = [0], [], (-1, 0)
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,8 +1,8 @@
 """Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
 Every letter has a random vector of +1 and -1. A trigram's vector *binds* those of its letters,
-each permuted by its place, through multiplication. A text's profile *bundles* its trigram vectors by
-addition, and a language's prototype bundles the profiles of its texts. The nearest prototype by
+each permuted by its place, through multiplication. A text's profile *bundles* its trigram vectors
+by addition, and a language's prototype bundles the profiles of its texts. The nearest prototype by
 cosine wins. Letter vectors come from a hash of the code point, so any script works, and the model
 is one vector per language however large the corpus is.
 """
@@ -70,8 +70,8 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, lang_pred, score)`` for every row, from its text alone.
 
-        The score is the cosine, or 0 if that is negative; ties go to the first language. A text that
-        is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
+        The score is the cosine, or 0 if that is negative; ties go to the first language. A text
+        that is null or has no letter is ``und`` with score 0, as are all if nothing was learned.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -71,7 +71,8 @@ def cut(docs: DataFrame, tokenizer: DocumentTokenizer, limits: Limits) -> DataFr
         return *key, piece, start, np.diff(bounds), binaries(ids, bounds)
 
     schema = "doc_id long, variant int, piece int, start long, length long, ids binary"
-    return map_slices(corpus.documents(docs).withColumn("text", corpus.unicode_text()), work, schema)
+    texts = corpus.documents(docs).withColumn("text", corpus.unicode_text())
+    return map_slices(texts, work, schema)
 
 
 def pack(
@@ -111,7 +112,7 @@ def sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

@@ -36,7 +36,7 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class Pieces(NamedTuple):
-    """The pieces of several texts in order. Text i has those from ``first[i]`` to ``first[i+1]``."""
+    """The pieces of several texts in order, and the offsets of the texts among them."""
 
     values: pa.Array
     first: np.ndarray

@@ -6,8 +6,8 @@ corpus. A document's importance weight is the ratio of its probabilities under t
 are drawn without replacement in proportion to it, by Gumbel top-k.
 
 The hashed n-grams are the unigrams and bigrams of words and of their *shapes*. A shape keeps the
-punctuation, reduces each run of capitals, other letters or digits to one sign, and notes whether the
-word repeats the one before. Shapes expose shouting, symbol spam and stuttering in any vocabulary.
+punctuation, reduces each run of capitals, other letters or digits to one sign, and notes whether
+the word repeats the one before. Shapes expose shouting, symbol spam and stutter in any vocabulary.
 """
 
 from collections.abc import Iterator
@@ -59,7 +59,9 @@ def _byte_map(**members: bytes) -> np.ndarray:
 
 WORD_BYTES = _byte_map()
 SHAPE_BYTES = _byte_map(
-    X=ascii_uppercase.encode(), x=ascii_lowercase.encode() + bytes(range(128, 256)), d=digits.encode()
+    X=ascii_uppercase.encode(),
+    x=ascii_lowercase.encode() + bytes(range(128, 256)),
+    d=digits.encode(),
 )
 
 # A word's hash adds up these codes of its pairs of neighbouring bytes. Spaces add nothing.
@@ -131,7 +133,7 @@ class ImportanceModel:
 
 
 def resample(weights: DataFrame, keep: int, seed: int = 0) -> DataFrame:
-    """Add each document's ``rank`` by log weight plus Gumbel noise; the first ``keep`` are ``kept``.
+    """Add a ``rank`` by log weight plus Gumbel noise; the first ``keep`` documents are ``kept``.
 
     The noise is a hash of the id, so reruns agree. Documents without a weight are never kept.
     """

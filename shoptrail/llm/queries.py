@@ -65,9 +65,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and its component at up to 4 differing bits."""
-    return near_duplicates(read_table(spark, data_dir), shingle_words=4, max_distance=4).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = near_duplicates(read_table(spark, data_dir), shingle_words=4, max_distance=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

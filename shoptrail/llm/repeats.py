@@ -297,7 +297,7 @@ def shard_repeats(segments: Batches, length: int, block: int) -> Iterator[Column
 
 
 def _lay_out(segments: Batches, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's symbols, and for each segment its ``PLACE`` and where it begins and ends in them."""
+    """A shard's symbols, and each segment's ``PLACE`` and where it begins and ends in them."""
     text, index = spill.Tape(np.uint16, block), spill.Tape((np.int64, 5), block)
     for batch in segments:
         data, offsets = flatten(batch["content"])

@@ -88,7 +88,7 @@ def spanning_links(distinct: DataFrame, radius: int, tile_nodes: int = TILE_NODE
     """Pairs ``(a, b)`` that connect the distinct fingerprints just as all their links would.
 
     The trees are broadcast if they are measured to be small, and otherwise each tile's trees are
-    shuffled to its probes. A search gives at most one pair per fingerprint, however dense the links.
+    shuffled to its probes. However dense the links, a search gives one pair a fingerprint at most.
     """
     trees = Lookup(_tiles(distinct, radius, tile_nodes), ["shard", "tile"])
     # Searching itself and the next half of its shard's tiles, in a circle, covers every pair.

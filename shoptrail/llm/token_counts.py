@@ -21,7 +21,14 @@ from shoptrail.llm.pieces import PieceMemo, Splitter, read_vocabulary
 from shoptrail.llm.tasks import Columns, map_slices
 from shoptrail.llm.tokenizer import special_tokens
 
-UNSUPPORTED = ["dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"]
+# Options of the library's BPE model under which a count is not just symbols minus merges.
+UNSUPPORTED = [
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:

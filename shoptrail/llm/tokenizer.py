@@ -36,7 +36,8 @@ class DocumentTokenizer:
         self._specials = special_tokens(definition)
         self._splitter = Splitter(self._specials)
         self.end_id = end_id
-        self.size = 1 + max(end_id, *definition["model"]["vocab"].values(), *self._specials.values())
+        ids = [*definition["model"]["vocab"].values(), *self._specials.values(), end_id]
+        self.size = max(ids) + 1
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's offset in them."""

@@ -39,7 +39,7 @@ def test_junk_goes_and_a_flood_of_good_text_stays(spark):
     random = Random(2)
     good = [odd.prose(random, 80) for _ in range(150)]
     # Deliberately spoiled text, made up for the test.
-    spoilers = [str.upper, lambda text: text.replace(" ", "$$$ "), lambda text: text[:3] * 2 + " no" * 80]
+    spoilers = [str.upper, lambda text: text.replace(" ", "$$$ "), lambda text: f"{text[:2]} " * 80]
     junk = [spoil(odd.prose(random, 80)) for spoil in spoilers * 8]
     rows = list(enumerate(good + [good[-1]] * 100 + junk + [None, " "]))
     labels = frame(spark, [(n, 1) for n in range(60)] + [(260, None)], "doc_id long, quality int")

@@ -47,7 +47,8 @@ def alone(spark, folder) -> dict[str, pa.Table]:
 
     def run(stage) -> pa.Table:
         session = spark.newSession()
-        return stage(session, session.read.parquet(table_path(folder, "documents")), folder).toArrow()
+        docs = session.read.parquet(table_path(folder, "documents"))
+        return stage(session, docs, folder).toArrow()
 
     with ThreadPoolExecutor() as pool:
         return dict(zip(STAGES, pool.map(run, STAGES.values())))

@@ -154,7 +154,8 @@ def test_token_files_ascend_by_id_from_file_to_file(spark, tokenizer, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random, path = Random(3), tmp_path / "tokens"
     rows = [(None, None), (-1, "a"), (-1, "a"), *((n, odd.prose(random, n)) for n in range(200))]
-    token_files.write_tokens(frame(session, rows[::-1], DOCS), str(path), tokenizer, block_tokens=16)
+    docs = frame(session, rows[::-1], DOCS)
+    token_files.write_tokens(docs, str(path), tokenizer, block_tokens=16)
 
     parts = sorted(path.glob("streams/*.parquet"))
     stored = pa.concat_tables(map(pq.read_table, parts)).to_pydict()
