@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, whatever these are called. A null text counts as
 empty, a row without a ``doc_id`` goes, and an empty table stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from shoptrail.llm.queries import PACKING_END_ID, TRAINING_TOKENIZER, read_table
 from shoptrail.llm.repeats import remove_repeats
 from shoptrail.llm.simhash import near_duplicates
 from shoptrail.llm.tokenizer import DocumentTokenizer
+from shoptrail.session import build_session, fit_shuffles
+from shoptrail.sources.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = corpus.saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, one Parquet row each")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    fit_shuffles(spark, [table_path(args.data, "documents")])
+    packing.sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
