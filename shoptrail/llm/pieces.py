@@ -25,8 +25,9 @@ ENDINGS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
-# Pieces that a worker remembers, at some 45 bytes each.
+# The most pieces that a worker remembers, and the most bytes that they may have together.
 MEMO_PIECES = 1_000_000
+MEMO_BYTES = 16 << 20
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -155,7 +156,8 @@ class PieceMemo:
         results = pa.concat_arrays([self._results.filter(seen), computed])
         results = results.take(np.argsort(np.concatenate([known, new])))
 
-        room = self._capacity
-        self._pieces = pa.concat_arrays([distinct, self._pieces.filter(unseen)])[:room]
+        by_recency = pa.concat_arrays([distinct, self._pieces.filter(unseen)])
+        room = min(self._capacity, np.searchsorted(flatten(by_recency)[1][1:], MEMO_BYTES))
+        self._pieces = by_recency[:room]
         self._results = pa.concat_arrays([results, self._results.filter(unseen)])[:room]
         return results.take(coded.indices)

@@ -10,6 +10,12 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return _corpus(str(tmp_path_factory.mktemp("odd-corpus")), slice(None))
 
 
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Three rows of each table, among which all texts are null or empty."""
+    return _corpus(str(tmp_path_factory.mktemp("blank-corpus")), slice(3))
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return _corpus(str(tmp_path_factory.mktemp("empty-corpus")), slice(0))

@@ -17,7 +17,7 @@ from shoptrail.sources.tables import table_path
 from tests.llm import plain
 from tests.support import CLUSTER_LIKE, assert_same_table, session_with, tuples
 
-SETTINGS = {"shop_dir": {}, "odd_corpus": CLUSTER_LIKE, "empty_corpus": {}}
+SETTINGS = {"shop_dir": {}, "odd_corpus": CLUSTER_LIKE, "blank_corpus": {}, "empty_corpus": {}}
 
 pytestmark = pytest.mark.parametrize("data", SETTINGS)
 
@@ -141,7 +141,8 @@ def test_quality_selection(result, tables, texts):
     assert list(kept) == list(texts)
     assert not any(kept[doc_id] for doc_id, text in texts.items() if not text.strip())
     labels = tuples(tables["labels"].drop_null(), "doc_id", "quality")
-    assert sum(kept[doc_id] == quality for doc_id, quality in labels) >= 0.99 * len(labels)
+    hits = [kept[doc_id] == quality for doc_id, quality in labels if doc_id in kept]
+    assert sum(hits) >= 0.99 * len(hits)
 
 
 def test_nearest_embeddings(result, tables):
