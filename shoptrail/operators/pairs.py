@@ -1,14 +1,22 @@
 """Find the items that meet in at least two groups, without expanding large groups."""
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.checkpoints import materialize, scratch_table
 from shoptrail.operators.joins import Lookup, lookup_join, salted_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.skew import Salting
 
+# Each trial that raises the bars offers this many times more partners than the one before.
+TRIAL_GROWTH = 8
+
+# Words of 64 bits that sketch the large groups of an item.
+PARITIES = ["parity_1", "parity_2", "parity_3"]
+
 
 def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     """List as ``(group, low, high)`` every group of every item pair that shares two or more.
@@ -23,7 +31,7 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
 
     A caller that keeps only ``best_partners`` per item, by the Jaccard similarity of their groups
     and then by the smaller item, can say so. Pairs that meet in large groups alone are then skipped
-    where they provably are nobody's choice; see ``_seekers``.
+    where they provably are nobody's choice.
     """
     limit = settings.LARGE_GROUP_ITEMS.value(members.sparkSession)
     members = materialize(members)
@@ -37,14 +45,12 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
     profiles = Lookup(_profiles(large), ["item"])
     confirmed = materialize(_confirm(profiles.attach(small, "inner"), large))
     known = _expand(small).unionByName(confirmed)
-    recurring = profiles.table.where(F.col("groups") > 1)
-    if best_partners is None:
-        undemanding = {"size": F.col("groups"), "bar": F.lit(0.0), "offered": F.lit(True)}
-        seekers = recurring.withColumns(undemanding)
-    else:
-        seekers = _seekers(recurring, members, known, best_partners)
-    overlaps = _overlaps(lookup_join(large, seekers.drop("fingerprint"), ["item"], "inner"), limit)
-    return known.unionByName(overlaps.join(confirmed, ["low", "high", "group"], "left_anti"))
+    undemanding = {"size": F.col("groups"), "bar": F.lit(0.0), "offered": F.lit(True)}
+    seekers = profiles.table.where(F.col("groups") > 1).withColumns(undemanding)
+    if best_partners is not None:
+        seekers = _demanding(seekers, members, known, large, best_partners)
+    only_in_large = _overlaps(large, seekers).join(confirmed, ["low", "high"], "left_anti")
+    return known.unionByName(only_in_large)
 
 
 def _expand(members: DataFrame) -> DataFrame:
@@ -59,9 +65,17 @@ def _expand(members: DataFrame) -> DataFrame:
 
 
 def _profiles(large: DataFrame) -> DataFrame:
-    """Per item: its number of large ``groups``, and 128 bits that stand for the set of them."""
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)])
-    return large.groupBy("item").agg(F.count("*").alias("groups"), fingerprint.alias("fingerprint"))
+    """Per item: its number of large ``groups``, and two summaries of the set of them.
+
+    The ``fingerprint`` of 128 bits stands for the set. In each of the ``PARITIES``, every group
+    flips one bit, so two sets differ in at least as many groups as any of these differ in bits.
+    """
+    flips = {name: F.expr(f"shiftleft(1L, hash('{name}', group) & 63)") for name in PARITIES}
+    return large.groupBy("item").agg(
+        F.count("*").alias("groups"),
+        F.array(*[F.bit_xor(F.xxhash64(F.lit(n), "group")) for n in (1, 2)]).alias("fingerprint"),
+        *[F.bit_xor(bit).alias(name) for name, bit in flips.items()],
+    )
 
 
 def _confirm(small: DataFrame, large: DataFrame) -> DataFrame:
@@ -76,69 +90,87 @@ def _confirm(small: DataFrame, large: DataFrame) -> DataFrame:
     return _in_order(salted_join(materialize(with_rarer), others, ["group", "other"], "left_semi"))
 
 
-def _seekers(recurring: DataFrame, members: DataFrame, known: DataFrame, best: int) -> DataFrame:
-    """Add each item's ``size`` in groups, the ``bar`` for its partners, and if it is ``offered``.
+def _demanding(
+    seekers: DataFrame, members: DataFrame, known: DataFrame, large: DataFrame, best: int
+) -> DataFrame:
+    """Give each item its true ``size`` in groups and a ``bar``, and withdraw hopeless offers.
 
-    The bar is the similarity of the last of its best partners among the pairs that are known.
-    Of the items that lie in the very same large groups, only the smallest few are offered as
-    partners, since those beat the others for everybody.
+    The bar is the similarity of the last of its best partners so far. It starts from the ``known``
+    meetings, and rises in trials that offer ever larger shares of the items. Of the items that lie
+    in the very same large groups, the smallest few are everybody's better partners.
     """
     sizes = Lookup(members.groupBy("item").agg(F.count("*").alias("size")), ["item"])
-    pairs = materialize(known.groupBy("low", "high").count().where(F.col("count") > 1))
-    pairs = sizes.attach(sizes.attach(pairs, item="low"), item="high", size="other_size")
-    similarity = _similarity(F.col("count"), F.col("size"), F.col("other_size"))
-    rated = pairs.select(F.explode(F.array("low", "high")).alias("item"), similarity.alias("bar"))
-    bars = top_per_group(rated, ["item"], [F.desc("bar")], best).where(F.col("position") == best)
-
-    items = recurring.join(sizes.table, "item")
+    seekers = seekers.drop("size").join(sizes.table, "item")
     # One more than asked for, because an item cannot be its own partner.
-    smallest = top_per_group(items, ["fingerprint"], ["size", "item"], best + 1)
-    return (
-        items.join(bars.select("item", "bar"), "item", "left")
-        .join(smallest.select("item", F.lit(True).alias("offered")), "item", "left")
-        .fillna({"bar": 0.0, "offered": False})
-    )
+    smallest = top_per_group(seekers, ["fingerprint"], ["size", "item"], best + 1)
+    seekers = seekers.join(smallest.select("item", "position"), "item", "left")
+    seekers = seekers.withColumn("offered", F.isnotnull("position")).drop("position")
+    seekers = _raise_bars(seekers, known, sizes, best)
+
+    offers = seekers.where("offered").count()
+    for power in range(int(log(1 + offers / (2 * best), TRIAL_GROWTH)), 0, -1):
+        drawn = F.pmod(F.hash("item"), F.lit(TRIAL_GROWTH**power)) == 0
+        trial = _overlaps(large, seekers.withColumn("offered", drawn & F.col("offered")))
+        seekers = _raise_bars(seekers, trial, sizes, best)
+    return seekers
+
+
+def _raise_bars(seekers: DataFrame, met: DataFrame, sizes: Lookup, best: int) -> DataFrame:
+    pairs = materialize(met.groupBy("low", "high").count().where(F.col("count") > 1))
+    pairs = sizes.attach(sizes.attach(pairs, item="low"), item="high", size="other_size")
+    similarity = F.expr("count / (size + other_size - count)").alias("reached")
+    rated = pairs.select(F.explode(F.array("low", "high")).alias("item"), similarity)
+    last = top_per_group(rated, ["item"], [F.desc("reached")], best).where(f"position = {best}")
+    raised = seekers.join(last, "item", "left").withColumn("bar", F.greatest("bar", "reached"))
+    return scratch_table(raised.select(seekers.columns), "seekers")
 
 
-def _overlaps(large: DataFrame, tile_items: int) -> DataFrame:
-    """The meetings in which one item is offered and could reach the other's bar.
+def _overlaps(large: DataFrame, seekers: DataFrame) -> DataFrame:
+    """The meetings in which one item is offered, and could recur with the other and reach its bar.
 
     A group's offers are cut into tiles of similar size, and an item visits only the tiles that can
     hold a partner for it. The test depends on the pair alone, so all of its groups are listed.
     """
-    seeker = F.struct("item", "groups", "size", "bar", "offered")
-    members = materialize(large.select("group", seeker.alias("own")))
-    least_size = F.pow(2, F.length(F.bin("other.size")) - 1).cast("long")
-    offers = members.toDF("group", "other").where("other.offered").withColumn("least", least_size)
-    tile_count = F.ceil(F.count("*") / tile_items).alias("tiles")
-    classes = Lookup(offers.groupBy("group", "least").agg(tile_count), ["group", "least"])
-    tiled = classes.attach(offers).withColumn("tile", F.pmod(F.xxhash64("other.item"), "tiles"))
-
-    own, other = F.col("own"), F.col("other")
+    traits = ["item", "groups", *PARITIES, "size", "bar"]
+    members = materialize(lookup_join(large, seekers.select(*traits, "offered"), ["item"], "inner"))
+    offers = members.where("offered").select(
+        "group",
+        F.pow(2, F.length(F.bin("size")) - 1).cast("long").alias("least_size"),
+        *[F.col(name).alias(f"other_{name}") for name in traits],
+    )
+    size_class = ["group", "least_size"]
+    tile_count = F.ceil(F.count("*") / settings.LARGE_GROUP_ITEMS.value(large.sparkSession))
+    classes = Lookup(offers.groupBy(size_class).agg(tile_count.alias("tiles")), size_class)
+    tiled = classes.attach(offers).withColumn("tile", F.pmod(F.xxhash64("other_item"), "tiles"))
+
     # Sizes double from class to class, so a group has at most 63 of them.
-    per_group = classes.table.groupBy("group").agg(F.collect_list(F.struct("least", "tiles")))
+    per_group = classes.table.groupBy("group").agg(F.collect_list(F.struct("least_size", "tiles")))
     visits = materialize(
         lookup_join(members, per_group.toDF("group", "classes"), ["group"], "inner")
-        .select("group", "own", F.inline("classes"))
-        .where(_similarity(own.groups, own.size, F.greatest("least", own.groups)) >= own.bar)
+        .select(*members.columns, F.inline("classes"))
+        .where(F.col("groups") >= _shared_for("bar", "least_size"))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .drop("tiles")
     )
 
     # A fixed partition count keeps Spark from merging tiles, whose input is small and output not.
     tasks = settings.shuffle_partitions(large.sparkSession)
-    salting = Salting(visits, ["group", "least", "tile"])
+    salting = Salting(visits, [*size_class, "tile"])
     met = salting.spread(visits).repartition(tasks, *salting.keys).join(
         salting.copy(tiled.drop("tiles")).repartition(tasks, *salting.keys), salting.keys
     )
-    at_most = _similarity(F.least(own.groups, other.groups), own.size, other.size)
-    is_mutual = own.offered & (at_most >= other.bar)
-    wanted = met.where((at_most >= own.bar) & (~is_mutual | (own.item < other.item)))
-    return _in_order(wanted.select("group", "own.item", other.item.alias("other")))
-
-
-def _similarity(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
+    unshared = F.greatest(*[F.expr(f"bit_count({name} ^ other_{name})") for name in PARITIES])
+    at_most = F.least("groups", "other_groups", (F.expr("groups + other_groups") - unshared) / 2)
+    # Where both items want each other, the smaller one lists the pair.
+    yields = F.expr("offered AND item >= other_item") & (at_most >= _shared_for("other_bar"))
+    wanted = met.where((at_most >= _shared_for("bar")) & ~yields)
+    return _in_order(wanted.withColumnRenamed("other_item", "other"))
+
+
+def _shared_for(bar: str, other_size: str = "other_size") -> Column:
+    """The groups that two items must share to recur and reach a bar, less a margin for rounding."""
+    share = F.col(bar) / (1 + F.col(bar)) * (1 - 1e-9)
+    return F.greatest(F.lit(2), share * (F.col("size") + F.col(other_size)))
 
 
 def _in_order(met: DataFrame) -> DataFrame:

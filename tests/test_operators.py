@@ -223,7 +223,7 @@ def test_partly_overlapping_large_groups_are_pruned_without_loss(spark):
     expected = []
     for item, own in groups_of.items():
         close = [(other, theirs) for other, theirs in groups_of.items() if len(own & theirs) > 1]
-        ranked = sorted((-len(own & g) / len(own | g), other) for other, g in close if other != item)
+        ranked = sorted((-len(own & g) / len(own | g), n) for n, g in close if n != item)
         expected += [(item, place, other) for place, (_, other) in enumerate(ranked[:3], 1)]
     views = rows.toDF("user_session", "product_id").withColumn("event_type", F.lit("view"))
     found = tuples(viewed_together(views, limit=3), "product_id", "position", "other_product_id")
@@ -233,6 +233,13 @@ def test_partly_overlapping_large_groups_are_pruned_without_loss(spark):
     assert expanded < len(crawls) * 120 * 119 / 2 / 10
 
 
+def test_large_groups_alone_set_bars_that_prune_them(spark):
+    random = Random(4)
+    members = [(group, item) for group in range(20) for item in random.sample(range(4000), 2000)]
+    listed = meetings(frame(spark, members, "group int, item int"), best_partners=5).count()
+    assert listed < 20 * 2000 * 1999 / 2 / 10
+
+
 @pytest.mark.parametrize("filter_bytes", ["1000000", "4096"])
 def test_the_bloom_filter_passes_all_members_and_few_others(spark, filter_bytes):
     session = session_with(spark, {**CLUSTER_LIKE, "spark.shoptrail.filterBytes": filter_bytes})
@@ -244,9 +251,10 @@ def test_the_bloom_filter_passes_all_members_and_few_others(spark, filter_bytes)
 
 def test_a_key_is_hot_by_the_rows_per_partition_of_any_cluster(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": "20000"})
-    sizes = session.range(100_000, numPartitions=1).selectExpr("id", "if(id = 7, 4e6, 1e5) AS rows")
-    hot = sizes.where(Salting(sizes, ["id"], weight="rows").is_hot)
-    assert (7,) in tuples(hot, "id") and hot.count() < 5
+    # The hot key has twice the rows of a mean task, yet only one row in 10,000.
+    sizes = session.range(10**6, numPartitions=1).selectExpr("id", "if(id = 7, 2e5, 2e3) AS rows")
+    hot = tuples(sizes.where(Salting(sizes, ["id"], weight="rows").is_hot), "id")
+    assert (7,) in hot and len(hot) < 1000
 
 
 def test_a_very_long_chain_is_one_component(spark):
