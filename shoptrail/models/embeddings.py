@@ -7,6 +7,7 @@ Network Embeddings via Very Sparse Random Projection", 2019).
 """
 
 from operator import add, mul
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import sums
 from shoptrail.journeys.navigation import view_steps
 from shoptrail.operators.checkpoints import materialize, scratch_table
-from shoptrail.operators.joins import Lookup, lookup_join, salted_join
+from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.operators.ranking import top_per_group
 
 DIMENSIONS = 32
 PAIR = ["product_id", "other_product_id"]
 
+# The search starts each product in this many groups of lookalikes, each of about this size.
+LOOKALIKE_GROUPS = 8
+LOOKALIKES = 24
+
 
 def view_contexts(events: DataFrame) -> DataFrame:
     """How much each ``context`` product is viewed around each other ``product_id``.
@@ -65,23 +70,23 @@ def similar_products(events: DataFrame, limit: int = 5, breadth: int = 10) -> Da
     """Each product's nearest substitutes by the cosine ``similarity`` of their vectors.
 
     A product's list of ``breadth`` partners starts from all that some shopper viewed within two
-    steps of it. The partners of its partners are then tried until no list changes, which finds
-    products that nobody compared (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
-    Construction for Generic Similarity Measures", 2011). Only paths through a new partner are
-    followed, so the steps get ever cheaper. Settled lists can still miss a few neighbours.
+    steps of it, and from some whose vectors look alike. Each product then introduces its neighbours
+    to each other until no list changes (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
+    Construction for Generic Similarity Measures", 2011). Only new neighbours are introduced, so the
+    steps get ever cheaper. Settled lists can still miss a few of the nearest vectors.
     """
     contexts = materialize(view_contexts(events))
     vectors = Lookup(product_vectors(contexts), ["product_id"])
-    order = [F.desc("similarity"), "other_product_id"]
+    order, breadth = [F.desc("similarity"), "other_product_id"], max(limit, breadth)
     compared = contexts.where("product_id < context").select("product_id", "context").toDF(*PAIR)
-    partners = _scored(compared, vectors)
+    partners = _scored(compared.union(_lookalikes(vectors)), vectors)
     while True:
-        best = top_per_group(partners, ["product_id"], order, max(limit, breadth))
+        best = top_per_group(partners, ["product_id"], order, breadth)
         best = scratch_table(best, "partners")
         if best.where("is_new").isEmpty():
             nearest = best.where(F.col("position") <= limit)
             return nearest.select("product_id", "position", "other_product_id", "similarity")
-        tried = _scored(_through_new_partners(best), vectors)
+        tried = _scored(_introductions(best, breadth), vectors)
         partners = (
             tried.union(best.select(*PAIR, "similarity", F.lit(False)))
             .groupBy(PAIR)
@@ -90,21 +95,54 @@ def similar_products(events: DataFrame, limit: int = 5, breadth: int = 10) -> Da
 
 
 def _scored(pairs: DataFrame, vectors: Lookup) -> DataFrame:
-    """Both directions of ``pairs``, which are given in one only, as new partners."""
-    scored = vectors.attach(pairs, "inner")
+    """Each pair in both directions as new partners, scored once however often it is given."""
+    ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+    distinct = materialize(ordered.where("product_id != other_product_id").distinct())
+    scored = vectors.attach(distinct, "inner")
     scored = vectors.attach(scored, "inner", product_id="other_product_id", vector="other")
     scored = scored.withColumn("similarity", F.least(_dot("vector", "other"), F.lit(1.0)))
     return scored.select(_both_ways(*PAIR), "similarity", F.lit(True).alias("is_new"))
 
 
-def _through_new_partners(best: DataFrame) -> DataFrame:
-    """The pairs that two listed ones connect, if either is new, in one direction only."""
-    first = best.select(*PAIR, "is_new").toDF("product_id", "via", "first_is_new")
-    onward = best.select(*PAIR, "is_new").toDF("via", "other_product_id", "is_new")
-    reached = salted_join(first, onward, ["via"], "inner").where(
-        "(first_is_new OR is_new) AND product_id != other_product_id"
+def _lookalikes(vectors: Lookup) -> DataFrame:
+    """Pairs within small groups whose vectors agree in the signs of some random components."""
+    signs = min(DIMENSIONS, (vectors.row_count // LOOKALIKES).bit_length())
+    choices = (Random(seed).sample(range(DIMENSIONS), signs) for seed in range(LOOKALIKE_GROUPS))
+    keys = [
+        F.xxhash64(F.lit(number), *[F.expr(f"vector[{axis}] > 0") for axis in axes])
+        for number, axes in enumerate(choices)
+    ]
+    keyed = vectors.table.select("product_id", F.explode(F.array(*keys)).alias("key"))
+    parts = keyed.groupBy("key").agg(F.ceil(F.count("*") / LOOKALIKES).alias("parts"))
+    groups = (
+        lookup_join(keyed, parts, ["key"])
+        .groupBy("key", F.pmod(F.xxhash64("key", "product_id"), "parts"))
+        .agg(F.collect_list("product_id").alias("members"))
     )
-    return materialize(reached.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct())
+    return _pairs(groups, "members", "members")
+
+
+def _introductions(best: DataFrame, breadth: int) -> DataFrame:
+    """The pairs of a product's neighbours of which one is new.
+
+    Its neighbours are those on its list, and up to twice as many of those that list it.
+    """
+    admirers = top_per_group(best, PAIR[1:], [F.desc("similarity"), "product_id"], 2 * breadth)
+    circles = (
+        best.select(*PAIR, "is_new")
+        .union(admirers.select(*reversed(PAIR), "is_new"))
+        .groupBy("product_id")
+        .agg(
+            F.collect_set("other_product_id").alias("neighbours"),
+            F.collect_set(F.when(F.col("is_new"), F.col("other_product_id"))).alias("newcomers"),
+        )
+    )
+    return _pairs(circles, "newcomers", "neighbours")
+
+
+def _pairs(groups: DataFrame, ones: str, others: str) -> DataFrame:
+    halves = groups.select(F.explode(ones).alias("product_id"), others)
+    return halves.select("product_id", F.explode(others).alias("other_product_id"))
 
 
 def _dot(one: str, other: str) -> Column:
