@@ -21,7 +21,7 @@ from shoptrail.session import build_session, fit_shuffles
 from shoptrail.sources import csv_files, tables
 from shoptrail.sources.database import SAVE_MODES, SETTING_PREFIX, configured_database
 from shoptrail.sources.state import MonthCursor
-from shoptrail.sources.store import EventStore
+from shoptrail.sources.store import EventStore, ObsoleteFolders
 from shoptrail.sources.warehouse import FolderWarehouse, Warehouse
 from shoptrail.streaming import dashboards, ingest, shoppers
 from shoptrail.streaming.replay import landing_stream
@@ -129,7 +129,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _replace(spark: SparkSession, args: Arguments) -> None:
-    """Take back what a month's file put into store and quarantine, and load its corrected version."""
+    """Put a month's corrected file in place of the earlier one, in store and quarantine."""
     file = {"file_year": F.lit(args.year), "file_month": F.lit(args.month)}
     corrected = csv_files.read_month_file(spark, args.exports, _month(args)).withColumns(file)
     store = EventStore(spark, args.store)
@@ -137,10 +137,9 @@ def _replace(spark: SparkSession, args: Arguments) -> None:
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
-    """Condense old months into the archive, take them out of the store, and list them."""
+    """Condense old months into the archive, and list their folders for deletion."""
     archive = retention.ProductArchive(spark, args.archive)
-    for month in retention.expire(EventStore(spark, args.store), archive, args.keep_from):
-        print(month)
+    retention.expire(EventStore(spark, args.store), archive, args.keep_from)
 
 
 def _save_facts(spark: SparkSession, args: Arguments) -> None:
@@ -279,4 +278,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"shoptrail {args.command}")
     if inputs := _input_paths(spark, args):
         fit_shuffles(spark, inputs)
-    args.action(spark, args)
+    try:
+        args.action(spark, args)
+    except ObsoleteFolders as pending:
+        raise SystemExit(str(pending)) from None

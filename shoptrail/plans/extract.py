@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.cleaning.quality import rejected_events
 from shoptrail.cleaning.rules import clean
+from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.plans import upkeep
 from shoptrail.schema import EVENT_FIELDS, FILE_KEY, ddl
 from shoptrail.sources.csv_files import read_month_file
-from shoptrail.sources.partitions import overwrite_with_nothing
 from shoptrail.sources.store import LOAD_ID, EventStore
 
 # A file has the same load id whether it is extracted alone or in a backfill.
@@ -45,10 +45,10 @@ def replace_files(corrected: DataFrame, files: list[File], store: EventStore, re
     Store and quarantine end as if those had never come, except for rows that were replayed from
     the quarantine, which are loads of their own. If the job stops, run it again.
     """
+    quarantine(corrected, rejects, files)
     # Whatever their year, the rows of a file have its month number.
     folders = F.col("month").isin([month for _, month in files])
     upkeep.replace_loads(store, cleaned_files(corrected), load_ids(files), folders)
-    quarantine(corrected, rejects, files)
 
 
 def files_in(raw: DataFrame) -> list[File]:
@@ -69,13 +69,14 @@ def quarantine(raw: DataFrame, path: str, files: list[File] | None = None) -> Da
     """Write the rows that cleaning rejects, with their reasons, and return the whole table.
 
     The table is partitioned by file. The partitions of ``files``, by default those in ``raw``, are
-    replaced even if nothing is rejected now; all others stay.
+    replaced and all others stay. A file without rejects is recorded by one row that counts none.
     """
     rejected = materialize(rejected_events(raw))
-    spotless = set(files or files_in(raw)) - set(files_in(rejected))
-    overwrite_with_nothing(raw.sparkSession, path, FILE_KEY, spotless)
+    spotless = [(*file, 0) for file in set(files or files_in(raw)) - set(files_in(rejected))]
+    columns = {**dict.fromkeys(FILE_KEY, "int"), "rejected_rows": "long"}
     (
-        rejected.hint("rebalance", *FILE_KEY)
+        rejected.unionByName(literal_table(raw.sparkSession, spotless, **columns), True)
+        .hint("rebalance", *FILE_KEY)
         .write.partitionBy(*FILE_KEY)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -86,4 +87,5 @@ def quarantine(raw: DataFrame, path: str, files: list[File] | None = None) -> Da
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.schema(f"{ddl(EVENT_FIELDS + FILE_KEY)}, reason string, rejected_rows long")
-    return table.parquet(path).select(*FILE_KEY, *EVENT_FIELDS, "reason", "rejected_rows")
+    rejects = table.parquet(path).where(F.col("rejected_rows") > 0)
+    return rejects.select(*FILE_KEY, *EVENT_FIELDS, "reason", "rejected_rows")

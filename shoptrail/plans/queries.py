@@ -32,6 +32,7 @@ from shoptrail.sources.database import (
     configured_database,
     embedded_database,
 )
+from shoptrail.sources.files import OwnFolder
 from shoptrail.sources.state import MonthCursor
 from shoptrail.sources.store import LOAD_ID, EventStore
 from shoptrail.sources.tables import STORED_MONTH, WAITING_MONTH
@@ -131,7 +132,7 @@ def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_warehouse(
     spark: SparkSession, data_dir: str, month: Month = STORED_MONTH
 ) -> DataFrame:
-    """Loads a month, repairs the store and merges late events; returns what each table now lacks."""
+    """Loads a month, repairs the store and merges late events; returns how each table differs."""
     store, folder = _copy_of_store(spark, data_dir), scratch_folder(spark, "reconciliation")
     warehouse = FolderWarehouse(spark, f"{folder}/warehouse")
     load_month(store, warehouse, month)
@@ -214,7 +215,7 @@ def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_corrected_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the first deliveries, then swaps in corrected files; returns each day before and after."""
+    """Stores all files, then swaps in the corrected ones; returns each day before and after."""
     first = tables.raw_events(spark, data_dir).union(tables.next_year_events(spark, data_dir))
     store, rejects = _new_store(spark), scratch_folder(spark, "rejects")
     extract.backfill(first, store)
@@ -268,9 +269,10 @@ def expire_old_events(spark: SparkSession, data_dir: str, month: Month = STORED_
     store = _copy_of_store(spark, data_dir)
     archive = retention.ProductArchive(spark, scratch_folder(spark, "archive"))
     retention.expire(store, archive, month)
-    stored = retention.daily_product_figures(store.read()).withColumn("stored_rows", F.col("events"))
     return (
-        stored.unionByName(archive.read().withColumn("archive_rows", F.lit(1)), True)
+        retention.daily_product_figures(store.read())
+        .withColumn("stored_rows", F.col("events"))
+        .unionByName(archive.read().withColumn("archive_rows", F.lit(1)), allowMissingColumns=True)
         .groupBy(DATE_FOLDERS)
         .agg(*sums("stored_rows", "archive_rows", *retention.FIGURES))
         .fillna(0)
@@ -321,7 +323,8 @@ def _database(spark: SparkSession) -> AbstractContextManager[DatabaseWarehouse]:
 
 
 def _new_store(spark: SparkSession) -> EventStore:
-    return EventStore(spark, scratch_folder(spark, "store"))
+    folder = OwnFolder(spark, scratch_folder(spark, "store"))
+    return EventStore(spark, folder.path, drop_folder=folder.remove)
 
 
 def _copy_of_store(spark: SparkSession, data_dir: str) -> EventStore:

@@ -40,7 +40,7 @@ def reconcile(store: EventStore, warehouse: Warehouse, month: Month, report: str
 
 
 def compare(published: DataFrame, expected: DataFrame) -> DataFrame:
-    """Each distinct row with its ``COUNTS``. Surrogate ids differ from load to load and are ignored."""
+    """Each distinct row with its ``COUNTS``. Surrogate ids differ between loads and are ignored."""
     columns = [name for name in expected.columns if name != "event_id"]
     is_expected = F.col("is_expected")
     rows = published.select(*columns, F.lit(False).alias("is_expected")).union(

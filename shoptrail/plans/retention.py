@@ -42,7 +42,8 @@ class ProductArchive:
     def add(self, events: DataFrame, source_files: DataFrame) -> None:
         """Both tables count from the same journal entry on, or never."""
         name = f"part-{len(self._additions.entries())}"
-        for table, rows in {"figures": daily_product_figures(events), "files": source_files}.items():
+        tables = {"figures": daily_product_figures(events), "files": source_files}
+        for table, rows in tables.items():
             rows.write.mode("overwrite").parquet(f"{self.path}/{name}/{table}")
         self._additions.add(name)
 
@@ -53,7 +54,7 @@ class ProductArchive:
 
 
 def expire(store: EventStore, archive: ProductArchive, oldest_kept: Month) -> list[Month]:
-    """Archive the months before ``oldest_kept``, empty them in the store, and return them.
+    """Archive the months before ``oldest_kept``, drop them from the store, and return them.
 
     If the job stops, run it again. It knows by their names which of the remaining files are in the
     archive already, so jobs that rewrite files refuse to run until then.
@@ -72,5 +73,6 @@ def expire(store: EventStore, archive: ProductArchive, oldest_kept: Month) -> li
         archive.add(events, new)
         store.clear([f"{month.year}/{month.month}" for month in months])
     if store.files_are_pinned():
-        store.pin_files(not store.data_files().join(archive.source_files(), SOURCE_FILE).isEmpty())
+        archived_yet_stored = store.data_files().join(archive.source_files(), SOURCE_FILE)
+        store.pin_files(not archived_yet_stored.isEmpty())
     return months

@@ -75,8 +75,8 @@ WITH lacking AS (
     FROM december
     UNION ALL
     SELECT 'fact_summary', expected, [
-        product_id,
-        [count(*) FILTER (step = 1), count(*) FILTER (step = 2), count(*) FILTER (step = 3)]::VARCHAR
+        product_id, count(*) FILTER (step = 1)::VARCHAR, count(*) FILTER (step = 2)::VARCHAR,
+        count(*) FILTER (step = 3)::VARCHAR
     ], sum(revenue)
     FROM december
     GROUP BY expected, product_id

@@ -126,10 +126,11 @@ def replace_loads(
     events, stored = materialize(events), store.read_with_loads()
     is_replaced = F.coalesce(F.col(LOAD_ID).isin(load_ids), F.lit(False))
     days = days_of(stored.where(folders & is_replaced).unionByName(events))
-    with _safe_copy(store, stored.where(on_days(days) & ~is_replaced).unionByName(events)) as saved:
-        with store.loading(load_ids):
-            store.replace_days(saved)
-            store.clear(sorted(set(days) - set(days_of(saved))))
+    content = stored.where(on_days(days) & ~is_replaced).unionByName(events)
+    with _safe_copy(store, content) as saved, store.loading(load_ids):
+        store.replace_days(saved)
+        emptied = sorted(set(days) - set(days_of(saved)))
+    store.clear(emptied)
     return days
 
 

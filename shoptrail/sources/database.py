@@ -48,7 +48,7 @@ class DatabaseWarehouse(Warehouse):
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
 
     def save(self, name: str, rows: DataFrame, mode: str = "overwrite") -> int:
-        """Write one table in one of the ``SAVE_MODES``, wholly or not at all; return the rows written.
+        """Write a table in one of the ``SAVE_MODES``, wholly or not at all; return its new rows.
 
         An append is staged like any other write, so a repeated task cannot double its rows.
         """
@@ -72,7 +72,7 @@ class DatabaseWarehouse(Warehouse):
     def has_table(self, name: str) -> bool:
         with self._connect() as connection:
             try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0")
             except Py4JJavaError:
                 return False
         return True

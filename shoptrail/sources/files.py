@@ -71,11 +71,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+class OwnFolder:
+    """A new folder below ``parent``. The library deletes nothing outside such a folder."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+
+    def remove(self, path: str) -> None:
+        if not f"{path}/".startswith(f"{self.path}/") or "/.." in path.removeprefix(self.path):
+            raise ValueError(f"{path} does not lie in {self.path}")
+        system, location = _resolve(self.spark, path)
+        system.delete(location, True)
+
+
 @contextmanager
 def safety_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder that is removed if the block succeeds and kept for recovery if it fails."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    yield folder
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    folder = OwnFolder(spark, parent)
+    yield folder.path
+    folder.remove(folder.path)

@@ -1,7 +1,7 @@
 """The event store: cleaned events as Parquet in ``year=/month=/day=`` folders."""
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS, ddl
 from shoptrail.sources import files
-from shoptrail.sources.partitions import overwrite_with_nothing
 from shoptrail.sources.state import Journal
 
 # Names the file, delivery or stream batch that a row came from; null if another tool wrote it.
@@ -33,17 +32,31 @@ def on_days(days: list[str]) -> Column:
     return F.array_contains(array_literal(days, "string"), F.concat_ws("/", *DATE_FOLDERS))
 
 
+class ObsoleteFolders(RuntimeError):
+    """A job is done except for deleting whole folders, which is left to the store's owner."""
+
+    def __init__(self, paths: list[str]) -> None:
+        super().__init__("\n".join(["delete these folders, then run the job again:", *paths]))
+        self.paths = paths
+
+
 class EventStore:
     """A date-partitioned event table whose appends are safe to repeat. One writer at a time.
 
     A load cannot simply overwrite its days: wrong clocks put rows of one monthly file into the
     days of another. Instead, every row records its load, and a load that is tried again appends
     only those of its rows that are not there yet.
+
+    Jobs rewrite days, but do not delete a caller's folders. A day or month that is to hold no rows
+    any more goes to ``drop_folder`` or, without one, is reported as ``ObsoleteFolders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, drop_folder: Callable[[str], None] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._drop_folder = drop_folder
         self._pins = Journal(spark, f"{path}/_pins")
 
     def read(self) -> DataFrame:
@@ -122,9 +135,13 @@ class EventStore:
         self._write(events.select(*STORE_COLUMNS, LOAD_ID), "overwrite")
 
     def clear(self, folders: list[str]) -> None:
-        """Leave days, given as ``year/month/day``, or months, as ``year/month``, without rows."""
-        numbers = [[int(number) for number in folder.split("/")] for folder in folders]
-        overwrite_with_nothing(self.spark, self.path, DATE_FOLDERS, numbers)
+        """Give up days, named as ``year/month/day``, or months, as ``year/month``."""
+        names = (map("{}={}".format, DATE_FOLDERS, folder.split("/")) for folder in folders)
+        paths = ["/".join([self.path, *parts]) for parts in names]
+        if paths and self._drop_folder is None:
+            raise ObsoleteFolders(paths)
+        for path in paths:
+            self._drop_folder(path)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)

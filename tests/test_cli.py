@@ -1,11 +1,14 @@
 """The command line, from CSV files to a loaded warehouse."""
 
+import shutil
+
 import pytest
 
 from shoptrail import session, settings
 from shoptrail.catalog import all_queries
 from shoptrail.cli import main
 from shoptrail.plans.incremental import AllTimeFunnel
+from shoptrail.plans.retention import ProductArchive
 from shoptrail.sources.csv_files import HEADER
 from shoptrail.sources.store import EventStore
 from shoptrail.sources.warehouse import FolderWarehouse
@@ -57,17 +60,24 @@ def test_streamed_and_extracted_copies_are_repaired(spark, shell, tmp_path, caps
     assert AllTimeFunnel(spark, str(tmp_path / "all-time" / "funnel")).read().count() == 1
 
 
-def test_a_file_is_replaced_reconciled_and_expired(spark, shell, tmp_path, capsys):
+def test_a_file_is_replaced_reconciled_and_expired(spark, shell, tmp_path):
+    def with_deletion(command: str, folder: str) -> None:
+        with pytest.raises(SystemExit, match=f"run the job again:\n.*/store/{folder}$"):
+            shell(command)
+        shutil.rmtree(tmp_path / "store" / folder)
+        shell(command)
+
     shell("run --exports ~/exports --store ~/store --cursor ~/cursor --warehouse ~/wh")
     line = "2020-01-08 12:00:00 UTC,purchase,corrected,c,a.b,b,4,u,s"
     (tmp_path / "exports" / "2020-Jan.csv").write_text(f"{HEADER}\n{line}\n")
-    shell("replace 2020 1 --exports ~/exports --store ~/store --rejects ~/rejects")
+    options = "--exports ~/exports --store ~/store --rejects ~/rejects"
+    with_deletion(f"replace 2020 1 {options}", "year=2020/month=1/day=7")
     shell("reconcile 2020 1 --store ~/store --warehouse ~/wh --output ~/report")
     dates = spark.read.parquet(str(tmp_path / "report" / "dim_date"))
     assert tuples(dates, "day", "difference") == [(7, "surplus"), (8, "missing")]
-    shell("expire --store ~/store --archive ~/archive --keep-from 2020-02")
-    assert capsys.readouterr().out.endswith("2020-01\n")
-    assert EventStore(spark, str(tmp_path / "store")).read().isEmpty()
+    options = "--store ~/store --archive ~/archive --keep-from 2020-02"
+    with_deletion(f"expire {options}", "year=2020/month=1")
+    assert tuples(ProductArchive(spark, str(tmp_path / "archive")).read(), "revenue") == [(4.0,)]
 
 
 def test_backfill_and_quarantine_read_all_monthly_files(spark, shell, tmp_path):

@@ -1,5 +1,6 @@
 """Loading and repairing the event store: nothing is lost or doubled, wherever a job stops."""
 
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.months import Month
 from shoptrail.plans import extract, queries, retention, upkeep
 from shoptrail.schema import EVENT_FIELDS
-from shoptrail.sources import csv_files, tables
+from shoptrail.sources import csv_files, files, tables
 from shoptrail.sources.store import EventStore
 from shoptrail.streaming.ingest import StoreFeed
 from tests.support import event, frame, parquet_files, raw_event, session_with, tuples
@@ -20,7 +21,7 @@ DAY = 86400
 
 @pytest.fixture
 def store(spark, tmp_path) -> EventStore:
-    return EventStore(spark, str(tmp_path / "store"))
+    return EventStore(spark, str(tmp_path / "store"), drop_folder=shutil.rmtree)
 
 
 def on(year: int, month: int, day: int) -> datetime:
@@ -248,7 +249,7 @@ def test_a_corrected_file_replaces_only_its_own_rows_wherever_it_stops(spark, st
 def test_expiry_counts_each_event_once_despite_a_stop_and_late_arrivals(spark, store, tmp_path):
     class DyingStore(EventStore):
         def clear(self, folders):
-            super().clear(["2019/11/1"])
+            store.clear(["2019/11/1"])
             raise OSError("gone")
 
     old = [event(on(2019, 11, 1)), event(on(2019, 11, 2), "purchase"), event(on(2019, 11, 2), None)]
@@ -268,3 +269,10 @@ def test_expiry_counts_each_event_once_despite_a_stop_and_late_arrivals(spark, s
         (2019, 11, 1, "p", 1, 1, 0, 0, 0.0),
         (2019, 11, 2, "p", 3, 0, 0, 2, 20.0),
     ]
+
+
+def test_nothing_is_deleted_outside_a_folder_that_the_run_made(spark, tmp_path):
+    folder = files.OwnFolder(spark, str(tmp_path))
+    for path in (str(tmp_path), f"{folder.path}/..", f"{folder.path}-other"):
+        with pytest.raises(ValueError, match="does not lie in"):
+            folder.remove(path)

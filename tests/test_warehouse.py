@@ -206,7 +206,10 @@ def test_reconciliation_writes_the_rows_that_differ(spark, tmp_path):
         ("fact_summary", 1, 1, 1, 1),
     ]
     differences = spark.read.parquet(str(tmp_path / "report" / "fact_summary"))
-    assert tuples(differences, "view", "difference", "rows") == [(1, "surplus", 1), (3, "missing", 1)]
+    assert tuples(differences, "view", "difference", "rows") == [
+        (1, "surplus", 1),
+        (3, "missing", 1),
+    ]
 
 
 def test_sums_match_within_half_a_cent_and_only_once(spark):
