@@ -64,7 +64,8 @@ def number_visits(spans: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
     Adds ``visit_number`` and ``idle_since``, the latest end among the spans before. Callers
     first reduce events to spans within time blocks of ``gap`` seconds: no visit can end inside
-    such a block, and even a crawler has only 48 of them a day.
+    such a block. They pass a row per block, or at most per pair of blocks, so the calendar bounds
+    even a crawler's window.
     """
     in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)

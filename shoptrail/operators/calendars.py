@@ -30,7 +30,9 @@ def time_ranges(rows: DataFrame, start: str, end: str, margin: int = 0) -> list[
     return ranges
 
 
-def overlaps(start: str, end: str, ranges: list[list[int]], unit: Callable[[int], Column]) -> Column:
+def overlaps(
+    start: str, end: str, ranges: list[list[int]], unit: Callable[[int], Column]
+) -> Column:
     """Whether a span meets any range, in a form that folder names and Parquet statistics answer.
 
     ``unit`` turns a bound into a constant of the columns' type.

@@ -36,7 +36,7 @@ class Lookup:
         return salted_join(rows, table.hint(self._strategy), keys, how)
 
     def attach_counted(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """A left join that finds hot keys in a summary with a ``count``, and so reads ``rows`` once."""
+        """A left join that reads ``rows`` once, as it finds hot keys by a summary's ``count``."""
         if self.is_small:
             return self.attach(rows)
         salting = Salting(counts, self.keys, weight="count")

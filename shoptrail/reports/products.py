@@ -94,10 +94,10 @@ def stalled_products(events: DataFrame, as_of: date, false_alarms: float = 0.01)
     """Products that were viewed after the date of their last sale, as when they are out of stock.
 
     Events after ``as_of`` are ignored, so that a misdated sale cannot hide a stall. At a steady
-    purchase rate, any order of a product's views and purchases is as likely as any other. ``chance``
-    is an upper bound on the probability that all purchases then precede the trailing views. A
-    product ``is_stalled`` if that is below ``false_alarms``, which so bounds the share of steady
-    sellers that are flagged.
+    purchase rate, any order of a product's views and purchases is as likely as any other.
+    ``chance`` is an upper bound on the probability that all purchases then precede the trailing
+    views. A product ``is_stalled`` if that is below ``false_alarms``, so at most that share of
+    steady sellers is flagged.
     """
     sale_date = F.when(F.col("purchase") > 0, F.col("date_id"))
     is_later = (F.col("date_id") > F.col("last_sold_on")).cast("int")
