@@ -16,17 +16,26 @@ KEYS_PER_WORD = 4
 # Words in a row of the broadcast table.
 PAGE_WORDS = 64
 
+# Every share scans the rows anew, and more scans than these would cost as much as the shuffle.
+MAX_SHARES = 4
+
+# With this many times the intended keys, a filter passes about half of all strangers.
+MAX_OVERLOAD = 6
+
 
 def probably_among(rows: DataFrame, members: DataFrame, digest: Column) -> DataFrame:
-    """All rows whose 64-bit ``digest`` is that of some member, and a few others.
+    """All rows whose 64-bit ``digest`` is that of some member, and as few others as can be.
 
     A Bloom filter of the members is broadcast. If it would exceed its size limit, the digests are
-    split into shares that are filtered one after the other. ``members`` is read more than once.
+    split into a few shares that are filtered one after the other. With yet more members ever more
+    others pass, and in the end all rows. ``members`` is read more than once.
     """
     page_keys = PAGE_WORDS * KEYS_PER_WORD
     needed = max(1, ceil(members.count() / page_keys))
     pages = min(needed, max(1, settings.FILTER_BYTES.value(rows.sparkSession) // (8 * PAGE_WORDS)))
-    shares = ceil(needed / pages)
+    shares = min(ceil(needed / pages), MAX_SHARES)
+    if needed > MAX_OVERLOAD * shares * pages:
+        return rows
     if shares == 1:
         return _filtered(rows, members, digest, pages)
     in_share = [F.pmod(F.hash(digest), F.lit(shares)) == share for share in range(shares)]

@@ -35,12 +35,12 @@ class Lookup:
             return rows.join(F.broadcast(table), keys, how)
         return salted_join(rows, table.hint(self._strategy), keys, how)
 
-    def attach_counted(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """A left join that reads ``rows`` once, as it finds hot keys by a summary's ``count``."""
+    def attach_counted(self, rows: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
+        """A join that reads ``rows`` once, as it finds hot keys by a summary's ``count``."""
         if self.is_small:
-            return self.attach(rows)
+            return self.attach(rows, how)
         salting = Salting(counts, self.keys, weight="count")
-        return _join(rows, self.table.hint(self._strategy), self.keys, "left", salting)
+        return _join(rows, self.table.hint(self._strategy), self.keys, how, salting)
 
     def attach_even(self, rows: DataFrame) -> DataFrame:
         """A left join for rows of which no key can have many."""

@@ -249,6 +249,12 @@ def test_the_bloom_filter_passes_all_members_and_few_others(spark, filter_bytes)
     assert len(numbers) < 5000 + 200_000 / 100
 
 
+def test_no_filter_is_built_where_it_could_not_help(spark):
+    session = session_with(spark, {"spark.shoptrail.filterBytes": "512"})
+    rows = session.range(10)
+    assert probably_among(rows, session.range(10_000), F.xxhash64("id")) is rows
+
+
 def test_a_key_is_hot_by_the_rows_per_partition_of_any_cluster(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": "20000"})
     # The hot key has twice the rows of a mean task, yet only one row in 10,000.

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoptrail.months import Month
+from shoptrail.operators.bloom import probably_among
 from shoptrail.plans import extract, queries, retention, upkeep
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources import csv_files, files, tables
@@ -134,6 +135,19 @@ def test_late_events_are_merged_once_and_touch_no_other_day(spark, store, tmp_pa
     assert tuples(store.read(), "day", "price") == [(2, 10.0), (2, 10.0), (3, 9.0), (3, 10.0)]
 
 
+def test_only_candidates_for_a_late_event_are_compared(cluster_like, tmp_path, monkeypatch):
+    def counting(*arguments):
+        compared.append((passed := probably_among(*arguments)).count())
+        return passed
+
+    store, compared = EventStore(cluster_like, str(tmp_path)), []
+    store.append(frame(cluster_like, [event(second) for second in range(5000)]), "load")
+    monkeypatch.setattr(upkeep, "probably_among", counting)
+    late = [raw_event(second, price=price) for second in range(0, 5000, 100) for price in (9, 10)]
+    upkeep.merge_late_events(store, frame(cluster_like, late, "late_events"))
+    assert 50 <= compared[0] < 100 and store.read().count() == 5050
+
+
 def test_curable_rejects_are_stored_once(spark, store, tmp_path):
     curable = [raw_event(0, brand=None)] + [raw_event(1, None, brand=None, category_code=None)] * 2
     incurable = [
