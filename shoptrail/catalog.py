@@ -29,5 +29,7 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Callable) -> str | None:
     """The query's result as DuckDB SQL over the input tables; none for estimates and models."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
