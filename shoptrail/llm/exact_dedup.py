@@ -20,13 +20,17 @@ from shoptrail.llm import corpus
 from shoptrail.llm.corpus import DOCUMENT_KEY
 from shoptrail.llm.fuse_filter import FINGERPRINT, FuseFilter
 from shoptrail.llm.tasks import Batches, Columns, map_groups
+from shoptrail.operators.bloom import probably_among
 from shoptrail.operators.checkpoints import shared_folder
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.sources import files
 
 # Texts per bucket, whose filter then takes some 300 kB.
 BUCKET_TEXTS = 1 << 17
 
+# Up to this many buckets with positives are named to the scan, which then skips the others.
+NAMED_BUCKETS = 2000
+
 TEXTS = "doc_id long, variant int, text string, digest long, bucket long"
 FILTERS = "bucket long, seed long, segment_length long, slots binary"
 
@@ -50,7 +54,7 @@ class Snapshot:
         buckets = max(settings.shuffle_partitions(spark), ceil(batch.count() / BUCKET_TEXTS))
         fresh = _digested(batch).join(copies, DOCUMENT_KEY, "left_anti")
         clustered = (
-            fresh.withColumn("bucket", F.pmod("digest", F.lit(buckets)))
+            fresh.select("*", _bucket(buckets))
             .repartition("bucket")
             .sortWithinPartitions("bucket", "digest")
         )
@@ -80,15 +84,19 @@ class Snapshot:
                 asked = batch["digest"].to_numpy()
                 yield [asked[members.contains(asked)]]
 
-        asking = digests.select("digest", F.pmod("digest", F.lit(self.buckets)).alias("bucket"))
+        asking = digests.select("digest", _bucket(self.buckets))
         rows = self.filters.unionByName(asking, allowMissingColumns=True)
         order = [F.asc_nulls_first("digest")]
         return map_groups(rows, "bucket", self.buckets, order, probe, "digest long")
 
     def candidates(self, digests: DataFrame) -> DataFrame:
-        """The stored documents that have one of the distinct ``digests``."""
-        stored = self.texts.drop("bucket")
-        return corpus.saved(stored.join(self.screen(digests), "digest", "left_semi"), "candidates")
+        """The stored documents with one of the distinct ``digests``. Few others are shuffled."""
+        positives, stored = corpus.saved(self.screen(digests), "positives"), self.texts
+        hit = positives.select(_bucket(self.buckets)).distinct().take(NAMED_BUCKETS + 1)
+        if len(hit) <= NAMED_BUCKETS:
+            stored = stored.where(F.col("bucket").isin([bucket for (bucket,) in hit]))
+        stored = probably_among(stored.drop("bucket"), positives, F.col("digest"))
+        return corpus.saved(stored.join(positives, "digest", "left_semi"), "candidates")
 
 
 def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -102,17 +110,19 @@ def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     for snapshot in snapshots:
         stored = stored.unionByName(snapshot.candidates(digests))
 
-    doubtful = digests.where(F.col("count") > 1).select("digest").union(stored.select("digest"))
-    suspects = lookup_join(rows, doubtful.distinct(), ["digest"], "left_semi")
-    suspects = corpus.saved(suspects, "suspects")
+    # Only texts whose digest occurs twice need their bytes compared.
+    repeated = digests.where(F.col("count") > 1).select("digest").union(stored.select("digest"))
+    doubtful = Lookup(repeated.distinct(), ["digest"])
+    suspects = probably_among(rows, doubtful.table, F.col("digest"))
+    suspects = corpus.saved(doubtful.attach_counted(suspects, digests, "left_semi"), "suspects")
 
     # Tasks fold equal texts before the shuffle, so a flood of copies moves once per task.
     def largest(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy("digest", "text", "variant").agg(F.max("doc_id").alias(name))
+        return frame.groupBy("digest", "text").agg(F.max("doc_id").alias(name))
 
     keepers = (
         largest(suspects, "new_id")
-        .join(largest(stored, "stored_id"), ["digest", "text", "variant"], "left")
+        .join(largest(stored, "stored_id"), ["digest", "text"], "left")
         .select(
             "digest",
             F.col("text").alias("keep_text"),
@@ -174,3 +184,7 @@ def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def _digested(docs: DataFrame) -> DataFrame:
     return corpus.documents(docs).withColumn("digest", digest())
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod("digest", F.lit(buckets)).alias("bucket")
