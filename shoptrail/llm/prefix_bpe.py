@@ -27,6 +27,8 @@ from shoptrail.llm.tasks import Columns, map_slices
 
 REMEMBERED_PAIRS = 1 << 17
 
+DECODED = "doc_id long, n_tokens long, ids binary, decoded binary"
+
 
 class Vocabulary:
     """The tokens of a rank file, the merge that forms each, and tables of last tokens."""
@@ -176,6 +178,13 @@ def _memo(ids_of: Callable[[bytes], list[int]]) -> PieceMemo:
     return PieceMemo(compute, pa.large_binary())
 
 
+def _decoded(
+    vocabulary: Vocabulary, batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray
+) -> Columns:
+    decoded = vocabulary.decode(ids, offsets)
+    return batch["doc_id"], np.diff(offsets), binaries(ids, offsets), decoded
+
+
 class BytePairCodec:
     """Encodes, decodes and edits the texts of DataFrames, without a shuffle.
 
@@ -201,11 +210,18 @@ class BytePairCodec:
 
         def work(batch: pa.RecordBatch) -> Columns:
             ids, offsets = flatten(batch["ids"].fill_null(b""), TOKEN_ID)
-            decoded = vocabulary.value.decode(ids, offsets)
-            return batch["doc_id"], np.diff(offsets), batch["ids"], decoded
+            return _decoded(vocabulary.value, batch, ids, offsets)
+
+        return map_slices(encoded.select("doc_id", "ids"), work, DECODED, "ids")
+
+    def encode_and_decode(self, docs: DataFrame) -> DataFrame:
+        """``decode(encode(docs))`` with one Python worker per task instead of two."""
+        vocabulary = self._vocabulary
+
+        def work(batch: pa.RecordBatch) -> Columns:
+            return _decoded(vocabulary.value, batch, *vocabulary.value.encode(batch["text"]))
 
-        schema = "doc_id long, n_tokens long, ids binary, decoded binary"
-        return map_slices(encoded.select("doc_id", "ids"), work, schema, "ids")
+        return map_slices(corpus.texts(docs), work, DECODED)
 
     def editable(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, text, last_tokens)``: the state that ``edit`` and ``append`` work on."""

@@ -47,7 +47,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the multilingual vocabulary, and decoded again."""
     codec = BytePairCodec(spark, "byte_bpe_multi_50k.tiktoken")
-    return codec.decode(codec.encode(read_table(spark, data_dir))).select(
+    return codec.encode_and_decode(read_table(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
