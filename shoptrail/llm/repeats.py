@@ -64,7 +64,8 @@ def repeated_spans(
     texts = corpus.documents(docs)
     width = min(WIDTHS[0], 1 << max(1, 2 * length // 3).bit_length() - 1)
     places = corpus.saved(_shared_anchors(texts, length, width), "shared-anchors")
-    tables = [_folded(_cut_segments(texts, places, length, width))]
+    # Saving the segments frees the shuffled texts before the segments are shuffled in turn.
+    tables = [_folded(corpus.saved(_cut_segments(texts, places, length, width), "cut-segments"))]
 
     sortable = []
     distinct = tables[0].dropna(subset="content")
@@ -108,7 +109,8 @@ def remove_repeats(
         columns = (column.to_pylist() for column in (texts, starts, ends))
         return pa.array(map(cut, *columns), pa.binary())
 
-    rows = corpus.keyed_rows(docs).join(repeated_spans(docs, length, **sizes), DOCUMENT_KEY, "left")
+    found = corpus.saved(repeated_spans(docs, length, **sizes), "spans")
+    rows = corpus.keyed_rows(docs).join(found, DOCUMENT_KEY, "left")
     data = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     spans, is_cut = F.coalesce("spans", F.array()), F.col("spans").isNotNull()
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
