@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.operators.bitmaps import PAGE_BYTES, PAGE_WORDS, Bits
 from shoptrail.operators.checkpoints import materialize
 
 # A key sets this many bits within one 64-bit word. About one stranger in 200 then passes.
 BITS_SET = 5
 KEYS_PER_WORD = 4
 
-# Words in a row of the broadcast table.
-PAGE_WORDS = 64
-
 # Every share scans the rows anew, and more scans than these would cost as much as the shuffle.
 MAX_SHARES = 4
 
@@ -32,7 +30,7 @@ def probably_among(rows: DataFrame, members: DataFrame, digest: Column) -> DataF
     """
     page_keys = PAGE_WORDS * KEYS_PER_WORD
     needed = max(1, ceil(members.count() / page_keys))
-    pages = min(needed, max(1, settings.FILTER_BYTES.value(rows.sparkSession) // (8 * PAGE_WORDS)))
+    pages = min(needed, max(1, settings.FILTER_BYTES.value(rows.sparkSession) // PAGE_BYTES))
     shares = min(ceil(needed / pages), MAX_SHARES)
     if needed > MAX_OVERLOAD * shares * pages:
         return rows
@@ -44,29 +42,11 @@ def probably_among(rows: DataFrame, members: DataFrame, digest: Column) -> DataF
 
 
 def _filtered(rows: DataFrame, members: DataFrame, digest: Column, pages: int) -> DataFrame:
-    bits = [f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(BITS_SET)]
-    place = {
-        "_page": F.pmod(F.xxhash64("_digest"), F.lit(pages)),
-        "_word": F.pmod(F.shiftright("_digest", 32), F.lit(PAGE_WORDS)).cast("int"),
-        "_bits": F.expr(" | ".join(bits)),
-    }
-    words = F.transform(
-        F.sequence(F.lit(0), F.lit(PAGE_WORDS - 1)),
-        lambda word: F.zeroifnull(F.try_element_at("_words", word)),
-    )
-    table = (
-        members.select(digest.alias("_digest"))
-        .withColumns(place)
-        .groupBy("_page", "_word")
-        .agg(F.bit_or("_bits").alias("_bits"))
-        .groupBy("_page")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
-        .withColumn("_words", words)
-    )
-    return (
-        rows.withColumn("_digest", digest)
-        .withColumns(place)
-        .join(F.broadcast(table), "_page")
-        .where(F.get("_words", "_word").bitwiseAND(F.col("_bits")) == F.col("_bits"))
-        .select(rows.columns)
+    masks = [f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(BITS_SET)]
+    bits = Bits(
+        page=F.pmod(F.xxhash64("_digest"), F.lit(pages)),
+        word=F.pmod(F.shiftright("_digest", 32), F.lit(PAGE_WORDS)).cast("int"),
+        mask=F.expr(" | ".join(masks)),
     )
+    bitmap = bits.bitmap(members.select(digest.alias("_digest")))
+    return bits.select(rows.withColumn("_digest", digest), bitmap).drop("_digest")
