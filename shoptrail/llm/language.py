@@ -8,7 +8,7 @@ is one vector per language however large the corpus is.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import corpus
-from shoptrail.llm.arrays import scramble
+from shoptrail.llm.arrays import numbered, scramble
 from shoptrail.llm.tasks import Batches, Columns, map_slices, slices, sum_vectors
 
 UNDETERMINED = "und"
@@ -29,9 +29,15 @@ MAX_LANGUAGES = 1000
 # A trigram is three code points in one integer.
 LETTER_BITS = 21
 
-# Texts and distinct trigrams in one matrix product.
+# Texts and trigrams that are bundled at once. The trigrams are few enough for 8-bit counters.
 TEXTS_AT_ONCE = 96
-TRIGRAMS_AT_ONCE = 256
+TRIGRAMS_AT_ONCE = 255
+
+# From this total weight in a group of texts, a matrix product beats adding a trigram one by one.
+COMMON_WEIGHT = 12
+
+# Characters of one text whose trigrams are counted at once.
+CHARACTERS_AT_ONCE = 1 << 18
 
 # Distinct trigrams, and the weight with which each is bundled.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -94,42 +100,71 @@ class LanguageModel:
         return names, scores
 
 
-def trigrams(text: str) -> Bag:
+def trigrams(text: str, step: int = CHARACTERS_AT_ONCE) -> Bag:
     """The trigrams around each lower-cased letter or gap, where a gap is any run of non-letters.
 
     The weight is the bit length of the count, so that a word said over and over does not prevail.
     """
-    symbols = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")]
-    symbols = symbols[np.append(True, (symbols[1:] | symbols[:-1]) > 0)].astype(np.int64)
-    codes = (symbols[:-2] << LETTER_BITS | symbols[1:-1]) << LETTER_BITS | symbols[2:]
-    distinct, counts = np.unique(codes, return_counts=True)
+    padded, symbols = f"{text} ", np.zeros(1, np.int64)
+    for start in range(0, len(padded), step):
+        points = np.frombuffer(padded[start : start + step].lower().encode("utf-32-le"), "<u4")
+        symbols = np.concatenate([symbols[-2:], _letters()[points]])
+        symbols = symbols[np.append(True, (symbols[1:] | symbols[:-1]) > 0)]
+        codes = (symbols[:-2] << LETTER_BITS | symbols[1:-1]) << LETTER_BITS | symbols[2:]
+        if start == 0:
+            distinct, counts = np.unique(codes, return_counts=True)
+        else:
+            distinct, numbers = numbered(np.append(distinct, codes))
+            counts = np.bincount(numbers, np.append(counts, np.ones(len(codes))))
     return distinct, np.frexp(counts)[1]
 
 
 def bundle(bags: Sequence[Bag], dimensions: int, precision: type = np.float32) -> np.ndarray:
-    """The profile of each bag. A trigram's vector is formed once for all of them."""
+    """The profile of each bag, at a cost that follows the bags' size whatever the script.
+
+    The vector of a common trigram is formed once for all bags. Rare ones, which are nearly all in
+    a script of thousands of letters, are added only to the bags that hold them.
+    """
     codes, weights = map(np.concatenate, zip(*bags))
     owners = np.repeat(np.arange(len(bags)), [len(bag[0]) for bag in bags])
-    coded = pa.array(codes).dictionary_encode()
-    distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
-    cells = np.bincount(numbers * len(bags) + owners, weights, len(distinct) * len(bags))
-    cells = cells.reshape(len(distinct), len(bags))
-
-    negative = np.zeros((len(bags), dimensions))
-    for start in range(0, len(distinct), TRIGRAMS_AT_ONCE):
+    distinct, numbers = numbered(codes)
+    bind = _binder(distinct, dimensions)
+    is_rare = (np.bincount(numbers, weights) < COMMON_WEIGHT)[numbers]
+    negative = np.zeros((len(bags), dimensions), precision)
+
+    common, rows = numbered(numbers[~is_rare])
+    places = rows * len(bags) + owners[~is_rare]
+    cells = np.bincount(places, weights[~is_rare], len(common) * len(bags)).reshape(-1, len(bags))
+    for start in range(0, len(common), TRIGRAMS_AT_ONCE):
         part = slice(start, start + TRIGRAMS_AT_ONCE)
-        negative += cells[part].T.astype(precision) @ _bind(distinct[part], dimensions, precision)
-    return cells.sum(axis=0)[:, None] - 2 * negative
-
-
-def _bind(codes: np.ndarray, dimensions: int, precision: type) -> np.ndarray:
-    """Trigram vectors with 1 for -1 and 0 for +1, which makes their product an XOR of bits."""
-    words = np.arange(dimensions // 64)
-    bound = np.zeros((len(codes), len(words)), "<u8")
-    for place in range(3):
-        letters = codes >> LETTER_BITS * place & (1 << LETTER_BITS) - 1
-        bound ^= np.roll(scramble(letters[:, None] << 32 | words), place, axis=1)
-    return np.unpackbits(bound.view(np.uint8), axis=1).astype(precision)
+        negative += cells[part].T.astype(precision) @ bind(common[part]).astype(precision)
+
+    rare, holders = (np.repeat(values[is_rare], weights[is_rare]) for values in (numbers, owners))
+    for sums, own in zip(negative, np.split(rare, holders.searchsorted(range(1, len(bags))))):
+        for start in range(0, len(own), TRIGRAMS_AT_ONCE):
+            sums += bind(own[start : start + TRIGRAMS_AT_ONCE]).sum(axis=0, dtype=np.uint8)
+    return np.bincount(owners, weights, len(bags))[:, None] - 2.0 * negative
+
+
+def _binder(codes: np.ndarray, dimensions: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions in ``codes`` to the vectors of those trigrams.
+
+    They hold 1 for -1 and 0 for +1, which makes the product of letter vectors an XOR of bits.
+    """
+    words = dimensions // 64
+    by_place = codes >> LETTER_BITS * np.arange(3)[:, None] & (1 << LETTER_BITS) - 1
+    letters, spelling = numbered(by_place.ravel())
+    last, middle, first = spelling.reshape(3, -1)
+    # With a vector's last two words repeated before it, each rotation by a place is a slice.
+    vectors = scramble(letters[:, None] << 32 | np.arange(-2, words) % words)
+
+    def bind(chosen: np.ndarray) -> np.ndarray:
+        bound = vectors[last[chosen], 2:]
+        bound ^= vectors[middle[chosen], 1:-1]
+        bound ^= vectors[first[chosen], :-2]
+        return np.unpackbits(bound.view(np.uint8), axis=1)
+
+    return bind
 
 
 @cache
