@@ -28,6 +28,10 @@ FILL_ATTEMPTS = 3
 # What a write does to an existing table: replace it, add to it, leave it, or fail.
 SAVE_MODES = ["overwrite", "append", "ignore", "error"]
 
+# The indexed integer column of each table that is too large for one connection to read. Rows are
+# inserted in runs of ascending ids, so a range of ids lies in few of the table's pages.
+RANGE_COLUMNS = {"fact_events": "event_id"}
+
 
 class TableExistsError(RuntimeError):
     """A write in mode 'error' met an existing table."""
@@ -66,7 +70,7 @@ class DatabaseWarehouse(Warehouse):
             copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {_staging(name)}"
             self._commit([copy, f"DROP TABLE {_staging(name)}"])
         else:
-            self._commit(self._replacing(name))
+            self._replace([name])
         return written
 
     def has_table(self, name: str) -> bool:
@@ -98,13 +102,15 @@ class DatabaseWarehouse(Warehouse):
         raise ValueError(f"{sent['rows']} rows were sent, but the database holds {held}")
 
     def switch(self, names: list[str], month: Month) -> None:
-        self._commit([statement for name in names for statement in self._replacing(name)])
+        self._replace(names)
 
     def read(self, name: str) -> DataFrame:
-        """A live table. The event facts are fetched in parallel, in ranges of their hour."""
+        """A live table. The event facts are fetched in parallel, in ranges of their indexed id."""
         options = dict(self.options)
-        if name == "fact_events":
-            options.update(partitionColumn="hour", lowerBound="0", upperBound="24")
+        if column := RANGE_COLUMNS.get(name):
+            least = self._number(f"SELECT MIN({self._quoted(column)}) FROM {name}")
+            greatest = self.greatest(name, column)
+            options.update(partitionColumn=column, lowerBound=str(least), upperBound=str(greatest))
         return self.spark.read.jdbc(self.url, name, properties={"fetchsize": "10000", **options})
 
     def _replacing(self, name: str) -> list[str]:
@@ -114,6 +120,15 @@ class DatabaseWarehouse(Warehouse):
         dropping = [f"DROP TABLE {name}"] if self.has_table(name) else []
         return [*dropping, rename.format(_staging(name), name)]
 
+    def _replace(self, names: list[str]) -> None:
+        """Indexes are built first, so that readers of the live tables do not wait for them."""
+        indexing = [
+            f"CREATE INDEX {name}_{uuid.uuid4().hex} ON {_staging(name)} ({self._quoted(column)})"
+            for name, column in RANGE_COLUMNS.items()
+            if name in names
+        ]
+        self._commit(indexing + [step for name in names for step in self._replacing(name)])
+
     def _commit(self, statements: list[str]) -> None:
         with self._connect() as connection:
             connection.setAutoCommit(False)

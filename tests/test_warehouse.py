@@ -66,6 +66,18 @@ def test_a_load_replaces_all_eight_tables_and_keeps_nulls_and_long_text(spark, w
         assert_same_rows(tuples(warehouse.read(name)), expected)
 
 
+def test_event_facts_are_read_in_ranges_of_an_indexed_id(spark):
+    with embedded_database(spark) as database:
+        for size in (0, 800):
+            database.save("fact_events", spark.range(size).toDF("event_id"))
+            assert database.read("fact_events").count() == size
+        shares = tuples(database.read("fact_events").groupBy(F.spark_partition_id()).count())
+        assert [rows for _, rows in shares] == pytest.approx([100] * 8, abs=8)
+        with database._connect() as connection:
+            index = connection.getMetaData().getIndexInfo(None, None, "FACT_EVENTS", False, True)
+            assert index.next() and index.getString("COLUMN_NAME") == "event_id"
+
+
 def test_a_failed_write_names_its_table_and_leaves_the_earlier_load(spark, warehouse):
     warehouse.publish({"dim_date": spark.range(1), "dim_time": spark.range(1)}, NOVEMBER)
     broken = spark.range(2).select(F.raise_error("out of space").cast("long").alias("id"))
