@@ -10,6 +10,7 @@ punctuation, reduces each run of capitals, other letters or digits to one sign,
 the word repeats the one before. Shapes expose shouting, symbol spam and stutter in any vocabulary.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits, whitespace
@@ -47,6 +48,7 @@ FLOOD_SHARE = 4096
 FEATURE_BYTES = 1 << 18
 
 SPACE = ord(" ")
+WORD_GAP = re.compile(rb"\s")
 
 
 def _byte_map(**members: bytes) -> np.ndarray:
@@ -106,10 +108,10 @@ class ImportanceModel:
 
         def count(batches: Batches) -> Iterator[tuple[str, np.ndarray]]:
             for batch in slices(batches, size=FEATURE_BYTES):
-                cells, owners = features(batch["text"], buckets)
-                in_target = batch["is_target"].to_numpy(zero_copy_only=False)[owners]
-                yield "raw", np.bincount(cells.ravel(), minlength=size)
-                yield "target", np.bincount(cells[:, in_target].ravel(), minlength=size)
+                is_target = batch["is_target"].to_numpy(zero_copy_only=False)
+                for cells, owners in features(batch["text"], buckets):
+                    yield "raw", np.bincount(cells.ravel(), minlength=size)
+                    yield "target", np.bincount(cells[:, is_target[owners]].ravel(), minlength=size)
 
         counts = sum_vectors(counted, count, size)
         expected = counts["raw"] * counts["target"].sum() / max(counts["raw"].sum(), 1)
@@ -121,9 +123,10 @@ class ImportanceModel:
 
         def work(batches: Batches) -> Iterator[Columns]:
             for batch in slices(batches, size=FEATURE_BYTES):
-                cells, owners = features(batch["text"], len(log_ratios) // FAMILIES)
-                sums = np.bincount(owners, log_ratios[cells].sum(axis=0), batch.num_rows)
-                words = np.bincount(owners, minlength=batch.num_rows)
+                sums, words = np.zeros((2, batch.num_rows))
+                for cells, owners in features(batch["text"], len(log_ratios) // FAMILIES):
+                    sums += np.bincount(owners, log_ratios[cells].sum(axis=0), batch.num_rows)
+                    words += np.bincount(owners, minlength=batch.num_rows)
                 per_word = sums / np.ma.masked_equal(words, 0)
                 weights = per_word * np.minimum(words, PASSAGE_WORDS)
                 yield batch["doc_id"], batch["variant"], per_word, weights
@@ -160,24 +163,42 @@ def select(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> DataF
     return resample(weights.drop("per_word"), keep)
 
 
-def features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, the cells of the n-grams that end with it (a row per family) and its text."""
+def features(
+    texts: pa.Array, buckets: int, step: int = 2 * FEATURE_BYTES
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every word, the cells of the n-grams that end with it (a row per family) and its text.
+
+    They come in blocks for about ``step`` bytes of text each, however long a single text is.
+    """
+    context = np.empty((3, 0), np.uint32)
+    for block in _words(texts, step):
+        words, shapes, owners = known = np.hstack([context, block])
+        follows = ~changes(owners)
+        grams = []
+        for unigrams in (words, shapes + (follows & ~changes(words))):
+            grams += [unigrams, (np.roll(unigrams, 1) * follows).astype(np.uint64) << 32 | unigrams]
+        new = slice(context.shape[1], None)
+        cells = ((scramble(np.stack(grams)[:, new]) >> 32) * buckets >> 32).view(np.int64)
+        yield cells + buckets * np.arange(FAMILIES)[:, None], owners[new]
+        # A bigram holds the shape before it, which in turn depends on the word before that.
+        context = known[:, -2:]
+
+
+def _words(texts: pa.Array, step: int) -> Iterator[np.ndarray]:
+    """Blocks of three rows: each word's hash, the hash of its shape, and the number of its text."""
     data, offsets = flatten(texts)
-    data = np.insert(data, offsets[:-1], SPACE)
-    words, starts = _hash_words(WORD_BYTES[data])
-    signs = SHAPE_BYTES[data]
-    is_punctuation = ~np.isin(signs, list(b"Xxd "), kind="table")
-    shapes, _ = _hash_words(signs[changes(signs) | is_punctuation])
-
-    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
-    owners = np.repeat(np.arange(len(counts)), counts)
-    follows = ~changes(owners)
-    shapes += follows & ~changes(words)
-    grams = []
-    for unigrams in (words, shapes):
-        grams += [unigrams, (np.roll(unigrams, 1) * follows).astype(np.uint64) << 32 | unigrams]
-    cells = ((scramble(np.stack(grams)) >> 32) * buckets >> 32).view(np.int64)
-    return cells + buckets * np.arange(FAMILIES)[:, None], owners
+    data, offsets = np.insert(data, offsets[:-1], SPACE), offsets + np.arange(len(offsets))
+    start = 0
+    while start < len(data):
+        gap = WORD_GAP.search(data, start + step)
+        part = data[start : gap.start() if gap else None]
+        words, starts = _hash_words(WORD_BYTES[part])
+        signs = SHAPE_BYTES[part]
+        is_punctuation = ~np.isin(signs, list(b"Xxd "), kind="table")
+        shapes, _ = _hash_words(signs[changes(signs) | is_punctuation])
+        counts = np.diff(np.searchsorted(starts, offsets - start))
+        yield np.stack([words, shapes, np.repeat(np.arange(len(counts), dtype=np.uint32), counts)])
+        start += len(part)
 
 
 def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shoptrail.llm import quality, search
-from shoptrail.llm.language import LanguageModel, bundle, trigrams
+from shoptrail.llm.language import COMMON_WEIGHT, LanguageModel, bundle, trigrams
 from tests.llm import odd
 from tests.support import frame, tuples
 
@@ -35,6 +35,21 @@ def test_profiles_add_up_and_unrelated_trigrams_are_nearly_orthogonal():
     assert (bundle([both], 4096)[0] == first + second).all()
 
 
+def test_a_profile_is_the_same_whether_its_trigrams_are_rare_or_common():
+    random = Random(5)
+    han = "".join(chr(random.randrange(0x4E00, 0x5E00)) for _ in range(700))
+    bags = [trigrams(text or "") for text in [han, odd.prose(random, 300), *odd.UNUSUAL_TEXTS]]
+    alone = np.vstack([bundle([bag], 256) for bag in bags])
+    assert (bundle(bags, 256) == alone).all()
+    assert (bundle(bags * COMMON_WEIGHT, 256)[: len(bags)] == alone).all()
+
+
+@pytest.mark.parametrize("step", [1, 2, 7, 100])
+def test_trigrams_are_counted_across_the_parts_of_a_long_text(step):
+    for text in ["", "x", " 12  A, b!!  ", odd.prose(Random(6), 200)]:
+        assert dict(zip(*trigrams(text, step))) == dict(zip(*trigrams(text)))
+
+
 def test_junk_goes_and_a_flood_of_good_text_stays(spark):
     random = Random(2)
     good = [odd.prose(random, 80) for _ in range(150)]
@@ -59,11 +74,12 @@ def test_without_good_examples_every_text_with_words_stays(spark):
     assert tuples(verdicts, "doc_id", "kept") == [(1, True), (2, True), (3, False)]
 
 
-def test_features_do_not_depend_on_the_neighbouring_texts():
-    texts = [text or "" for text in odd.UNUSUAL_TEXTS] + ["x", "x x"]
-    together, owners = quality.features(pa.array(texts), 1000)
+@pytest.mark.parametrize("step", [1, 30, 10**6])
+def test_features_depend_neither_on_the_neighbouring_texts_nor_on_the_blocks(step):
+    texts = [text or "" for text in odd.UNUSUAL_TEXTS] + ["x", "x x", "x x y y y z"]
+    together, owners = map(np.hstack, zip(*quality.features(pa.array(texts), 1000, step)))
     for number, text in enumerate(texts):
-        alone, _ = quality.features(pa.array([text]), 1000)
+        [(alone, _)] = quality.features(pa.array([text]), 1000)
         assert alone.shape == (quality.FAMILIES, len(text.encode().split()))
         assert (together[:, owners == number] == alone).all()
 
