@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail import settings
+from shoptrail.operators.bitmaps import IdSet
 from shoptrail.operators.checkpoints import scratch_table
 
 # Names a document. The variant only tells different texts under one id apart.
@@ -43,16 +44,27 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``(doc_id, variant)`` in ``chosen``, with all its columns."""
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    by_content = Window.partitionBy(DOCUMENT_KEY).orderBy(other_columns)
-    return (
-        keyed_rows(docs)
-        .join(chosen, DOCUMENT_KEY, "left_semi")
-        .withColumn("copy", F.row_number().over(by_content))
-        .where(F.col("copy") == 1)
-        .select("row.*")
-    )
+    """One row, with all its columns, for each ``(doc_id, variant)`` of ``docs`` in ``chosen``.
+
+    A row with an id of its own is picked by that id, which moves no text while an ``IdSet`` fits a
+    broadcast. Rows that share an id are compared, and a task passes on one copy of each.
+    """
+    rows = keyed_rows(docs)
+    uses = rows.groupBy("doc_id").agg((F.count("*") > 1).alias("is_shared"))
+    keys = saved(chosen.select(DOCUMENT_KEY).join(uses, "doc_id"), "chosen")
+    picked = IdSet(keys.where(~F.col("is_shared")), "doc_id").inside(rows)
+    shared = IdSet(keys.where("is_shared"), "doc_id")
+    if not shared.is_empty:
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        by_content = Window.partitionBy(DOCUMENT_KEY).orderBy(other_columns)
+        picked = picked.unionByName(
+            (shared.inside(rows) if shared.is_small else rows)
+            .withColumn("copy", F.row_number().over(by_content))
+            .where(F.col("copy") == 1)
+            .drop("copy")
+            .join(keys.where("is_shared"), DOCUMENT_KEY, "left_semi")
+        )
+    return picked.select("row.*")
 
 
 def sparing_disk(spark: SparkSession) -> AbstractContextManager:
