@@ -30,6 +30,7 @@ from shoptrail.llm.arrays import changes, flatten, scramble
 from shoptrail.llm.corpus import DOCUMENT_KEY
 from shoptrail.llm.induced_sort import suffix_array
 from shoptrail.llm.tasks import Batches, Columns, map_groups, map_partitions, map_slices, slices
+from shoptrail.operators.bitmaps import IdSet
 from shoptrail.operators.skew import Salting
 
 PLACE = [*DOCUMENT_KEY, "start"]
@@ -110,7 +111,7 @@ def remove_repeats(
         return pa.array(map(cut, *columns), pa.binary())
 
     found = corpus.saved(repeated_spans(docs, length, **sizes), "spans")
-    rows = corpus.keyed_rows(docs).join(found, DOCUMENT_KEY, "left")
+    rows = _with_spans(corpus.keyed_rows(docs), found)
     data = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     spans, is_cut = F.coalesce("spans", F.array()), F.col("spans").isNotNull()
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -125,6 +126,15 @@ def remove_repeats(
     )
 
 
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """A left join that leaves the documents without repeats where they are, if it can tell them."""
+    affected = IdSet(found, "doc_id")
+    if not affected.is_small:
+        return rows.join(found, DOCUMENT_KEY, "left")
+    joined = affected.inside(rows).join(found, DOCUMENT_KEY, "left")
+    return joined.unionByName(affected.outside(rows), allowMissingColumns=True)
+
+
 def _shared_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
     """Per document, the segments whose anchor occurs twice or more, as packed ``places``."""
 
@@ -145,7 +155,7 @@ def _shared_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
         .withColumn("uses", F.count("*").over(Window.partitionBy("anchor")))
         .where(F.col("shared") | (F.col("uses") > 1))
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
 
 
@@ -190,7 +200,7 @@ def _cut_segments(texts: DataFrame, places: DataFrame, length: int, width: int)
     def segments(batch: pa.RecordBatch) -> Iterator[Segment]:
         for doc_id, variant, data, packed in zip(*batch.to_pydict().values()):
             reached = 0
-            # A repeated row lists its windows twice.
+            # The copies of a repeated row may have been cut differently.
             for place in sorted(packed):
                 start, end, lead = place >> 16, (place >> 16) + (place >> 8 & 255), place & 255
                 if end > reached:
@@ -199,11 +209,9 @@ def _cut_segments(texts: DataFrame, places: DataFrame, length: int, width: int)
                     yield doc_id, variant, first, lead - (first - start), content
 
     joined = (
-        texts.withColumn("text", F.col("text").cast("binary"))
+        corpus.rows_of(texts, places)
+        .withColumn("text", F.col("text").cast("binary"))
         .join(places, DOCUMENT_KEY)
-        .withColumn("copy", F.row_number().over(Window.partitionBy(DOCUMENT_KEY).orderBy("doc_id")))
-        .where(F.col("copy") == 1)
-        .drop("copy")
         .sortWithinPartitions(DOCUMENT_KEY)
     )
     return map_slices(joined, lambda batch: _fold(segments(batch), length, width), SEGMENTS)
