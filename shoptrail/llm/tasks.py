@@ -58,8 +58,9 @@ def map_partitions(
         for columns in work(batch for batch in batches if batch.num_rows):
             typed = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.record_batch(typed, schema=fields)
-        # Workers outlive their task, and idle ones would sit on Arrow's freed memory.
+        # Workers outlive their task, and idle ones would sit on what Arrow and NumPy have freed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
