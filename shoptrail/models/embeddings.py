@@ -6,17 +6,18 @@ repeatedly take in those of the products viewed around them (Chen et al., "Fast
 Network Embeddings via Very Sparse Random Projection", 2019).
 """
 
-from operator import add, mul
 from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import sums
 from shoptrail.journeys.navigation import view_steps
 from shoptrail.operators.checkpoints import materialize, scratch_table
+from shoptrail.operators.grids import TILE, Grid
 from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.revisions import RevisedTable
 
 DIMENSIONS = 32
 PAIR = ["product_id", "other_product_id"]
@@ -25,6 +26,9 @@ PAIR = ["product_id", "other_product_id"]
 LOOKALIKE_GROUPS = 8
 LOOKALIKES = 24
 
+# With more new partners per product than this, a step reaches most lists and rewrites them all.
+BUSY_SHARE = 0.1
+
 
 def view_contexts(events: DataFrame) -> DataFrame:
     """How much each ``context`` product is viewed around each other ``product_id``.
@@ -77,31 +81,95 @@ def similar_products(events: DataFrame, limit: int = 5, breadth: int = 10) -> Da
     """
     contexts = materialize(view_contexts(events))
     vectors = Lookup(product_vectors(contexts), ["product_id"])
-    order, breadth = [F.desc("similarity"), "other_product_id"], max(limit, breadth)
     compared = contexts.where("product_id < context").select("product_id", "context").toDF(*PAIR)
-    partners = _scored(compared.union(_lookalikes(vectors)), vectors)
-    while True:
-        best = top_per_group(partners, ["product_id"], order, breadth)
-        best = scratch_table(best, "partners")
-        if best.where("is_new").isEmpty():
-            nearest = best.where(F.col("position") <= limit)
-            return nearest.select("product_id", "position", "other_product_id", "similarity")
-        tried = _scored(_introductions(best, breadth), vectors)
-        partners = (
-            tried.union(best.select(*PAIR, "similarity", F.lit(False)))
-            .groupBy(PAIR)
-            .agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
+    pair_count = compared.count() + vectors.row_count * LOOKALIKE_GROUPS * LOOKALIKES // 2
+    search = _Search(vectors.table, Grid(events.sparkSession, pair_count), max(limit, breadth))
+    best = scratch_table(search.start(compared.union(_lookalikes(vectors))), "partners")
+    while best.where("is_new").count() > BUSY_SHARE * vectors.row_count:
+        best = scratch_table(search.improve(best, search.circles(best, best)), "partners")
+    nearest = search.settle(best).where(F.col("position") <= limit)
+    return nearest.select("product_id", "position", "other_product_id", "similarity")
+
+
+class _Search:
+    """The steps that lead to each product's list of its ``breadth`` nearest partners."""
+
+    def __init__(self, vectors: DataFrame, grid: Grid, breadth: int) -> None:
+        self.grid = grid
+        self.breadth = breadth
+        self.vectors = grid.keep(vectors, "product_id").hint("merge")
+
+    def start(self, pairs: DataFrame) -> DataFrame:
+        return self._best(self._scored(pairs))
+
+    def circles(self, lists: DataFrame, mentions: DataFrame) -> DataFrame:
+        """The ``neighbours`` of each product that has ``newcomers`` among them.
+
+        They are those on its list, and up to twice as many of those whose lists mention it.
+        """
+        order = [F.desc("similarity"), "product_id"]
+        admirers = top_per_group(mentions, PAIR[1:], order, 2 * self.breadth)
+        newcomer = F.when(F.col("is_new"), F.col("other_product_id"))
+        return (
+            lists.select(*PAIR, "is_new")
+            .union(admirers.select(*reversed(PAIR), "is_new"))
+            .groupBy("product_id")
+            .agg(
+                F.collect_set("other_product_id").alias("neighbours"),
+                F.collect_set(newcomer).alias("newcomers"),
+            )
+            .where(F.size("newcomers") > 0)
         )
 
+    def improve(self, lists: DataFrame, circles: DataFrame) -> DataFrame:
+        """``lists`` once the newcomers of each circle have met all its neighbours.
+
+        A partner that is worse than the last of a full list is dropped before the shuffle.
+        """
+        last = lists.where(F.col("position") == self.breadth)
+        bars = last.select("product_id", F.col("similarity").alias("bar"))
+        offers = (
+            self._scored(_pairs(circles, "newcomers", "neighbours"))
+            .join(self.grid.copy(bars, "product_id").hint("merge"), ["product_id", TILE], "left")
+            .where(F.isnull("bar") | (F.col("similarity") >= F.col("bar")))
+            .select(*PAIR, "similarity", "is_new")
+        )
+        return self._best(offers.union(lists.select(*PAIR, "similarity", F.lit(False))))
+
+    def settle(self, best: DataFrame) -> DataFrame:
+        """Improve lists until none changes, moving only those that a new partner can affect."""
+        lists = RevisedTable(best, "product_id")
+        has_changed = F.bool_or("is_new").over(Window.partitionBy("product_id"))
+        while not (news := best.where("is_new")).isEmpty():
+            ends = news.select(F.explode(F.array(*PAIR)))
+            circles = materialize(self.circles(*[lists.read(ends.toDF(end)) for end in PAIR]))
+            members = circles.select(F.explode("neighbours").alias("product_id"))
+            improved = self.improve(lists.read(members), circles).withColumn("changed", has_changed)
+            best = lists.replace(improved.where("changed").drop("changed"))
+        return lists.read()
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        """Each pair in both directions as new partners, scored once however often it is given."""
+        ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+        others = {"product_id": "other_product_id", "vector": "other"}
+        return (
+            self.grid.place(ordered.where("product_id != other_product_id"), *PAIR)
+            .distinct()
+            .join(self.vectors, ["product_id", TILE])
+            .join(self.vectors.withColumnsRenamed(others), ["other_product_id", TILE])
+            .withColumn("similarity", F.least(_dot("vector", "other"), F.lit(1.0)))
+            .select(_both_ways(*PAIR), "similarity", F.lit(True).alias("is_new"), TILE)
+        )
 
-def _scored(pairs: DataFrame, vectors: Lookup) -> DataFrame:
-    """Each pair in both directions as new partners, scored once however often it is given."""
-    ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
-    distinct = materialize(ordered.where("product_id != other_product_id").distinct())
-    scored = vectors.attach(distinct, "inner")
-    scored = vectors.attach(scored, "inner", product_id="other_product_id", vector="other")
-    scored = scored.withColumn("similarity", F.least(_dot("vector", "other"), F.lit(1.0)))
-    return scored.select(_both_ways(*PAIR), "similarity", F.lit(True).alias("is_new"))
+    def _best(self, partners: DataFrame) -> DataFrame:
+        """Each product's list. A listed partner that is offered again shares its ``position``."""
+        order = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_product_id")
+        return (
+            partners.withColumn("position", F.dense_rank().over(order))
+            .where(F.col("position") <= self.breadth)
+            .groupBy(*PAIR, "position")
+            .agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
+        )
 
 
 def _lookalikes(vectors: Lookup) -> DataFrame:
@@ -122,31 +190,18 @@ def _lookalikes(vectors: Lookup) -> DataFrame:
     return _pairs(groups, "members", "members")
 
 
-def _introductions(best: DataFrame, breadth: int) -> DataFrame:
-    """The pairs of a product's neighbours of which one is new.
-
-    Its neighbours are those on its list, and up to twice as many of those that list it.
-    """
-    admirers = top_per_group(best, PAIR[1:], [F.desc("similarity"), "product_id"], 2 * breadth)
-    circles = (
-        best.select(*PAIR, "is_new")
-        .union(admirers.select(*reversed(PAIR), "is_new"))
-        .groupBy("product_id")
-        .agg(
-            F.collect_set("other_product_id").alias("neighbours"),
-            F.collect_set(F.when(F.col("is_new"), F.col("other_product_id"))).alias("newcomers"),
-        )
-    )
-    return _pairs(circles, "newcomers", "neighbours")
-
-
-def _pairs(groups: DataFrame, ones: str, others: str) -> DataFrame:
-    halves = groups.select(F.explode(ones).alias("product_id"), others)
-    return halves.select("product_id", F.explode(others).alias("other_product_id"))
+def _pairs(groups: DataFrame, ones: str, members: str) -> DataFrame:
+    """Once per group, each pair of its ``members`` that includes any of the ``ones`` among them."""
+    rest = F.array_except(members, ones)
+    ordered = groups.select(ones, F.concat(ones, rest).alias("queue"))
+    halves = ordered.select(F.posexplode(ones).alias("place", "product_id"), "queue")
+    later = F.slice("queue", F.col("place") + 2, F.size("queue"))
+    return halves.select("product_id", F.explode(later).alias("other_product_id"))
 
 
 def _dot(one: str, other: str) -> Column:
-    return F.aggregate(F.zip_with(one, other, mul), F.lit(0.0), add)
+    products = (f"{one}[{axis}] * {other}[{axis}]" for axis in range(DIMENSIONS))
+    return F.expr(" + ".join(["0D", *products]))
 
 
 def _unit(vector: str) -> Column:

@@ -1,5 +1,6 @@
 """Learned models, tested on held-out data and against brute force."""
 
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -11,7 +12,7 @@ import pytest
 from shoptrail.catalog import equivalent_sql
 from shoptrail.models import embeddings, propensity, queries, recommendations, segments
 from shoptrail.sources.tables import cleaned_events, table_path
-from tests.support import START, assert_same_rows, event, frame, run_sql, tuples
+from tests.support import START, assert_same_rows, event, frame, plan_of, run_sql, tuples
 
 DECEMBER = date(2019, 12, 1)
 
@@ -167,6 +168,37 @@ def test_settled_lists_hold_the_nearest_among_thousands_of_products(spark, shop_
     assert len(found & nearest) >= 0.97 * len(nearest)
 
 
+def random_views(products: int) -> list[dict]:
+    random = Random(4)
+    return [
+        event(second, product_id=str(random.randrange(products)), user_session=str(session))
+        for session in range(products)
+        for second in range(4)
+    ]
+
+
+def test_the_search_shuffles_no_vector_with_its_pairs(cluster_like, monkeypatch):
+    save, plans = embeddings.scratch_table, []
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return save(rows, purpose)
+
+    monkeypatch.setattr(embeddings, "scratch_table", recording)
+    embeddings.similar_products(frame(cluster_like, random_views(15)))
+    shuffled = re.findall(r"\) Exchange\nInput.*", "\n".join(plans))
+    assert shuffled
+    assert not [columns for columns in shuffled if re.search(r"\b(vector|other)#", columns)]
+
+
+def test_revising_only_the_affected_lists_equals_rewriting_all(spark, monkeypatch):
+    events = frame(spark, random_views(150))
+    monkeypatch.setattr(embeddings, "BUSY_SHARE", 0)
+    rewritten = tuples(embeddings.similar_products(events, limit=4, breadth=4))
+    monkeypatch.setattr(embeddings, "BUSY_SHARE", 4)
+    assert tuples(embeddings.similar_products(events, limit=4, breadth=4)) == rewritten
+
+
 def test_products_that_nobody_compared_can_be_substitutes(spark):
     rows = [
         event(second, product_id=product, user_session=twin)
