@@ -249,11 +249,13 @@ def compact_store(spark: SparkSession, data_dir: str, target_bytes: int = 128 <<
     upkeep.compact(store, target_bytes)
     files_after = store.data_files().groupBy(DATE_FOLDERS).agg(F.count("*").alias("files_after"))
     rows_before = events.groupBy(DATE_FOLDERS).agg(F.count("*").alias("rows_before"))
-    rows_after = store.read().groupBy(STORE_COLUMNS).count().groupBy(DATE_FOLDERS).agg(
-        F.sum("count").alias("rows_after"),
-        F.count("*").alias("distinct_rows_after"),
-        F.sum(revenue() * F.col("count")).alias("revenue_after"),
-    )
+    with store.small_tasks():
+        totals = store.read().groupBy(STORE_COLUMNS).count().groupBy(DATE_FOLDERS).agg(
+            F.sum("count").alias("rows_after"),
+            F.count("*").alias("distinct_rows_after"),
+            F.sum(revenue() * F.col("count")).alias("revenue_after"),
+        )
+        rows_after = materialize(totals)
     files = before.join(files_after, DATE_FOLDERS, "left").select(
         *DATE_FOLDERS,
         F.col("files").alias("files_before"),

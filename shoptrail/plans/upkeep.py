@@ -140,7 +140,7 @@ def _safe_copy(store: EventStore, rows: DataFrame) -> Iterator[DataFrame]:
 
     Replacing a folder is not atomic, so a stop can leave a day missing. The copy then stays.
     """
-    with files.safety_folder(store.spark, _copies_folder(store)) as folder:
+    with store.small_tasks(), files.safety_folder(store.spark, _copies_folder(store)) as folder:
         rows.write.parquet(f"{folder}/rows")
         files.touch(store.spark, f"{folder}/saved")
         yield store.spark.read.schema(rows.schema).parquet(f"{folder}/rows")

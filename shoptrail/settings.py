@@ -25,6 +25,10 @@ LOOKUP_BYTES = Setting("spark.shoptrail.lookupBytesPerTask", 64 << 20)
 # The most bytes of a Bloom filter that are broadcast at once.
 FILTER_BYTES = Setting("spark.shoptrail.filterBytes", 64 << 20)
 
+# The Parquet bytes of the store that a task takes on where it holds whole rows, which are some
+# twenty times as large in memory.
+STORE_TASK_BYTES = Setting("spark.shoptrail.storeBytesPerTask", 8 << 20)
+
 # Ordered scans cut the timeline of a hot key into blocks of this length.
 TIME_BLOCK_SECONDS = Setting("spark.shoptrail.timeBlockSeconds", 600)
 

@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,21 @@ class EventStore:
         ]
         return listed.select(*folders, "_metadata.file_name", "_metadata.file_size")
 
+    def small_tasks(self) -> AbstractContextManager[None]:
+        """For jobs that shuffle or group whole rows: a larger store gets more tasks, not larger.
+
+        A scan cannot split a row group, so files that are written meanwhile get small ones.
+        """
+        share = settings.STORE_TASK_BYTES.value(self.spark)
+        tasks = files.size_in_bytes(self.spark, self.path) // share + 1
+        values = {
+            "spark.sql.files.maxPartitionBytes": share,
+            "spark.sql.files.openCostInBytes": share // 32,
+            "spark.sql.shuffle.partitions": max(tasks, settings.shuffle_partitions(self.spark)),
+            "parquet.block.size": share // 2,
+        }
+        return settings.temporarily(self.spark, {key: str(value) for key, value in values.items()})
+
     def files_are_pinned(self) -> bool:
         """Whether an unfinished job relies on the data files keeping their names."""
         return self._pins.entries()[-1:] == ["pinned"]

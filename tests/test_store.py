@@ -235,6 +235,25 @@ def test_the_compaction_report_shows_the_same_rows_in_fewer_files(spark, awkward
     assert days.distinct_rows_after.sum() == events.distinct().count()
 
 
+def test_a_busy_day_is_compacted_and_counted_in_small_tasks(spark, tmp_path, monkeypatch):
+    session = session_with(spark, {"spark.shoptrail.storeBytesPerTask": str(64 << 10)})
+    rows = [event(second, user_session=f"session {second}") for second in range(40_000)]
+    frame(session, rows).write.parquet(tables.table_path(str(tmp_path), "cleaned_events"))
+    read, rows_by_task = EventStore.read, []
+
+    def counting(store):
+        tasks = read(store).groupBy(F.spark_partition_id()).count()
+        rows_by_task.extend(count for (count,) in tuples(tasks, "count"))
+        return read(store)
+
+    monkeypatch.setattr(EventStore, "read", counting)
+    settings_before = session.conf.getAll
+    days = queries.compact_store(session, str(tmp_path))
+    assert tuples(days, "files_after", "rows_after", "distinct_rows_after") == [(1, 40_000, 40_000)]
+    assert max(rows_by_task) < len(rows) / 4
+    assert session.conf.getAll == settings_before
+
+
 def test_a_corrected_file_replaces_only_its_own_rows_wherever_it_stops(spark, store, tmp_path):
     class DyingStore(EventStore):
         def replace_days(self, events):
