replace_corrected_file: shuffle each delivery once

Symptom: Storing the first deliveries and replacing corrected files shuffled 436 MB for 33 MB of input.
Evidence: Each delivery's whole rows moved three times: to drop copies (81 and 41 MB), to count rejects (95 and 44 MB) and to write by day (93 and 60 MB).
Fix: Deal the rows to tasks by day once, keep them on executor disk, and clean, quarantine and write them there. Busy days are split over as many tasks as they need, floods of copies are folded first, and only a plan of one row a day is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 801 s, shuffle 4.80 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 3.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 3167 -> 3028 s, shuffle 29.73 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 18.99 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 846 -> 890 s, shuffle 4.80 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 3.14 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -9,6 +9,7 @@ from shoptrail.functions.dates import utc_date
 from shoptrail.functions.events import revenue
 from shoptrail.operators.calendars import beside_previous_month
 from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.days import TASK, row_count, task_key
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import most_frequent
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, FILE_KEY
@@ -22,7 +23,8 @@ STEADY_FIELDS = ["event_type", "product_id", "category_code", "brand"]
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
     """Each file's distinct rows with their number of ``copies``."""
-    return raw.groupBy(*FILE_KEY, *EVENT_FIELDS).agg(F.count("*").alias("copies"))
+    equal = raw.groupBy(*FILE_KEY, *EVENT_FIELDS, *task_key(raw))
+    return equal.agg(row_count(raw).alias("copies")).drop(TASK)
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:

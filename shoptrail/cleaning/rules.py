@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import utc_date
 from shoptrail.months import Month
+from shoptrail.operators.days import TASK
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import CATEGORY_LEVELS, EVENT_FIELDS, STORE_COLUMNS
 
 # The fields without which an event is rejected, in the order in which a missing one is
@@ -47,7 +49,13 @@ def in_file(month: Month) -> Column:
 
 def drop_copies(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One of each set of rows that are equal in the nine event fields and ``within``."""
-    return raw.select(*within, *EVENT_FIELDS).distinct()
+    rows = raw.select(*within, *EVENT_FIELDS)
+    if TASK not in within:
+        return rows.distinct()
+    # Copies that have met in a task need one sort, where ``distinct`` would fill two hash tables.
+    # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
+    rows = rows.withColumn("price", F.col("price") + 0.0)
+    return top_per_group(rows, [*EVENT_FIELDS, *within], [TASK], 1).drop("position")
 
 
 def valid_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:

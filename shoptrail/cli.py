@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import all_queries
 from shoptrail.months import Month
+from shoptrail.operators.checkpoints import on_disk
 from shoptrail.plans import extract, retention, upkeep
 from shoptrail.plans.incremental import AllTimeFunnel, ProductDimension
 from shoptrail.plans.load import load_month, save_facts
@@ -133,7 +134,9 @@ def _replace(spark: SparkSession, args: Arguments) -> None:
     file = {"file_year": F.lit(args.year), "file_month": F.lit(args.month)}
     corrected = csv_files.read_month_file(spark, args.exports, _month(args)).withColumns(file)
     store = EventStore(spark, args.store)
-    extract.replace_files(corrected, [(args.year, args.month)], store, args.rejects)
+    # The job reads its input several times, but the text need only be parsed once.
+    with on_disk(corrected) as parsed:
+        extract.replace_files(parsed, [(args.year, args.month)], store, args.rejects)
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -34,6 +37,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` by column on the executors' disks for the length of a block.
+
+    Unlike a checkpoint, it crosses no network and keeps its partitioning. Lost parts are rebuilt.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns how the rows are partitioned only once they have been computed.
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` as Parquet into the shared folder and read it back.
 

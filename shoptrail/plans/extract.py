@@ -7,7 +7,8 @@ from shoptrail.cleaning.quality import rejected_events
 from shoptrail.cleaning.rules import clean
 from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
-from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.checkpoints import materialize, on_disk
+from shoptrail.operators.days import deal_by_day, task_key
 from shoptrail.plans import upkeep
 from shoptrail.schema import EVENT_FIELDS, FILE_KEY, ddl
 from shoptrail.sources.csv_files import read_month_file
@@ -39,16 +40,24 @@ def backfill(raw: DataFrame, store: EventStore) -> None:
     store.append_loads(cleaned_files(raw), load_ids(files_in(raw)))
 
 
+def backfill_with_quarantine(raw: DataFrame, store: EventStore, rejects: str) -> None:
+    """``backfill`` and ``quarantine`` of the same files, whose rows are shuffled once for both."""
+    with on_disk(deal_by_day(raw)) as dealt:
+        backfill(dealt, store)
+        quarantine(dealt, rejects)
+
+
 def replace_files(corrected: DataFrame, files: list[File], store: EventStore, rejects: str) -> None:
     """Put the corrected rows of ``files``, which may be none, in place of their earlier versions.
 
     Store and quarantine end as if those had never come, except for rows that were replayed from
     the quarantine, which are loads of their own. If the job stops, run it again.
     """
-    quarantine(corrected, rejects, files)
     # Whatever their year, the rows of a file have its month number.
     folders = F.col("month").isin([month for _, month in files])
-    upkeep.replace_loads(store, cleaned_files(corrected), load_ids(files), folders)
+    with on_disk(deal_by_day(corrected)) as dealt:
+        quarantine(dealt, rejects, files)
+        upkeep.replace_loads(store, cleaned_files(dealt), load_ids(files), folders)
 
 
 def files_in(raw: DataFrame) -> list[File]:
@@ -62,7 +71,7 @@ def load_ids(files: list[File]) -> list[str]:
 def cleaned_files(raw: DataFrame) -> DataFrame:
     """The store rows of any number of files, each with the load id of its file."""
     labelled = raw.withColumn(LOAD_ID, F.format_string(FILE_LOAD_FORMAT, *FILE_KEY))
-    return clean(labelled, F.col("file_month"), [LOAD_ID])
+    return clean(labelled, F.col("file_month"), [LOAD_ID, *task_key(raw)])
 
 
 def quarantine(raw: DataFrame, path: str, files: list[File] | None = None) -> DataFrame:

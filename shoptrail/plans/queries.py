@@ -218,8 +218,7 @@ def replace_corrected_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores all files, then swaps in the corrected ones; returns each day before and after."""
     first = tables.raw_events(spark, data_dir).union(tables.next_year_events(spark, data_dir))
     store, rejects = _new_store(spark), scratch_folder(spark, "rejects")
-    extract.backfill(first, store)
-    extract.quarantine(first, rejects)
+    extract.backfill_with_quarantine(first, store, rejects)
     corrected = tables.corrected_events(spark, data_dir)
     files = extract.files_in(corrected)
     of_these_files = F.count_if(F.col(LOAD_ID).isin(extract.load_ids(files)))

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail import settings
 from shoptrail.cleaning.quality import RECOVERABLE, fill_attributes
 from shoptrail.cleaning.rules import in_month_number, is_complete, to_store_rows
 from shoptrail.functions.events import event_digest
@@ -125,10 +126,13 @@ def replace_loads(
     _prepare_rewrite(store)
     events, stored = materialize(events), store.read_with_loads()
     is_replaced = F.coalesce(F.col(LOAD_ID).isin(load_ids), F.lit(False))
-    days = days_of(stored.where(folders & is_replaced).unionByName(events))
-    content = stored.where(on_days(days) & ~is_replaced).unionByName(events)
+    replaced, kept = stored.where(folders & is_replaced), stored.where(~is_replaced)
+    days = days_of(replaced.unionByName(events, allowMissingColumns=True))
+    content = kept.where(on_days(days)).unionByName(events, allowMissingColumns=True)
     with _safe_copy(store, content) as saved, store.loading(load_ids):
-        store.replace_days(saved)
+        # Each task saved one file, so rows that were dealt by day come back as they lay.
+        with settings.temporarily(store.spark, settings.FILE_PER_TASK):
+            store.replace_days(saved)
         emptied = sorted(set(days) - set(days_of(saved)))
     store.clear(emptied)
     return days

@@ -49,6 +49,9 @@ DAILY_FILES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# Where opening a file counts for more than a task takes, no two files share a task.
+FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
@@ -57,6 +60,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """The size in bytes that the session aims at for a shuffle partition."""
+    text = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(text)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,6 +12,7 @@ from shoptrail.functions.dates import in_month_folder
 from shoptrail.functions.literals import array_literal
 from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize
+from shoptrail.operators.days import TASK, task_key
 from shoptrail.schema import DATE_FOLDERS, STORE_COLUMNS, ddl
 from shoptrail.sources import files
 from shoptrail.sources.state import Journal
@@ -125,10 +126,10 @@ class EventStore:
 
     def append_loads(self, events: DataFrame, load_ids: list[str]) -> None:
         """``append`` for several loads in one job; each row names its own in ``load_id``."""
-        events = events.select(*STORE_COLUMNS, LOAD_ID)
+        events = events.select(*STORE_COLUMNS, LOAD_ID, *task_key(events))
         tried = [name for name in load_ids if files.exists(self.spark, self._marker(name, "begun"))]
         if tried:
-            events = materialize(events)
+            events = materialize(events.drop(TASK))
             same_days = self.read_with_loads().where(on_days(days_of(events)))
             events = events.exceptAll(same_days.where(F.col(LOAD_ID).isin(tried)))
         with self.loading(load_ids):
@@ -142,8 +143,15 @@ class EventStore:
         self._mark(load_ids, "done")
 
     def replace_days(self, events: DataFrame) -> None:
-        """Make ``events``, with their load ids, the whole content of the days that they name."""
-        self.replace_files(_by_day(events))
+        """Make ``events``, with their load ids, the whole content of the days that they name.
+
+        Only some of them may have been dealt by day. The others then get files of their own.
+        """
+        if TASK in events.columns:
+            dealt, others = events.where(F.isnotnull(TASK)), events.where(F.isnull(TASK)).drop(TASK)
+            self.replace_files(_by_day(dealt).unionByName(_by_day(others)))
+        else:
+            self.replace_files(_by_day(events))
 
     def replace_files(self, events: DataFrame) -> None:
         """``replace_days`` with one file for each partition of ``events`` and day in it."""
@@ -183,5 +191,8 @@ class EventStore:
 
 
 def _by_day(events: DataFrame) -> DataFrame:
-    """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
-    return events.hint("rebalance", *DATE_FOLDERS)
+    """Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+
+    Rows that still lie where ``deal_by_day`` put them need none.
+    """
+    return events.drop(TASK) if TASK in events.columns else events.hint("rebalance", *DATE_FOLDERS)
