viewed_together: shuffle numbers instead of tokens and ids

Symptom: Finding the products that are viewed together shuffled 187 MB for 33 MB of input.
Evidence: Session tokens went through four shuffles (37, 38, 27 and 40 MB), and every pair carried both ids and session counts (37 MB), although most pairs meet only once.
Fix: Number the sessions in the first shuffle and the products in id order, count pairs as two numbers, and look up ids only for pairs that recur. Hot sessions stay spread, and the tasks that list pairs are no longer merged. bought_together_sets uses the same session numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 457 -> 459 s, shuffle 2.17 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1548 -> 1330 s, shuffle 14.24 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.17 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 457 -> 465 s, shuffle 2.10 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -2,7 +2,7 @@
 
 from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
@@ -10,23 +10,45 @@ from shoptrail.operators.bloom import probably_among
 from shoptrail.operators.checkpoints import materialize
 from shoptrail.operators.joins import Lookup, lookup_join
 from shoptrail.operators.pairs import meetings
-from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.ranking import top_per_group, with_cumulative_sums
+from shoptrail.operators.skew import per_key
+from shoptrail.schema import SESSION
 
 
 def _session_products(events: DataFrame, event_type: str) -> DataFrame:
-    chosen = events.where(is_type(event_type))
-    return materialize(chosen.select(F.col("user_session").alias("group"), "product_id").distinct())
+    """Distinct ``(group, product_id)``. A group numbers a session, whose token is far wider."""
+    chosen = events.where(is_type(event_type)).select(*SESSION, "product_id")
+    return materialize(per_key(chosen, SESSION, _number_sessions))
+
+
+def _number_sessions(rows: DataFrame, split: bool) -> DataFrame:
+    """A session takes the number of its first row. Hot ones stay spread, and count down from -1."""
+    number = F.monotonically_increasing_id()
+    if split:
+        numbers = rows.select(SESSION).distinct().withColumn("group", -1 - number)
+        return lookup_join(rows, numbers, SESSION).select("group", "product_id").distinct()
+    in_session = Window.partitionBy(SESSION).orderBy("product_id")
+    is_first = F.row_number().over(in_session) == F.rank().over(in_session)
+    return (
+        rows.withColumn("number", number)
+        .withColumns({"group": F.first("number").over(in_session), "is_first": is_first})
+        .where("is_first")
+        .select("group", "product_id")
+    )
+
+
+def _session_counts(session_products: DataFrame) -> DataFrame:
+    return session_products.groupBy("product_id").agg(F.count("*").alias("sessions"))
 
 
-def _recurring(session_products: DataFrame, *item_fields: str) -> DataFrame:
+def _recurring(session_products: DataFrame, counts: DataFrame, item: Column) -> DataFrame:
     """``(group, item)`` for products in two sessions or more; the others share none twice.
 
-    An item carries its number of ``sessions`` along, which saves joining it to the pairs.
+    ``item`` says what stands for a product, in terms of its row in ``counts``.
     """
-    counts = session_products.groupBy("product_id").agg(F.count("*").alias("sessions"))
     recurring = counts.where(F.col("sessions") > 1)
     members = lookup_join(session_products, recurring, ["product_id"], "inner")
-    return members.select("group", F.struct(*item_fields).alias("item"))
+    return members.select("group", item.alias("item"))
 
 
 def _shared_twice(met: DataFrame) -> DataFrame:
@@ -38,14 +60,24 @@ def viewed_together(events: DataFrame, limit: int = 5) -> DataFrame:
 
     Partners must share at least two sessions.
     """
-    # With equally many shared sessions, the partner with fewer sessions is the more similar.
-    members = _recurring(_session_products(events, "view"), "sessions", "product_id")
-    either = F.col("low.sessions") + F.col("high.sessions") - F.col("shared")
+    viewed = _session_products(events, "view")
+    # Most pairs meet only once, so they are counted as two numbers and named afterwards.
+    # The numbers follow the ids, because the smaller item wins a tie.
+    counts = materialize(_session_counts(viewed))
+    counts, _ = with_cumulative_sums(counts, ["product_id"], {"number": F.lit(1)})
+    products = Lookup(counts, ["number"])
+    members = _recurring(viewed, products.table, F.col("number"))
+    pairs = _shared_twice(meetings(members, best_partners=limit))
+    for end in ("low", "high"):
+        names = {"number": end, "product_id": f"{end}_id", "sessions": f"{end}_sessions"}
+        pairs = products.attach(materialize(pairs), "inner", **names)
+
+    either = F.col("low_sessions") + F.col("high_sessions") - F.col("shared")
     directions = [
-        F.struct(F.col(f"{one}.product_id"), F.col(f"{other}.product_id").alias("other_product_id"))
-        for one, other in (("low", "high"), ("high", "low"))
+        F.struct(F.col(one).alias("product_id"), F.col(other).alias("other_product_id"))
+        for one, other in (("low_id", "high_id"), ("high_id", "low_id"))
     ]
-    partners = _shared_twice(meetings(members, best_partners=limit)).select(
+    partners = pairs.select(
         F.inline(F.array(*directions)),
         F.col("shared").alias("shared_sessions"),
         (F.col("shared") / either).alias("similarity"),
@@ -65,7 +97,9 @@ def bought_together(events: DataFrame) -> DataFrame:
     """
     bought = _session_products(events, "purchase")
     basket_count = F.lit(bought.select("group").distinct().count())
-    met = materialize(meetings(_recurring(bought, "product_id", "sessions")))
+    # An item carries its number of sessions along, which saves joining it to pairs and triples.
+    members = _recurring(bought, _session_counts(bought), F.struct("product_id", "sessions"))
+    met = materialize(meetings(members))
     pairs = Lookup(_shared_twice(met), ["low", "high"])
     pair_members = pairs.attach(met, "left_semi").select(
         F.struct("group", "low").alias("group"), F.struct("low", "high").alias("item")

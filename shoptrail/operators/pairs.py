@@ -56,8 +56,10 @@ def meetings(members: DataFrame, best_partners: int | None = None) -> DataFrame:
 def _expand(members: DataFrame) -> DataFrame:
     """The pairs of groups whose size has been checked."""
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    # A fixed partition count keeps Spark from merging tasks whose input is small and output not.
     return (
-        members.groupBy("group")
+        members.repartition(settings.shuffle_partitions(members.sparkSession), "group")
+        .groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("group", "items", F.posexplode("items").alias("index", "low"))
         .select("group", "low", F.explode(later_items).alias("high"))
