@@ -98,7 +98,9 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Clean all monthly CSV files into the event store in one job."""
-    extract.backfill(csv_files.read_all_files(spark, args.exports), EventStore(spark, args.store))
+    # The job reads its input several times, but the text need only be parsed once.
+    with on_disk(csv_files.read_all_files(spark, args.exports)) as parsed:
+        extract.backfill(parsed, EventStore(spark, args.store))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:

backfill_store: drop copies and write days after one shuffle

Symptom: Cleaning all monthly files into the store shuffled 137 MB for 18 MB of input.
Evidence: Every valid row moved twice: by all its fields to drop copies (64 MB), then by date to write the folders (73 MB).
Fix: Deal the valid rows to tasks by day once, then drop copies and write in those tasks. Busy days and hot sessions are split, and floods of copies folded first. The command line keeps the parsed CSV rows on disk, so counting the days does not parse them again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 378 -> 347 s, shuffle 1.49 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1258 -> 1099 s, shuffle 9.21 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.24 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 371 -> 361 s, shuffle 1.51 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.53 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -8,7 +8,7 @@ from shoptrail.cleaning.rules import clean
 from shoptrail.functions.literals import literal_table
 from shoptrail.months import Month
 from shoptrail.operators.checkpoints import materialize, on_disk
-from shoptrail.operators.days import deal_by_day, task_key
+from shoptrail.operators.days import TASK, deal_by_day, task_key
 from shoptrail.plans import upkeep
 from shoptrail.schema import EVENT_FIELDS, FILE_KEY, ddl
 from shoptrail.sources.csv_files import read_month_file
@@ -37,7 +37,8 @@ def extract_file(raw: DataFrame, store: EventStore, month: Month) -> None:
 
 def backfill(raw: DataFrame, store: EventStore) -> None:
     """Clean any number of files, told apart by ``file_year`` and ``file_month``, in one job."""
-    store.append_loads(cleaned_files(raw), load_ids(files_in(raw)))
+    dealt = raw if TASK in raw.columns else deal_by_day(raw)
+    store.append_loads(cleaned_files(dealt), load_ids(files_in(raw)))
 
 
 def backfill_with_quarantine(raw: DataFrame, store: EventStore, rejects: str) -> None:

@@ -9,6 +9,7 @@ from shoptrail.cleaning.quality import rejected_events
 from shoptrail.operators.days import WEIGHT, deal_by_day
 from shoptrail.plans import extract, queries
 from shoptrail.schema import EVENT_FIELDS
+from shoptrail.sources import tables
 from shoptrail.sources.store import EventStore
 from tests.support import frame, parquet_files, plan_of, raw_event, session_with, tuples
 
@@ -64,6 +65,26 @@ def test_store_and_quarantine_find_copies_without_shuffles_of_their_own(
     assert shuffles and not any("event_time" in keys for keys in shuffles)
 
 
+def test_a_backfill_shuffles_only_valid_rows_and_only_once(store, awkward_dir):
+    class RecordingStore(EventStore):
+        def _write(self, events, mode):
+            written.append(events)
+
+    written = []
+    raw = tables.raw_events(store.spark, awkward_dir)
+    extract.backfill(raw, RecordingStore(store.spark, store.path))
+    (events,) = written
+    assert len(shuffles_of(events)) == 1
+    assert re.search(r"PushedFilters: .*IsNotNull\(brand\)", plan_of(events))
+
+
+def test_a_backfill_of_odd_rows_and_its_rerun_store_what_the_plain_rules_keep(store):
+    raw = frame(store.spark, odd_rows(1.0), "raw_events")
+    for _ in range(2):
+        extract.backfill(raw, store)
+        assert as_text(store.read_with_loads()) == as_text(extract.cleaned_files(raw))
+
+
 def test_odd_rows_are_stored_and_rejected_as_by_the_plain_rules(store, tmp_path):
     spark, rejects = store.spark, str(tmp_path / "rejects")
     first, second = (frame(spark, odd_rows(price), "raw_events") for price in (1.0, 2.0))
